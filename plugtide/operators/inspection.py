@@ -44,10 +44,10 @@ def with_source(documents: DataFrame) -> DataFrame:
     return with_body(documents).select("shard", source, "doc_id", "doc").where("source IS NOT NULL")
 
 
-def latest_matching(documents: DataFrame, shard: str, source: str, n: int = 1) -> DataFrame:
-    """The newest ``n`` whole documents that one source has in one shard."""
-    in_shard = with_source(documents.where(F.col("shard") == shard))
-    return in_shard.where(F.col("source") == source).orderBy(F.desc("doc_id")).limit(n)
+def latest_of_source(documents: DataFrame, source: str, n: int = 1) -> DataFrame:
+    """The newest ``n`` whole documents of one source."""
+    matching = with_source(documents).where(F.col("source") == source)
+    return matching.orderBy(F.desc("doc_id")).limit(n)
 
 
 def latest_per_source(documents: DataFrame) -> DataFrame:

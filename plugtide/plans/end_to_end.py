@@ -28,8 +28,8 @@ def plug_files_to_energy(
     consumer = Consumer(start="earliest")
     ingest_stream(spark, broker, consumer, destination, f"{checkpoints}/ingest").awaitTermination()
 
-    shards = ",".join(destination.shards)
-    return analyze_energy(spark, f"{folder}/store", shards, f"{folder}/results", "overwrite")
+    results = f"{folder}/results"
+    return analyze_energy(spark, f"{folder}/store", destination.shards, results, "overwrite")
 
 
 def house_overview(spark: SparkSession, folder: str) -> DataFrame:

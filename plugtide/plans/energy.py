@@ -1,5 +1,6 @@
 """The energy analysis: all at once, or kept current a day at a time."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,11 @@ HOUSE_WORK_TABLE = "total_work_per_house"
 
 
 def analyze_energy(
-    spark: SparkSession, source: str, shards: str, output: str, mode: str = "append"
+    spark: SparkSession, source: str, shards: str | Sequence[str], output: str, mode: str = "append"
 ) -> DataFrame:
     """Write the mean load per plug and the work per house, and return the run's summary row.
 
-    ``shards`` is a comma-separated list. The readings are scanned once for all three results.
+    ``shards`` may be comma-separated text. The readings are scanned once for all three results.
     """
     totals = materialize(energy.plug_totals(read_shards(spark, source, shards)))
     write_result(energy.plug_loads(totals), output, PLUG_LOAD_TABLE, mode)

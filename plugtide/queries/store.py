@@ -13,14 +13,16 @@ def latest_documents(
     spark: SparkSession, data_dir: str, n: int = inspection.LATEST_DEFAULT
 ) -> DataFrame:
     """The newest documents across the shards."""
-    return inspection.latest(shards.select_shards(read_table(spark, data_dir, "stored_documents")), n)
+    documents = shards.select_shards(read_table(spark, data_dir, "stored_documents"))
+    return inspection.latest(documents, n)
 
 
 def latest_matching_document(
     spark: SparkSession, data_dir: str, shard: str = "readings_shard1", source: str = "depot-north"
 ) -> DataFrame:
     """The newest whole document of one source in one shard, to see what it stores."""
-    return inspection.latest_matching(read_table(spark, data_dir, "stored_documents"), shard, source)
+    documents = shards.select_shards(read_table(spark, data_dir, "stored_documents"), [shard])
+    return inspection.latest_of_source(documents, source)
 
 
 def latest_document_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
