@@ -1,7 +1,8 @@
-"""Strict JSON parsing into variants, and typed access to what was parsed.
+"""Strict JSON parsing, and typed access to what was parsed.
 
-An absent field is SQL null while a JSON ``null`` is a variant that holds null. Defaults apply to
-the first only, so the two are kept apart throughout.
+A JSON value is a variant, and a JSON object is handled as a map from its keys to variants. An
+absent member is SQL null while a JSON ``null`` is a variant that holds null. Defaults apply to the
+first only, so the two are kept apart throughout.
 """
 
 from collections.abc import Mapping
@@ -9,7 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.functions.numbers import DECIMAL_PATTERN, finite_or_null
+from plugtide.functions.evaluation import spread, with_computed
+from plugtide.functions.numbers import DECIMAL_PATTERN
+
+OBJECT = "map<string, variant>"
+OBJECTS = f"array<{OBJECT}>"
 
 # JSON types by the first three letters of the type that `schema_of_variant` reports.
 _JSON_TYPES = """map(
@@ -18,34 +23,29 @@ _JSON_TYPES = """map(
 )"""
 
 
-def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however later steps use it.
-
-    Catalyst pushes a filter through a projection by repeating the projected expression for every
-    mention of it. It does not push one through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(expression)))
-
-
-def with_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the variant that the text spells, or null unless the *whole* text is strict JSON.
+def with_json(rows: DataFrame, text_column: str, name: str, kind: str = "variant") -> DataFrame:
+    """Add the value that the text spells: null unless the *whole* text is strict JSON of that kind.
 
     Of duplicate keys the last wins, which takes a session setting that this function turns on.
     Spark's parser stops after the first value, so the text is parsed as the head of an array whose
     second element is the text's own hash: anything that trails the value displaces that element.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text_column)
-    sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    parsed = rows.withColumn("_sealed", F.try_parse_json(sealed))
-    value = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed(parsed, name, value).drop("_sealed")
+    seal = f"xxhash64({text_column})"
+    sealed = F.expr(f"try_parse_json('[' || {text_column} || ',' || {seal} || ']')")
+    value = F.expr(
+        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = {seal}
+                 THEN try_variant_get(_sealed, '$[0]', '{kind}') END"""
+    )
+    return with_computed(spread(rows).withColumn("_sealed", sealed), name, value).drop("_sealed")
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The variant at a dotted path; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def member(members: Column | str, key: Column | str) -> Column:
+    """An object's member as a variant; null if it is absent.
+
+    This is a map lookup because ``variant_get`` raises and catches an exception for each absent key.
+    """
+    return F.try_element_at(members, F.lit(key))
 
 
 def json_type(value: Column | str) -> Column:
@@ -53,19 +53,14 @@ def json_type(value: Column | str) -> Column:
     return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def is_object(value: Column | str) -> Column:
-    """Whether the variant is a JSON object. Unlike ``json_type`` it does not walk the members."""
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
-
-
 def as_object(value: Column | str) -> Column:
-    """A JSON object as a map of its members; null for anything else."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    """A JSON object as the map of its members; null for anything else."""
+    return F.try_variant_get(value, "$", OBJECT)
 
 
-def as_array(value: Column | str) -> Column:
-    """A JSON array as an array of its items; null for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def as_objects(value: Column | str) -> Column:
+    """A JSON array as an array of objects, with null for its other items; null if it is no array."""
+    return F.try_variant_get(value, "$", OBJECTS)
 
 
 def as_string(value: Column | str) -> Column:
@@ -83,43 +78,29 @@ def as_integer(value: Column | str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def coerce_number(value: Column) -> Column:
-    """A finite double from a number, a boolean or a string that holds just a number."""
-    return finite_or_null(_numeric_text(value).try_cast("double"))
-
-
-def coerce_integer(value: Column) -> Column:
-    """Like ``coerce_number``, truncated toward zero and exact over all 64 bits."""
-    truncated = _numeric_text(value).try_cast("decimal(38, 18)").try_cast("bigint")
-    return F.coalesce(as_integer(value), truncated)
-
-
-def _numeric_text(value: Column) -> Column:
-    text = F.try_variant_get(value, "$", "string")
-    as_digit = F.try_variant_get(value, "$", "int").cast("string")
-    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text).when(
-        F.schema_of_variant(value) == "BOOLEAN", as_digit
+def numeric_text(json_text: Column) -> Column:
+    """The digits of a number, a boolean or a string that holds just a number, each given as JSON."""
+    return (
+        F.when(json_text.rlike(rf'\A"?{DECIMAL_PATTERN}"?\z'), F.btrim(json_text, F.lit('"')))
+        .when(json_text == "true", "1")
+        .when(json_text == "false", "0")
     )
 
 
-def members_of(value: Column | str) -> Column:
-    """The members of a JSON object as a map; anything else has none."""
-    return F.coalesce(as_object(value), F.expr("cast(map() as map<string, variant>)"))
-
-
-def new_members(values: Mapping[str, Column]) -> Column:
-    """A member map from scalar or variant columns. SQL null becomes JSON ``null``."""
+def new_object(values: Mapping[str, Column]) -> Column:
+    """An object of scalar or variant columns. SQL null becomes JSON ``null``."""
     pairs = [(F.lit(key), value.cast("variant")) for key, value in values.items()]
-    return F.create_map(*(part for pair in pairs for part in pair))
+    return F.create_map(*(part for pair in pairs for part in pair)).cast(OBJECT)
 
 
 def set_members(members: Column, values: Mapping[str, Column]) -> Column:
-    """The member map with these keys added or overwritten."""
+    """The object with these keys added or overwritten. A null object counts as empty."""
+    added = new_object(values)
     others = F.map_filter(members, lambda key, _: ~key.isin(*values))
-    return F.map_concat(others, new_members(values))
+    return F.coalesce(F.map_concat(others, added), added)
 
 
-def default_member(members: Column, key: str, value: Column) -> Column:
-    """The member map with the key added if it is absent. A present key stays, even if null."""
-    completed = F.map_concat(members, new_members({key: value}))
-    return F.when(F.map_contains_key(members, key), members).otherwise(completed)
+def default_member(members: Column | str, key: str, value: Column) -> Column:
+    """The object with the key added if it is absent. A present key stays, even if null."""
+    completed = F.map_concat(members, new_object({key: value}))
+    return F.coalesce(F.when(~F.map_contains_key(members, key), completed), members)

@@ -27,6 +27,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(rf"\A *{INTEGER_PATTERN} *\z"), text.try_cast("bigint"))
 
 
+def truncate_decimal(text: Column) -> Column:
+    """The whole part of a number given as text, exact over all 64 bits; null beyond them."""
+    return text.try_cast("decimal(38, 18)").try_cast("bigint")
+
+
 def whole_or_null(number: Column, integer_type: str = "bigint") -> Column:
     """The double as an integer, or null if it has a fraction or does not fit."""
     return F.when(number % 1 == 0, number.try_cast(integer_type))

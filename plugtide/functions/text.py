@@ -1,5 +1,6 @@
 """Text decoding, trimming and CSV splitting."""
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def strip_to_null(text: Column) -> Column:
     return F.nullif(F.regexp_replace(text, _OUTER_SPACE, ""), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case. ``lower`` costs each executor seconds of ICU start-up."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def csv_fields(line: Column) -> Column:
     """One CSV line as an array of its fields, however many there are.
 

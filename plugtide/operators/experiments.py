@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtide.functions.json_values import with_computed
+from plugtide.functions.evaluation import spread, with_computed
 from plugtide.functions.numbers import parse_decimal, whole_or_null
-from plugtide.functions.text import csv_fields, matches_glob
+from plugtide.functions.text import csv_fields, lower_ascii, matches_glob
 from plugtide.operators.ranks import ecdf, percentiles
 from plugtide.operators.readings import require_present
 
@@ -23,11 +23,11 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("file_text", "\\A\N{ZERO WIDTH NO-BREAK SPACE}", "")
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(r"\S"))
     named = files.where(matches_glob(F.col("file_name"), RESULT_FILE_GLOB))
-    return with_computed(named, "cells", F.transform(lines, csv_fields)).selectExpr(
+    return with_computed(spread(named), "cells", F.transform(lines, csv_fields)).select(
         "file_name",
-        "transform(get(cells, 0), name -> lower(name)) AS header",
-        "slice(cells, 2, size(cells)) AS rows",
-        "forall(cells, row -> size(row) <= size(cells[0])) AS is_readable",
+        F.transform(F.get("cells", 0), lower_ascii).alias("header"),
+        F.expr("slice(cells, 2, size(cells)) AS rows"),
+        F.expr("forall(cells, row -> size(row) <= size(cells[0])) AS is_readable"),
     )
 
 
@@ -39,21 +39,21 @@ def _position(column: str) -> Column:
 
 
 def label_experiments(parsed: DataFrame) -> DataFrame:
-    """Add each file's ``status`` and, if it is ``ok``, the ``experiment`` that its first row names."""
+    """Add each file's ``status`` and, if that is ``ok``, the ``experiment`` its first row names."""
 
-    def part(setting: str, letter: str) -> Column:
-        position = _position(setting)
+    def part(letter: Column, position: Column) -> Column:
         number = parse_decimal(F.try_element_at(F.get("rows", 0), position))
-        whole = F.when(number.isNotNull(), F.format_string(f"{letter}%.0f", number - number % 1))
+        whole = F.when(number.isNotNull(), F.format_string("%s%.0f", letter, number - number % 1))
         return F.when(position.isNull(), "").otherwise(whole)
 
+    parts = F.zip_with(F.lit(list(SETTINGS.values())), F.array(*map(_position, SETTINGS)), part)
     status = """CASE WHEN size(rows) = 0 THEN 'empty'
                      WHEN NOT is_readable THEN 'unreadable'
                      WHEN exists(_parts, part -> part IS NULL) THEN 'bad_label'
                      ELSE 'ok' END"""
     label = f"coalesce(nullif(array_join(array_remove(_parts, ''), '_'), ''), '{UNLABELLED}')"
     return (
-        with_computed(parsed, "_parts", F.array(*(part(*setting) for setting in SETTINGS.items())))
+        with_computed(parsed, "_parts", parts)
         .withColumn("status", F.expr(status))
         .withColumn("experiment", F.expr(f"if(status = 'ok', {label}, NULL)"))
         .withColumn("data_rows", F.size("rows").cast("bigint"))

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtide.functions.json_values import (
-    as_number,
-    as_object,
-    as_string,
-    is_object,
-    json_type,
-    member,
-)
+from plugtide.functions.json_values import as_number, as_string, json_type, member
 from plugtide.operators.promotion import with_body
 from plugtide.scratch import materialize
 
@@ -73,10 +66,10 @@ def field_profile(documents: DataFrame) -> DataFrame:
 
     Every document is counted at its first field, so that the total needs no second parse.
     """
-    fields = F.posexplode_outer(as_object("body")).alias("position", "field", "content")
+    fields = F.posexplode_outer("body").alias("position", "field", "content")
     counts = materialize(
         with_body(documents)
-        .where(is_object("body"))
+        .where("body IS NOT NULL")
         .select("doc_id", fields)
         .groupBy("field", json_type("content").alias("json_type"))
         .agg(

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.functions.json_values import (
-    as_array,
-    as_object,
+    OBJECT,
+    OBJECTS,
     default_member,
-    is_object,
-    members_of,
+    member,
+    new_object,
     with_json,
 )
+from plugtide.functions.text import lower_ascii
 from plugtide.functions.times import format_instant
 from plugtide.operators.normalize import normalize_records
 from plugtide.operators.promotion import promote
@@ -25,12 +26,10 @@ UNKNOWN_SENSOR = "unknown"
 
 
 def apply_defaults(documents: DataFrame, arrival: str) -> DataFrame:
-    """Give ``members`` a ``ts`` and a ``sensorType`` where those keys are absent."""
-    members = F.col("members")
-    alias = F.try_element_at(members, F.lit("sensor_type"))
-    sensor_type = F.coalesce(alias, F.lit(UNKNOWN_SENSOR).cast("variant"))
-    timed = documents.withColumn("members", default_member(members, "ts", format_instant(arrival)))
-    return timed.withColumn("members", default_member(members, "sensorType", sensor_type))
+    """Give ``body`` a ``ts`` and a ``sensorType`` where those keys are absent."""
+    sensor_type = F.coalesce(member("body", "sensor_type"), F.lit(UNKNOWN_SENSOR).cast("variant"))
+    timed = documents.withColumn("body", default_member("body", "ts", format_instant(arrival)))
+    return timed.withColumn("body", default_member("body", "sensorType", sensor_type))
 
 
 def document_id(arrival: str, origin: Sequence[str]) -> Column:
@@ -42,7 +41,7 @@ def document_id(arrival: str, origin: Sequence[str]) -> Column:
     """
     seconds = F.expr(f"least(greatest(unix_seconds({arrival}), 0), {2**32 - 1})")
     micros = F.unix_micros(arrival).bitwiseXOR(F.lit(-(2**63)))
-    time = F.lower(F.concat(F.lpad(F.hex(seconds), 8, "0"), F.lpad(F.hex(micros), 16, "0")))
+    time = lower_ascii(F.concat(F.lpad(F.hex(seconds), 8, "0"), F.lpad(F.hex(micros), 16, "0")))
     *names, position = origin
     return F.concat_ws("/", time, *names, F.lpad(position, 20, "0"))
 
@@ -50,11 +49,9 @@ def document_id(arrival: str, origin: Sequence[str]) -> Column:
 def finish_documents(
     documents: DataFrame, arrival: str, origin: Sequence[str], shards: Sequence[str]
 ) -> DataFrame:
-    """Turn ``members`` into rows of a promoted store."""
-    finished = apply_defaults(documents, arrival).withColumns(
-        {"doc_id": document_id(arrival, origin), "body": F.to_variant_object("members")}
-    )
-    return promote(assign_shard(finished, shards).withColumn("doc", F.to_json("body"))).drop("members")
+    """Turn each ``body`` into a row of a promoted store."""
+    named = {"doc_id": document_id(arrival, origin), "doc": F.to_json("body")}
+    return promote(assign_shard(apply_defaults(documents, arrival).withColumns(named), shards))
 
 
 def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
@@ -62,7 +59,7 @@ def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS)
     normalized = normalize_records(records).selectExpr(
         *RECORD_COORDINATES,
         "arrived_at",
-        "members",
+        "body",
         "reason",
         "if(reason IS NULL, NULL, msg_key) AS msg_key",
         "if(reason IS NULL, NULL, msg_value) AS msg_value",
@@ -71,25 +68,24 @@ def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS)
 
 
 def _parsed_requests(requests: DataFrame, route: str) -> DataFrame:
-    return with_json(requests.where(F.col("route") == route), "body", "payload")
+    """A route's requests with a ``payload`` of the kind it takes; what does not fit is null."""
+    kind = OBJECTS if route == BULK_ROUTE else OBJECT
+    return with_json(requests.where(F.col("route") == route), "body", "payload", kind)
 
 
 def single_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
     """One store row per single-document request. A body that is no object counts as ``{}``."""
-    documents = _parsed_requests(requests, SINGLE_ROUTE).select(
-        "request_id", "received_at", members_of("payload").alias("members")
-    )
+    body = F.coalesce("payload", new_object({})).alias("body")
+    documents = _parsed_requests(requests, SINGLE_ROUTE).select("request_id", "received_at", body)
     return finish_documents(documents, "received_at", ["request_id"], shards).drop("received_at")
 
 
 def bulk_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
     """One store row per object in a bulk request's array. Other items and bodies are dropped."""
-    items = F.posexplode(as_array("payload")).alias("item_no", "item")
     documents = (
         _parsed_requests(requests, BULK_ROUTE)
-        .select("request_id", "received_at", items)
-        .where(is_object("item"))
-        .select("request_id", "item_no", "received_at", as_object("item").alias("members"))
+        .select("request_id", "received_at", F.posexplode("payload").alias("item_no", "body"))
+        .where("body IS NOT NULL")
     )
     origin = ["request_id", "item_no"]
     return finish_documents(documents, "received_at", origin, shards).drop("received_at")
@@ -97,14 +93,9 @@ def bulk_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS)
 
 def bulk_receipts(requests: DataFrame) -> DataFrame:
     """The answer to each bulk request: how many documents it inserts, or that it is refused."""
-    objects = F.array_size(F.filter(as_array("payload"), lambda item: is_object(item)))
-    return (
-        _parsed_requests(requests, BULK_ROUTE)
-        .withColumn("inserted", objects.cast("bigint"))
-        .selectExpr(
-            "request_id",
-            "if(inserted IS NULL, 'error', 'ok') AS status",
-            "if(inserted IS NULL, 400, 200) AS http_status",
-            "inserted",
-        )
+    return _parsed_requests(requests, BULK_ROUTE).selectExpr(
+        "request_id",
+        "if(payload IS NULL, 'error', 'ok') AS status",
+        "if(payload IS NULL, 400, 200) AS http_status",
+        "bigint(array_size(array_compact(payload))) AS inserted",
     )

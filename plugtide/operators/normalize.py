@@ -1,20 +1,20 @@
 """Turning broker records of any shape into documents.
 
-All steps are projections, so they serve batches and streams alike and never shuffle. A document
-under construction is the column ``members``, a map from its top-level keys to variants.
+All steps work row by row, so they serve batches and streams alike. The document under construction
+is the column ``body``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.json_values import (
     as_object,
     as_string,
     default_member,
-    is_object,
     json_type,
     member,
-    members_of,
+    new_object,
     set_members,
     with_json,
 )
@@ -22,7 +22,7 @@ from plugtide.functions.text import decode_utf8, strip_to_null
 from plugtide.schemas import RECORD_COORDINATES
 
 # The payload fields that may name a sensor's type, most trusted first.
-SENSOR_TYPE_FIELDS = ("sensorType", "sensor_type", "type", "name", "sensor")
+SENSOR_TYPE_FIELDS = ["sensorType", "sensor_type", "type", "name", "sensor"]
 
 REJECTS = (
     "topic string, partition_no bigint, msg_offset bigint, reason string, "
@@ -38,77 +38,82 @@ def with_texts(records: DataFrame) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add the key and value as text, and the value's parsed ``payload`` if it is JSON."""
-    return with_json(with_texts(records), "value_text", "payload")
+    """Add the texts, the parsed ``payload`` if it is JSON, and its ``fields`` if it is an object."""
+    parsed = with_json(with_texts(records), "value_text", "payload")
+    return with_computed(parsed, "fields", as_object("payload"))
 
 
-def _sensor_type_candidates() -> dict[str, Column]:
-    named = {name: as_string(member("payload", name)) for name in SENSOR_TYPE_FIELDS}
-    stripped = {origin: strip_to_null(text) for origin, text in named.items()}
-    return stripped | {"key": strip_to_null(F.col("key_text")), "topic": F.col("topic")}
+def _sensor_type_candidates() -> Column:
+    """What each of the type fields, the key and the topic offers, or null where it is no use."""
+    named = F.transform(F.lit(SENSOR_TYPE_FIELDS), lambda name: as_string(member("fields", name)))
+    stripped = F.transform(F.array_append(named, F.col("key_text")), strip_to_null)
+    return F.array_append(stripped, F.col("topic"))
 
 
 def infer_sensor_type(decoded: DataFrame) -> DataFrame:
     """Add a clean ``sensor_type`` and its ``origin``: a payload field, the key or the topic."""
-    candidates = _sensor_type_candidates()
-    origins = (F.when(text.isNotNull(), origin) for origin, text in candidates.items())
-    return decoded.withColumns(
-        {"sensor_type": F.coalesce(*candidates.values()), "origin": F.coalesce(*origins)}
+    origins = F.lit([*SENSOR_TYPE_FIELDS, "key", "topic"])
+    return (
+        decoded.withColumn("_offers", _sensor_type_candidates())
+        .withColumn("sensor_type", F.array_compact("_offers")[0])
+        .withColumn("origin", origins[F.expr("array_position(_offers, sensor_type) - 1")])
+        .drop("_offers")
     )
 
 
 def with_reject_reason(decoded: DataFrame) -> DataFrame:
     """Add ``reason``, which is null unless the payload leaves no place for the lineage."""
-
-    def is_taken(path: str) -> Column:
-        found = member("payload", path)
-        return found.isNotNull() & ~is_object(found)
-
-    reason = F.when(is_taken("_meta"), "meta_not_object")
-    return decoded.withColumn("reason", reason.when(is_taken("_meta.kafka"), "lineage_not_object"))
+    meta = member("fields", "_meta")
+    places = {"meta_not_object": meta, "lineage_not_object": member(as_object(meta), "kafka")}
+    reasons = (F.when(json_type(found) != "object", reason) for reason, found in places.items())
+    return decoded.withColumn("reason", F.coalesce(*reasons))
 
 
 def wrap_payload(decoded: DataFrame) -> DataFrame:
-    """Add ``members``: an object's own, or the payload under the key that ``shape`` names.
+    """Add ``body``: an object itself, or any other payload under the key that ``shape`` names.
 
     An existing ``sensorType`` stays whatever it holds, and a string ``sensor_type`` is copied as it
     is; only without both is the type inferred. JSON ``null`` is kept as ``raw`` text.
     """
-    payload = F.col("payload")
-    shape = F.expr(
-        """CASE WHEN _type = 'object' THEN 'object'
-                WHEN _type = 'array' THEN 'values'
-                WHEN _type IN ('number', 'boolean') OR value_text IS NULL THEN 'value'
-                ELSE 'raw' END"""
-    )
-    raw_text = F.when(F.expr("shape = 'raw'"), F.coalesce(as_string(payload), "value_text"))
-    wrapped = F.create_map("shape", F.coalesce(F.col("raw_text").cast("variant"), payload))
-    sensor_type = F.coalesce(
-        as_string(member(payload, "sensor_type")), *_sensor_type_candidates().values()
+    payload_type = json_type("payload")
+    shape = (
+        F.when(F.isnotnull("fields"), "object")
+        .when(payload_type == "array", "values")
+        .when(payload_type.isin("number", "boolean") | F.isnull("value_text"), "value")
+        .otherwise("raw")
     )
+    raw_text = F.when(F.expr("shape = 'raw'"), F.coalesce(as_string("payload"), "value_text"))
+    wrapped = F.expr("map(shape, coalesce(CAST(raw_text AS variant), payload))")
+    alias = as_string(member("fields", "sensor_type"))
+    sensor_type = F.coalesce(alias, F.array_compact(_sensor_type_candidates())[0])
     return (
-        decoded.withColumn("_type", F.when(is_object(payload), "object").otherwise(json_type(payload)))
-        .withColumn("shape", shape)
+        decoded.withColumn("shape", shape)
         .withColumn("raw_text", raw_text)
-        .withColumn("members", F.coalesce(as_object(payload), wrapped))
-        .withColumn("members", default_member(F.col("members"), "sensorType", sensor_type))
-        .drop("_type")
+        .withColumn("body", F.coalesce("fields", wrapped))
+        .withColumn("body", default_member("body", "sensorType", sensor_type))
     )
 
 
 def attach_lineage(wrapped: DataFrame) -> DataFrame:
     """Write the record's coordinates and key into ``_meta.kafka``, keeping other entries."""
-    names = {"topic": "topic", "partition": "partition_no", "offset": "msg_offset", "key": "key_text"}
-    lineage = {key: F.col(column) for key, column in names.items()}
-    kafka = set_members(members_of(member("payload", "_meta.kafka")), lineage)
-    meta = set_members(members_of(member("payload", "_meta")), {"kafka": F.to_variant_object(kafka)})
-    return wrapped.withColumn(
-        "members", set_members(F.col("members"), {"_meta": F.to_variant_object(meta)})
-    )
+    lineage = {
+        "topic": F.col("topic"),
+        "partition": F.col("partition_no"),
+        "offset": F.col("msg_offset"),
+        "key": F.col("key_text"),
+    }
+    old_meta = as_object(member("fields", "_meta"))
+    kafka = F.to_variant_object(set_members(as_object(member(old_meta, "kafka")), lineage))
+    merged = F.to_variant_object(set_members(old_meta, {"kafka": kafka}))
+    # Few payloads bring a `_meta`. The others skip the merge, whose lambdas Spark interprets.
+    fresh = F.struct(F.struct(*(value.alias(key) for key, value in lineage.items())).alias("kafka"))
+    appended = F.map_concat("body", new_object({"_meta": F.to_variant_object(fresh)}))
+    body = F.when(~F.map_contains_key("body", "_meta"), appended)
+    return wrapped.withColumn("body", body.otherwise(set_members(F.col("body"), {"_meta": merged})))
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
-    """Every record with the ``members`` of its document, and a ``reason`` if it is rejected."""
+    """Every record with the ``body`` of its document, and a ``reason`` if it is rejected."""
     return attach_lineage(wrap_payload(with_reject_reason(decode_records(records))))
 
 
@@ -131,12 +136,11 @@ def find_rejects(records: DataFrame) -> DataFrame:
 def normalized_documents(records: DataFrame) -> DataFrame:
     """The document of every accepted record as JSON text, with how it came about."""
     accepted, _ = split_rejects(normalize_records(records))
-    sensor_type = as_string(F.try_element_at("members", F.lit("sensorType")))
     return accepted.select(
         *RECORD_COORDINATES,
         "key_text",
         "shape",
-        sensor_type.alias("sensor_type"),
+        as_string(member("body", "sensorType")).alias("sensor_type"),
         "raw_text",
-        F.to_json("members").alias("doc"),
+        F.to_json("body").alias("doc"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtide.functions.json_values import with_computed
+from plugtide.functions.evaluation import spread, with_computed
 from plugtide.functions.numbers import parse_decimal, parse_integer
 from plugtide.functions.text import csv_fields
 from plugtide.operators.skew import broadcast_if_small
@@ -39,7 +39,7 @@ def parse_plug_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("reading.value"), "bad_value")
         .when(F.expr(" OR ".join(f"reading.{name} IS NULL" for name in integers)), "bad_integer")
     )
-    split = lines.withColumn("_fields", csv_fields(F.col("line_text")))
+    split = spread(lines).withColumn("_fields", csv_fields(F.col("line_text")))
     return with_computed(split, "reading", reading).withColumn("reason", reason).drop("_fields")
 
 

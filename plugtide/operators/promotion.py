@@ -7,17 +7,18 @@ analysis parses JSON on a bare dump and reads only narrow columns from a promote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.json_values import (
+    OBJECT,
     as_integer,
     as_number,
+    as_object,
     as_string,
-    coerce_integer,
-    coerce_number,
     member,
-    with_computed,
+    numeric_text,
     with_json,
 )
-from plugtide.functions.numbers import whole_or_null
+from plugtide.functions.numbers import finite_or_null, truncate_decimal, whole_or_null
 from plugtide.functions.times import parse_instant
 from plugtide.schemas import PLUG, RECORD_COORDINATES
 
@@ -29,8 +30,8 @@ PROMOTED_COLUMNS = (
 
 
 def with_body(documents: DataFrame) -> DataFrame:
-    """Add ``body``, the parsed ``doc``; null if that is not JSON."""
-    return documents if "body" in documents.columns else with_json(documents, "doc", "body")
+    """Add ``body``, the members of ``doc``; null if that is not a JSON object."""
+    return documents if "body" in documents.columns else with_json(documents, "doc", "body", OBJECT)
 
 
 def with_envelope(documents: DataFrame) -> DataFrame:
@@ -51,14 +52,16 @@ def with_lineage(documents: DataFrame) -> DataFrame:
     """Add the coordinates of the record that a document came from: all three, or all null."""
     if "msg_offset" in documents.columns:
         return documents
+    lineage = as_object(member(as_object(member("body", "_meta")), "kafka"))
     found = F.struct(
-        as_string(member("body", "_meta.kafka.topic")).alias("topic"),
-        as_integer(member("body", "_meta.kafka.partition")).alias("partition_no"),
-        as_integer(member("body", "_meta.kafka.offset")).alias("msg_offset"),
+        as_string(member("_lineage", "topic")).alias("topic"),
+        as_integer(member("_lineage", "partition")).alias("partition_no"),
+        as_integer(member("_lineage", "offset")).alias("msg_offset"),
     )
+    typed = with_computed(with_body(documents).withColumn("_lineage", lineage), "_found", found)
     complete = " AND ".join(f"_found.{name} IS NOT NULL" for name in RECORD_COORDINATES)
     coordinates = {n: F.expr(f"if({complete}, _found.{n}, NULL)") for n in RECORD_COORDINATES}
-    return with_computed(with_body(documents), "_found", found).withColumns(coordinates).drop("_found")
+    return typed.withColumns(coordinates).drop("_lineage", "_found")
 
 
 def with_plug_fields(documents: DataFrame) -> DataFrame:
@@ -68,11 +71,16 @@ def with_plug_fields(documents: DataFrame) -> DataFrame:
     """
     if "plug_value" in documents.columns:
         return documents
-    fields = {name: coerce_integer(member("body", name)) for name in PLUG}
-    fields["property"] = coerce_number(member("body", "property"))
-    fields["plug_value"] = coerce_number(member("body", "value"))
-    typed = with_body(documents).withColumns(fields)
-    return typed.withColumn("property", whole_or_null(F.col("property"), "int"))
+    fields = {**{name: name for name in PLUG}, "property": "property", "plug_value": "value"}
+    typed = {name: truncate_decimal(F.col(name)) for name in PLUG}
+    typed["property"] = whole_or_null(F.col("property").try_cast("double"), "int")
+    typed["plug_value"] = finite_or_null(F.col("plug_value").try_cast("double"))
+    return (
+        with_body(documents)
+        .withColumns({name: F.to_json(member("body", field)) for name, field in fields.items()})
+        .withColumns({name: numeric_text(F.col(name)) for name in fields})
+        .withColumns(typed)
+    )
 
 
 def promote(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.functions.json_values import with_computed
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.numbers import is_finite
 from plugtide.functions.times import parse_instant
 from plugtide.schemas import PLUG

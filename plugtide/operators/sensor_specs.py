@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.errors import DataError
-from plugtide.functions.json_values import as_array, as_number, as_string, member, with_json
+from plugtide.functions.json_values import OBJECT, as_number, as_objects, as_string, member, with_json
 from plugtide.functions.numbers import is_finite
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import SENSOR
@@ -13,10 +13,10 @@ from plugtide.scratch import materialize
 
 def profile_entries(configs: DataFrame) -> DataFrame:
     """One row per named entry in a profile's ``sensors``. A field of the wrong type is absent."""
-    entries = F.posexplode(as_array(member("settings", "sensors"))).alias("entry_no", "entry")
+    entries = F.posexplode(as_objects(member("settings", "sensors"))).alias("entry_no", "entry")
     hz, burst, lo, hi = (as_number(member("entry", name)) for name in ("hz", "burst", "lo", "hi"))
     return (
-        with_json(configs, "profile", "settings")
+        with_json(configs, "profile", "settings", OBJECT)
         .select("device_id", entries)
         .select(
             "device_id",

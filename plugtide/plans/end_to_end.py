@@ -55,7 +55,9 @@ def relay(
 ) -> None:
     """Send archived records through a broker into a store, ignoring what its topics held before."""
     spark, consumer = records.sparkSession, Consumer(subscription, start="latest")
-    # The first run finds nothing to consume; it fixes "latest" before anything is published.
+    messages = records.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    # An empty first run proves that both ends work, and fixes "latest" before anything is sent.
+    broker.publish(messages.limit(0))
     ingest_stream(spark, broker, consumer, destination, checkpoint).awaitTermination()
-    broker.publish(records.selectExpr("topic", "msg_key AS key", "msg_value AS value"))
+    broker.publish(messages)
     ingest_stream(spark, broker, consumer, destination, checkpoint).awaitTermination()

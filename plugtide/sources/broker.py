@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plugtide.operators.offsets import end_offsets
@@ -156,7 +155,6 @@ class FolderBroker:
 
         As with Kafka, the start offsets are settled once and kept with the checkpoint.
         """
-        Folder(spark, self.path).create()
         files = stream_files(spark, self.path, self._file_schema, consumer.batch_size)
         records = filter_topics(self._as_records(files), consumer.subscription)
 

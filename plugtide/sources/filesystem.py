@@ -27,11 +27,6 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._root)
 
-    def create(self) -> None:
-        """Create the folder unless its path is already in use."""
-        if not self.has():
-            self._files.mkdirs(self._root)
-
     def last_match(self, glob: str) -> str | None:
         """The base name of the entry that sorts last among those matching the pattern."""
         matches = self._files.globStatus(self._path(glob))

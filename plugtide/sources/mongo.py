@@ -12,7 +12,10 @@ from plugtide.operators.shards import union_shards
 from plugtide.sources.tables import Batch, empty_frame
 
 # `property` is read as a double, or the connector would truncate 0.5 into a work reading.
-_PLUG_FIELDS = "house_id bigint, household_id bigint, plug_id bigint, property double, value double"
+_PLUG_FIELDS = (
+    "house_id bigint, household_id bigint, plug_id bigint, property double, "
+    "value double, plug_value double"
+)
 
 
 def is_mongo(location: str) -> bool:
@@ -48,10 +51,12 @@ class MongoStore:
     database: MongoDatabase
 
     def read_plug_fields(self, spark: SparkSession, shards: Sequence[str]) -> DataFrame:
-        """The plug fields of all documents in the named collections."""
+        """The plug fields of all documents in the named collections, whoever wrote them."""
         scans = [(name, self.database.read(spark, name, _PLUG_FIELDS)) for name in shards]
         readings = union_shards(scans or [("", empty_frame(spark, _PLUG_FIELDS))])
-        return readings.withColumn("property", whole_or_null(F.col("property"), "int"))
+        measure = whole_or_null(F.col("property"), "int")
+        value = F.coalesce("plug_value", "value")
+        return readings.withColumns({"property": measure, "value": value}).drop("plug_value")
 
     def append(self, documents: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Upsert documents by id, with the promoted fields on top and the whole under ``doc``.
