@@ -22,8 +22,11 @@ _JSON_TYPES = """map(
     'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
 )"""
 
+# Everything up to the next number, outside any string, whose fraction is all zeros.
+_THROUGH_WHOLE_FLOAT = r'(?s)\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++(?![0-9eE])))*+\.0++'
 
-def with_json(rows: DataFrame, text_column: str, name: str, kind: str = "variant") -> DataFrame:
+
+def with_json(rows: DataFrame, text: Column, name: str, kind: str = "variant") -> DataFrame:
     """Add the value that the text spells: null unless the *whole* text is strict JSON of that kind.
 
     Of duplicate keys the last wins, which takes a session setting that this function turns on.
@@ -31,13 +34,21 @@ def with_json(rows: DataFrame, text_column: str, name: str, kind: str = "variant
     second element is the text's own hash: anything that trails the value displaces that element.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"xxhash64({text_column})"
-    sealed = F.expr(f"try_parse_json('[' || {text_column} || ',' || {seal} || ']')")
+    sealed = F.expr("try_parse_json('[' || _text || ',' || xxhash64(_text) || ']')")
     value = F.expr(
-        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = {seal}
+        f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_text)
                  THEN try_variant_get(_sealed, '$[0]', '{kind}') END"""
     )
-    return with_computed(spread(rows).withColumn("_sealed", sealed), name, value).drop("_sealed")
+    parsed = spread(rows).withColumn("_text", text).withColumn("_sealed", sealed)
+    return with_computed(parsed, name, value).drop("_text", "_sealed")
+
+
+def keeping_floats(text: Column | str) -> Column:
+    """JSON text to be parsed and written again, with ``5.0`` spelled ``5.0e0``.
+
+    A variant would write ``5.0`` back as ``5``, and readers would see a field change its type.
+    """
+    return F.regexp_replace(text, _THROUGH_WHOLE_FLOAT, "$0e0")
 
 
 def member(members: Column | str, key: Column | str) -> Column:
@@ -58,11 +69,6 @@ def as_object(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", OBJECT)
 
 
-def as_objects(value: Column | str) -> Column:
-    """A JSON array as an array of objects, with null for its other items; null if it is no array."""
-    return F.try_variant_get(value, "$", OBJECTS)
-
-
 def as_string(value: Column | str) -> Column:
     """The content of a JSON string; null for anything else."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

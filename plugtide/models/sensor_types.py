@@ -61,12 +61,14 @@ def fit_classifier(training: DataFrame) -> DataFrame:
 def classify(readings: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_type`` from a stored model table; null only if the model is empty."""
     answers = broadcast_if_small(model.select("cell", "predicted_type"))
+    *cells, everything = _cells()
+    commonest = model.where(F.col("cell") == everything).select("predicted_type").scalar()
     scored, guesses = readings, []
-    for level, cell in enumerate(_cells()):
+    for level, cell in enumerate(cells):
         guesses.append(f"_guess{level}")
         lookup = answers.toDF(f"_cell{level}", guesses[-1])
         scored = scored.join(lookup, cell == F.col(f"_cell{level}"), "left")
-    return scored.select(*readings.columns, F.coalesce(*guesses).alias("predicted_type"))
+    return scored.select(*readings.columns, F.coalesce(*guesses, commonest).alias("predicted_type"))
 
 
 def accuracy(classified: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from plugtide.functions.json_values import (
     OBJECT,
     OBJECTS,
     default_member,
+    keeping_floats,
     member,
     new_object,
     with_json,
@@ -70,7 +71,7 @@ def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS)
 def _parsed_requests(requests: DataFrame, route: str) -> DataFrame:
     """A route's requests with a ``payload`` of the kind it takes; what does not fit is null."""
     kind = OBJECTS if route == BULK_ROUTE else OBJECT
-    return with_json(requests.where(F.col("route") == route), "body", "payload", kind)
+    return with_json(requests.where(F.col("route") == route), keeping_floats("body"), "payload", kind)
 
 
 def single_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:

@@ -13,6 +13,7 @@ from plugtide.functions.json_values import (
     as_string,
     default_member,
     json_type,
+    keeping_floats,
     member,
     new_object,
     set_members,
@@ -39,7 +40,7 @@ def with_texts(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the texts, the parsed ``payload`` if it is JSON, and its ``fields`` if it is an object."""
-    parsed = with_json(with_texts(records), "value_text", "payload")
+    parsed = with_json(with_texts(records), keeping_floats("value_text"), "payload")
     return with_computed(parsed, "fields", as_object("payload"))
 
 

@@ -31,7 +31,9 @@ PROMOTED_COLUMNS = (
 
 def with_body(documents: DataFrame) -> DataFrame:
     """Add ``body``, the members of ``doc``; null if that is not a JSON object."""
-    return documents if "body" in documents.columns else with_json(documents, "doc", "body", OBJECT)
+    if "body" in documents.columns:
+        return documents
+    return with_json(documents, F.col("doc"), "body", OBJECT)
 
 
 def with_envelope(documents: DataFrame) -> DataFrame:

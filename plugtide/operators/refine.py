@@ -9,11 +9,12 @@ and only the larger groups take a distributed aggregation per pass.
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.operators.skew import broadcast_if_small, shuffle_partitions
+from plugtide.operators.skew import broadcast_if_small, join_strategy, shuffle_partitions
 from plugtide.scratch import materialize
 
 SMALL_GROUP_VALUES = 100_000
@@ -84,17 +85,23 @@ def _refine_in_jobs(rows: DataFrame, keys: list[str], method: Method) -> DataFra
             for name, (fold, term) in method.terms(state, F.col("value")).items()
         )
     )
-    advanced = F.when(state["settled"], state).otherwise(method.advance(state, F.col("totals")))
+    advanced = method.advance(state, F.col("totals")).alias("state")
 
-    states = materialize(rows.groupBy(keys).agg(method.start.alias("state")))
+    moving, finished = materialize(rows.groupBy(keys).agg(method.start.alias("state"))), []
+    # The moving groups only get fewer, so measuring them once is enough.
+    strategy = join_strategy(moving)
     for _ in range(method.max_passes):
+        measured = (
+            histogram.join(moving.hint(strategy), keys)
+            .groupBy(*keys, "state")
+            .agg(totals.alias("totals"))
+        )
+        states = materialize(measured.select(*keys, advanced))
+        finished.append(states.where("state.settled"))
         moving = states.where("NOT state.settled")
         if moving.isEmpty():
             break
-        measured = histogram.join(broadcast_if_small(moving), keys).groupBy(keys)
-        measured = measured.agg(totals.alias("totals"))
-        states = materialize(states.join(measured, keys, "left").select(*keys, advanced.alias("state")))
-    return states
+    return reduce(DataFrame.unionByName, finished, moving)
 
 
 def state_of(**fields: Column | bool | float) -> Column:

@@ -4,29 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.errors import DataError
-from plugtide.functions.json_values import OBJECT, as_number, as_objects, as_string, member, with_json
+from plugtide.functions.json_values import as_number, as_string, with_json
 from plugtide.functions.numbers import is_finite
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import SENSOR
 from plugtide.scratch import materialize
 
+# The fields are variants so that one of the wrong JSON type is noticed and not converted.
+PROFILE_SCHEMA = (
+    "struct<sensors: array<struct<"
+    "name: variant, hz: variant, burst: variant, lo: variant, hi: variant, units: variant>>>"
+)
+
 
 def profile_entries(configs: DataFrame) -> DataFrame:
     """One row per named entry in a profile's ``sensors``. A field of the wrong type is absent."""
-    entries = F.posexplode(as_objects(member("settings", "sensors"))).alias("entry_no", "entry")
-    hz, burst, lo, hi = (as_number(member("entry", name)) for name in ("hz", "burst", "lo", "hi"))
     return (
-        with_json(configs, "profile", "settings", OBJECT)
-        .select("device_id", entries)
+        with_json(configs, F.col("profile"), "settings", PROFILE_SCHEMA)
+        .select("device_id", F.posexplode("settings.sensors").alias("entry_no", "entry"))
         .select(
             "device_id",
             "entry_no",
-            as_string(member("entry", "name")).alias("sensor_type"),
-            F.coalesce(hz, F.lit(1.0)).alias("hz"),
-            F.coalesce(burst.try_cast("int"), F.lit(1)).alias("burst"),
-            lo.alias("lo"),
-            hi.alias("hi"),
-            as_string(member("entry", "units")).alias("units"),
+            as_string("entry.name").alias("sensor_type"),
+            F.coalesce(as_number("entry.hz"), F.lit(1.0)).alias("hz"),
+            F.coalesce(as_number("entry.burst").try_cast("int"), F.lit(1)).alias("burst"),
+            as_number("entry.lo").alias("lo"),
+            as_number("entry.hi").alias("hi"),
+            as_string("entry.units").alias("units"),
         )
         .where("sensor_type IS NOT NULL")
     )

@@ -3,19 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.session import SKEW_JOIN_DEFAULTS, set_defaults
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 COPIES_PER_TASK = 65_536
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a join side, and mark it for broadcast only if it is within the limit.
+def join_strategy(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> str:
+    """Measure a join side, and return the hint for it: ``broadcast`` only if it is within the limit.
 
-    The size is that of the rows as JSON, which exceeds their size in memory. A larger side is left
-    to a shuffle join, whose hot partitions adaptive execution splits. Measuring runs the plan, so
-    materialize a costly one first.
+    The size is that of the rows as JSON. A larger side gets a sort-merge join, whose hot partitions
+    adaptive execution splits. Measuring runs the plan, so materialize a costly one first.
     """
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit_bytes else rows.hint("merge")
+    size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= limit_bytes:
+        return "broadcast"
+    set_defaults(side.sparkSession, SKEW_JOIN_DEFAULTS)
+    return "merge"
+
+
+def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The join side, hinted with its measured ``join_strategy``."""
+    return side.hint(join_strategy(side, limit_bytes))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

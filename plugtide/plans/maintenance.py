@@ -4,6 +4,7 @@ Each job changes its store in a single commit, so a stop part-way leaves the sto
 rerun ends in the same state.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from plugtide.scratch import materialize
 from plugtide.sources.store import DocumentStore, read_documents, store_like
 from plugtide.streaming.ingest import Destination, partition_receipts
 
+log = logging.getLogger(__name__)
+
 SHARD_GLOB = f"{shards.SHARD_PREFIX}*"
 DROPPED_BEFORE_COPY = (shards.UNSHARDED, *shards.DEFAULT_SHARDS)
 
@@ -44,6 +47,8 @@ def copy_shards(
     """
     documents = read_documents(spark, source).where(matches_glob(F.col("shard"), pattern))
     copied = [shard for (shard,) in documents.select("shard").distinct().collect()]
+    if not copied:
+        log.warning("No shard of %s matches %s", source, pattern)
     store = store_like(documents, target)
     store.replace_partitions(documents, [*drop, *copied])
     result = store.read()

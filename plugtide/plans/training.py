@@ -31,7 +31,8 @@ def cluster_plugs(readings: DataFrame, folder: str, clusters: int = load_shapes.
 
 def train_day_ahead(readings: DataFrame, folder: str) -> DataFrame:
     """Forecast the latest day from the days before, saving ``model`` and ``errors.json``."""
-    examples = materialize(day_ahead.day_ahead_examples(hourly_house_load(readings)))
+    hourly = materialize(hourly_house_load(readings))
+    examples = materialize(day_ahead.day_ahead_examples(hourly))
     model = None if examples.isEmpty() else day_ahead.fit_day_ahead(examples)
     if model:
         model.save(f"{folder}/model")

@@ -32,22 +32,32 @@ def _sharded_readings(spark: SparkSession, data_dir: str, shards: str = SHARD_LI
     return read_shards(spark, table_path(data_dir, "plug_readings"), shards)
 
 
-def energy_analytics_job(spark: SparkSession, data_dir: str, shards: str = SHARD_LIST) -> DataFrame:
+def energy_analytics_job(
+    spark: SparkSession,
+    data_dir: str,
+    shards: str = SHARD_LIST,
+    output: str | None = None,
+    mode: str = "append",
+) -> DataFrame:
     """Write both energy tables from the named shards, and return the run's summary figures."""
     source = table_path(data_dir, "plug_readings")
-    return analyze_energy(spark, source, shards, new_workspace(spark, "energy"))
+    return analyze_energy(spark, source, shards, output or new_workspace(spark, "energy"), mode)
 
 
-def avg_load_per_plug(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_load_per_plug(
+    spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "append"
+) -> DataFrame:
     """Compute and store the mean load of every plug."""
     plugs = energy.avg_load_per_plug(_sharded_readings(spark, data_dir))
-    return write_result(plugs, new_workspace(spark, "energy"), PLUG_LOAD_TABLE)
+    return write_result(plugs, output or new_workspace(spark, "energy"), PLUG_LOAD_TABLE, mode)
 
 
-def total_work_per_house(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_work_per_house(
+    spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "append"
+) -> DataFrame:
     """Compute and store each house's energy use from its plugs' work counters."""
     houses = energy.total_work_per_house(_sharded_readings(spark, data_dir))
-    return write_result(houses, new_workspace(spark, "energy"), HOUSE_WORK_TABLE)
+    return write_result(houses, output or new_workspace(spark, "energy"), HOUSE_WORK_TABLE, mode)
 
 
 def overall_avg_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,16 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Microsecond timestamps, unlike Spark's default INT96, carry statistics that scans can skip by.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# Split the hot partitions of a join even where that costs the next step another shuffle.
+SKEW_JOIN_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Microsecond timestamps, unlike Spark's default INT96, carry statistics that scans can skip by.
+SQL_DEFAULTS = SKEW_JOIN_DEFAULTS | {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

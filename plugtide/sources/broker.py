@@ -164,11 +164,9 @@ class FolderBroker:
             starts.append(self._start_offsets(spark, consumer))
         if not starts.exists():
             return records
-        return (
-            records.join(broadcast_if_small(starts.read()), list(TOPIC_PARTITION), "left")
-            .where("start_offset IS NULL OR msg_offset >= start_offset")
-            .drop("start_offset")
-        )
+        offsets = broadcast_if_small(starts.read())
+        same_partition = [records[key] == offsets[key] for key in TOPIC_PARTITION]
+        return records.join(offsets, [*same_partition, records.msg_offset < offsets.start_offset], "anti")
 
     def _start_offsets(self, spark: SparkSession, consumer: Consumer) -> DataFrame:
         if consumer.start == "earliest":

@@ -1,6 +1,6 @@
 """The sharded document store."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +28,10 @@ class DocumentStore(VersionedTable):
         complete = set(schema.names) <= set(rows.columns)
         return super()._conform(rows if complete else promote(rows), schema)
 
+    def _scan(self, schema: StructType, versions: Sequence[int]) -> DataFrame:
+        # Spark reads the folder of an empty partition value back as null.
+        return super()._scan(schema, versions).fillna({"shard": ""})
+
 
 def open_store(spark: SparkSession, location: str) -> DocumentStore | MongoStore:
     """The store to ingest into: a folder, or a database given as ``mongodb://host/database``."""

@@ -113,6 +113,10 @@ class VersionedTable:
         """Empty the named partitions and add the rows, in one step."""
         return self._write(rows, None, replaces_partitions=partitions)
 
+    def compact(self) -> None:
+        """Rewrite the table as one version, so that reads stop listing the folders of many appends."""
+        self.replace(self.read())
+
     def _write(
         self,
         rows: DataFrame,
@@ -203,7 +207,7 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Insert or update rows with distinct keys. A true ``is_deleted`` column removes one."""
         if len(self._last_commit().versions()) >= self._compact_after:
-            self.replace(self.read())
+            self.compact()
         return self.append(rows, batch).drop(DELETED)
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:

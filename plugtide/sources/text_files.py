@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import PLUG_LINES, RESULT_FILES
+from plugtide.scratch import materialize
+from plugtide.session import set_defaults
 from plugtide.sources.dataset import stream_files
 
+# One row per 128 MB split: enough for 100 TB of text, which a shuffle join would have to move.
+_SPLIT_TABLE_LIMIT_BYTES = 256 << 20
+
 
 def is_parquet(path: str) -> bool:
     """Whether the path names a Parquet table that holds the files, not the files themselves."""
@@ -28,6 +34,9 @@ def read_plug_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     paths = [paths] if isinstance(paths, str) else list(paths)
     if all(map(is_parquet, paths)):
         return spark.read.schema(PLUG_LINES).parquet(*paths)
+    # Every scan must cut the files alike, also if executors come and go in between.
+    parallelism = str(spark.sparkContext.defaultParallelism)
+    set_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism})
     lines = spark.read.text(paths).select(
         _file_attribute("file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -40,8 +49,8 @@ def read_plug_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last"))
         .select("file_name", "split", (F.sum("lines").over(so_far) - F.col("last")).alias("shift"))
     )
-    # Catalyst drops this left join, and the counting pass, wherever `line_no` goes unused.
-    return lines.join(splits, ["file_name", "split"], "left").select(
+    shifts = broadcast_if_small(materialize(splits), _SPLIT_TABLE_LIMIT_BYTES)
+    return lines.join(shifts, ["file_name", "split"], "left").select(
         "file_name", F.expr("scan_no + shift").alias("line_no"), "line_text"
     )
 

@@ -108,16 +108,16 @@ def _count_copies(readings: DataFrame) -> DataFrame:
 
 
 def _counted_pairs(load_side: DataFrame, work_side: DataFrame, within_s: int) -> DataFrame:
-    """Distinct pairs with their ``copies``. A load meets only its own period and the next."""
+    """Distinct pairs with their ``copies``. Work meets the loads of its period and the last."""
 
     def side(rows: DataFrame, measure: int, period: Column, *names: str) -> DataFrame:
         chosen = rows.where(F.col("property") == measure)
         return chosen.select(*PLUG, period, "measured_at", "value", "count").toDF(*PLUG, *names)
 
     own = floor_time("measured_at", within_s)
-    own_and_next = F.explode(F.array(own, shift_time(own, within_s)))
-    loads = side(load_side, LOAD, own_and_next, "period", "load_at", "load_w", "loads")
-    works = side(work_side, WORK, own, "period", "work_at", "work_wh", "works")
+    own_and_last = F.explode(F.array(own, shift_time(own, -within_s)))
+    loads = side(load_side, LOAD, own, "period", "load_at", "load_w", "loads")
+    works = side(work_side, WORK, own_and_last, "period", "work_at", "work_wh", "works")
     return (
         loads.join(works, [*PLUG, "period"])
         .where(micros_between("load_at", "work_at").between(0, within_s * MICROS))

@@ -112,7 +112,7 @@ PROFILES = [
     {"sensors": [{"name": "soil", "lo": 0, "hi": 1, "units": "frac", "hz": 0, "burst": 0}]},
     {"sensors": [{"name": "soil", "lo": 0}, {"name": "temp", "hi": "9", "units": 1, "hz": None}]},
     {"sensors": {"name": "temp"}},
-    {"topics": [{"name": "temp"}]},
+    {"topics": [{"name": "temp"}], "Sensors": [{"name": "temp"}]},
 ]
 
 
@@ -214,7 +214,7 @@ def _stored_documents(pick, records: list[tuple]) -> list[tuple]:
     docs += ["{}", "{}", "[1]", "oops", '{"source": "cut', '{"source": "x"} y', '{"plug_id": null}']
     docs += ['{"house_id": 9223372036854775807, "plug_id": "9223372036854775808", "property": 3e9}']
     shards = [f"readings_shard{n}" for n in (1, 1, 2, 3, 5, 7, " a/b=%")]
-    shards += ["readings", "readingsXshard1", "Readings_shard1", "007"]
+    shards += ["readings", "readingsXshard1", "Readings_shard1", "007", ""]
     return [(f"{n * 7919 % 1009:024x}", pick(shards), doc) for n, doc in enumerate(docs)]
 
 

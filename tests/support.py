@@ -1,5 +1,6 @@
 """Writing small tables, reading them back without Spark, and comparing results."""
 
+import json
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -86,6 +87,12 @@ def _close(left, right) -> bool:
     return left == right
 
 
+def assert_same_json(actual, expected) -> None:
+    """The same values of the same types, so that ``1``, ``1.0`` and ``true`` all differ."""
+    actual, expected = (json.dumps(v, sort_keys=True, default=repr) for v in (actual, expected))
+    assert actual == expected
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows, as often each, in any order; doubles may differ by rounding error."""
     actual, expected = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plugtide.functions import json_values, numbers, text, times
 from tests import brute_force
-from tests.support import at, rows_of
+from tests.support import assert_same_json, at, rows_of
 
 in_batches = settings(
     max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -64,11 +64,21 @@ json_texts = st.recursive(
 @in_batches
 @given(many(json_texts | spliced("{", "}", "[", "]", ",", '"a":', '"', "1", "null", " ", "NaN", "\\")))
 def test_only_whole_strict_json_parses(frame, texts):
-    parsed = json_values.with_json(frame([(t,) for t in texts], "text string"), "text", "value")
+    parsed = json_values.with_json(frame([(t,) for t in texts], "text string"), F.col("text"), "value")
     for source, printed in rows_of(parsed.select("text", F.to_json("value"))):
         assert brute_force.strict_json(printed) == brute_force.strict_json(source), source
 
 
+@in_batches
+@given(many(json_texts | spliced("[", "]", ",", '"', '\\"', "1", ".0", "0", "e1", "-")))
+def test_floats_stay_floats_and_strings_stay_untouched(frame, texts):
+    texts = [*texts, '[1.0,"2.0 \\" 3.0",-0.00,4.05,5.0e1,6]', json.dumps(["a.0\n", 1.5] * 50_000 + [1.0])]
+    rows = frame([(t,) for t in texts], "text string")
+    parsed = json_values.with_json(rows, json_values.keeping_floats("text"), "value")
+    for source, printed in rows_of(parsed.select("text", F.to_json("value"))):
+        assert_same_json(brute_force.strict_json(printed), brute_force.strict_json(source))
+
+
 def test_strip_removes_unicode_space_at_the_ends_only(apply):
     texts = [" a\t b　\n", "  ", "", None, "a" + " " * 200_000 + "b"]
     assert apply(text.strip_to_null, texts) == ["a\t b", None, None, None, texts[-1]]

@@ -19,7 +19,7 @@ from plugtide.sources.store import DocumentStore
 from plugtide.sources.tables import Batch, KeyedTable
 from plugtide.streaming.ingest import Destination, ingest_stream, resume_group
 from tests.brute_force import Record, envelope, grouped, lineage_in, only, strict_json, with_defaults
-from tests.support import assert_same_rows, at, rows_of, table_rows, write_rows
+from tests.support import assert_same_json, assert_same_rows, at, rows_of, table_rows, write_rows
 
 # Made up for the tests: a payload whose `_meta` leaves no place for the lineage.
 UNSTORABLE = b'{"_meta": 1}'
@@ -40,7 +40,7 @@ def assert_stored(stored, arrivals):
     assert Counter(row[:-6] for row in rows) == Counter(arrivals.keys())
     for row in rows:
         document = with_defaults(*arrivals[row[:-6]])
-        assert json.loads(row[-3]) == document
+        assert_same_json(json.loads(row[-3]), document)
         assert row[-6:-3] == envelope(document)
     in_id_order = [arrivals[row[:-6]][1] for row in sorted(rows, key=lambda row: row[-2])]
     assert in_id_order == sorted(in_id_order)
@@ -58,7 +58,7 @@ def test_records_of_any_shape_become_documents(spark, data_dir):
         record = accepted[row[:3]]
         sensor_type = only({str}, record.document["sensorType"])
         assert row[3:7] == (record.key, record.shape, sensor_type, record.raw_text)
-        assert json.loads(row[7]) == record.document
+        assert_same_json(json.loads(row[7]), record.document)
 
 
 def test_sensor_types_come_from_the_payload_the_key_or_the_topic(spark, data_dir):
