@@ -2,9 +2,12 @@
 
 import argparse
 import logging
+import signal
+import threading
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,7 @@ from plugtide.sources.tables import Batch
 from plugtide.sources.text_files import read_sensor_profiles
 from plugtide.streaming import ingest, plugs, sensors
 from plugtide.streaming.replay import replay_stream
+from plugtide.streaming.runner import run_until
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +93,7 @@ _CONSUMER = (
     *_PACE,
 )
 _WRITE_MODE = _option("--write-mode", "for existing tables", choices=WRITE_MODES, default="append")
-_SOURCE_AND_TARGET = (_option("source", "a store or a Parquet dump"), _option("target", "a store"))
+_SOURCE_AND_TARGET = (_option("source", "a store or a Parquet dump"), _option("target", "a store folder"))
 _SHARD_GLOB = _option("--pattern", "glob of the source shards", default=maintenance.SHARD_GLOB)
 
 _LIVE_TABLES = {
@@ -220,9 +224,13 @@ def _profiles(spark, args):
 
 @_command("ingest", *_CONSUMER, *_DESTINATION)
 def _ingest(spark, args):
-    """Consume topics into the sharded document store."""
+    """Consume topics into the sharded document store. SIGINT or SIGTERM flushes and stops."""
     ends = (brokers.open_broker(args.broker), _consumer(args), _destination(spark, args))
-    ingest.ingest_stream(spark, *ends, args.checkpoint, args.every).awaitTermination()
+    stop = threading.Event()
+    if args.every:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+    run_until(stop, partial(ingest.ingest_stream, spark, *ends, args.checkpoint), args.every)
 
 
 @_command(
@@ -290,7 +298,7 @@ def _files_to_energy(spark, args):
 )
 def _latest(spark, args):
     """Show the newest documents."""
-    documents = shards.select_shards(read_documents(spark, args.store), _shards(args))
+    documents = shards.select_shards(read_documents(spark, args.store, _shards(args)), _shards(args))
     if args.source is None:
         return inspection.latest(documents, args.n)
     return inspection.latest_of_source(documents, args.source, args.n)
@@ -299,7 +307,7 @@ def _latest(spark, args):
 @_command("shard-counts", _option("store", "a store or a Parquet dump"), *_SHARDS)
 def _shard_counts(spark, args):
     """Count the documents in each shard."""
-    documents = shards.with_prefix(read_documents(spark, args.store), args.shard_prefix)
+    documents = shards.with_prefix(read_documents(spark, args.store, _shards(args)), args.shard_prefix)
     return shards.shard_shares(documents, _shards(args)).orderBy("shard")
 
 

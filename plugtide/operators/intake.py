@@ -52,20 +52,14 @@ def finish_documents(
 ) -> DataFrame:
     """Turn each ``body`` into a row of a promoted store."""
     named = {"doc_id": document_id(arrival, origin), "doc": F.to_json("body")}
-    return promote(assign_shard(apply_defaults(documents, arrival).withColumns(named), shards))
+    complete = apply_defaults(documents, arrival).withColumns(named).drop(arrival)
+    return promote(assign_shard(complete, shards))
 
 
 def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
-    """Broker records as store rows, ready for ``split_rejects``. Only rejects keep their bytes."""
-    normalized = normalize_records(records).selectExpr(
-        *RECORD_COORDINATES,
-        "arrived_at",
-        "body",
-        "reason",
-        "if(reason IS NULL, NULL, msg_key) AS msg_key",
-        "if(reason IS NULL, NULL, msg_value) AS msg_value",
-    )
-    return finish_documents(normalized, "arrived_at", RECORD_COORDINATES, shards)
+    """One store row per broker record that is not rejected."""
+    documents = normalize_records(records).select(*RECORD_COORDINATES, "arrived_at", "body")
+    return finish_documents(documents, "arrived_at", RECORD_COORDINATES, shards)
 
 
 def _parsed_requests(requests: DataFrame, route: str) -> DataFrame:
@@ -78,7 +72,7 @@ def single_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS
     """One store row per single-document request. A body that is no object counts as ``{}``."""
     body = F.coalesce("payload", new_object({})).alias("body")
     documents = _parsed_requests(requests, SINGLE_ROUTE).select("request_id", "received_at", body)
-    return finish_documents(documents, "received_at", ["request_id"], shards).drop("received_at")
+    return finish_documents(documents, "received_at", ["request_id"], shards)
 
 
 def bulk_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
@@ -88,8 +82,7 @@ def bulk_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS)
         .select("request_id", "received_at", F.posexplode("payload").alias("item_no", "body"))
         .where("body IS NOT NULL")
     )
-    origin = ["request_id", "item_no"]
-    return finish_documents(documents, "received_at", origin, shards).drop("received_at")
+    return finish_documents(documents, "received_at", ["request_id", "item_no"], shards)
 
 
 def bulk_receipts(requests: DataFrame) -> DataFrame:

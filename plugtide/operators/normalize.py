@@ -20,16 +20,11 @@ from plugtide.functions.json_values import (
     with_json,
 )
 from plugtide.functions.text import decode_utf8, strip_to_null
-from plugtide.schemas import RECORD_COORDINATES
+from plugtide.schemas import RECORD_COORDINATES, TOPIC_PARTITION
 
 # The payload fields that may name a sensor's type, most trusted first.
 SENSOR_TYPE_FIELDS = ["sensorType", "sensor_type", "type", "name", "sensor"]
 
-REJECTS = (
-    "topic string, partition_no bigint, msg_offset bigint, reason string, "
-    "msg_key binary, msg_value binary, arrived_at timestamp"
-)
-
 
 def with_texts(records: DataFrame) -> DataFrame:
     """Add ``key_text`` and ``value_text``, decoded so that no bytes can fail."""
@@ -114,30 +109,43 @@ def attach_lineage(wrapped: DataFrame) -> DataFrame:
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
-    """Every record with the ``body`` of its document, and a ``reason`` if it is rejected."""
-    return attach_lineage(wrap_payload(with_reject_reason(decode_records(records))))
+    """Every record that is not rejected, with the ``body`` of its document."""
+    accepted = with_reject_reason(decode_records(records)).where("reason IS NULL").drop("reason")
+    return attach_lineage(wrap_payload(accepted))
 
 
-def split_rejects(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted records, and the rejected ones with their coordinates and original bytes."""
-    kept_for_rejects = ["reason", "msg_key", "msg_value", "arrived_at"]
+def find_rejects(records: DataFrame) -> DataFrame:
+    """The rejected records, with their reason and original bytes.
+
+    A value is parsed only if it could spell the key ``_meta``, so this second pass is a cheap one.
+    """
+    text = F.col("msg_value").cast("string")
+    suspects = records.where(text.contains("_meta") | text.rlike(r"\\u00[5-7]"))
     return (
-        normalized.where("reason IS NULL").drop(*kept_for_rejects),
-        normalized.where("reason IS NOT NULL").select(*RECORD_COORDINATES, *kept_for_rejects),
+        with_reject_reason(decode_records(suspects))
+        .where("reason IS NOT NULL")
+        .select(*RECORD_COORDINATES, "reason", "msg_key", "msg_value", "arrived_at")
     )
 
 
-def find_rejects(records: DataFrame) -> DataFrame:
-    """Only the rejected records. A value is parsed only if it could spell the key ``_meta``."""
-    text = F.col("msg_value").cast("string")
-    suspects = records.where(text.contains("_meta") | text.contains("\\u00"))
-    return split_rejects(with_reject_reason(decode_records(suspects)))[1]
+def partition_receipts(records: DataFrame) -> DataFrame:
+    """How many records of each partition are ``stored`` and ``rejected``, and its next offset."""
+    rejects = find_rejects(records).select(*RECORD_COORDINATES, "reason")
+    return (
+        records.select(*RECORD_COORDINATES)
+        .unionByName(rejects, allowMissingColumns=True)
+        .groupBy(*TOPIC_PARTITION)
+        .agg(
+            (F.count_if(F.isnull("reason")) - F.count("reason")).alias("stored"),
+            F.count("reason").alias("rejected"),
+            (F.max("msg_offset") + 1).alias("next_offset"),
+        )
+    )
 
 
 def normalized_documents(records: DataFrame) -> DataFrame:
     """The document of every accepted record as JSON text, with how it came about."""
-    accepted, _ = split_rejects(normalize_records(records))
-    return accepted.select(
+    return normalize_records(records).select(
         *RECORD_COORDINATES,
         "key_text",
         "shape",

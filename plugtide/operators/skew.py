@@ -35,16 +35,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK, at_most: int | None = None
+) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, at least once, adding ``copy_no``.
 
     This undoes a pre-aggregation. A row with very many copies is first cut into chunks that are
-    spread over the cluster, so no task has to produce all of them.
+    spread over the cluster, so no task has to produce all of them. That shuffle is spared if
+    ``at_most``, a known bound on the copies, rules such rows out.
     """
     chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(per_task))))
+    if at_most is None or at_most > per_task:
+        chunks = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     last = F.least(F.col("_first") + (per_task - 1), copies)
-    return (
-        chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-        .withColumn("copy_no", F.explode(F.sequence("_first", last)))
-        .drop("_first")
-    )
+    return chunks.withColumn("copy_no", F.explode(F.sequence("_first", last))).drop("_first")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from plugtide.errors import DataError
 from plugtide.functions.text import matches_glob
 from plugtide.operators import replication, shards
-from plugtide.operators.intake import record_documents
+from plugtide.operators.normalize import partition_receipts
 from plugtide.schemas import TOPIC_PARTITION
 from plugtide.scratch import materialize
 from plugtide.sources.store import DocumentStore, read_documents, store_like
-from plugtide.streaming.ingest import Destination, partition_receipts
+from plugtide.streaming.ingest import Destination
 
 log = logging.getLogger(__name__)
 
@@ -93,13 +93,12 @@ def deduplicate(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def backfill(records: DataFrame, destination: Destination) -> DataFrame:
     """Store the broker records that a store lacks, and account for every partition's records."""
-    missing = replication.unstored_records(records, destination.store.read())
-    prepared = materialize(record_documents(missing, destination.shards))
-    destination.write(prepared)
+    missing = materialize(replication.unstored_records(records, destination.store.read()))
+    destination.write(missing)
     return (
         records.groupBy(*TOPIC_PARTITION)
         .agg(F.count("*").alias("records"))
-        .join(partition_receipts(prepared), list(TOPIC_PARTITION), "left")
+        .join(partition_receipts(missing), list(TOPIC_PARTITION), "left")
         .fillna(0, ["stored", "rejected"])
         .selectExpr(
             *TOPIC_PARTITION,

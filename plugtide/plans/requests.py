@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from plugtide.operators.intake import bulk_documents, single_documents
 from plugtide.operators.shards import DEFAULT_SHARDS
-from plugtide.sources.mongo import MongoStore
-from plugtide.sources.store import DocumentStore
+from plugtide.sources.store import Store
 from plugtide.sources.tables import Batch
 
 log = logging.getLogger(__name__)
@@ -24,7 +23,7 @@ class Insertion(NamedTuple):
 
 def ingest_single(
     requests: DataFrame,
-    store: DocumentStore | MongoStore,
+    store: Store,
     shards: Sequence[str] = DEFAULT_SHARDS,
     batch: Batch | None = None,
 ) -> Insertion:
@@ -34,7 +33,7 @@ def ingest_single(
 
 def ingest_bulk(
     requests: DataFrame,
-    store: DocumentStore | MongoStore,
+    store: Store,
     shards: Sequence[str] = DEFAULT_SHARDS,
     batch: Batch | None = None,
 ) -> Insertion:
@@ -42,7 +41,7 @@ def ingest_bulk(
     return _insert(bulk_documents(requests, shards), store, batch)
 
 
-def _insert(documents: DataFrame, store: DocumentStore | MongoStore, batch: Batch | None) -> Insertion:
+def _insert(documents: DataFrame, store: Store, batch: Batch | None) -> Insertion:
     written = store.append(documents, batch)
     insertion = Insertion(written, written.count())
     log.info("Inserted %d documents", insertion.inserted)

@@ -19,6 +19,10 @@ BROKER_MESSAGES = (
     "topic string, partition_no bigint, msg_offset bigint, msg_key binary, msg_value binary, "
     "arrived_at timestamp"
 )
+REJECTED_RECORDS = (
+    "topic string, partition_no bigint, msg_offset bigint, reason string, "
+    "msg_key binary, msg_value binary, arrived_at timestamp"
+)
 OFFSET_COMMITS = (
     "group_id string, topic string, partition_no bigint, next_offset bigint, committed_at timestamp"
 )

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. Call-site capture makes building each column several times slower.
+# Fixed when the session starts. Call-site capture makes building each column several times slower,
+# and streams and iterations reuse more generated classes than Spark keeps by default.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Split the hot partitions of a join even where that costs the next step another shuffle.

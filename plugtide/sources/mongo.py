@@ -1,5 +1,6 @@
 """MongoDB as a source and sink. Needs the MongoDB Spark connector, 10.2 or later, at run time."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plugtide.functions.numbers import whole_or_null
 from plugtide.operators.shards import union_shards
+from plugtide.scratch import cached
 from plugtide.sources.tables import Batch, empty_frame
 
 # `property` is read as a double, or the connector would truncate 0.5 into a work reading.
@@ -17,6 +19,18 @@ _PLUG_FIELDS = (
     "value double, plug_value double"
 )
 
+# Documents that the server gave an ObjectId were written by others, and are not nested in `doc`.
+_IS_FOREIGN = {"$eq": [{"$type": "$_id"}, "objectId"]}
+_CONTENT = {"$cond": [_IS_FOREIGN, "$$ROOT", {"$ifNull": ["$doc", "$$ROOT"]}]}
+_WHOLE_DOCUMENTS = [{"$project": {"doc_id": {"$toString": "$_id"}, "doc": _CONTENT}}]
+
+_UPSERT = {
+    "operationType": "replace",
+    "ordered": "false",
+    "convertJson": "objectOrArrayOnly",
+    "writeConcern.w": "majority",
+}
+
 
 def is_mongo(location: str) -> bool:
     """Whether the location is a MongoDB connection string."""
@@ -35,9 +49,9 @@ class MongoDatabase:
         database = urlsplit(self.uri).path.strip("/") or self.default_name
         return {"connection.uri": self.uri, "database": database, "collection": collection}
 
-    def read(self, spark: SparkSession, collection: str, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, collection: str, schema: str, **options: str) -> DataFrame:
         """A collection with a declared schema, which spares the connector's sampling pass."""
-        return spark.read.load(format="mongodb", schema=schema, **self.options(collection))
+        return spark.read.load(format="mongodb", schema=schema, **self.options(collection), **options)
 
     def write(self, rows: DataFrame, collection: str, mode: str = "append", **options: str) -> None:
         """Store the rows as the documents of a collection."""
@@ -46,32 +60,35 @@ class MongoDatabase:
 
 @dataclass(frozen=True)
 class MongoStore:
-    """A document store with one collection per shard."""
+    """A document store with one collection per shard. Reads cover the named ``shards``."""
 
+    spark: SparkSession
     database: MongoDatabase
+    shards: Sequence[str]
 
-    def read_plug_fields(self, spark: SparkSession, shards: Sequence[str]) -> DataFrame:
-        """The plug fields of all documents in the named collections, whoever wrote them."""
-        scans = [(name, self.database.read(spark, name, _PLUG_FIELDS)) for name in shards]
-        readings = union_shards(scans or [("", empty_frame(spark, _PLUG_FIELDS))])
-        measure = whole_or_null(F.col("property"), "int")
-        value = F.coalesce("plug_value", "value")
-        return readings.withColumns({"property": measure, "value": value}).drop("plug_value")
+    def read(self) -> DataFrame:
+        """All documents as ``doc_id``, ``shard`` and JSON text, whoever wrote them."""
+        pipeline = {"aggregation.pipeline": json.dumps(_WHOLE_DOCUMENTS)}
+        return self._scan("doc_id string, doc string", **pipeline).select("doc_id", "shard", "doc")
+
+    def read_plug_fields(self) -> DataFrame:
+        """Only the plug fields of all documents, which the database itself picks out."""
+        typed = {
+            "property": whole_or_null(F.col("property"), "int"),
+            "value": F.coalesce("plug_value", "value"),
+        }
+        return self._scan(_PLUG_FIELDS).withColumns(typed).drop("plug_value")
 
     def append(self, documents: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Upsert documents by id, with the promoted fields on top and the whole under ``doc``.
 
-        Ids and shards are the same on a retry, so ``batch`` is not needed to avoid repeats. Each
-        collection takes a pass over the documents: cache them first.
+        Ids and shards are the same on a retry, so ``batch`` is not needed to avoid repeats.
         """
-        keyed = documents.withColumnRenamed("doc_id", "_id")
-        for (shard,) in keyed.select("shard").distinct().collect():
-            self.database.write(
-                keyed.where(F.col("shard") == shard).drop("shard"),
-                shard,
-                operationType="replace",
-                ordered="false",
-                convertJson="objectOrArrayOnly",
-                **{"writeConcern.w": "majority"},
-            )
+        with cached(documents.withColumnRenamed("doc_id", "_id")) as keyed:
+            for (shard,) in keyed.select("shard").distinct().collect():
+                self.database.write(keyed.where(keyed.shard == shard).drop("shard"), shard, **_UPSERT)
         return documents
+
+    def _scan(self, schema: str, **options: str) -> DataFrame:
+        scans = [(name, self.database.read(self.spark, name, schema, **options)) for name in self.shards]
+        return union_shards(scans or [("", empty_frame(self.spark, schema))])

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from plugtide.functions.text import split_names
 from plugtide.operators.promotion import PROMOTED_COLUMNS, plug_readings_of, promote
-from plugtide.operators.shards import select_shards
+from plugtide.operators.shards import DEFAULT_SHARDS, select_shards
 from plugtide.schemas import DOCUMENTS, PLUG_READINGS
 from plugtide.sources.mongo import MongoDatabase, MongoStore, is_mongo
 from plugtide.sources.tables import VersionedTable
@@ -33,10 +33,13 @@ class DocumentStore(VersionedTable):
         return super()._scan(schema, versions).fillna({"shard": ""})
 
 
-def open_store(spark: SparkSession, location: str) -> DocumentStore | MongoStore:
-    """The store to ingest into: a folder, or a database given as ``mongodb://host/database``."""
+Store = DocumentStore | MongoStore
+
+
+def open_store(spark: SparkSession, location: str, shards: Sequence[str] = DEFAULT_SHARDS) -> Store:
+    """The store in a folder or at ``mongodb://host/database``. A database must be told its shards."""
     if is_mongo(location):
-        return MongoStore(MongoDatabase(location))
+        return MongoStore(spark, MongoDatabase(location), shards)
     return DocumentStore(spark, location)
 
 
@@ -45,10 +48,14 @@ def store_like(documents: DataFrame, path: str) -> DocumentStore:
     return DocumentStore(documents.sparkSession, path, promoted="plug_value" in documents.columns)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a store, or of a plain Parquet dump of one."""
-    store = DocumentStore(spark, path)
-    return store.read() if store.exists() else spark.read.schema(DOCUMENTS).parquet(path)
+def read_documents(
+    spark: SparkSession, location: str, shards: Sequence[str] = DEFAULT_SHARDS
+) -> DataFrame:
+    """The documents of a store as ``open_store`` finds it, or of a plain Parquet dump of one."""
+    store = open_store(spark, location, shards)
+    if is_mongo(location) or store.exists():
+        return store.read()
+    return spark.read.schema(DOCUMENTS).parquet(location)
 
 
 def read_shards(spark: SparkSession, location: str, shards: str | Iterable[str]) -> DataFrame:
@@ -57,9 +64,9 @@ def read_shards(spark: SparkSession, location: str, shards: str | Iterable[str])
     A shard that is named twice is read twice.
     """
     names = split_names(shards)
+    store = open_store(spark, location, names)
     if is_mongo(location):
-        return MongoStore(MongoDatabase(location)).read_plug_fields(spark, names)
-    store = DocumentStore(spark, location)
+        return store.read_plug_fields()
     if store.exists():
         return plug_readings_of(select_shards(store.read(), names))
     return select_shards(spark.read.schema(PLUG_READINGS).parquet(location), names)

@@ -10,50 +10,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugtide.functions.times import MINUTE, floor_time
 from plugtide.operators.intake import record_documents
-from plugtide.operators.normalize import REJECTS, split_rejects
+from plugtide.operators.normalize import find_rejects, partition_receipts
 from plugtide.operators.offsets import GROUP_PARTITION, committed_positions
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.operators.topics import value_bytes
-from plugtide.schemas import OFFSET_COMMITS, RECORD_COORDINATES, TOPIC_PARTITION
+from plugtide.schemas import OFFSET_COMMITS, RECORD_COORDINATES, REJECTED_RECORDS, TOPIC_PARTITION
+from plugtide.scratch import cached
 from plugtide.sources.broker import Broker, Consumer
-from plugtide.sources.mongo import MongoStore
-from plugtide.sources.store import DocumentStore, open_store
+from plugtide.sources.store import Store, open_store
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
-from plugtide.streaming.runner import LiveTable, cached, for_each_batch, maintain
+from plugtide.streaming.runner import LiveTable, for_each_batch, maintain
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """The records that could not become documents, once each however often they are offered."""
-    return KeyedTable(spark, path, REJECTS, RECORD_COORDINATES)
+    return KeyedTable(spark, path, REJECTED_RECORDS, RECORD_COORDINATES)
 
 
 @dataclass(frozen=True)
 class Destination:
     """Where consumed records end up."""
 
-    store: DocumentStore | MongoStore
+    store: Store
     rejects: KeyedTable
     shards: Sequence[str] = DEFAULT_SHARDS
 
     @classmethod
     def at(cls, spark: SparkSession, store: str, rejects: str, shards: Sequence[str] = DEFAULT_SHARDS):
         """The destination with a store and a rejects table at these locations."""
-        return cls(open_store(spark, store), rejects_table(spark, rejects), shards)
+        return cls(open_store(spark, store, shards), rejects_table(spark, rejects), shards)
 
-    def write(self, prepared: DataFrame, batch: Batch | None = None) -> None:
-        """Store cached ``record_documents``, each as a document or as a reject."""
-        documents, rejected = split_rejects(prepared)
-        self.store.append(documents, batch)
-        self.rejects.upsert(rejected, batch)
-
-
-def partition_receipts(prepared: DataFrame) -> DataFrame:
-    """How many of the ``record_documents`` of each partition are stored and rejected."""
-    return prepared.groupBy(*TOPIC_PARTITION).agg(
-        F.count_if(F.isnull("reason")).alias("stored"),
-        F.count("reason").alias("rejected"),
-        (F.max("msg_offset") + 1).alias("next_offset"),
-    )
+    def write(self, records: DataFrame, batch: Batch | None = None) -> None:
+        """Store each record as a document or as a reject. The records are read twice."""
+        self.store.append(record_documents(records, self.shards), batch)
+        self.rejects.upsert(find_rejects(records), batch)
 
 
 def ingest_stream(
@@ -71,8 +61,8 @@ def ingest_stream(
     """
 
     def store(records: DataFrame, batch: Batch) -> None:
-        with cached(record_documents(records, destination.shards)) as prepared:
-            destination.write(prepared, batch)
+        with cached(records):
+            destination.write(records, batch)
 
     return for_each_batch(broker.subscribe(spark, consumer, checkpoint), store, checkpoint, every)
 
@@ -131,10 +121,10 @@ def resume_group(
     began_at = pinned.read()
 
     def store(records: DataFrame, batch: Batch) -> None:
-        with cached(record_documents(records, destination.shards)) as prepared:
-            destination.write(prepared, batch)
+        with cached(records):
+            destination.write(records, batch)
             stamps = began_at.select(*TOPIC_PARTITION, "committed_at")
-            receipts = partition_receipts(prepared).join(stamps, list(TOPIC_PARTITION), "left")
+            receipts = partition_receipts(records).join(stamps, list(TOPIC_PARTITION), "left")
             stamp = {"group_id": F.lit(group_id), "committed_at": F.coalesce("committed_at", F.now())}
             log.append(receipts.withColumns(stamp), batch)
 

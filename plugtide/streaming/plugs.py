@@ -8,8 +8,9 @@ from plugtide.operators.energy import house_work, plug_totals
 from plugtide.operators.readings import require_present, timed_readings, valid_readings
 from plugtide.operators.skew import repeat_rows
 from plugtide.schemas import LOAD, PLUG, WORK
+from plugtide.scratch import cached
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
-from plugtide.streaming.runner import LiveTable, cached, for_each_batch, for_each_change, maintain
+from plugtide.streaming.runner import LiveTable, for_each_batch, for_each_change, maintain
 
 READING_IDENTITY = ("reading_id", "measured_at", "property", "value", *PLUG)
 PAIRED_WITHIN_S = 60
@@ -141,10 +142,12 @@ def pair_load_and_work(
     def append_pairs(rows: DataFrame, batch: Batch) -> None:
         with cached(_count_copies(rows)) as new:
             old = _history_around(history, new, within_s)
-            with_new_load = _counted_pairs(new, new.unionByName(old), within_s)
-            pairs = with_new_load.unionByName(_counted_pairs(old, new, within_s))
+            both = new.unionByName(old)
+            pairs = _counted_pairs(new, both, within_s).unionByName(_counted_pairs(old, new, within_s))
+            most_copies = both.agg(F.max("count")).first()[0] or 1
+            repeated = repeat_rows(pairs, "copies", at_most=most_copies**2)
             # Pairs go first: a retry must not find its own batch in the history.
-            sink.append(repeat_rows(pairs, "copies").drop("copies", "copy_no"), batch)
+            sink.append(repeated.drop("copies", "copy_no"), batch)
             history.append(new, batch)
 
     return LiveTable(for_each_batch(usable, append_pairs, f"{folder}/checkpoint", every), sink)

@@ -5,8 +5,8 @@ work off what has arrived, in bounded batches, and then stop.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -84,11 +84,16 @@ def maintain(
     return LiveTable(for_each_change(aggregate, table.upsert, f"{folder}/checkpoint", every), table)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows while they feed several writes. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def run_until(
+    stop: threading.Event, start_query: Callable[[str | None], StreamingQuery], every: str | None
+) -> None:
+    """Run a stream until it ends or ``stop`` is set; then flush what has arrived up to that moment.
+
+    The flush is a restart that drains, which ends even on a topic that never goes quiet.
+    """
+    query = start_query(every)
+    while not query.awaitTermination(1):
+        if stop.is_set():
+            query.stop()
+            start_query(None).awaitTermination()
+            return

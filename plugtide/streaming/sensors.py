@@ -8,8 +8,9 @@ from plugtide.operators.readings import sensor_values, with_instants
 from plugtide.operators.sessions import SESSION_GAP_S, merge_spans, reading_spans
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import SENSOR
+from plugtide.scratch import cached
 from plugtide.sources.tables import DELETED, Batch, KeyedTable
-from plugtide.streaming.runner import LiveTable, cached, for_each_batch, maintain
+from plugtide.streaming.runner import LiveTable, for_each_batch, maintain
 
 ALERT_AFTER_BREACHES = 3
 

@@ -9,12 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import datasource
 
+from plugtide.operators.inspection import latest
 from plugtide.operators.topics import Subscription
 from plugtide.plans.end_to_end import relay
 from plugtide.plans.energy import analyze_energy
 from plugtide.schemas import BROKER_MESSAGES
 from plugtide.sources.broker import Consumer, Delivery, FolderBroker, KafkaBroker, open_broker
 from plugtide.sources.mongo import MongoDatabase
+from plugtide.sources.store import read_documents
 from plugtide.streaming.ingest import Destination
 from tests.support import assert_same_rows, at
 
@@ -49,6 +51,8 @@ def stand_in(format_name, root):
     class Reader(Endpoint, datasource.DataSourceReader):
         def read(self, partition):
             for row in stored(self.options):
+                if "aggregation.pipeline" in self.options:
+                    row["doc_id"] = row["_id"]
                 measure = row.get("property")
                 row["property"] = None if measure is None else float(measure)
                 yield tuple(map(row.get, self.names))
@@ -157,6 +161,9 @@ def test_records_travel_through_a_broker_into_a_database(spark, frame, tmp_path,
     assert options["operationtype"] == "replace"
     assert len({document["_id"] for document in documents}) == 3
 
+    newest = latest(read_documents(spark, "mongodb://db/plant", ["only"]), 1)
+    assert newest.first().doc_id == max(document["_id"] for document in documents)
+
     summary = analyze_energy(spark, "mongodb://db/plant", "only,unused", "mongodb://db")
     assert_same_rows(summary, [(1, 0, 20.0, None)])
     _, plugs = written(tmp_path / "analytics" / "avg_load_per_plug")

@@ -1,6 +1,7 @@
 """From broker records and client requests to stored documents."""
 
 import json
+import threading
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -18,6 +19,7 @@ from plugtide.sources.dataset import read_table, table_path
 from plugtide.sources.store import DocumentStore
 from plugtide.sources.tables import Batch, KeyedTable
 from plugtide.streaming.ingest import Destination, ingest_stream, resume_group
+from plugtide.streaming.runner import run_until
 from tests.brute_force import Record, envelope, grouped, lineage_in, only, strict_json, with_defaults
 from tests.support import assert_same_json, assert_same_rows, at, rows_of, table_rows, write_rows
 
@@ -223,6 +225,24 @@ def test_latest_is_settled_at_the_first_start(spark, broker, destination, tmp_pa
     assert stored_offsets(destination) == [2, 7]
 
 
+def test_a_stop_flushes_what_arrived_since_the_last_trigger(spark, broker, destination, tmp_path):
+    stop, consumer = threading.Event(), Consumer(start="earliest")
+
+    def start(every):
+        query = ingest_stream(spark, broker, consumer, destination, str(tmp_path / "checkpoint"), every)
+        if every:
+            while not query.lastProgress:
+                query.awaitTermination(0.1)
+            arrive(broker, 1)
+            stop.set()
+        return query
+
+    arrive(broker, 0)
+    run_until(stop, start, every="1 day")
+    assert stored_offsets(destination) == [0, 1]
+    assert not spark.streams.active
+
+
 def test_saved_positions_outlast_the_checkpoint(frame, broker, destination, tmp_path, monkeypatch):
     far_future = at(200 * 365 * 86_400)
     commits = frame([("g", "t", 0, 9, at(0)), ("g", "t", 0, 2, far_future)], OFFSET_COMMITS)

@@ -83,6 +83,12 @@ def test_a_stop_between_pairs_and_history_doubles_no_pair(spark, tmp_path, monke
     assert_same_rows(run_with("b", *late).select("load_w", "work_wh"), [(5.0, 100.0), (5.0, 101.0)])
 
 
+def test_a_reading_with_very_many_copies_gives_all_its_pairs(spark, tmp_path):
+    rows = [plug_reading(0, 5.0)] * 30_000 + [plug_reading(60, 100.0, 0)] * 3
+    stream = stream_files(spark, write_rows(tmp_path / "in.parquet", rows, PLUG_READINGS), PLUG_READINGS)
+    assert plugs.pair_load_and_work(stream, str(tmp_path / "job")).result().count() == 90_000
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     def run_with(*seconds):
         rows = [("d", None, None, None, at(s).isoformat(), "site") for s in seconds]
