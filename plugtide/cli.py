@@ -24,7 +24,7 @@ from plugtide.sources import broker as brokers
 from plugtide.sources.dataset import stream_files
 from plugtide.sources.results import WRITE_MODES, write_result
 from plugtide.sources.store import open_store, read_documents
-from plugtide.sources.tables import Batch
+from plugtide.sources.tables import Batch, open_table
 from plugtide.sources.text_files import read_sensor_profiles
 from plugtide.streaming import ingest, plugs, sensors
 from plugtide.streaming.replay import replay_stream
@@ -255,12 +255,18 @@ def _resume_group(spark, args):
     ).result()
 
 
-@_command("ingest-requests", _option("requests", "table of ingest requests"), _STORE, *_SHARDS)
+@_command(
+    "ingest-requests",
+    _option("requests", "table of ingest requests"),
+    _option("--load-id", "names this load, so that running it again stores nothing twice"),
+    _STORE,
+    *_SHARDS,
+)
 def _ingest_requests(spark, args):
-    """Store the documents of single and bulk requests, once per requests table."""
+    """Store the documents of single and bulk requests."""
     rows, store = _read(spark, args.requests, schemas.INGEST_REQUESTS), open_store(spark, args.store)
-    requests.ingest_single(rows, store, _shards(args), Batch(f"single:{args.requests}"))
-    requests.ingest_bulk(rows, store, _shards(args), Batch(f"bulk:{args.requests}"))
+    for step, job in enumerate((requests.ingest_single, requests.ingest_bulk)):
+        job(rows, store, _shards(args), Batch(args.load_id, step) if args.load_id else None)
 
 
 @_command(
@@ -383,6 +389,23 @@ def _alerts(spark, args):
     return sensors.range_alerts(stream, presets, args.folder, args.every).result()
 
 
+@_command(
+    "table",
+    _option("path", "a result table, a live table or a store"),
+    _option("--export", "new folder for a plain Parquet copy"),
+    _option("--compact", "rewrite it as one version, and list obsolete folders", action="store_true"),
+)
+def _table(spark, args):
+    """Show, export or compact a table that a job wrote."""
+    table = open_table(spark, args.path)
+    if args.compact:
+        table.compact()
+        log.info("No longer used: %s", " ".join(table.obsolete_folders()))
+    if args.export:
+        table.read().write.parquet(args.export)
+    return table.read()
+
+
 @_command(
     "query",
     _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from plugtide.functions.times import utc_date
 from plugtide.operators.load_curves import hourly_plug_load
 from plugtide.operators.ranks import value_ranks
+from plugtide.operators.skew import lookup_join
 from plugtide.schemas import PLUG
+from plugtide.scratch import materialize
 
 MIN_HOURS = 12
 MIN_DAYS = 4
@@ -69,4 +71,4 @@ def rank_days(scored: DataFrame, abnormal_score: float = ABNORMAL_SCORE) -> Data
     """Rank materialized scores over the whole fleet, the highest first and ties sharing a rank."""
     ranks = value_ranks(scored, [], "score").selectExpr("score", "n - below - copies + 1 AS rank")
     is_abnormal = (F.col("score") >= abnormal_score).alias("is_abnormal")
-    return scored.join(ranks, "score").select("rank", *scored.columns, is_abnormal)
+    return lookup_join(scored, materialize(ranks), ["score"]).select("rank", *scored.columns, is_abnormal)

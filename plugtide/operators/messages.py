@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plugtide.functions.numbers import finite_or_null
 from plugtide.operators.plug_lines import PLUG_FILE_FIELDS
 from plugtide.operators.readings import require_present
-from plugtide.operators.skew import broadcast_if_small
+from plugtide.operators.skew import lookup_join
 from plugtide.schemas import PLUG
 
 SHARED_TOPIC = "sensors"
@@ -72,7 +72,7 @@ def route_sensor_readings(
 
     A ``random`` key is a digest of the payload: evenly spread, yet the same on a retry.
     """
-    settings = broadcast_if_small(configs.select("device_id", "topic_mode", "key_strategy"))
+    settings = configs.select("device_id", "topic_mode", "key_strategy")
     own_topic = F.col("topic_mode") == "per-sensor"
     strategy = "if(key_strategy IN ('device', 'random'), key_strategy, 'sensor')"
     key = """CASE key_strategy WHEN 'device' THEN device_id
@@ -81,9 +81,8 @@ def route_sensor_readings(
     sensor_type = F.col("sensor_type")
     fields = [sensor_type.alias("sensorType"), "value", "units", "ts", "device_id", "source"]
     return (
-        require_present(readings, "sensor_type")
+        lookup_join(require_present(readings, "sensor_type"), settings, ["device_id"], "left")
         .withColumn("value", finite_or_null(F.col("value")))
-        .join(settings, "device_id", "left")
         .withColumns(
             {
                 "topic": F.when(own_topic, sensor_type).otherwise(shared_topic),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plugtide.functions.evaluation import spread, with_computed
 from plugtide.functions.numbers import parse_decimal, parse_integer
 from plugtide.functions.text import csv_fields
-from plugtide.operators.skew import broadcast_if_small
+from plugtide.operators.skew import broadcast_if_small, lookup_join
 from plugtide.scratch import materialize
 
 # The fields of a recorded line, in file order. The id and the timestamp are passed on as text.
@@ -113,5 +113,5 @@ def replay_extents(parsed: DataFrame, limit: int, block_size: int = LINES_PER_BL
 
 def lines_within(lines: DataFrame, extents: DataFrame) -> DataFrame:
     """The lines that the materialized ``replay_extents`` count as sent."""
-    ends = broadcast_if_small(extents.select("file_name", "last_line_no"))
-    return lines.join(ends, "file_name").where("line_no <= last_line_no").drop("last_line_no")
+    with_ends = lookup_join(lines, extents.select("file_name", "last_line_no"), ["file_name"])
+    return with_ends.where("line_no <= last_line_no").drop("last_line_no")

@@ -50,9 +50,10 @@ def first_deliveries(documents: DataFrame) -> DataFrame:
     A document without lineage is a group of its own, so those never pile up in one task.
     """
     own_group = F.when(F.isnull("msg_offset"), F.col("doc_id")).alias("own_group")
+    # This aggregation sorts, and is quickest when its first key is the one that differs most.
     return (
         with_lineage(documents)
-        .groupBy(*RECORD_COORDINATES[::-1], own_group)
+        .groupBy("msg_offset", "partition_no", "topic", own_group)
         .agg(
             F.min_by(F.struct(*documents.columns), "doc_id").alias("earliest"),
             F.count("*").alias("copies"),

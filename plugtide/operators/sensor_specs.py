@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plugtide.errors import DataError
 from plugtide.functions.json_values import as_number, as_string, with_json
 from plugtide.functions.numbers import is_finite
-from plugtide.operators.skew import broadcast_if_small
+from plugtide.operators.skew import broadcast_if_small, lookup_join
 from plugtide.schemas import SENSOR
 from plugtide.scratch import materialize
 
@@ -76,7 +76,7 @@ def check_readings(readings: DataFrame, configs: DataFrame, presets: DataFrame)
     entries = materialize(effective_entries(configs).select(*SENSOR, "lo", "hi", "units"))
     specified = (
         readings.withColumnRenamed("units", "reported_units")
-        .join(broadcast_if_small(entries), list(SENSOR), "left")
+        .transform(lookup_join, entries, SENSOR, "left")
         .transform(with_presets, presets)
     )
     verdict = (

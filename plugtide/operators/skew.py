@@ -1,22 +1,27 @@
 """Joins and expansions that stay balanced when one key holds much of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.session import SKEW_JOIN_DEFAULTS, set_defaults
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# The session setting, if there is one, takes the place of the limit that a caller names.
+BROADCAST_LIMIT_SETTING = "spark.plugtide.broadcastLimitBytes"
+BROADCAST_LIMIT_BYTES = 64 << 20
+HOT_KEY_SHARE = 0.0005
 COPIES_PER_TASK = 65_536
 
 
 def join_strategy(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> str:
     """Measure a join side, and return the hint for it: ``broadcast`` only if it is within the limit.
 
-    The size is that of the rows as JSON. A larger side gets a sort-merge join, whose hot partitions
-    adaptive execution splits. Measuring runs the plan, so materialize a costly one first.
+    The size is that of the rows as JSON. A larger side gets a sort-merge join with adaptive skew
+    handling. Measuring runs the plan, so materialize a costly one first.
     """
     size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= limit_bytes:
+    if (size or 0) <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(limit_bytes))):
         return "broadcast"
     set_defaults(side.sparkSession, SKEW_JOIN_DEFAULTS)
     return "merge"
@@ -27,6 +32,23 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return side.hint(join_strategy(side, limit_bytes))
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a table of one row per key that grows with the data.
+
+    A lookup too large to broadcast is split. Facts with a hot key stay where they are and get just
+    their lookup rows by broadcast; the rest are shuffled. Adaptive execution would not do: it goes
+    by compressed size, and so overlooks a hot key whose rows are copies.
+    """
+    keys = list(keys)
+    if join_strategy(lookup) == "broadcast":
+        return facts.join(F.broadcast(lookup), keys, how)
+    digest = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    # One pass finds every key with at least this share, in a list of at most 1 / share keys.
+    is_hot = digest.isin(facts.select(digest.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return in_place.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), keys, how))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's shuffle width, for a shuffle of few bytes that stand for much work.
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugtide.operators.messages import Publisher
+from plugtide.operators.promotion import plug_readings_of
 from plugtide.operators.topics import Subscription
-from plugtide.plans.energy import HOUSE_WORK_TABLE, PLUG_LOAD_TABLE, analyze_energy
+from plugtide.plans.energy import HOUSE_WORK_TABLE, PLUG_LOAD_TABLE, write_energy_tables
 from plugtide.sources.broker import Broker, Consumer, FolderBroker
 from plugtide.sources.store import DocumentStore
+from plugtide.sources.tables import open_table
 from plugtide.streaming.ingest import Destination, ingest_stream
 from plugtide.streaming.replay import replay_stream
 
@@ -28,8 +30,8 @@ def plug_files_to_energy(
     consumer = Consumer(start="earliest")
     ingest_stream(spark, broker, consumer, destination, f"{checkpoints}/ingest").awaitTermination()
 
-    results = f"{folder}/results"
-    return analyze_energy(spark, f"{folder}/store", destination.shards, results, "overwrite")
+    readings = plug_readings_of(destination.store.read())
+    return write_energy_tables(readings, f"{folder}/results", "overwrite")
 
 
 def house_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,11 +39,12 @@ def house_overview(spark: SparkSession, folder: str) -> DataFrame:
     stored = DocumentStore(spark, f"{folder}/store").read()
     documents = stored.groupBy("house_id").agg(F.count("*").alias("documents"))
     loads = (
-        spark.read.parquet(f"{folder}/results/{PLUG_LOAD_TABLE}")
+        open_table(spark, f"{folder}/results/{PLUG_LOAD_TABLE}")
+        .read()
         .groupBy("house_id")
         .agg(F.count("*").alias("load_plugs"), F.sum("avg_load").alias("sum_avg_load"))
     )
-    work = spark.read.parquet(f"{folder}/results/{HOUSE_WORK_TABLE}")
+    work = open_table(spark, f"{folder}/results/{HOUSE_WORK_TABLE}").read()
     overview = documents.join(loads, "house_id", "left").join(work, "house_id", "left")
     return overview.fillna({"load_plugs": 0})
 

@@ -22,11 +22,16 @@ HOUSE_WORK_TABLE = "total_work_per_house"
 def analyze_energy(
     spark: SparkSession, source: str, shards: str | Sequence[str], output: str, mode: str = "append"
 ) -> DataFrame:
+    """Write the energy tables of the named shards, which may be comma-separated text."""
+    return write_energy_tables(read_shards(spark, source, shards), output, mode)
+
+
+def write_energy_tables(readings: DataFrame, output: str, mode: str = "append") -> DataFrame:
     """Write the mean load per plug and the work per house, and return the run's summary row.
 
-    ``shards`` may be comma-separated text. The readings are scanned once for all three results.
+    The readings are scanned once for all three results.
     """
-    totals = materialize(energy.plug_totals(read_shards(spark, source, shards)))
+    totals = materialize(energy.plug_totals(readings))
     write_result(energy.plug_loads(totals), output, PLUG_LOAD_TABLE, mode)
     write_result(energy.house_work(totals).drop("plugs"), output, HOUSE_WORK_TABLE, mode)
     return energy.energy_summary(totals)

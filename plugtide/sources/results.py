@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 
 from plugtide.sources.mongo import MongoDatabase, is_mongo
+from plugtide.sources.tables import VersionedTable
 
 WRITE_MODES = ("append", "overwrite")
 
 
 def write_result(rows: DataFrame, location: str, table: str, mode: str = "append") -> DataFrame:
-    """Store a result table in a folder or a MongoDB database, and return it as it now stands."""
+    """Store a result table in a folder or a MongoDB database, and return it as it now stands.
+
+    In a folder, an overwrite that fails leaves the earlier result readable.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     spark = rows.sparkSession
@@ -16,9 +20,12 @@ def write_result(rows: DataFrame, location: str, table: str, mode: str = "append
         database = MongoDatabase(location, default_name="analytics")
         database.write(rows, table, mode)
         return database.read(spark, table, rows.schema.toDDL())
-    path = f"{location.rstrip('/')}/{table}"
-    rows.write.parquet(path, mode)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = VersionedTable(spark, f"{location.rstrip('/')}/{table}", rows.schema)
+    if mode == "append":
+        stored.append(rows)
+    else:
+        stored.replace(rows)
+    return stored.read()
 
 
 def write_report(summary: DataFrame, path: str, order_by: str) -> None:

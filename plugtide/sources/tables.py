@@ -34,12 +34,22 @@ class _Commit:
 
     sequence: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
+    keys: Sequence[str] = ()
     first_version: int = 1
     last_version: int = 0
     abandoned_versions: list[int] = field(default_factory=list)
     first_version_of_partition: dict[str, int] = field(default_factory=dict)
     last_batch_of_writer: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def last_in(cls, folder: Folder) -> "_Commit":
+        name = folder.last_match("_commit-*.json")
+        return cls(**json.loads(folder.read_text(name))) if name else cls()
+
+    def publish_in(self, folder: Folder) -> None:
+        folder.publish_text(f"_commit-{self.sequence:012d}.json", json.dumps(asdict(self)))
+
     def versions(self) -> list[int]:
         span = range(self.first_version, self.last_version + 1)
         return [version for version in span if version not in self.abandoned_versions]
@@ -66,6 +76,8 @@ class VersionedTable:
     columns as an audit trail: they are stored and handed back, but are not part of the table.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,19 +92,18 @@ class VersionedTable:
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
-        """Whether anything was ever committed here."""
-        return self._last_commit().sequence > 0
-
-    def holds(self, batch: Batch) -> bool:
-        """Whether the batch is already in the table."""
-        return self._last_commit().holds(batch)
+        """Whether a write was ever begun here."""
+        return self._last_commit().sequence > 0 or self._folder.has(f"{VERSION}=1")
 
     def writers(self) -> list[str]:
         """The writers whose batches are in the table."""
         return sorted(self._last_commit().last_batch_of_writer)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to remove."""
+        """Folders that the table no longer uses at all, for a retention job to remove.
+
+        Replaced partitions share their folder with live ones until the table is compacted.
+        """
         commit = self._last_commit()
         unused = sorted(set(range(1, commit.last_version)) - set(commit.versions()))
         return [self._version_path(v) for v in unused if self._folder.has(f"{VERSION}={v}")]
@@ -127,6 +138,8 @@ class VersionedTable:
         commit = self._last_commit()
         if commit.holds(batch):
             return empty_frame(self.spark, rows.schema)
+        if not commit.sequence and not self.exists() and self._folder.last_match("[^_.]*"):
+            raise ValueError(f"{self.path} holds other data, which a table written there would hide")
         schema = self._schema(commit)
         rows = self._conform(rows, schema)
 
@@ -137,7 +150,7 @@ class VersionedTable:
         rows.write.parquet(self._version_path(version), "append", self._partition_by)
 
         commit.sequence += 1
-        commit.schema = schema.jsonValue()
+        commit.schema, commit.partition_by, commit.keys = schema.jsonValue(), self._partition_by, self.keys
         commit.last_version = version
         commit.first_version_of_partition.update(dict.fromkeys(replaces_partitions, version))
         if replaces_all:
@@ -145,7 +158,7 @@ class VersionedTable:
             commit.abandoned_versions, commit.first_version_of_partition = [], {}
         if batch:
             commit.last_batch_of_writer[batch.writer] = batch.number
-        self._folder.publish_text(f"_commit-{commit.sequence:012d}.json", json.dumps(asdict(commit)))
+        commit.publish_in(self._folder)
         return self._scan(rows.schema, [version]).drop(VERSION)
 
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
@@ -166,8 +179,7 @@ class VersionedTable:
         return reader.parquet(*map(self._version_path, versions)).select(*schema.names)
 
     def _last_commit(self) -> _Commit:
-        name = self._folder.last_match("_commit-*.json")
-        return _Commit(**json.loads(self._folder.read_text(name))) if name else _Commit()
+        return _Commit.last_in(self._folder)
 
     def _schema(self, commit: _Commit) -> StructType:
         return StructType.fromJson(commit.schema) if commit.schema else as_struct(self._new_schema)
@@ -213,3 +225,15 @@ class KeyedTable(VersionedTable):
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         return super()._conform(flagged, schema)
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """An existing table of either kind, as its last commit describes it."""
+    commit = _Commit.last_in(Folder(spark, path))
+    if not commit.schema:
+        raise FileNotFoundError(f"No table has been committed at {path}")
+    schema = StructType.fromJson(commit.schema)
+    if commit.keys:
+        columns = StructType([column for column in schema if column.name != DELETED])
+        return KeyedTable(spark, path, columns, commit.keys)
+    return VersionedTable(spark, path, schema, commit.partition_by)

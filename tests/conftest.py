@@ -5,24 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from plugtide.operators.skew import BROADCAST_LIMIT_SETTING
 from plugtide.session import build_session
 from tests import awkward_data
 from tests.support import write_dataset, write_rows
 
-# The tests run thousands of tiny jobs, whose time goes to compiling and to Hadoop's shell calls.
-QUICK_ON_TINY_DATA = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone that is off the full hour exposes any code that relies on the session being in UTC.
     settings = {
-        **QUICK_ON_TINY_DATA,
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
@@ -35,6 +27,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session in which every join side counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -45,7 +45,9 @@ def test_from_recordings_to_energy_tables_step_by_step(spark, run, tmp_path, cap
     run("copy-shards TMP/store TMP/copy")
     assert "readings_shard5" in run("shard-counts TMP/copy")
     assert "20.0" in run("energy TMP/copy TMP/results --write-mode overwrite --reduce-tasks 8")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/results/total_work_per_house"), [(7, 4.0)])
+    run("table TMP/results/total_work_per_house --compact --export TMP/plain")
+    assert "table_version=1" in caplog.text
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), [(7, 4.0)])
 
 
 @pytest.mark.usefixtures("recordings")
@@ -87,9 +89,9 @@ def test_requests_and_records_share_a_store(spark, run, tmp_path):
     def documents():
         return read_documents(spark, f"{tmp_path}/store").count()
 
-    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store")
+    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store --load-id monday")
     from_requests = documents()
-    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store")
+    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store --load-id monday")
     assert documents() == from_requests > 0
     run(
         "relay DATA/broker_messages.parquet --broker TMP/topics --checkpoint TMP/c "

@@ -10,6 +10,7 @@ from plugtide.plans.energy import analyze_energy, refresh_energy
 from plugtide.schemas import PLUG_READINGS
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.store import read_shards
+from plugtide.sources.tables import open_table
 from tests.support import assert_same_rows, plug_reading, write_rows
 
 DAY = 86_400
@@ -36,8 +37,8 @@ def test_the_job_appends_by_default_and_overwrites_on_request(spark, source, tmp
     output = str(tmp_path / "results")
     for mode, copies in [({}, 1), ({}, 2), ({"mode": "overwrite"}, 1)]:
         assert_same_rows(analyze_energy(spark, source, ALL_SHARDS, output, **mode), [(4, 2, 20.0, 499.0)])
-        assert_same_rows(spark.read.parquet(f"{output}/avg_load_per_plug"), plugs * copies)
-        assert_same_rows(spark.read.parquet(f"{output}/total_work_per_house"), houses * copies)
+        assert_same_rows(open_table(spark, f"{output}/avg_load_per_plug").read(), plugs * copies)
+        assert_same_rows(open_table(spark, f"{output}/total_work_per_house").read(), houses * copies)
 
 
 def test_an_unknown_write_mode_is_refused(spark, source, tmp_path):

@@ -152,6 +152,9 @@ def test_a_restarted_stream_takes_up_only_new_files(spark, tmp_path, frame):
 
 def test_a_rerun_of_the_whole_way_stores_no_line_twice(spark, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
+    landing.mkdir()
+    assert_same_rows(end_to_end.plug_files_to_energy(spark, str(landing), folder), [(0, 0, None, None)])
+
     write_csv(landing / "a.csv", awkward_data.PLUG_LINES)
     end_to_end.plug_files_to_energy(spark, str(landing), folder)
 

@@ -24,6 +24,23 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_readings_against_specs",
+        "consumer_group_lag",
+        "detect_abnormal_plug_days",
+        "learn_sensor_type",
+        "outlier_plug_share",
+        "publish_sensor_readings",
+        "stream_range_alerts",
+        "strict_replay_with_limit",
+    ],
+)
+def test_query_gives_the_same_when_nothing_fits_a_broadcast(spark, no_broadcasts, sample_dir, name):
+    assert_same_rows(QUERIES[name](no_broadcasts, sample_dir), QUERIES[name](spark, sample_dir))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if name == "experiment_percentile_report":

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plugtide.functions.times import floor_time
 from plugtide.operators import ordered, ranks, sessions, skew
+from plugtide.operators.messages import route_sensor_readings
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, at, rows_of
 
@@ -129,3 +131,26 @@ def test_a_join_side_is_broadcast_only_within_the_limit(spark, frame, capsys):
         joined.explain()
         assert strategy in capsys.readouterr().out
         assert joined.count() == 50
+
+
+def test_a_hot_device_is_split_when_the_settings_cannot_be_broadcast(no_broadcasts):
+    readings = no_broadcasts.range(60_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS device_id",
+        "double(id) AS value",
+        *(f"'x' AS {name}" for name in ("sensor_type", "units", "ts", "source")),
+    )
+    configs = no_broadcasts.range(1000).selectExpr(
+        "string(id) AS device_id", "'shared' AS topic_mode", "'device' AS key_strategy"
+    )
+    routed = route_sensor_readings(readings, configs).withColumn("task", F.spark_partition_id())
+    tasks = Counter(task for device, task in rows_of(routed.select("device_id", "task")) if device == "0")
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) <= 5000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_lookup_equals_a_plain_join(no_broadcasts, how):
+    key = "CASE WHEN id % 3 = 0 THEN 2 WHEN id % 5 > 0 THEN id END AS key"
+    facts = no_broadcasts.range(30_000, numPartitions=4).selectExpr(key, "id")
+    lookup = no_broadcasts.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS found")
+    assert_same_rows(skew.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from plugtide import scratch
 from plugtide.sources.filesystem import Folder
-from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
-from tests.support import assert_same_rows
+from plugtide.sources.tables import Batch, KeyedTable, VersionedTable, open_table
+from tests.support import assert_same_rows, write_rows
 
 SCHEMA = "part string, n bigint"
 
@@ -45,6 +45,15 @@ def test_replacing_partitions_leaves_the_others(table, frame):
     table.replace_partitions(frame([("a", 5)], SCHEMA), ["a", "b"])
     table.append(frame([("b", 6)], SCHEMA))
     assert_same_rows(table.read(), [("a", 5), ("b", 6), ("c", 3), (None, 4)])
+    assert_same_rows(open_table(table.spark, table.path).read(), table.read())
+
+
+def test_a_folder_with_other_data_does_not_become_a_table(table, frame):
+    write_rows(f"{table.path}/dump.parquet", [("a", 1)], SCHEMA)
+    with pytest.raises(ValueError, match="holds other data"):
+        table.append(frame([("b", 2)], SCHEMA))
+    with pytest.raises(FileNotFoundError):
+        open_table(table.spark, table.path)
 
 
 def test_files_written_without_a_commit_never_show(table, frame, monkeypatch):
@@ -80,6 +89,7 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, frame):
         expected[key] = None if is_deleted else n
         assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
     assert table.obsolete_folders()
+    assert_same_rows(open_table(spark, table.path).read(), table.read())
 
 
 def session_on(master, setting):
