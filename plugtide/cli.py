@@ -356,9 +356,7 @@ def _backfill(spark, args):
 )
 def _report(spark, args):
     """Write the percentiles and distributions of experiment timings."""
-    report = reports.percentile_report(spark, args.folder, args.prefix)
-    reports.ecdf_report(spark, args.folder, args.prefix)
-    return report.orderBy("experiment")
+    return reports.full_report(spark, args.folder, args.prefix).orderBy("experiment")
 
 
 @_command(

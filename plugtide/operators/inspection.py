@@ -1,6 +1,6 @@
 """Looking into the document store: its newest entries, short previews and its actual schema."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.functions.json_values import as_number, as_string, json_type, member
@@ -18,12 +18,14 @@ PREVIEW_WIDTH = 240
 def latest(documents: DataFrame, n: int = LATEST_DEFAULT) -> DataFrame:
     """The ``n`` documents that arrived last, whatever their ``ts``; ``n`` is held to 1..100.
 
-    Each task keeps its own top ``n``, and only the final few are parsed and ranked.
+    The search reads ids only. The texts are then fetched with a filter on id, by which the scan
+    skips all but the newest files.
     """
-    newest_first = F.desc("doc_id")
-    newest = documents.orderBy(newest_first).limit(min(max(n, 1), LATEST_MOST))
-    return with_body(newest).select(
-        F.row_number().over(Window.orderBy(newest_first)).alias("rank"),
+    top = documents.select("doc_id").orderBy(F.desc("doc_id")).take(min(max(n, 1), LATEST_MOST))
+    ids = [doc_id for (doc_id,) in top]
+    rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("doc_id")).cast("int")
+    return with_body(documents.where(F.col("doc_id") >= min(ids, default=""))).select(
+        rank.alias("rank"),
         "doc_id",
         as_string(member("body", "ts")).alias("ts"),
         as_string(member("body", "sensorType")).alias("sensor_type"),

@@ -53,28 +53,17 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
 
 
-def replay_extents(parsed: DataFrame, limit: int, block_size: int = LINES_PER_BLOCK) -> DataFrame:
-    """How far each file gets if its replay stops at a bad line or after ``limit`` lines.
-
-    A limit of 0 or less means none. Returns the lines ``sent``, the ``last_line_no`` among them,
-    the ``stop_reason`` and the lines left ``unsent``. Files are summarized in blocks of line
-    numbers, and only the blocks near the stop are then looked at line by line.
-    """
-    most = limit if limit > 0 else 2**63 - 1
-    lines = parsed.selectExpr(
-        "file_name",
-        "line_no",
-        f"line_no div {block_size} AS block",
-        "if(reason IS NULL, NULL, line_no) AS bad_line_no",
-    )
+def _stop_blocks(lines: DataFrame, most: int) -> DataFrame:
+    """The block in which each file's replay stops, with what is known of the lines around it."""
     so_far = Window.partitionBy("file_name").orderBy("block")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stops = materialize(
-        lines.groupBy("file_name", "block")
+    return (
+        parse_plug_lines(lines)
+        .groupBy("file_name", "block")
         .agg(
             F.count("*").alias("size"),
             F.max("line_no").alias("block_end"),
-            F.min("bad_line_no").alias("first_bad"),
+            F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL)").alias("first_bad"),
         )
         .withColumns(
             {
@@ -85,14 +74,25 @@ def replay_extents(parsed: DataFrame, limit: int, block_size: int = LINES_PER_BL
             }
         )
         .where(f"before < {most} AND (previous_end >= first_bad) IS NOT TRUE")
-        .withColumn("is_stop", F.lead("block").over(so_far).isNull())
-        .where("is_stop")
+        .withColumn("is_last_reached", F.lead("block").over(so_far).isNull())
+        .where("is_last_reached")
     )
+
+
+def replay_extents(lines: DataFrame, limit: int, block_size: int = LINES_PER_BLOCK) -> DataFrame:
+    """How far each file gets if its replay stops at a bad line or after ``limit`` lines.
+
+    A limit of 0 or less means none. Returns the lines ``sent``, the ``last_line_no`` among them,
+    the ``stop_reason`` and the lines left ``unsent``. Files are summarized in blocks of line
+    numbers, and only the block with the stop is then put in order.
+    """
+    most = limit if limit > 0 else 2**63 - 1
+    lines = lines.withColumn("block", F.expr(f"line_no div {block_size}"))
+    stops = broadcast_if_small(materialize(_stop_blocks(lines, most)))
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     is_sent = f"position <= {most} AND (line_no >= first_bad) IS NOT TRUE"
     return (
-        lines.drop("bad_line_no")
-        .join(broadcast_if_small(stops), ["file_name", "block"])
+        lines.join(stops, ["file_name", "block"])
         .withColumn("position", F.col("before") + F.row_number().over(in_block))
         .groupBy("file_name", "block", "before", "previous_end", "first_bad", "lines")
         .agg(

@@ -54,7 +54,7 @@ def replay_until_stop(
 ) -> DataFrame:
     """Publish each file up to its first bad line or its ``limit``, and report how far it came."""
     lines = read_plug_lines(spark, files)
-    extents = materialize(plug_lines.replay_extents(plug_lines.parse_plug_lines(lines), limit))
+    extents = materialize(plug_lines.replay_extents(lines, limit))
     sent = plug_lines.parse_plug_lines(plug_lines.lines_within(lines, extents))
     broker.publish(plug_messages(plug_lines.good_readings(sent), publisher))
     return extents

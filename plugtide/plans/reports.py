@@ -50,16 +50,30 @@ def _warn_of(unreadable: DataFrame, count: int, output_prefix: str) -> None:
     log.warning("Skipped %d unreadable files, all listed in %s", count, listing)
 
 
-def percentile_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
-    """Write each experiment's iteration-time percentiles to ``<prefix>_iter_total_percentiles``."""
-    report = materialize(experiments.percentile_report(load_experiments(spark, folder, output_prefix)))
+def _write_percentiles(files: DataFrame, output_prefix: str) -> DataFrame:
+    report = materialize(experiments.percentile_report(files))
     write_report(report, f"{output_prefix}_iter_total_percentiles", order_by="experiment")
     return report
 
 
-def ecdf_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
-    """Write the curve points of both timings to ``<prefix>_ecdf``, a folder per metric."""
-    files = load_experiments(spark, folder, f"{output_prefix}_ecdf", require_files=False)
+def _write_curves(files: DataFrame, output_prefix: str) -> DataFrame:
     points, path = experiments.ecdf_report(files), f"{output_prefix}_ecdf"
     points.write.parquet(path, partitionBy="metric")
-    return spark.read.schema(points.schema).parquet(path).select(points.columns)
+    return files.sparkSession.read.schema(points.schema).parquet(path).select(points.columns)
+
+
+def percentile_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
+    """Write each experiment's iteration-time percentiles to ``<prefix>_iter_total_percentiles``."""
+    return _write_percentiles(load_experiments(spark, folder, output_prefix), output_prefix)
+
+
+def ecdf_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
+    """Write the curve points of both timings to ``<prefix>_ecdf``, a folder per metric."""
+    return _write_curves(load_experiments(spark, folder, output_prefix, require_files=False), output_prefix)
+
+
+def full_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
+    """Write both reports from one reading of the files, and return the percentiles."""
+    files = load_experiments(spark, folder, output_prefix)
+    _write_curves(files, output_prefix)
+    return _write_percentiles(files, output_prefix)

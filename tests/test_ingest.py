@@ -1,6 +1,7 @@
 """From broker records and client requests to stored documents."""
 
 import json
+import random
 import threading
 from collections import Counter
 from datetime import datetime, timezone
@@ -8,12 +9,14 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plugtide.operators.intake import document_id
+from plugtide.operators.intake import document_id, record_documents
+from plugtide.operators.normalize import find_rejects
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.operators.topics import Subscription
 from plugtide.plans import maintenance, requests
 from plugtide.queries import ingest as queries
 from plugtide.schemas import BROKER_MESSAGES, INGEST_REQUESTS, OFFSET_COMMITS, RECORD_COORDINATES
+from plugtide.scratch import materialize
 from plugtide.sources.broker import Consumer, FolderBroker
 from plugtide.sources.dataset import read_table, table_path
 from plugtide.sources.store import DocumentStore
@@ -63,6 +66,34 @@ def test_records_of_any_shape_become_documents(spark, data_dir):
         assert_same_json(json.loads(row[7]), record.document)
 
 
+def random_json(chance, depth=0):
+    """JSON text that is rich in the keys with a meaning, in duplicates and in extreme numbers."""
+    keys = ["_meta", "kafka", "topic", "sensorType", "sensor_type", "name", "ts", "value", "plug_id"]
+    scalars = ["null", "true", "0", "-0.0", "2.0", "1e-320", "0." + "0" * 37 + "1", "9" * 38, "1.5e300"]
+    scalars += ['" a "', '""', '"1e999"', '"2025-03-03T00:00:00Z"', '"\\u0000\\ud83d\\udd0c"']
+    kind = chance.random() + depth / 4
+    if kind > 0.9:
+        return chance.choice(scalars)
+    items = [random_json(chance, depth + 1) for _ in range(chance.randrange(5))]
+    if kind > 0.8:
+        return f"[{','.join(items)}]"
+    return "{" + ", ".join(f'"{chance.choice(keys)}": {item}' for item in items) + "}"
+
+
+def test_every_generated_record_is_either_stored_or_rejected(frame):
+    chance = random.Random(8)
+    wide = json.dumps({f"field {n}": "x" * 40 for n in range(3000)} | {"name": "wide"})
+    texts = [*(random_json(chance) for _ in range(3000)), wide, "[" * 200 + "]" * 200]
+    rows = [("t", 0, n, None, text.encode(), at(n)) for n, text in enumerate(texts)]
+    records, expected = frame(rows, BROKER_MESSAGES), list(map(Record, rows))
+
+    rejected = find_rejects(records).select(*RECORD_COORDINATES, "reason")
+    assert_same_rows(rejected, [(*r.coordinates, r.reason) for r in expected if r.reason])
+    columns = [*RECORD_COORDINATES, "sensor_type", "ts", "value", "doc", "doc_id", "shard"]
+    arrivals = {r.coordinates: (r.document, r.arrived_at) for r in expected if not r.reason}
+    assert_stored(materialize(record_documents(records)).select(columns), arrivals)
+
+
 def test_sensor_types_come_from_the_payload_the_key_or_the_topic(spark, data_dir):
     expected = [(*record.coordinates, *record.inferred) for record in records_in(data_dir)]
     assert_same_rows(queries.infer_sensor_types(spark, data_dir), expected)

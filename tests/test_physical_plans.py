@@ -82,8 +82,11 @@ def test_no_window_spans_a_whole_series(query_plan, name):
     assert all("_slice" in window or "_lane" in window for window in windows)
 
 
-def test_top_lists_are_cut_before_their_shuffle(query_plan):
-    assert nodes(query_plan("latest_documents"), "TakeOrderedAndProject") == 1
+def test_only_the_latest_documents_texts_are_fetched(query_plan):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(doc_id", query_plan("latest_documents"))
+
+
+def test_top_plugs_are_cut_before_their_shuffle(query_plan):
     assert nodes(query_plan("top_plugs_per_house"), "WindowGroupLimit") == 2
 
 

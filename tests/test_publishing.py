@@ -9,7 +9,7 @@ import pytest
 
 from plugtide.errors import DataError
 from plugtide.operators.messages import Publisher, decode_plug_messages
-from plugtide.operators.plug_lines import PLUG_FILE_FIELDS, parse_plug_lines, replay_extents
+from plugtide.operators.plug_lines import PLUG_FILE_FIELDS, replay_extents
 from plugtide.plans import end_to_end, publishing
 from plugtide.queries import publishing as queries
 from plugtide.schemas import PLUG_LINES
@@ -91,7 +91,7 @@ def test_the_stop_is_found_wherever_it_lies_in_a_block(frame, limit):
     files = itertools.product([GOOD, BAD], repeat=5)
     numbers = [1, 2, 3, 4, 11]
     lines = [(f"f{i}", n, text) for i, texts in enumerate(files) for n, text in zip(numbers, texts)]
-    extents = replay_extents(parse_plug_lines(frame(lines, PLUG_LINES)), limit, block_size=2)
+    extents = replay_extents(frame(lines, PLUG_LINES), limit, block_size=2)
     assert_same_rows(extents, expected_extents(lines, limit))
 
 
