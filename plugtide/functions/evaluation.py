@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark gives a task at least 4 MB of files, which for compressed JSON is many seconds of parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSED_BYTES_PER_TASK = 192 << 10
+_PARSED_BYTES_PER_TASK = 80 << 10
 
 
 def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -4,6 +4,7 @@ Both take ``topic``, ``key`` and ``value``, and deliver the columns of ``BROKER_
 """
 
 import json
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,6 +15,7 @@ from plugtide.operators.offsets import end_offsets
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.operators.topics import Subscription, filter_topics
 from plugtide.schemas import BROKER_MESSAGES, TOPIC_PARTITION
+from plugtide.scratch import cached
 from plugtide.sources.dataset import stream_files
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.tables import VersionedTable
@@ -118,6 +120,10 @@ class KafkaBroker:
             "timestamp AS arrived_at",
         )
 
+    def rereading(self, batch: DataFrame) -> AbstractContextManager:
+        """A context for reading a micro-batch several times while fetching it only once."""
+        return cached(batch)
+
 
 @dataclass(frozen=True)
 class FolderBroker:
@@ -168,6 +174,10 @@ class FolderBroker:
         same_partition = [records[key] == offsets[key] for key in TOPIC_PARTITION]
         return records.join(offsets, [*same_partition, records.msg_offset < offsets.start_offset], "anti")
 
+    def rereading(self, batch: DataFrame) -> AbstractContextManager:
+        """A context for reading a micro-batch several times. Files are cheaper to reread than to cache."""
+        return nullcontext(batch)
+
     def _start_offsets(self, spark: SparkSession, consumer: Consumer) -> DataFrame:
         if consumer.start == "earliest":
             return consumer.offsets

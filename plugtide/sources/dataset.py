@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plugtide.schemas import DATASET_TABLES
 from plugtide.sources.filesystem import Folder
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where the dataset keeps the table."""
@@ -32,14 +34,15 @@ def stream_files(
 ) -> DataFrame:
     """A folder, a glob or a single file as a stream of bounded batches.
 
-    Unless told a number of files, a batch takes about a gigabyte per core, so that a long backlog
+    Unless told a number of files, a batch takes about 256 MB per core, so that a long backlog
     is committed in steps.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism << 30)
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # Spark ignores a file a week older than the newest; a recording copied in keeps its old date.
     reader = reader.option("maxFileAge", "36500d")
     if Folder(spark, path).is_file():

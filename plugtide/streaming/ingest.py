@@ -15,7 +15,6 @@ from plugtide.operators.offsets import GROUP_PARTITION, committed_positions
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.operators.topics import value_bytes
 from plugtide.schemas import OFFSET_COMMITS, RECORD_COORDINATES, REJECTED_RECORDS, TOPIC_PARTITION
-from plugtide.scratch import cached
 from plugtide.sources.broker import Broker, Consumer
 from plugtide.sources.store import Store, open_store
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
@@ -61,7 +60,7 @@ def ingest_stream(
     """
 
     def store(records: DataFrame, batch: Batch) -> None:
-        with cached(records):
+        with broker.rereading(records):
             destination.write(records, batch)
 
     return for_each_batch(broker.subscribe(spark, consumer, checkpoint), store, checkpoint, every)
@@ -121,7 +120,7 @@ def resume_group(
     began_at = pinned.read()
 
     def store(records: DataFrame, batch: Batch) -> None:
-        with cached(records):
+        with broker.rereading(records):
             destination.write(records, batch)
             stamps = began_at.select(*TOPIC_PARTITION, "committed_at")
             receipts = partition_receipts(records).join(stamps, list(TOPIC_PARTITION), "left")
