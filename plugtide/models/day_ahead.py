@@ -51,10 +51,12 @@ def _with_features(examples: DataFrame) -> DataFrame:
 def fit_day_ahead(examples: DataFrame) -> LinearRegressionModel:
     """Fit the model to the hours before the test day, in one pass.
 
-    An hour weighs more the more history it had, as the hours to be forecast have the most, and less
-    the larger its house is, so that one big house does not set the coefficients for all.
+    An hour weighs more the more history it had, as the hours to be forecast have the most. Dividing
+    by how far the median misses it turns squared error into roughly absolute error, so that neither
+    a spike nor one big house sets the coefficients for all.
     """
-    weight = F.expr("(pow(history_days, 2) + 0.01) / (pow(baseline_load, 2) + 100)")
+    miss = "abs(actual_load - same_hour_median) + 0.1 * abs(baseline_load) + 1"
+    weight = F.expr(f"(pow(history_days, 2) + 0.01) / ({miss})")
     training = _with_features(examples.where("NOT is_test")).withColumn("weight", weight)
     # The slight ridge keeps the equations solvable when features coincide, as on short histories.
     return LinearRegression(

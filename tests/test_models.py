@@ -120,7 +120,7 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_day(spark, samp
     forecast = training.train_day_ahead(readings, str(tmp_path))
     actual, baseline, predicted = np.array([row[2:] for row in rows_of(forecast)]).T
     errors = {"model_mae": abs(predicted - actual).mean(), "baseline_mae": abs(baseline - actual).mean()}
-    assert errors["model_mae"] <= 0.7 * errors["baseline_mae"]
+    assert errors["model_mae"] <= 0.55 * errors["baseline_mae"]
     saved = json.loads((tmp_path / "errors.json").read_text())
     assert saved == pytest.approx(errors | {"test_rows": len(actual)})
     assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures == 3
