@@ -53,7 +53,7 @@ def read_documents(
 ) -> DataFrame:
     """The documents of a store as ``open_store`` finds it, or of a plain Parquet dump of one."""
     store = open_store(spark, location, shards)
-    if is_mongo(location) or store.exists():
+    if is_mongo(location) or store.owns_folder():
         return store.read()
     return spark.read.schema(DOCUMENTS).parquet(location)
 
@@ -67,6 +67,6 @@ def read_shards(spark: SparkSession, location: str, shards: str | Iterable[str])
     store = open_store(spark, location, names)
     if is_mongo(location):
         return store.read_plug_fields()
-    if store.exists():
+    if store.owns_folder():
         return plug_readings_of(select_shards(store.read(), names))
     return select_shards(spark.read.schema(PLUG_READINGS).parquet(location), names)

@@ -92,8 +92,12 @@ class VersionedTable:
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
-        """Whether a write was ever begun here."""
-        return self._last_commit().sequence > 0 or self._folder.has(f"{VERSION}=1")
+        """Whether anything was ever committed here."""
+        return self._last_commit().sequence > 0
+
+    def owns_folder(self) -> bool:
+        """Whether the files at the path are a table's, if only of a first write that never ended."""
+        return self.exists() or self._folder.has(f"{VERSION}=1")
 
     def writers(self) -> list[str]:
         """The writers whose batches are in the table."""
@@ -138,7 +142,7 @@ class VersionedTable:
         commit = self._last_commit()
         if commit.holds(batch):
             return empty_frame(self.spark, rows.schema)
-        if not commit.sequence and not self.exists() and self._folder.last_match("[^_.]*"):
+        if not commit.sequence and not self.owns_folder() and self._folder.last_match("[^_.]*"):
             raise ValueError(f"{self.path} holds other data, which a table written there would hide")
         schema = self._schema(commit)
         rows = self._conform(rows, schema)

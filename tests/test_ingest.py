@@ -19,6 +19,7 @@ from plugtide.schemas import BROKER_MESSAGES, INGEST_REQUESTS, OFFSET_COMMITS, R
 from plugtide.scratch import materialize
 from plugtide.sources.broker import Consumer, FolderBroker
 from plugtide.sources.dataset import read_table, table_path
+from plugtide.sources.filesystem import Folder
 from plugtide.sources.store import DocumentStore
 from plugtide.sources.tables import Batch, KeyedTable
 from plugtide.streaming.ingest import Destination, ingest_stream, resume_group
@@ -295,3 +296,20 @@ def test_saved_positions_outlast_the_checkpoint(frame, broker, destination, tmp_
     assert_same_rows(resume("first").result(), [("t", 0, 2, 4, 0, 7)])
     assert_same_rows(resume("second").result(), [("t", 0, 7, 0, 0, 7)])
     assert stored_offsets(destination) == [2, 3, 5, 6]
+
+
+@pytest.mark.parametrize("commits_before_crash", [0, 1])
+def test_a_crash_while_settling_the_start_offsets_is_harmless(
+    frame, broker, destination, tmp_path, monkeypatch, commits_before_crash
+):
+    commits = frame([("g", "t", 0, 2, at(0))], OFFSET_COMMITS)
+    places = str(tmp_path / "positions"), str(tmp_path / "checkpoint")
+    arrive(broker, 1, 2, 3)
+
+    allowed = [Folder.publish_text] * commits_before_crash
+    with monkeypatch.context() as crash, pytest.raises(IndexError):
+        crash.setattr(Folder, "publish_text", lambda *arguments: allowed.pop()(*arguments))
+        resume_group(commits, "g", broker, destination, *places)
+
+    resume_group(commits, "g", broker, destination, *places).result()
+    assert stored_offsets(destination) == [2, 3]

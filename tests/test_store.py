@@ -118,6 +118,13 @@ def test_a_stop_part_way_loses_no_document(spark, awkward_dir, dump, replica, mo
     assert_same_rows(kept, table_rows(awkward_dir, "replica_documents"))
 
 
+def test_a_first_copy_that_never_ended_is_not_taken_for_a_dump(spark, dump, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "publish_text", None)
+    with pytest.raises(TypeError):
+        maintenance.copy_shards(spark, dump, str(tmp_path))
+    assert read_documents(spark, str(tmp_path)).isEmpty()
+
+
 def test_merging_again_changes_nothing(spark, dump, replica):
     first = maintenance.upsert_replica(spark, dump, replica.path)
     second = maintenance.upsert_replica(spark, dump, replica.path)
