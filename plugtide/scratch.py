@@ -1,27 +1,24 @@
 """Intermediate results, kept where the loss of an executor cannot take them."""
 
-import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugtide.session import overridden
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
+# Once a table is written nothing needs the shuffles that led to it. Left alone, their files would
+# fill the executors' disks until the plan happens to be garbage-collected.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-    Only a single-process session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plugtide-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -29,17 +26,41 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/plugtide/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and return that table.
+def materialize(rows: DataFrame, partition_by: str | None = None, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table, by default in the shared folder, and return that table.
 
     This cuts the lineage, and later steps get column pruning and true size statistics.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
+    path = path or new_workspace(spark, "stage")
+    with overridden(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder for the tables that one computation needs, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_workspace(spark, "scratch")
+
+    def new_path(self) -> str:
+        """An unused path within the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once into a table that lasts as long as the block."""
+        return materialize(rows, partition_by, self.new_path())
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while they feed several writes. The lineage stays, so lost blocks are recomputed."""

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("plugtide-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
