@@ -19,6 +19,10 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of the default file system if it had none."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str = ".") -> bool:
         """Whether the entry, by default the folder itself, exists."""
         return self._files.exists(self._path(name))
