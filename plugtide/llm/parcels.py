@@ -189,6 +189,14 @@ def deliver(
     return groups.applyInArrow(lambda own, arrived: work(own, arrived.select(columns)), schema)
 
 
+def spool(parcels: DataFrame, path: str) -> DataFrame:
+    """Compute parcels that several steps read once, into a new Parquet table, and return it."""
+    spark = parcels.sparkSession
+    with overridden(spark, RELEASE_SHUFFLES):
+        parcels.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(PARCELS).parquet(path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table bucketed by ``receiver``, and return it."""
     spark, name = rows.sparkSession, f"plugtide_{uuid.uuid4().hex}"

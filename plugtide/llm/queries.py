@@ -4,17 +4,63 @@ The operators return texts, spans, token ids and files. These queries report the
 digests, which are small enough to keep with every run and to compare between runs.
 """
 
+import hashlib
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from plugtide.llm import bpe, decontamination, pii, quality, simhash
+from plugtide.llm import bpe, chat, decontamination, katz, pii, quality, simhash, warc
+from plugtide.llm.capture_index import build_capture_index
 from plugtide.llm.dataset import read_corpus_table
+from plugtide.llm.substring_dedup import remove_repeated_windows
+from plugtide.llm.suffix_dedup import remove_repeated_passages
+from plugtide.llm.words import bounded_groups
+from plugtide.scratch import new_workspace
+
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 
 def _sha256_of_list(values: Column | str) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
+def _kept_sha256() -> Column:
+    """A digest of the words of ``text``, joined by single spaces."""
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a trigram model on six of seven folds of the documents, and score all seven with it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = katz.train_model(documents.where(~held_out), new_workspace(spark, "katz"))
+    return katz.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and the bytes."""
     coded = bpe.Tokenizer(spark).round_trip(read_corpus_table(spark, data_dir, "documents"))
@@ -26,6 +72,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and report their merged capture index.
+
+    The pages carry no time of their own, so all are archived with the date that stands for unknown.
+    """
+    folder = new_workspace(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, F.lit(None).cast("timestamp"))
+    index = build_capture_index(warc.read_records(spark, folder), f"{folder}/index")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in 13-word windows of benchmark items, and of which."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -45,6 +102,60 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its passages of 50 words or more that an earlier one has, and what is left."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    spans = F.array_join(F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end)), ",")
+    return cut.select("doc_id", "n_words", "n_removed", spans.alias("removed_spans"), _kept_sha256())
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words lie in 13-word windows of an earlier one, and what is left."""
+    cut = remove_repeated_windows(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", _kept_sha256())
+
+
+def chat_read_back(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text as read back from the output."""
+    template, formatted = chat.ChatTemplate(), F.col("formatted")
+    read_back = chat.format_conversations(turns, template).select(
+        F.col("conv_id").cast("bigint"),
+        "part",
+        template.turns(formatted).alias("turns"),
+        F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = read_back.withColumns(
+        {
+            "n_turns": F.size("turns"),
+            "turns": F.array_join(lines, "").cast("binary"),
+            "loss_chars": F.length("loss"),
+            "loss": F.col("loss").cast("binary"),
+        }
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``sha2`` would need a whole conversation in one value; this streams its parts through the hash."""
+
+    def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        for part in parts:
+            totals = {name: total + part[name] for name, total in totals.items()}
+            turns.update(part["turns"])
+            loss.update(part["loss"])
+        return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
+
+    rows = (part for batch in batches for part in batch.to_pylist())
+    digests = itertools.starmap(digest, itertools.groupby(rows, lambda part: part["conv_id"]))
+    for group in bounded_groups(digests, lambda _: 1, 10_000):
+        yield pa.RecordBatch.from_pylist(group, _CHAT_DIGESTS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts, whether it is kept, and the rules of its group that it breaks."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
