@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plugtide.functions.times import utc_date
 from plugtide.operators.load_curves import hourly_plug_load
 from plugtide.operators.ranks import value_ranks
+from plugtide.operators.refine import struct_of
 from plugtide.operators.skew import lookup_join
 from plugtide.schemas import PLUG
 from plugtide.scratch import materialize
@@ -21,54 +22,64 @@ TRAITS = {"mean_load": F.avg, "peak_load": F.max, "standby_load": F.min}
 _MAD_TO_SIGMA = 1.4826
 # A plug of very steady habits is still allowed this much variation, or any flicker would count.
 _LEAST_RELATIVE_SPREAD = 0.1
-_LEAST_SPREAD_W = 2.0
+_LEAST_SPREADS = {"hours": 1.0} | dict.fromkeys(TRAITS, 2.0)
 
 
-def plug_days(readings: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
-    """The traits of each plug's UTC days, leaving out those mostly lost to an outage."""
+def plug_days(readings: DataFrame) -> DataFrame:
+    """The traits of every UTC day on which a plug reported a load, and in how many ``hours`` it did."""
     return (
         hourly_plug_load(readings)
         .repartition(*PLUG)
         .groupBy(*PLUG, utc_date("hour_start").alias("day"))
         .agg(F.count("*").alias("hours"), *(f("load_w").alias(name) for name, f in TRAITS.items()))
-        .where(F.col("hours") >= min_hours)
     )
 
 
-def score_days(days: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """Add each day's most unusual ``trait``, its ``usual_w`` and the robust z ``score``.
+def score_days(days: DataFrame, min_hours: int = MIN_HOURS, min_days: int = MIN_DAYS) -> DataFrame:
+    """Every day with its most unusual ``trait``, ``observed`` and ``usual``, and the robust z ``score``.
 
     A plug's habits are the median and the median absolute deviation of each trait over its days,
-    which the abnormal days themselves barely move. Plugs with too few days have none.
+    which the abnormal days themselves barely move. The ``hours`` are a trait too, so an outage shows.
+    The ``status`` is ``scored``; or ``hours_only`` if the day has under ``min_hours`` or the plug has
+    under ``min_days`` fuller ones to compare loads with; or ``too_few_days``, without a score.
     """
     plug = Window.partitionBy(*PLUG)
+    is_full = F.col("hours") >= min_hours
+    status = (
+        F.when(F.count("*").over(plug) < min_days, "too_few_days")
+        .when(is_full & (F.count_if(is_full).over(plug) >= min_days), "scored")
+        .otherwise("hours_only")
+    )
+    observed = {trait: F.expr(f"if(status = 'scored', {trait}, NULL)") for trait in TRAITS}
+    observed["hours"] = F.expr("if(status != 'too_few_days', double(hours), NULL)")
 
     def departure(trait: str) -> Column:
         usual = F.col(f"usual_{trait}")
-        distance = F.abs(F.col(trait) - usual)
-        size = F.greatest(F.abs(usual), F.abs("usual_mean_load"))
+        distance = F.abs(observed[trait] - usual)
+        size = F.greatest(F.abs(usual), F.abs("usual_mean_load")) if trait in TRAITS else usual
         spread = F.greatest(
             _MAD_TO_SIGMA * F.percentile(distance, 0.5).over(plug),
-            _LEAST_RELATIVE_SPREAD * size + _LEAST_SPREAD_W,
-        )
-        return F.struct(
-            (distance / spread).alias("score"),
-            F.lit(trait).alias("trait"),
-            F.col(trait).alias("observed_w"),
-            usual.alias("usual_w"),
+            _LEAST_RELATIVE_SPREAD * size + _LEAST_SPREADS[trait],
         )
+        found = struct_of(score=distance / spread, trait=F.lit(trait), observed=observed[trait], usual=usual)
+        return F.when(distance.isNotNull(), found)
 
-    habits = {f"usual_{trait}": F.percentile(trait, 0.5).over(plug) for trait in TRAITS}
+    habits = {f"usual_{trait}": F.percentile(value, 0.5).over(plug) for trait, value in observed.items()}
     return (
-        days.withColumns(habits | {"days": F.count("*").over(plug)})
-        .where(F.col("days") >= min_days)
-        .withColumn("worst", F.greatest(*map(departure, TRAITS)))
-        .select(*PLUG, "day", "hours", "worst.*")
+        days.withColumn("status", status)
+        .withColumns(habits)
+        .withColumn("worst", F.greatest(*map(departure, observed)))
+        .select(*PLUG, "day", "hours", "status", "worst.*")
     )
 
 
-def rank_days(scored: DataFrame, abnormal_score: float = ABNORMAL_SCORE) -> DataFrame:
-    """Rank materialized scores over the whole fleet, the highest first and ties sharing a rank."""
+def rank_days(days: DataFrame, abnormal_score: float = ABNORMAL_SCORE) -> DataFrame:
+    """Rank materialized scores over the whole fleet, the highest first and ties sharing a rank.
+
+    Days without a score stay, without a rank.
+    """
+    scored, unscored = days.where("score IS NOT NULL"), days.where("score IS NULL")
     ranks = value_ranks(scored, [], "score").selectExpr("score", "n - below - copies + 1 AS rank")
-    is_abnormal = (F.col("score") >= abnormal_score).alias("is_abnormal")
-    return lookup_join(scored, materialize(ranks), ["score"]).select("rank", *scored.columns, is_abnormal)
+    ranked = lookup_join(scored, materialize(ranks), ["score"]).unionByName(unscored, allowMissingColumns=True)
+    is_abnormal = F.coalesce(F.col("score") >= abnormal_score, F.lit(False))
+    return ranked.select("rank", *days.columns, is_abnormal.alias("is_abnormal"))

@@ -3,110 +3,123 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.functions.numbers import finite_or_null
 from plugtide.operators.readings import finite_readings, sensor_values
-from plugtide.operators.refine import SMALL_GROUP_VALUES, Method, Terms, refine, state_of
+from plugtide.operators.refine import Method, refine, struct_of
 from plugtide.schemas import LOAD, PLUG
 
+# Sums of doubles differ in their last bits with the order of adding. A value this close to a
+# threshold, relative to its size, counts as on it, so that no partitioning can tip a tie.
+_TIE = 1e-12
+# A double cannot hold the square of a distance beyond 1e154 or below 1e-162. Distances are summed
+# at three scales, and the one that suits their range is used.
+_SCALES = {"huge": 2.0**-600, "plain": 1.0, "tiny": 2.0**600}
+_PLAIN_RANGE = (1e-120, 1e120)
 
-def power_states(
-    readings: DataFrame, max_splits: int = 20, small_group: int = SMALL_GROUP_VALUES
-) -> DataFrame:
+
+def power_states(readings: DataFrame, max_splits: int = 20) -> DataFrame:
     """Each plug's standby and running load, by two-means on its readings.
 
     Readings above a threshold are *on*. The threshold starts at the mean and moves to midway
     between the two sides' means, until no reading changes sides.
     """
-    unknown = F.lit(None).cast("double")
+    value, copies, state = F.col("value"), F.col("copies"), F.col("state")
+    lo, hi = state["lo"], state["hi"]
 
-    def terms(state: Column, value: Column) -> Terms:
-        is_on = (value > state["threshold"]).cast("double")
-        return {
-            "on_count": ("sum", is_on),
-            "on_sum": ("sum", value * is_on),
-            "off_sum": ("sum", value * (1 - is_on)),
-        }
+    def mean(weight: Column) -> Column:
+        plain, scaled = (F.sum(value * scale * weight) / F.sum(weight) / scale for scale in (1, _SCALES["huge"]))
+        return F.coalesce(finite_or_null(plain), scaled)
+
+    tolerance = F.least(_TIE * F.greatest(-lo, hi), _TIE**0.5 * (hi - lo))
+    is_on = (value > lo) & ((value > state["threshold"] + tolerance) | (value == hi))
+    totals = struct_of(
+        on_readings=F.sum(F.when(is_on, copies).otherwise(0)),
+        standby_load=mean(F.when(~is_on, copies)),
+        on_load=mean(F.when(is_on, copies)),
+    )
 
     def advance(state: Column, totals: Column) -> Column:
-        on_count = totals["on_count"].cast("bigint")
-        on_load = F.try_divide(totals["on_sum"], on_count)
-        standby_load = F.try_divide(totals["off_sum"], state["readings"] - on_count)
-        return state_of(
+        return struct_of(
             readings=state["readings"],
-            on_readings=on_count,
-            standby_load=F.when(on_count == 0, state["threshold"]).otherwise(standby_load),
-            on_load=on_load,
-            threshold=(standby_load + on_load) / 2,
-            settled=on_count == state["on_readings"],
+            on_readings=totals["on_readings"],
+            standby_load=F.when(lo == hi, lo).otherwise(totals["standby_load"]),
+            on_load=totals["on_load"],
+            threshold=totals["standby_load"] / 2 + totals["on_load"] / 2,
+            lo=lo,
+            hi=hi,
+            settled=totals["on_readings"] == state["on_readings"],
         )
 
-    start = state_of(
+    unknown = F.lit(None).cast("double")
+    start = struct_of(
         readings=F.count("*"),
         on_readings=F.lit(0).cast("bigint"),
         standby_load=unknown,
         on_load=unknown,
-        # Rounding must not put the mean of equal values beside them.
-        threshold=F.expr("least(greatest(avg(value), min(value)), max(value))"),
+        threshold=mean(F.lit(1)),
+        lo=F.min(value),
+        hi=F.max(value),
         settled=False,
     )
-    method = Method(start, terms, advance, max_splits)
-    states = refine(finite_readings(readings, LOAD), PLUG, method, small_group)
-    return states.select(*PLUG, "state.*").drop("threshold", "settled")
+    states = refine(finite_readings(readings, LOAD), PLUG, Method(start, totals, advance, max_splits))
+    return states.select(*PLUG, "state.*").drop("threshold", "lo", "hi", "settled")
 
 
-def clipped_baselines(
-    readings: DataFrame,
-    sigmas: float = 3.0,
-    max_clips: int = 10,
-    small_group: int = SMALL_GROUP_VALUES,
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_clips: int = 10) -> DataFrame:
     """Each sensor type's level and range, after discarding far-off values again and again.
 
     Sums are taken around the median: unlike the mean it is not dragged off by a garbage value,
     which would leave the variance of the rest to rounding error.
     """
+    value, copies, state = F.col("value"), F.col("copies"), F.col("state")
+    # Both sides are halved, because the distance between two doubles may not be one.
+    is_near = F.abs(value / 2 - state["mean_value"] / 2) <= sigmas * (1 + _TIE) / 2 * state["stddev_value"]
+    kept = F.when(value.between(state["lo"], state["hi"]) & is_near, value)
+
+    def moments(scale: float) -> Column:
+        offset = kept * scale - state["median"] * scale
+        return struct_of(scale=scale, offsets=F.sum(offset * copies), squares=F.sum(offset * offset * copies))
 
-    def terms(state: Column, value: Column) -> Terms:
-        is_near = F.abs(value - state["mean_value"]) <= sigmas * state["stddev_value"]
-        kept = F.when(value.between(state["lo"], state["hi"]) & is_near, value)
-        offset = F.coalesce(kept - state["median"], F.lit(0.0))
-        return {
-            "count": ("sum", kept.isNotNull().cast("double")),
-            "offsets": ("sum", offset),
-            "squares": ("sum", F.pow(offset, 2)),
-            "lo": ("min", kept),
-            "hi": ("max", kept),
-        }
+    totals = struct_of(
+        kept=F.sum(F.when(kept.isNotNull(), copies)),
+        lo=F.min(kept),
+        hi=F.max(kept),
+        **{name: moments(scale) for name, scale in _SCALES.items()},
+    )
 
     def advance(state: Column, totals: Column) -> Column:
-        kept = totals["count"].cast("bigint")
-        shift = totals["offsets"] / kept
-        variance = F.greatest(totals["squares"] / kept - shift * shift, F.lit(0.0))
-        all_equal = totals["lo"] == totals["hi"]
-        has_clipped = kept < state["kept"]
-        return state_of(
+        width, count = totals["hi"] - totals["lo"], totals["kept"]
+        sums = (
+            F.when(width.between(*_PLAIN_RANGE), totals["plain"])
+            .when(width > 1, totals["huge"])
+            .otherwise(totals["tiny"])
+        )
+        scale, shift = sums["scale"], sums["offsets"] / count
+        variance = F.greatest(sums["squares"] / count - shift * shift, F.lit(0.0))
+        has_clipped = count < state["kept"]
+        return struct_of(
             readings=state["readings"],
-            kept=kept,
+            kept=count,
             rounds=state["rounds"] + has_clipped.cast("int"),
-            mean_value=F.when(all_equal, totals["lo"]).otherwise(state["median"] + shift),
-            stddev_value=F.when(all_equal, 0.0).otherwise(F.sqrt(variance)),
+            mean_value=F.when(width == 0, totals["lo"]).otherwise((state["median"] * scale + shift) / scale),
+            stddev_value=F.when(width == 0, 0.0).otherwise(F.sqrt(variance) / scale),
             lo=totals["lo"],
             hi=totals["hi"],
             median=state["median"],
-            settled=all_equal | (~has_clipped & (state["stddev_value"] < float("inf"))),
+            settled=(width == 0) | (~has_clipped & (state["stddev_value"] < float("inf"))),
         )
 
     # An endless deviation makes the first pass keep everything, and so only take the measures.
-    start = state_of(
+    start = struct_of(
         readings=F.count("*"),
         kept=F.count("*"),
         rounds=0,
         mean_value=0.0,
         stddev_value=float("inf"),
-        lo=F.min("value"),
-        hi=F.max("value"),
-        median=F.percentile_approx("value", 0.5, 100),
+        lo=F.min(value),
+        hi=F.max(value),
+        median=F.percentile_approx(value, 0.5, 100),
         settled=False,
     )
-    method = Method(start, terms, advance, max_passes=max_clips + 1)
-    states = refine(sensor_values(readings), ["sensor_type"], method, small_group)
+    states = refine(sensor_values(readings), ["sensor_type"], Method(start, totals, advance, max_clips + 1))
     return states.select("sensor_type", "state.*").drop("median", "settled")

@@ -1,12 +1,9 @@
 """Estimates that are refined by repeated passes over each group's values.
 
-A pass per job would scan everything twenty times for groups that mostly hold a few hundred values,
-while a loop per group would put a hot group into one task. So a method is stated once, as column
-expressions, and runs both ways: a group of bounded size loops over an array within its own row,
-and only the larger groups take a distributed aggregation per pass.
+The rows are first counted into a histogram of ``(keys, value, copies)``. A pass joins it with the
+states of the groups that still move and aggregates map-side, so a group may be of any size.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,96 +11,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.operators.skew import broadcast_if_small, join_strategy, shuffle_partitions
-from plugtide.scratch import materialize
-
-SMALL_GROUP_VALUES = 100_000
-
-# How a term is folded: across the rows of a large group, and along the array of a small one.
-_FOLDS = {"sum": (F.sum, operator.add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
-
-Terms = dict[str, tuple[str, Column]]
+from plugtide.operators.skew import join_strategy
+from plugtide.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
 class Method:
     """An iterative estimate, whose state is a struct with a boolean field ``settled``.
 
-    ``start`` aggregates the column ``value`` into the first state. In each pass, ``terms(state,
-    value)`` names doubles with their fold (``sum``, ``min`` or ``max``; summed ones must not be
-    null), and ``advance(state, totals)`` makes the next state from the struct of folded terms.
+    ``start`` aggregates the rows' ``value`` into the first state. In each pass, ``totals`` aggregates
+    ``value`` and ``copies`` into a struct, given ``state``, and ``advance(state, totals)`` makes the
+    next state.
     """
 
     start: Column
-    terms: Callable[[Column, Column], Terms]
+    totals: Column
     advance: Callable[[Column, Column], Column]
     max_passes: int
 
 
-def refine(
-    rows: DataFrame, keys: Sequence[str], method: Method, small_group: int = SMALL_GROUP_VALUES
-) -> DataFrame:
+def refine(rows: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
     """The final ``state`` of each group of ``value``. Keys must not be null."""
     keys = list(keys)
-    rows = rows.select(*keys, "value")
-    large = materialize(rows.groupBy(keys).count().where(F.col("count") > small_group).drop("count"))
-    if large.isEmpty():
-        return _refine_in_rows(rows, keys, method)
-    large = broadcast_if_small(large)
-    return _refine_in_rows(rows.join(large, keys, "anti"), keys, method).unionByName(
-        _refine_in_jobs(rows.join(large, keys, "semi"), keys, method)
-    )
-
-
-def _refine_in_rows(rows: DataFrame, keys: list[str], method: Method) -> DataFrame:
-    def one_pass(state: Column, _: Column) -> Column:
-        def add(totals: Column, value: Column) -> Column:
-            terms = method.terms(state, value).items()
-            return F.struct(*(_FOLDS[fold][1](totals[n], term).alias(n) for n, (fold, term) in terms))
-
-        first_terms = method.terms(state, F.col("values")[0]).items()
-        first = F.struct(*(term.alias(name) for name, (_, term) in first_terms))
-        others = F.expr("slice(values, 2, size(values))")
-        advanced = F.aggregate(others, first, add, lambda totals: method.advance(state, totals))
-        return F.when(state["settled"], state).otherwise(advanced)
-
-    passes = F.sequence(F.lit(1), F.lit(method.max_passes))
-    return (
-        rows.repartition(shuffle_partitions(rows), *keys)
-        .groupBy(keys)
-        .agg(method.start.alias("start"), F.sort_array(F.collect_list("value")).alias("values"))
-        .select(*keys, F.explode(F.array(F.aggregate(passes, "start", one_pass))).alias("state"))
-    )
-
-
-def _refine_in_jobs(rows: DataFrame, keys: list[str], method: Method) -> DataFrame:
-    histogram = materialize(rows.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
-    state = F.col("state")
-    totals = F.struct(
-        *(
-            _FOLDS[fold][0](term * F.col("copies") if fold == "sum" else term).alias(name)
-            for name, (fold, term) in method.terms(state, F.col("value")).items()
-        )
-    )
-    advanced = method.advance(state, F.col("totals")).alias("state")
-
-    moving, finished = materialize(rows.groupBy(keys).agg(method.start.alias("state"))), []
-    # The moving groups only get fewer, so measuring them once is enough.
-    strategy = join_strategy(moving)
-    for _ in range(method.max_passes):
-        measured = (
-            histogram.join(moving.hint(strategy), keys)
-            .groupBy(*keys, "state")
-            .agg(totals.alias("totals"))
-        )
-        states = materialize(measured.select(*keys, advanced))
-        finished.append(states.where("state.settled"))
-        moving = states.where("NOT state.settled")
-        if moving.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished, moving)
-
-
-def state_of(**fields: Column | bool | float) -> Column:
-    """A state struct from columns and constants."""
+    advanced = method.advance(F.col("state"), F.col("totals")).alias("state")
+    with Scratch(rows.sparkSession) as scratch:
+        histogram = scratch.materialize(rows.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+        moving, finished = scratch.materialize(rows.groupBy(keys).agg(method.start.alias("state"))), []
+        # The moving groups only get fewer, so measuring them once is enough.
+        strategy = join_strategy(moving)
+        for _ in range(method.max_passes):
+            groups = histogram.join(moving.hint(strategy), keys).groupBy(*keys, "state")
+            states = scratch.materialize(groups.agg(method.totals.alias("totals")).select(*keys, advanced))
+            finished.append(states.where("state.settled"))
+            moving = states.where("NOT state.settled")
+            if moving.isEmpty():
+                break
+        return materialize(reduce(DataFrame.unionByName, finished, moving))
+
+
+def struct_of(**fields: Column | bool | float) -> Column:
+    """A struct from columns and constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

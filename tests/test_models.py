@@ -2,7 +2,6 @@
 
 import json
 import random
-from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -51,20 +50,30 @@ def hard_groups():
     ]
 
 
-@pytest.mark.parametrize(("small_group", "max_splits"), [(10**6, 20), (10, 20), (10**6, 2), (0, 2)])
-def test_power_states_are_the_same_in_rows_and_in_jobs(frame, hard_groups, small_group, max_splits):
+@pytest.mark.parametrize("max_splits", [20, 2])
+def test_power_states_of_hard_groups(frame, hard_groups, max_splits):
     rows = [plug_reading(0, v, plug=(n, 0, 0)) for n, values in enumerate(hard_groups) for v in values]
-    found = levels.power_states(frame(rows, PLUG_READINGS), max_splits, small_group)
+    found = levels.power_states(frame(rows, PLUG_READINGS), max_splits)
     assert_same_rows(found, [(n, 0, 0, *two_levels(vs, max_splits)) for n, vs in enumerate(hard_groups)])
 
 
-@pytest.mark.parametrize("small_group", [10**6, 10])
-def test_baselines_are_the_same_in_rows_and_in_jobs(frame, hard_groups, small_group):
-    rows = [("d", str(n), v, None, None, "s") for n, values in enumerate(hard_groups) for v in values]
-    found = levels.clipped_baselines(frame(rows, SENSOR_READINGS), small_group=small_group)
-    expected = [(str(n), *clipped(values)) for n, values in enumerate(hard_groups)]
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_reading_on_the_threshold_is_off_at_any_size_and_in_any_order(frame, partitions):
+    values, sizes = [0.2, 0.3, 0.3, 0.5, 0.6, 0.7, 0.7, 0.7], [*range(1, 40), 13_000]
+    rows = [plug_reading(0, value, plug=(n, 0, 0)) for n in sizes for value in values * n]
+    random.Random(partitions).shuffle(rows)
+    found = levels.power_states(frame(rows, PLUG_READINGS).repartition(partitions))
+    assert_same_rows(found, [(n, 0, 0, 8 * n, 4 * n, 0.325, 0.675) for n in sizes])
+
+
+def test_baselines_of_hard_groups_and_extreme_values(frame, hard_groups):
+    groups = [*hard_groups, [20 + n / 100 for n in range(99)] + [1e200], [0.0, 1e-200], [-1.7e308, 1.7e308]]
+    rows = [("d", str(n), v, None, None, "s") for n, values in enumerate(groups) for v in values]
+    found = rows_of(levels.clipped_baselines(frame(rows, SENSOR_READINGS)))
+    expected = [(str(n), *clipped(values)) for n, values in enumerate(groups)]
     assert max(row[3] for row in expected) == 10
     assert_same_rows(found, expected)
+    assert expected[-2] in found
 
 
 def assert_settled(shapes, clusters, distances):
@@ -191,7 +200,17 @@ def test_planted_faults_rank_above_all_ordinary_days(frame):
     assert sorted(flagged.values()) == [1, 2, 3]
 
 
-def test_plug_days_are_ranked_by_score(spark, sample_dir):
-    ranked = plugs.detect_abnormal_plug_days(spark, sample_dir).collect()
-    assert max(Counter(row[1:5] for row in ranked).values()) == 1
+def test_an_outage_is_a_fault_and_a_new_plug_has_no_score(frame):
+    hours = [day * 24 + hour for day in range(6) for hour in range(3 if day == 2 else 24)]
+    rows = [plug_reading(hour * HOUR, 50.0) for hour in hours] + [plug_reading(0, 1.0, plug=(2, 0, 0))]
+    ranked = training.rank_abnormal_days(frame(rows, PLUG_READINGS)).where("status != 'scored' OR is_abnormal")
+    expected = [(1, 1, "hours_only", "hours", 3.0, 24.0, True), (None, 2, "too_few_days", None, None, None, False)]
+    assert_same_rows(ranked.select("rank", "house_id", "status", "trait", "observed", "usual", "is_abnormal"), expected)
+
+
+def test_every_plug_day_has_a_row_and_scores_give_the_ranks(spark, sample_dir):
+    days = plugs.detect_abnormal_plug_days(spark, sample_dir).collect()
+    reported = f"SELECT DISTINCT {sql_parts.PLUG}, measured_at::DATE FROM {sql_parts.TIMED} WHERE property = 1"
+    assert_same_rows([row[1:5] for row in days], run_sql(sample_dir, reported))
+    ranked = [row for row in days if row.status != "too_few_days"]
     assert all(row.rank == 1 + sum(other.score > row.score for other in ranked) for row in ranked)
