@@ -20,26 +20,35 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of the columns of the row before. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, slice_of, "previous", F.lag(F.struct(*columns)))
+    return _with_neighbour(rows, keys, order, slice_of, columns, "previous")
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``next``, a struct of the columns of the row after. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, slice_of, "next", F.lead(F.struct(*columns)))
+    return _with_neighbour(rows, keys, order, slice_of, columns, "next")
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, name: str, look: Column
+    rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, columns: Sequence[str], name: str
 ) -> DataFrame:
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(order)
+    """Each slice is seeded with the nearest row of its neighbour, so the rows are shuffled only once."""
+    nearest, direction = {"previous": (F.max_by, F.asc_nulls_first), "next": (F.min_by, F.desc_nulls_first)}[name]
+    rows, slice_keys = rows.withColumn("_slice", slice_of), [*keys, "_slice"]
+    across_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
+    in_slice = Window.partitionBy(*slice_keys).orderBy(direction(order))
+    # A seed's order is null, so it sorts first in its slice.
+    seeds = (
+        rows.groupBy(slice_keys)
+        .agg(F.struct(*(nearest(column, order).alias(column) for column in columns)).alias(name))
+        .withColumn(name, F.lag(name).over(across_slices))
+    )
     return (
-        rows.withColumn("_slice", slice_of)
-        .withColumns({name: look.over(in_slice), "_lane": _lane(order, in_slice)})
-        .withColumn(name, F.coalesce(name, look.over(in_lane)))
-        .drop("_slice", "_lane")
+        _stack(rows.withColumn(name, F.struct(*columns)), seeds)
+        .withColumn(name, F.lag(name).over(in_slice))
+        .where(F.isnotnull(order))
+        .drop("_slice")
     )
 
 

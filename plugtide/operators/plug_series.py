@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.functions.times import (
+    DAY,
     HOUR,
     MICROS,
     MINUTE,
@@ -21,8 +22,8 @@ SWITCHED_ON_W = 10.0
 
 
 def _slice() -> Column:
-    """Plugs tell time in whole seconds, so an hour of a series is at most 3,600 instants."""
-    return floor_time("measured_at", HOUR)
+    """Plugs tell time in whole seconds, so a day of a series is at most 86,400 instants."""
+    return floor_time("measured_at", DAY)
 
 
 def _series(readings: DataFrame, measure: int) -> DataFrame:
@@ -30,7 +31,8 @@ def _series(readings: DataFrame, measure: int) -> DataFrame:
 
 
 def _with_next_at(instants: DataFrame) -> DataFrame:
-    paired = with_next(instants, PLUG, "measured_at", _slice(), ["measured_at"])
+    # With all columns in the seeds, Spark sees that they and the rows come from the same shuffle.
+    paired = with_next(instants, PLUG, "measured_at", _slice(), instants.drop(*PLUG).columns)
     return paired.withColumn("next_at", F.col("next.measured_at")).drop("next")
 
 
