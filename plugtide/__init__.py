@@ -1,3 +1,3 @@
 """Smart-plug and sensor telemetry on PySpark: publish, ingest, store and analyze."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugtide import schemas
 from plugtide.errors import DataError
+from plugtide.functions.text import split_names
 from plugtide.operators import inspection, sensor_specs, shards
-from plugtide.operators.messages import Publisher
+from plugtide.operators.messages import KEY_STRATEGIES, TOPIC_MODES, Publisher, Routing
 from plugtide.operators.topics import Subscription
 from plugtide.plans import end_to_end, maintenance, publishing, reports, requests
 from plugtide.plans.energy import analyze_energy, refresh_energy
+from plugtide.plans.readings import write_reading_tables
 from plugtide.queries import all_queries
 from plugtide.session import build_session
 from plugtide.sources import broker as brokers
 from plugtide.sources.dataset import stream_files
 from plugtide.sources.results import WRITE_MODES, write_result
 from plugtide.sources.store import open_store, read_documents
-from plugtide.sources.tables import Batch, open_table
+from plugtide.sources.tables import open_table
 from plugtide.sources.text_files import read_sensor_profiles
 from plugtide.streaming import ingest, plugs, sensors
 from plugtide.streaming.replay import replay_stream
@@ -51,6 +53,7 @@ def _option(flag: str, meaning: str, **settings) -> Option:
 
 
 _COMMON = (
+    _option("--scratch", "folder that all executors share, unless spark.checkpoint.dir names one"),
     _option("--map-tasks", "least number of tasks that read the input", type=int),
     _option("--reduce-tasks", "number of shuffle partitions", type=int),
     _option("--show", "how many result rows to print", type=int, default=100),
@@ -64,6 +67,11 @@ _DELIVERY = (
     _option("--compression", "codec of the messages", choices=brokers.COMPRESSIONS),
 )
 _TOPIC = _option("--topic", "the shared topic", default=Publisher.topic)
+_ROUTING = (
+    _TOPIC,
+    _option("--topic-mode", "one topic, or one per sensor", choices=TOPIC_MODES, default=Routing.topic_mode),
+    _option("--key-strategy", "what keys a message", choices=KEY_STRATEGIES, default=Routing.key_strategy),
+)
 _PUBLISHER = (
     _TOPIC,
     _option("--device-id", "device stamped on each reading", default=Publisher.device_id),
@@ -93,7 +101,8 @@ _CONSUMER = (
     *_PACE,
 )
 _WRITE_MODE = _option("--write-mode", "for existing tables", choices=WRITE_MODES, default="append")
-_SOURCE_AND_TARGET = (_option("source", "a store or a Parquet dump"), _option("target", "a store folder"))
+_SOURCE = _option("source", "a store folder, mongodb://host/database or a Parquet dump")
+_SOURCE_AND_TARGET = (_SOURCE, _option("target", "a store folder or mongodb://host/database"))
 _SHARD_GLOB = _option("--pattern", "glob of the source shards", default=maintenance.SHARD_GLOB)
 
 _LIVE_TABLES = {
@@ -126,6 +135,10 @@ def _publisher(args: Namespace) -> Publisher:
     return Publisher(args.topic, args.device_id, args.source)
 
 
+def _routing(args: Namespace) -> Routing:
+    return Routing(args.topic, args.topic_mode, args.key_strategy)
+
+
 def _consumer(args: Namespace) -> brokers.Consumer:
     return brokers.Consumer(Subscription.of(args.pattern, args.topics), args.start, args.batch_size)
 
@@ -199,15 +212,15 @@ def _replay_stream(spark, args):
 @_command(
     "publish-sensors",
     _option("readings", "table of sensor readings"),
-    _option("configs", "table of publisher settings"),
-    _TOPIC,
+    _option("configs", "table of settings that single devices have", nargs="?"),
+    *_ROUTING,
     *_DELIVERY,
 )
 def _publish_sensors(spark, args):
-    """Publish sensor readings by their devices' settings."""
+    """Publish sensor readings by their devices' settings, or else by those given here."""
     readings = _read(spark, args.readings, schemas.SENSOR_READINGS)
-    configs = _read(spark, args.configs, schemas.PUBLISHER_CONFIGS)
-    publishing.publish_sensor_readings(readings, configs, _outlet(args), args.topic)
+    configs = _read(spark, args.configs, schemas.PUBLISHER_CONFIGS) if args.configs else None
+    publishing.publish_sensor_readings(readings, configs, _outlet(args), _routing(args))
 
 
 @_command(
@@ -258,6 +271,7 @@ def _resume_group(spark, args):
 @_command(
     "ingest-requests",
     _option("requests", "table of ingest requests"),
+    _option("--quarantine", "table for the bodies and items that become no document", required=True),
     _option("--load-id", "names this load, so that running it again stores nothing twice"),
     _STORE,
     *_SHARDS,
@@ -265,8 +279,7 @@ def _resume_group(spark, args):
 def _ingest_requests(spark, args):
     """Store the documents of single and bulk requests."""
     rows, store = _read(spark, args.requests, schemas.INGEST_REQUESTS), open_store(spark, args.store)
-    for step, job in enumerate((requests.ingest_single, requests.ingest_bulk)):
-        job(rows, store, _shards(args), Batch(args.load_id, step) if args.load_id else None)
+    requests.ingest_requests(rows, store, args.quarantine, _shards(args), args.load_id)
 
 
 @_command(
@@ -295,6 +308,23 @@ def _files_to_energy(spark, args):
     return end_to_end.plug_files_to_energy(spark, args.csv_folder, args.folder, _publisher(args))
 
 
+@_command(
+    "sensors-to-levels",
+    _option("readings", "where Parquet files of sensor readings land"),
+    _option("folder", "for the messages, the store and the results"),
+    *_ROUTING,
+)
+def _sensors_to_levels(spark, args):
+    """Carry sensor readings through messages and a store to hourly levels."""
+    return end_to_end.sensor_readings_to_levels(spark, args.readings, args.folder, _routing(args))
+
+
+@_command("reading-tables", _SOURCE, _option("output", "dataset folder for the queries to read"))
+def _reading_tables(spark, args):
+    """Write a store's plug and sensor readings as the tables that the analyses read."""
+    return write_reading_tables(spark, args.source, args.output).groupBy("kind").count()
+
+
 @_command(
     "latest",
     _option("store", "a store or a Parquet dump"),
@@ -304,7 +334,7 @@ def _files_to_energy(spark, args):
 )
 def _latest(spark, args):
     """Show the newest documents."""
-    documents = shards.select_shards(read_documents(spark, args.store, _shards(args)), _shards(args))
+    documents = shards.select_shards(read_documents(spark, args.store), _shards(args))
     if args.source is None:
         return inspection.latest(documents, args.n)
     return inspection.latest_of_source(documents, args.source, args.n)
@@ -313,14 +343,31 @@ def _latest(spark, args):
 @_command("shard-counts", _option("store", "a store or a Parquet dump"), *_SHARDS)
 def _shard_counts(spark, args):
     """Count the documents in each shard."""
-    documents = shards.with_prefix(read_documents(spark, args.store, _shards(args)), args.shard_prefix)
+    documents = shards.with_prefix(read_documents(spark, args.store), args.shard_prefix)
     return shards.shard_shares(documents, _shards(args)).orderBy("shard")
 
 
-@_command("copy-shards", *_SOURCE_AND_TARGET, _SHARD_GLOB)
+@_command(
+    "copy-shards",
+    *_SOURCE_AND_TARGET,
+    _SHARD_GLOB,
+    _option("--drop", "shards to empty; by default the usual six, but none with --pattern", type=split_names),
+)
 def _copy_shards(spark, args):
     """Replace a store's shards by those of another, and verify the copy."""
-    return shards.count_shards(maintenance.copy_shards(spark, args.source, args.target, args.pattern))
+    copy = maintenance.copy_shards(spark, args.source, args.target, args.pattern, args.drop)
+    return shards.count_shards(copy)
+
+
+@_command(
+    "export",
+    _SOURCE,
+    _option("target", "mongodb://host/database, or a folder for a dump of JSON lines"),
+    _option("--set-aside", "table for the texts that are no JSON object", required=True),
+)
+def _export(spark, args):
+    """Deliver every shard of a store as a collection of flat documents."""
+    return shards.count_shards(maintenance.export_store(spark, args.source, args.target, args.set_aside))
 
 
 @_command("upsert-replica", *_SOURCE_AND_TARGET, _SHARD_GLOB)
@@ -389,19 +436,13 @@ def _alerts(spark, args):
 
 @_command(
     "table",
-    _option("path", "a result table, a live table or a store"),
-    _option("--export", "new folder for a plain Parquet copy"),
-    _option("--compact", "rewrite it as one version, and list obsolete folders", action="store_true"),
+    _option("path", "a live table, a store or another table that jobs keep adding to"),
+    _option("--compact", "rewrite the files of many small writes as few", action="store_true"),
 )
 def _table(spark, args):
-    """Show, export or compact a table that a job wrote."""
+    """Show or compact a table that a job maintains."""
     table = open_table(spark, args.path)
-    if args.compact:
-        table.compact()
-        log.info("No longer used: %s", " ".join(table.obsolete_folders()))
-    if args.export:
-        table.read().write.parquet(args.export)
-    return table.read()
+    return table.replace(table.read()) if args.compact else table.read()
 
 
 @_command(
@@ -434,11 +475,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("plugtide").setLevel(logging.INFO)
-    tasks = {
+    chosen = {
+        "spark.checkpoint.dir": args.scratch,
         "spark.sql.files.minPartitionNum": args.map_tasks,
         "spark.sql.shuffle.partitions": args.reduce_tasks,
     }
-    settings = {key: str(count) for key, count in tasks.items() if count}
+    settings = {key: str(value) for key, value in chosen.items() if value}
     try:
         result = args.job(build_session(f"plugtide {args.command}", settings=settings), args)
     except DataError as error:

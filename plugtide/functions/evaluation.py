@@ -1,12 +1,8 @@
-"""Control over how often, and on how many cores, a costly expression is evaluated."""
+"""Control over how often a costly expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark gives a task at least 4 MB of files, which for compressed JSON is many seconds of parsing.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSED_BYTES_PER_TASK = 80 << 10
-
 
 def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however later steps use it.
@@ -15,16 +11,3 @@ def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     mention of it. It does not push one through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out text that is about to be parsed if its files are too few to keep all cores busy.
-
-    Large input, which has enough splits, is never shuffled; neither is a stream or a mere handful.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(size // _PARSED_BYTES_PER_TASK, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -3,6 +3,10 @@
 A JSON value is a variant, and a JSON object is handled as a map from its keys to variants. An
 absent member is SQL null while a JSON ``null`` is a variant that holds null. Defaults apply to the
 first only, so the two are kept apart throughout.
+
+A variant does not give back all that it was given: ``5.0`` loses its fraction, ``1e999`` turns into a
+string and half a surrogate pair into ``?``. So a text is stored as it came, with members appended,
+or where it has to be taken apart, it is ``shielded`` for the way through the parser.
 """
 
 from collections.abc import Mapping
@@ -10,8 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.functions.evaluation import spread, with_computed
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.numbers import DECIMAL_PATTERN
+from plugtide.session import JSON_DEFAULTS
 
 OBJECT = "map<string, variant>"
 OBJECTS = f"array<{OBJECT}>"
@@ -22,33 +27,75 @@ _JSON_TYPES = """map(
     'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
 )"""
 
-# Everything up to the next number, outside any string, whose fraction is all zeros.
-_THROUGH_WHOLE_FLOAT = r'(?s)\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++(?![0-9eE])))*+\.0++'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+# The escapes of surrogates, and of the two control characters that shielding uses as its marks.
+_FRAGILE = "(?:000[01]|[dD][89a-fA-F][0-9a-fA-F]{2})"
 
 
 def with_json(rows: DataFrame, text: Column, name: str, kind: str = "variant") -> DataFrame:
     """Add the value that the text spells: null unless the *whole* text is strict JSON of that kind.
 
-    Of duplicate keys the last wins, which takes a session setting that this function turns on.
-    Spark's parser stops after the first value, so the text is parsed as the head of an array whose
-    second element is the text's own hash: anything that trails the value displaces that element.
+    Of duplicate keys the last wins. Spark's parser also refuses nesting beyond about 1,000 levels,
+    numbers of over 1,000 digits, keys of over 50,000 and strings of over 20 million characters.
+    It stops after the first value, so the text is parsed as the head of an array whose second element
+    is the text's own hash: anything that trails the value displaces that element.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for key, value in JSON_DEFAULTS.items():
+        if rows.sparkSession.conf.get(key) != value:
+            raise RuntimeError(f"Set {key} to {value}, as build_session does, before parsing JSON")
     sealed = F.expr("try_parse_json('[' || _text || ',' || xxhash64(_text) || ']')")
     value = F.expr(
         f"""CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_text)
                  THEN try_variant_get(_sealed, '$[0]', '{kind}') END"""
     )
-    parsed = spread(rows).withColumn("_text", text).withColumn("_sealed", sealed)
+    parsed = rows.withColumn("_text", text).withColumn("_sealed", sealed)
     return with_computed(parsed, name, value).drop("_text", "_sealed")
 
 
-def keeping_floats(text: Column | str) -> Column:
-    """JSON text to be parsed and written again, with ``5.0`` spelled ``5.0e0``.
+def shielded(text: Column | str) -> Column:
+    """JSON text with its numbers and fragile escapes as marked strings. It is valid if the text was."""
+    escapes = F.regexp_replace(text, _up_to_escape(_FRAGILE), r"$1\\u0001$2")
+    return F.regexp_replace(escapes, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*+:)", r'$1"\\u0000$2"')
+
+
+def shielded_members(text: Column | str) -> Column:
+    """The ``shielded`` members of a text that is known to be a JSON object."""
+    return as_object(F.try_parse_json(shielded(text)))
+
+
+def unshielded_json(value: Column | str) -> Column:
+    """The JSON text of a value that was parsed from ``shielded`` text, with its scalars as they came."""
+    numbers = F.regexp_replace(F.to_json(value), r'"\\u0000([^"]*+)"', "$1")
+    return F.regexp_replace(numbers, _up_to_escape("0001"), r"$1\\u")
+
+
+def _up_to_escape(digits: str) -> str:
+    """A pattern for all up to the next escape with these digits, and the digits. It skips other escapes."""
+    return rf"(?s)\G((?:[^\\]++|\\(?!u{digits}).)*+)\\u({digits})"
 
-    A variant would write ``5.0`` back as ``5``, and readers would see a field change its type.
+
+def with_unique_keys(text: Column, value: Column, members: Column) -> Column:
+    """Valid JSON text without outer white space, and without the members that later ones override.
+
+    ``value`` is what the text parsed to, and ``members`` are those if it is an object. The text is
+    rewritten only if parsing lost a colon, which an object with just the commas it needs cannot have.
     """
-    return F.regexp_replace(text, _THROUGH_WHOLE_FLOAT, "$0e0")
+
+    def count(character: str, within: Column) -> Column:
+        return F.octet_length(within) - F.octet_length(F.replace(within, F.lit(character)))
+
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    is_unique = (count(",", text) + 1 == F.size(members)) | (count(":", F.to_json(value)) >= count(":", text))
+    return F.when(is_unique, trimmed).otherwise(unshielded_json(F.try_parse_json(shielded(text))))
+
+
+def append_member(text: Column, key: str, value: Column) -> Column:
+    """The text of an object, which has no outer white space, with one more member at its end."""
+    opened = F.left(text, F.length(text) - 1)
+    comma = F.when(F.rtrim(opened, F.lit(" \t\n\r")) == "{", "").otherwise(",")
+    added = F.to_json(F.struct(value.alias(key)), {"ignoreNullFields": "false"})
+    return F.concat(opened, comma, F.substr(added, F.lit(2)))
 
 
 def member(members: Column | str, key: Column | str) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 
+# One by one, the digits that follow the 19 most significant, which are all that 64 bits can have.
+_SURPLUS_DIGIT = r"(\A[+-]?[0.]*+(?:[0-9]\.?){19}|\G(?!\A)\.?)[0-9]"
+
 
 def is_finite(number: Column | str) -> Column:
     """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
@@ -29,7 +32,15 @@ def parse_integer(text: Column) -> Column:
 
 def truncate_decimal(text: Column) -> Column:
     """The whole part of a number given as text, exact over all 64 bits; null beyond them."""
-    return text.try_cast("decimal(38, 18)").try_cast("bigint")
+    # The cast rounds, so the digits that it could carry upward are set to zero first.
+    return F.regexp_replace(text, _SURPLUS_DIGIT, r"$1\0").try_cast("decimal(38, 19)").try_cast("bigint")
+
+
+def whole_decimal(text: Column) -> Column:
+    """The number given as text if it is a 64-bit integer; null if it has the least fraction."""
+    whole = truncate_decimal(text)
+    digits = F.btrim(F.regexp_replace(text, "[eE].*|[+.-]", ""), F.lit("0"))
+    return F.when(digits == F.btrim(whole.cast("string"), F.lit("-0")), whole)
 
 
 def whole_or_null(number: Column, integer_type: str = "bigint") -> Column:

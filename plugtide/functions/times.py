@@ -8,6 +8,8 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+# The first and the last epoch second of the years 1 to 9999.
+_CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 _UP_TO_MINUTES = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
@@ -63,6 +65,16 @@ def parse_instant(text: Column) -> Column:
     )
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The instant, if it lies in the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(*_CALENDAR_S), seconds))
+
+
+def within_calendar(instant: Column) -> Column:
+    """The instant itself, if it lies in the years 1 to 9999."""
+    return F.when(F.unix_seconds(instant).between(*_CALENDAR_S), instant)
+
+
 def format_instant(instant: Column | str) -> Column:
     """The instant as ISO-8601 UTC text with microseconds: ``2025-03-06T01:02:03.000004Z``."""
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtide.functions.evaluation import spread, with_computed
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.numbers import parse_decimal, whole_or_null
 from plugtide.functions.text import csv_fields, lower_ascii, matches_glob
 from plugtide.operators.ranks import ecdf, percentiles
@@ -23,7 +23,7 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("file_text", "\\A\N{ZERO WIDTH NO-BREAK SPACE}", "")
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(r"\S"))
     named = files.where(matches_glob(F.col("file_name"), RESULT_FILE_GLOB))
-    return with_computed(spread(named), "cells", F.transform(lines, csv_fields)).select(
+    return with_computed(named, "cells", F.transform(lines, csv_fields)).select(
         "file_name",
         F.transform(F.get("cells", 0), lower_ascii).alias("header"),
         F.expr("slice(cells, 2, size(cells)) AS rows"),

@@ -16,7 +16,7 @@ PREVIEW_WIDTH = 240
 
 
 def latest(documents: DataFrame, n: int = LATEST_DEFAULT) -> DataFrame:
-    """The ``n`` documents that arrived last, whatever their ``ts``; ``n`` is held to 1..100.
+    """The ``n`` documents that arrived last, newest first, whatever their ``ts``; ``n`` is held to 1..100.
 
     The search reads ids only. The texts are then fetched with a filter on id, by which the scan
     skips all but the newest files.
@@ -24,13 +24,15 @@ def latest(documents: DataFrame, n: int = LATEST_DEFAULT) -> DataFrame:
     top = documents.select("doc_id").orderBy(F.desc("doc_id")).take(min(max(n, 1), LATEST_MOST))
     ids = [doc_id for (doc_id,) in top]
     rank = F.array_position(F.lit(ids).cast("array<string>"), F.col("doc_id")).cast("int")
-    return with_body(documents.where(F.col("doc_id") >= min(ids, default=""))).select(
+    newest = documents.where((F.col("doc_id") >= min(ids, default="")) & F.col("doc_id").isin(ids))
+    shown = with_body(newest.orderBy(F.desc("doc_id")).limit(len(ids))).select(
         rank.alias("rank"),
         "doc_id",
         as_string(member("body", "ts")).alias("ts"),
         as_string(member("body", "sensorType")).alias("sensor_type"),
         as_number(member("body", "value")).alias("value"),
     )
+    return shown.orderBy("rank")
 
 
 def with_source(documents: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from plugtide.functions.json_values import (
     OBJECT,
     OBJECTS,
     default_member,
-    keeping_floats,
+    json_type,
     member,
     new_object,
+    shielded,
+    unshielded_json,
     with_json,
 )
 from plugtide.functions.text import lower_ascii
 from plugtide.functions.times import format_instant
-from plugtide.operators.normalize import normalize_records
+from plugtide.operators.normalize import normalize_records, with_default
 from plugtide.operators.promotion import promote
 from plugtide.operators.shards import DEFAULT_SHARDS, assign_shard
 from plugtide.schemas import RECORD_COORDINATES
@@ -50,39 +52,44 @@ def document_id(arrival: str, origin: Sequence[str]) -> Column:
 def finish_documents(
     documents: DataFrame, arrival: str, origin: Sequence[str], shards: Sequence[str]
 ) -> DataFrame:
-    """Turn each ``body`` into a row of a promoted store."""
-    named = {"doc_id": document_id(arrival, origin), "doc": F.to_json("body")}
-    complete = apply_defaults(documents, arrival).withColumns(named).drop(arrival)
-    return promote(assign_shard(complete, shards))
+    """Turn each complete ``doc`` into a row of a promoted store."""
+    named = documents.withColumn("doc_id", document_id(arrival, origin)).drop(arrival)
+    return promote(assign_shard(named, shards))
 
 
 def record_documents(records: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
-    """One store row per broker record that is not rejected."""
-    documents = normalize_records(records).select(*RECORD_COORDINATES, "arrived_at", "body")
+    """One store row per broker record that is not rejected. An absent ``ts`` becomes its arrival."""
+    timed = with_default(normalize_records(records), "ts", format_instant("arrived_at"))
+    documents = timed.selectExpr(*RECORD_COORDINATES, "key_text AS msg_key", "arrived_at", "body", "doc")
     return finish_documents(documents, "arrived_at", RECORD_COORDINATES, shards)
 
 
+def _request_documents(items: DataFrame, origin: Sequence[str], shards: Sequence[str]) -> DataFrame:
+    complete = apply_defaults(items, "received_at").withColumn("doc", unshielded_json("body"))
+    return finish_documents(complete.drop("body"), "received_at", origin, shards)
+
+
 def _parsed_requests(requests: DataFrame, route: str) -> DataFrame:
-    """A route's requests with a ``payload`` of the kind it takes; what does not fit is null."""
+    """A route's requests with a shielded ``payload`` of the kind it takes; what does not fit is null."""
     kind = OBJECTS if route == BULK_ROUTE else OBJECT
-    return with_json(requests.where(F.col("route") == route), keeping_floats("body"), "payload", kind)
+    return with_json(requests.where(F.col("route") == route), shielded("body"), "payload", kind)
 
 
 def single_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
     """One store row per single-document request. A body that is no object counts as ``{}``."""
     body = F.coalesce("payload", new_object({})).alias("body")
     documents = _parsed_requests(requests, SINGLE_ROUTE).select("request_id", "received_at", body)
-    return finish_documents(documents, "received_at", ["request_id"], shards)
+    return _request_documents(documents, ["request_id"], shards)
 
 
 def bulk_documents(requests: DataFrame, shards: Sequence[str] = DEFAULT_SHARDS) -> DataFrame:
-    """One store row per object in a bulk request's array. Other items and bodies are dropped."""
+    """One store row per object in a bulk request's array. For the rest see ``unstored_content``."""
     documents = (
         _parsed_requests(requests, BULK_ROUTE)
         .select("request_id", "received_at", F.posexplode("payload").alias("item_no", "body"))
         .where("body IS NOT NULL")
     )
-    return finish_documents(documents, "received_at", ["request_id", "item_no"], shards)
+    return _request_documents(documents, ["request_id", "item_no"], shards)
 
 
 def bulk_receipts(requests: DataFrame) -> DataFrame:
@@ -93,3 +100,36 @@ def bulk_receipts(requests: DataFrame) -> DataFrame:
         "if(payload IS NULL, 400, 200) AS http_status",
         "bigint(array_size(array_compact(payload))) AS inserted",
     )
+
+
+def unstored_content(requests: DataFrame) -> DataFrame:
+    """Every body and bulk item whose content becomes no document, with its request and the ``reason``.
+
+    Bodies are parsed exactly as for storing. So valid JSON that is too deep or too large for the
+    parser is here too, whole, as ``malformed``.
+    """
+    route, body = F.col("route"), F.col("body")
+    expected = F.when(route == SINGLE_ROUTE, "object").when(route == BULK_ROUTE, "array")
+    reason = (
+        F.when(expected.isNull(), F.when(body != "", "wrong_route"))
+        .when(body.isNull() | (body == ""), "empty")
+        .when(F.isnull("payload"), "malformed")
+        .when(json_type("payload") != expected, "wrong_type")
+    )
+    items = F.when(route == BULK_ROUTE, F.try_variant_get("payload", "$", "array<variant>"))
+    item_type = F.coalesce(json_type("item"), F.lit("null"))
+    return (
+        with_json(requests, shielded("body"), "payload")
+        .select("request_id", "route", "body", reason.alias("reason"), items.alias("items"))
+        .withColumn("body", F.when(F.isnotnull("reason"), body))
+        .select("request_id", "route", "reason", "body", F.posexplode_outer("items").alias("item_no", "item"))
+        .where(F.isnotnull("reason") | (F.isnotnull("item_no") & (item_type != "object")))
+        .select(
+            "request_id",
+            "item_no",
+            "route",
+            F.coalesce("reason", F.lit("item_not_object")).alias("reason"),
+            "body",
+            F.when(F.isnull("reason"), F.coalesce(unshielded_json("item"), F.lit("null"))).alias("item_json"),
+        )
+    )

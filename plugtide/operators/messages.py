@@ -12,6 +12,8 @@ from plugtide.operators.skew import lookup_join
 from plugtide.schemas import PLUG
 
 SHARED_TOPIC = "sensors"
+TOPIC_MODES = ("shared", "per-sensor")
+KEY_STRATEGIES = ("sensor", "device", "random")
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,19 @@ class Publisher:
     source: str = "replay"
 
 
+@dataclass(frozen=True)
+class Routing:
+    """How a job chooses the topics and keys of sensor readings where a device has no setting of its own."""
+
+    shared_topic: str = SHARED_TOPIC
+    topic_mode: str = "shared"
+    key_strategy: str = "sensor"
+
+    def __post_init__(self):
+        if self.topic_mode not in TOPIC_MODES or self.key_strategy not in KEY_STRATEGIES:
+            raise ValueError(f"The topic mode must be in {TOPIC_MODES}, the key strategy in {KEY_STRATEGIES}")
+
+
 def _json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
@@ -66,27 +81,30 @@ def decode_plug_messages(records: DataFrame) -> DataFrame:
 
 
 def route_sensor_readings(
-    readings: DataFrame, configs: DataFrame, shared_topic: str = SHARED_TOPIC
+    readings: DataFrame, configs: DataFrame | None = None, routing: Routing = Routing()
 ) -> DataFrame:
-    """Give each typed sensor reading the topic, key and payload that its device's settings ask for.
+    """Give each typed sensor reading the topic, key and payload that its device or the job asks for.
 
     A ``random`` key is a digest of the payload: evenly spread, yet the same on a retry.
     """
-    settings = configs.select("device_id", "topic_mode", "key_strategy")
-    own_topic = F.col("topic_mode") == "per-sensor"
-    strategy = "if(key_strategy IN ('device', 'random'), key_strategy, 'sensor')"
+    typed = require_present(readings, "sensor_type")
+    mode, strategy = F.lit(routing.topic_mode), F.lit(routing.key_strategy)
+    if configs is not None:
+        settings = configs.select("device_id", "topic_mode", "key_strategy")
+        typed = lookup_join(typed, settings, ["device_id"], "left")
+        mode = F.when(F.col("topic_mode").isin(*TOPIC_MODES), F.col("topic_mode")).otherwise(mode)
+        strategy = F.when(F.col("key_strategy").isin(*KEY_STRATEGIES), F.col("key_strategy")).otherwise(strategy)
     key = """CASE key_strategy WHEN 'device' THEN device_id
                                WHEN 'random' THEN left(md5(payload), 8)
                                ELSE sensor_type END AS msg_key"""
     sensor_type = F.col("sensor_type")
     fields = [sensor_type.alias("sensorType"), "value", "units", "ts", "device_id", "source"]
     return (
-        lookup_join(require_present(readings, "sensor_type"), settings, ["device_id"], "left")
-        .withColumn("value", finite_or_null(F.col("value")))
+        typed.withColumn("value", finite_or_null(F.col("value")))
         .withColumns(
             {
-                "topic": F.when(own_topic, sensor_type).otherwise(shared_topic),
-                "key_strategy": F.expr(strategy),
+                "topic": F.when(mode == "per-sensor", sensor_type).otherwise(routing.shared_topic),
+                "key_strategy": strategy,
                 "payload": _json_object(*fields),
             }
         )

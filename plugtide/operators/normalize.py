@@ -1,7 +1,7 @@
 """Turning broker records of any shape into documents.
 
 All steps work row by row, so they serve batches and streams alike. The document under construction
-is the column ``body``.
+is the text ``doc``, which keeps the payload as it was sent. ``body`` has its members, but for the lineage.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from plugtide.functions.evaluation import with_computed
 from plugtide.functions.json_values import (
+    append_member,
     as_object,
     as_string,
     default_member,
     json_type,
-    keeping_floats,
     member,
-    new_object,
     set_members,
+    shielded_members,
+    unshielded_json,
     with_json,
+    with_unique_keys,
 )
 from plugtide.functions.text import decode_utf8, strip_to_null
 from plugtide.schemas import RECORD_COORDINATES, TOPIC_PARTITION
@@ -35,7 +37,7 @@ def with_texts(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the texts, the parsed ``payload`` if it is JSON, and its ``fields`` if it is an object."""
-    parsed = with_json(with_texts(records), keeping_floats("value_text"), "payload")
+    parsed = with_json(with_texts(records), F.col("value_text"), "payload")
     return with_computed(parsed, "fields", as_object("payload"))
 
 
@@ -66,7 +68,7 @@ def with_reject_reason(decoded: DataFrame) -> DataFrame:
 
 
 def wrap_payload(decoded: DataFrame) -> DataFrame:
-    """Add ``body``: an object itself, or any other payload under the key that ``shape`` names.
+    """Add ``doc`` and ``body``: an object itself, or any other payload under the key that ``shape`` names.
 
     An existing ``sensorType`` stays whatever it holds, and a string ``sensor_type`` is copied as it
     is; only without both is the type inferred. JSON ``null`` is kept as ``raw`` text.
@@ -80,13 +82,30 @@ def wrap_payload(decoded: DataFrame) -> DataFrame:
     )
     raw_text = F.when(F.expr("shape = 'raw'"), F.coalesce(as_string("payload"), "value_text"))
     wrapped = F.expr("map(shape, coalesce(CAST(raw_text AS variant), payload))")
+    payload_text = with_unique_keys(F.col("value_text"), F.col("payload"), F.col("fields"))
+    doc = (
+        F.when(F.expr("shape = 'object'"), F.col("payload_text"))
+        .when(F.expr("payload_text != 'null'"), F.expr("""'{"' || shape || '":' || payload_text || '}'"""))
+        .otherwise(F.to_json("body"))
+    )
     alias = as_string(member("fields", "sensor_type"))
-    sensor_type = F.coalesce(alias, F.array_compact(_sensor_type_candidates())[0])
     return (
-        decoded.withColumn("shape", shape)
+        decoded.withColumns({"shape": shape, "payload_text": F.when(F.isnotnull("payload"), payload_text)})
         .withColumn("raw_text", raw_text)
         .withColumn("body", F.coalesce("fields", wrapped))
-        .withColumn("body", default_member("body", "sensorType", sensor_type))
+        .withColumn("doc", doc)
+        .transform(with_default, "sensorType", F.coalesce(alias, F.array_compact(_sensor_type_candidates())[0]))
+    )
+
+
+def with_default(documents: DataFrame, key: str, value: Column) -> DataFrame:
+    """Add a member to ``doc`` and ``body`` where its key is absent. The value must not be null."""
+    default = F.col("_default")
+    doc = F.when(default.isNull(), F.col("doc")).otherwise(append_member(F.col("doc"), key, default))
+    return (
+        documents.withColumn("_default", F.when(~F.map_contains_key("body", key), value))
+        .withColumns({"doc": doc, "body": default_member("body", key, default)})
+        .drop("_default")
     )
 
 
@@ -98,18 +117,24 @@ def attach_lineage(wrapped: DataFrame) -> DataFrame:
         "offset": F.col("msg_offset"),
         "key": F.col("key_text"),
     }
-    old_meta = as_object(member("fields", "_meta"))
-    kafka = F.to_variant_object(set_members(as_object(member(old_meta, "kafka")), lineage))
-    merged = F.to_variant_object(set_members(old_meta, {"kafka": kafka}))
-    # Few payloads bring a `_meta`. The others skip the merge, whose lambdas Spark interprets.
-    fresh = F.struct(F.struct(*(value.alias(key) for key, value in lineage.items())).alias("kafka"))
-    appended = F.map_concat("body", new_object({"_meta": F.to_variant_object(fresh)}))
-    body = F.when(~F.map_contains_key("body", "_meta"), appended)
-    return wrapped.withColumn("body", body.otherwise(set_members(F.col("body"), {"_meta": merged})))
+    fresh = F.struct(*(value.alias(key) for key, value in lineage.items()))
+    appended = append_member(F.col("doc"), "_meta", F.struct(fresh.alias("kafka")))
+    # Few payloads bring a `_meta`. Only those are taken apart for a merge.
+    has_meta = F.map_contains_key("body", "_meta")
+    parts = {"_old": shielded_members("doc"), "_new": shielded_members(F.to_json(fresh))}
+    old_meta, new = as_object(member("_old", "_meta")), {key: member("_new", key) for key in lineage}
+    kafka = F.to_variant_object(set_members(as_object(member(old_meta, "kafka")), new))
+    meta = F.to_variant_object(set_members(old_meta, {"kafka": kafka}))
+    merged = unshielded_json(set_members(F.col("_old"), {"_meta": meta}))
+    return (
+        wrapped.withColumns({name: F.when(has_meta, members) for name, members in parts.items()})
+        .withColumn("doc", F.when(has_meta, merged).otherwise(appended))
+        .drop(*parts)
+    )
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
-    """Every record that is not rejected, with the ``body`` of its document."""
+    """Every record that is not rejected, with the ``doc`` and ``body`` of its document."""
     accepted = with_reject_reason(decode_records(records)).where("reason IS NULL").drop("reason")
     return attach_lineage(wrap_payload(accepted))
 
@@ -151,5 +176,5 @@ def normalized_documents(records: DataFrame) -> DataFrame:
         "shape",
         as_string(member("body", "sensorType")).alias("sensor_type"),
         "raw_text",
-        F.to_json("body").alias("doc"),
+        "doc",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugtide.functions.evaluation import spread, with_computed
+from plugtide.functions.evaluation import with_computed
 from plugtide.functions.numbers import parse_decimal, parse_integer
 from plugtide.functions.text import csv_fields
 from plugtide.operators.skew import broadcast_if_small, lookup_join
@@ -21,6 +21,8 @@ PLUG_FILE_FIELDS = {
 }
 LINES_PER_BLOCK = 65_536
 
+# Nearly all lines look like this, and are valid beyond doubt.
+_PLAIN_LINE = r'\A(?:[^",]*+,){2}-?[0-9]{1,18}+(?:\.[0-9]++)?+(?:,[0-9]{1,18}+){4}\z'
 _PARSERS = {"string": lambda text: text, "double": parse_decimal, "bigint": parse_integer}
 
 
@@ -39,7 +41,7 @@ def parse_plug_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("reading.value"), "bad_value")
         .when(F.expr(" OR ".join(f"reading.{name} IS NULL" for name in integers)), "bad_integer")
     )
-    split = spread(lines).withColumn("_fields", csv_fields(F.col("line_text")))
+    split = lines.withColumn("_fields", csv_fields(F.col("line_text")))
     return with_computed(split, "reading", reading).withColumn("reason", reason).drop("_fields")
 
 
@@ -48,8 +50,9 @@ def good_readings(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").select("reading.*")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that cannot be replayed, with their place and reason."""
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be replayed, with their place and reason. Plain lines are not even parsed."""
+    parsed = parse_plug_lines(lines.where(~F.col("line_text").rlike(_PLAIN_LINE)))
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
 
 

@@ -4,7 +4,7 @@ Each ``with_*`` function leaves documents that already have its columns as they
 analysis parses JSON on a bare dump and reads only narrow columns from a promoted store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.functions.evaluation import with_computed
@@ -18,15 +18,18 @@ from plugtide.functions.json_values import (
     numeric_text,
     with_json,
 )
-from plugtide.functions.numbers import finite_or_null, truncate_decimal, whole_or_null
-from plugtide.functions.times import parse_instant
+from plugtide.functions.numbers import INTEGER_PATTERN, finite_or_null, truncate_decimal, whole_decimal
+from plugtide.functions.times import from_epoch_seconds, parse_instant, within_calendar
 from plugtide.schemas import PLUG, RECORD_COORDINATES
 
 PROMOTED_COLUMNS = (
     "sensor_type string, ts timestamp, value double, "
-    "topic string, partition_no bigint, msg_offset bigint, "
-    "house_id bigint, household_id bigint, plug_id bigint, property int, plug_value double"
+    "topic string, partition_no bigint, msg_offset bigint, msg_key string, "
+    "house_id bigint, household_id bigint, plug_id bigint, property int, plug_value double, "
+    "reading_id bigint, epoch_s bigint, device_id string, source string, units string"
 )
+# All that ``plug_readings_of`` looks at in a document.
+PLUG_READING_FIELDS = (*PLUG, "property", "value", "id", "timestamp", "source", "ts")
 
 
 def with_body(documents: DataFrame) -> DataFrame:
@@ -51,19 +54,20 @@ def with_envelope(documents: DataFrame) -> DataFrame:
 
 
 def with_lineage(documents: DataFrame) -> DataFrame:
-    """Add the coordinates of the record that a document came from: all three, or all null."""
-    if "msg_offset" in documents.columns:
+    """Add the coordinates of the record that a document came from, all three or none, and its key."""
+    if "msg_key" in documents.columns:
         return documents
     lineage = as_object(member(as_object(member("body", "_meta")), "kafka"))
     found = F.struct(
         as_string(member("_lineage", "topic")).alias("topic"),
         as_integer(member("_lineage", "partition")).alias("partition_no"),
         as_integer(member("_lineage", "offset")).alias("msg_offset"),
+        as_string(member("_lineage", "key")).alias("msg_key"),
     )
     typed = with_computed(with_body(documents).withColumn("_lineage", lineage), "_found", found)
     complete = " AND ".join(f"_found.{name} IS NOT NULL" for name in RECORD_COORDINATES)
     coordinates = {n: F.expr(f"if({complete}, _found.{n}, NULL)") for n in RECORD_COORDINATES}
-    return typed.withColumns(coordinates).drop("_lineage", "_found")
+    return typed.withColumns(coordinates | {"msg_key": F.col("_found.msg_key")}).drop("_lineage", "_found")
 
 
 def with_plug_fields(documents: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def with_plug_fields(documents: DataFrame) -> DataFrame:
         return documents
     fields = {**{name: name for name in PLUG}, "property": "property", "plug_value": "value"}
     typed = {name: truncate_decimal(F.col(name)) for name in PLUG}
-    typed["property"] = whole_or_null(F.col("property").try_cast("double"), "int")
+    typed["property"] = whole_decimal(F.col("property")).try_cast("int")
     typed["plug_value"] = finite_or_null(F.col("plug_value").try_cast("double"))
     return (
         with_body(documents)
@@ -85,9 +89,26 @@ def with_plug_fields(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_origin(documents: DataFrame) -> DataFrame:
+    """Add the recorder's ``reading_id`` and ``epoch_s``, and ``device_id``, ``source`` and ``units``."""
+    if "epoch_s" in documents.columns:
+        return documents
+
+    def integer(field: str) -> Column:
+        quoted = F.regexp_substr(as_string(member("body", field)), F.lit(rf"\A{INTEGER_PATTERN}\z"))
+        return F.coalesce(quoted.try_cast("bigint"), as_integer(member("body", field)))
+
+    texts = {name: as_string(member("body", name)) for name in ("device_id", "source", "units")}
+    return with_body(documents).withColumns({"reading_id": integer("id"), "epoch_s": integer("timestamp")} | texts)
+
+
 def promote(documents: DataFrame) -> DataFrame:
     """Add all the typed columns of a promoted store."""
-    return with_plug_fields(with_envelope(with_lineage(documents))).drop("body")
+    return _with_reading_fields(with_lineage(documents)).drop("body")
+
+
+def _with_reading_fields(documents: DataFrame) -> DataFrame:
+    return with_origin(with_plug_fields(with_envelope(documents)))
 
 
 def stored_coordinates(documents: DataFrame) -> DataFrame:
@@ -96,13 +117,51 @@ def stored_coordinates(documents: DataFrame) -> DataFrame:
 
 
 def plug_readings_of(documents: DataFrame) -> DataFrame:
-    """Documents as plug readings. Those of other sensors have null ids."""
-    return with_plug_fields(documents).select(
-        "doc_id", "shard", *PLUG, "property", F.col("plug_value").alias("value")
+    """Documents with their ``doc_id`` and the columns of plug readings. Other sensors have null ids."""
+    return _with_reading_fields(documents).select(
+        "doc_id",
+        "shard",
+        *PLUG,
+        "property",
+        F.col("plug_value").alias("value"),
+        "reading_id",
+        from_epoch_seconds(F.col("epoch_s")).alias("measured_at"),
+        "source",
+        within_calendar(F.col("ts")).alias("stored_at"),
     )
 
 
 def plug_documents(documents: DataFrame) -> DataFrame:
-    """The documents that have any plug field, even a null one, as plug readings."""
+    """The documents that have any plug field, even a null one, with those fields typed."""
     any_field = F.coalesce(*(member("body", name) for name in (*PLUG, "property")))
-    return plug_readings_of(with_body(documents).where(any_field.isNotNull()))
+    typed = with_plug_fields(with_body(documents).where(any_field.isNotNull()))
+    return typed.select("doc_id", "shard", *PLUG, "property", F.col("plug_value").alias("value"))
+
+
+def typed_readings(documents: DataFrame) -> DataFrame:
+    """Every document as a timed reading of the ``kind`` plug, sensor or other.
+
+    A plug tells its own time, and its ``ts`` is the arrival. For the rest, ``ts`` is the measurement.
+    """
+
+    def all_present(*names: str) -> Column:
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+    is_plug, ts = all_present(*PLUG, "property"), within_calendar(F.col("ts"))
+    kind = F.when(is_plug, "plug").when(all_present("sensor_type", "device_id", "source"), "sensor")
+    return _with_reading_fields(documents).select(
+        "doc_id",
+        "shard",
+        kind.otherwise("other").alias("kind"),
+        F.when(is_plug, F.col("reading_id")).alias("reading_id"),
+        F.when(is_plug, from_epoch_seconds(F.col("epoch_s"))).otherwise(ts).alias("measured_at"),
+        F.when(is_plug, ts).alias("stored_at"),
+        *PLUG,
+        "property",
+        F.col("plug_value").alias("value"),
+        "sensor_type",
+        "units",
+        "device_id",
+        "source",
+        "doc",
+    )

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.operators.promotion import stored_coordinates, with_lineage
+from plugtide.functions.json_values import append_member, shielded_members, unshielded_json, with_unique_keys
+from plugtide.operators.promotion import stored_coordinates, with_body, with_lineage
+from plugtide.operators.skew import lookup_join
 from plugtide.schemas import RECORD_COORDINATES
+from plugtide.scratch import materialize
 
 
 def diff_documents(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -29,36 +32,32 @@ def diff_documents(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def merge_documents(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Both sides merged by id, the source winning, with the ``action`` that each id took."""
-    shared = [name for name in target.columns if name in source.columns and name != "doc_id"]
-    action = """CASE WHEN old IS NULL THEN 'inserted'
-                     WHEN new IS NULL THEN 'kept'
-                     WHEN new.shard = old.shard AND new.doc = old.doc THEN 'unchanged'
-                     ELSE 'updated' END AS action"""
-    return (
-        source.select("doc_id", F.struct(*shared).alias("new"))
-        .join(target.select("doc_id", F.struct(*shared).alias("old")), "doc_id", "full")
-        .selectExpr("doc_id", "coalesce(new, old) AS merged", action)
-        .select("doc_id", "merged.*", "action")
-    )
-
-
 def first_deliveries(documents: DataFrame) -> DataFrame:
     """The earliest document of each broker record, with the number of its ``copies``.
 
-    A document without lineage is a group of its own, so those never pile up in one task.
+    Documents without lineage all stay. The repeated records are found from their coordinates alone,
+    so the texts are shuffled only if those records are too many to broadcast.
     """
-    own_group = F.when(F.isnull("msg_offset"), F.col("doc_id")).alias("own_group")
-    # This aggregation sorts, and is quickest when its first key is the one that differs most.
+    traced = with_lineage(documents)
+    deliveries = traced.where("msg_offset IS NOT NULL").groupBy(*RECORD_COORDINATES)
+    counted = deliveries.agg(F.min("doc_id").alias("earliest"), F.count("*").alias("copies"))
+    return (
+        lookup_join(traced, materialize(counted.where("copies > 1")), RECORD_COORDINATES, "left")
+        .where("earliest IS NULL OR earliest = doc_id")
+        .select(*documents.columns, F.coalesce("copies", F.lit(1)).alias("copies"))
+    )
+
+
+def flat_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``shard``, ``is_object`` and ``doc``: if an object, on one line and with its id as ``_id``."""
+    doc, body = F.col("doc"), F.col("body")
+    without_id = unshielded_json(F.map_filter(shielded_members(doc), lambda key, _: key != "_id"))
+    own = F.when(F.map_contains_key(body, "_id"), without_id).otherwise(with_unique_keys(doc, body, body))
+    flat = F.regexp_replace(append_member(F.col("own"), "_id", F.col("doc_id")), r"[\r\n]", " ")
     return (
-        with_lineage(documents)
-        .groupBy("msg_offset", "partition_no", "topic", own_group)
-        .agg(
-            F.min_by(F.struct(*documents.columns), "doc_id").alias("earliest"),
-            F.count("*").alias("copies"),
-        )
-        .select("earliest.*", "copies")
+        with_body(documents)
+        .withColumn("own", F.when(body.isNotNull(), own))
+        .select("doc_id", "shard", body.isNotNull().alias("is_object"), F.coalesce(flat, doc).alias("doc"))
     )
 
 

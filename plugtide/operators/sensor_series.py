@@ -13,7 +13,7 @@ from plugtide.operators.readings import (
     sensor_values,
     with_instants,
 )
-from plugtide.operators.sensor_specs import effective_entries
+from plugtide.operators.sensor_specs import requested_rates
 from plugtide.operators.sessions import merge_spans, reading_spans
 from plugtide.schemas import LOAD, SENSOR
 
@@ -38,7 +38,7 @@ def rate_check(readings: DataFrame, configs: DataFrame) -> DataFrame:
     multiplier = F.greatest(floor, F.coalesce("rate_multiplier", F.lit(1.0)))
     expected = F.greatest(floor, F.col("hz") * multiplier) * F.greatest(F.lit(1), "burst")
     return (
-        effective_entries(configs)
+        requested_rates(configs)
         .join(configs.select("device_id", "rate_multiplier"), "device_id")
         .join(observed, list(SENSOR), "left")
         .select(

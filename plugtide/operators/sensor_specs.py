@@ -1,10 +1,10 @@
 """What each sensor should report, by its device's profile and the preset catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.errors import DataError
-from plugtide.functions.json_values import as_number, as_string, with_json
+from plugtide.functions.json_values import as_number, as_string, numeric_text, with_json
 from plugtide.functions.numbers import is_finite
 from plugtide.operators.skew import broadcast_if_small, lookup_join
 from plugtide.schemas import SENSOR
@@ -17,25 +17,46 @@ PROFILE_SCHEMA = (
 )
 
 
-def profile_entries(configs: DataFrame) -> DataFrame:
-    """One row per named entry in a profile's ``sensors``. A field of the wrong type is absent."""
+def _named_entries(configs: DataFrame) -> DataFrame:
     return (
         with_json(configs, F.col("profile"), "settings", PROFILE_SCHEMA)
         .select("device_id", F.posexplode("settings.sensors").alias("entry_no", "entry"))
-        .select(
-            "device_id",
-            "entry_no",
-            as_string("entry.name").alias("sensor_type"),
-            F.coalesce(as_number("entry.hz"), F.lit(1.0)).alias("hz"),
-            F.coalesce(as_number("entry.burst").try_cast("int"), F.lit(1)).alias("burst"),
-            as_number("entry.lo").alias("lo"),
-            as_number("entry.hi").alias("hi"),
-            as_string("entry.units").alias("units"),
-        )
+        .withColumn("sensor_type", as_string("entry.name"))
         .where("sensor_type IS NOT NULL")
     )
 
 
+def profile_entries(configs: DataFrame) -> DataFrame:
+    """One row per named entry in a profile's ``sensors``.
+
+    A field of the wrong type is absent. A ``burst`` beyond 32 bits is null, and not taken for absent.
+    """
+    return _named_entries(configs).select(
+        "device_id",
+        "entry_no",
+        "sensor_type",
+        F.coalesce(as_number("entry.hz"), F.lit(1.0)).alias("hz"),
+        F.coalesce(as_number("entry.burst"), F.lit(1.0)).try_cast("int").alias("burst"),
+        as_number("entry.lo").alias("lo"),
+        as_number("entry.hi").alias("hi"),
+        as_string("entry.units").alias("units"),
+    )
+
+
+def requested_rates(configs: DataFrame) -> DataFrame:
+    """Per device and sensor type, the last entry's ``hz`` and whole ``burst``, as a publisher reads them.
+
+    It also takes strings that hold just a number, and booleans. Anything else is 1.
+    """
+
+    def last(field: str) -> Column:
+        number = numeric_text(F.to_json(f"entry.{field}")).try_cast("double")
+        return F.max_by(F.coalesce(number, F.lit(1.0)), "entry_no").alias(field)
+
+    rates = _named_entries(configs).groupBy(*SENSOR).agg(last("hz"), last("burst"))
+    return rates.withColumn("burst", F.expr("burst - nanvl(burst % 1, 0)"))
+
+
 def effective_entries(configs: DataFrame) -> DataFrame:
     """One entry per device and sensor type: the last of those with that name."""
     last = F.max_by(F.struct("hz", "burst", "lo", "hi", "units"), "entry_no").alias("last")

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtide.operators.messages import Publisher
+from plugtide.functions.numbers import finite_or_null
+from plugtide.functions.times import HOUR, floor_time
+from plugtide.operators.messages import Publisher, Routing, as_messages, route_sensor_readings
 from plugtide.operators.promotion import plug_readings_of
 from plugtide.operators.topics import Subscription
 from plugtide.plans.energy import HOUSE_WORK_TABLE, PLUG_LOAD_TABLE, write_energy_tables
+from plugtide.schemas import SENSOR_READINGS
 from plugtide.sources.broker import Broker, Consumer, FolderBroker
+from plugtide.sources.dataset import stream_files
+from plugtide.sources.results import write_result
 from plugtide.sources.store import DocumentStore
-from plugtide.sources.tables import open_table
 from plugtide.streaming.ingest import Destination, ingest_stream
 from plugtide.streaming.replay import replay_stream
+from plugtide.streaming.runner import start
+
+HOURLY_LEVELS_TABLE = "hourly_levels"
 
 
 def plug_files_to_energy(
@@ -25,13 +32,37 @@ def plug_files_to_energy(
     broker = FolderBroker(f"{folder}/messages")
     checkpoints = f"{folder}/checkpoints"
     replay_stream(spark, csv_folder, broker, f"{folder}/quarantine", checkpoints, publisher).wait()
+    readings = plug_readings_of(_ingest_all(spark, broker, folder))
+    return write_energy_tables(readings, f"{folder}/results", "overwrite")
 
+
+def sensor_readings_to_levels(
+    spark: SparkSession, readings: str, folder: str, routing: Routing = Routing()
+) -> DataFrame:
+    """Carry files of sensor readings through messages and a sharded store to hourly levels.
+
+    Writes ``messages``, ``store``, ``rejects`` and ``results`` in ``folder``, and returns the mean
+    value per topic, key and hour. A rerun takes up only what is new or was cut short.
+    """
+    broker = FolderBroker(f"{folder}/messages")
+    routed = route_sensor_readings(stream_files(spark, readings, SENSOR_READINGS), routing=routing)
+    start(broker.publisher(as_messages(routed)), f"{folder}/checkpoints/messages").awaitTermination()
+
+    value = finite_or_null(F.col("value"))
+    levels = (
+        _ingest_all(spark, broker, folder)
+        .groupBy("topic", "msg_key", floor_time("ts", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("documents"), F.count(value).alias("readings"), F.avg(value).alias("avg_value"))
+    )
+    return write_result(levels, f"{folder}/results", HOURLY_LEVELS_TABLE, "overwrite")
+
+
+def _ingest_all(spark: SparkSession, broker: Broker, folder: str) -> DataFrame:
+    """Bring the store in the folder up to date with all topics, and return its documents."""
     destination = Destination.at(spark, f"{folder}/store", f"{folder}/rejects")
     consumer = Consumer(start="earliest")
-    ingest_stream(spark, broker, consumer, destination, f"{checkpoints}/ingest").awaitTermination()
-
-    readings = plug_readings_of(destination.store.read())
-    return write_energy_tables(readings, f"{folder}/results", "overwrite")
+    ingest_stream(spark, broker, consumer, destination, f"{folder}/checkpoints/ingest").awaitTermination()
+    return destination.store.read()
 
 
 def house_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +70,11 @@ def house_overview(spark: SparkSession, folder: str) -> DataFrame:
     stored = DocumentStore(spark, f"{folder}/store").read()
     documents = stored.groupBy("house_id").agg(F.count("*").alias("documents"))
     loads = (
-        open_table(spark, f"{folder}/results/{PLUG_LOAD_TABLE}")
-        .read()
+        spark.read.parquet(f"{folder}/results/{PLUG_LOAD_TABLE}")
         .groupBy("house_id")
         .agg(F.count("*").alias("load_plugs"), F.sum("avg_load").alias("sum_avg_load"))
     )
-    work = open_table(spark, f"{folder}/results/{HOUSE_WORK_TABLE}").read()
+    work = spark.read.parquet(f"{folder}/results/{HOUSE_WORK_TABLE}")
     overview = documents.join(loads, "house_id", "left").join(work, "house_id", "left")
     return overview.fillna({"load_plugs": 0})
 

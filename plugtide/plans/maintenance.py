@@ -1,11 +1,12 @@
-"""Copying, merging, resharding, cleaning and completing document stores.
+"""Copying, merging, resharding, cleaning, completing and exporting document stores.
 
-Each job changes its store in a single commit, so a stop part-way leaves the store as it was and a
-rerun ends in the same state.
+A store in a folder changes in a single commit, and a database one collection at a time. So a stop
+part-way loses nothing, and a rerun ends in the same state.
 """
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from plugtide.errors import DataError
 from plugtide.functions.text import matches_glob
 from plugtide.operators import replication, shards
 from plugtide.operators.normalize import partition_receipts
+from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import TOPIC_PARTITION
-from plugtide.scratch import materialize
-from plugtide.sources.store import DocumentStore, read_documents, store_like
+from plugtide.scratch import Scratch, materialize
+from plugtide.sources.dump import JsonDump
+from plugtide.sources.mongo import is_mongo
+from plugtide.sources.results import overwrite
+from plugtide.sources.store import Store, open_store, read_documents, store_like
 from plugtide.streaming.ingest import Destination
 
 log = logging.getLogger(__name__)
@@ -25,7 +30,7 @@ SHARD_GLOB = f"{shards.SHARD_PREFIX}*"
 DROPPED_BEFORE_COPY = (shards.UNSHARDED, *shards.DEFAULT_SHARDS)
 
 
-def restore_dump(spark: SparkSession, dump: str, target: str) -> DocumentStore:
+def restore_dump(spark: SparkSession, dump: str, target: str) -> Store:
     """Make the store at ``target`` hold exactly the documents of a dump or of another store."""
     documents = read_documents(spark, dump)
     store = store_like(documents, target)
@@ -38,22 +43,26 @@ def copy_shards(
     source: str,
     target: str,
     pattern: str = SHARD_GLOB,
-    drop: Sequence[str] = DROPPED_BEFORE_COPY,
+    drop: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace the target's shards by the source's that match the glob, and return the target.
 
-    The shards in ``drop`` are emptied even if nothing replaces them. Fails unless each copied shard
-    reads back as large as its source.
+    The shards in ``drop`` are emptied even if nothing replaces them. By default those are the usual
+    shards if all numbered ones are copied, and none with any other pattern. Unless each copied shard
+    reads back as large as its source, the job fails before the target changes.
     """
+    if drop is None:
+        drop = DROPPED_BEFORE_COPY if pattern == SHARD_GLOB else ()
     documents = read_documents(spark, source).where(matches_glob(F.col("shard"), pattern))
-    copied = [shard for (shard,) in documents.select("shard").distinct().collect()]
-    if not copied:
-        log.warning("No shard of %s matches %s", source, pattern)
+    if not (copied := _shards_of(documents)):
+        log.warning("No shard of the source matches %s", pattern)
     store = store_like(documents, target)
-    store.replace_partitions(documents, [*drop, *copied])
-    result = store.read()
-    verify_copy(documents, result.where(F.col("shard").isin(copied)))
-    return result
+    store.replace_partitions(documents, [*drop, *copied], partial(verify_copy, documents))
+    return store.read()
+
+
+def _shards_of(rows: DataFrame, column: str = "shard") -> list[str]:
+    return [shard for (shard,) in rows.select(column).distinct().collect()]
 
 
 def verify_copy(source: DataFrame, target: DataFrame) -> None:
@@ -67,17 +76,34 @@ def verify_copy(source: DataFrame, target: DataFrame) -> None:
 def upsert_replica(
     spark: SparkSession, source: str, target: str, pattern: str = SHARD_GLOB
 ) -> DataFrame:
-    """Merge the matching source shards into the target by id; return it with each ``action``."""
+    """Merge the matching source shards into the target by id; return it with each ``action``.
+
+    The sides are compared by digest. Missing documents are appended, and only the shards that hold
+    an outdated or misplaced one are rewritten.
+    """
     documents = read_documents(spark, source).where(matches_glob(F.col("shard"), pattern))
     store = store_like(documents, target)
-    return store.replace(replication.merge_documents(documents, store.read()))
+    stored = store.read()
+    differences = materialize(replication.diff_documents(documents, stored))
+    changes = differences.where("difference != 'extra'")
+    if not changes.isEmpty():
+        outdated = _shards_of(changes.where("difference != 'missing'"), "target_shard")
+        ids = broadcast_if_small(changes.select("doc_id"))
+        shared = [name for name in stored.columns if name in documents.columns]
+        staying = stored.where(F.col("shard").isin(outdated)).join(ids, "doc_id", "anti").select(shared)
+        store.replace_partitions(staying.union(documents.join(ids, "doc_id", "semi").select(shared)), outdated)
+    action = "CASE difference WHEN 'missing' THEN 'inserted' WHEN 'extra' THEN 'kept' ELSE 'updated' END"
+    actions = broadcast_if_small(differences.select("doc_id", F.expr(action).alias("action")))
+    return store.read().join(actions, "doc_id", "left").fillna({"action": "unchanged"})
 
 
 def reshard(spark: SparkSession, source: str, target: str, names: Sequence[str]) -> DataFrame:
     """Spread all documents over the named shards; return them with their ``old_shard``.
 
-    The target may be the source store itself.
+    The target may be the source itself if that is a folder.
     """
+    if is_mongo(target) and target == source:
+        raise DataError("A database changes one collection at a time, so reshard it into another one")
     documents = read_documents(spark, source).withColumn("old_shard", F.col("shard"))
     return store_like(documents, target).replace(shards.assign_shard(documents, names))
 
@@ -91,6 +117,27 @@ def deduplicate(spark: SparkSession, source: str, target: str) -> DataFrame:
     return store_like(documents, target).replace(replication.first_deliveries(documents))
 
 
+def export_store(spark: SparkSession, source: str, target: str, set_aside: str) -> DataFrame:
+    """Deliver every shard as a collection of flat documents, to a database or a folder for a dump.
+
+    Other collections of the target stay. Texts that are no JSON object go to the table at
+    ``set_aside``. The job fails before the target changes unless, in each collection, the two add up
+    to the source. Returns the target read back.
+    """
+    documents = read_documents(spark, source).select("doc_id", "shard", "doc")
+    outlet = open_store(spark, target) if is_mongo(target) else JsonDump(spark, target)
+    with Scratch(spark) as scratch:
+        flat = scratch.materialize(replication.flat_documents(documents))
+        overwrite(spark, flat.where("NOT is_object").drop("is_object").write.format("parquet"), set_aside)
+        refused = spark.read.schema(documents.schema).parquet(set_aside).select("shard")
+
+        def verify(delivered: DataFrame) -> None:
+            verify_copy(documents, delivered.select("shard").union(refused))
+
+        outlet.replace_partitions(flat.where("is_object"), _shards_of(flat), verify)
+    return outlet.read()
+
+
 def backfill(records: DataFrame, destination: Destination) -> DataFrame:
     """Store the broker records that a store lacks, and account for every partition's records."""
     missing = materialize(replication.unstored_records(records, destination.store.read()))

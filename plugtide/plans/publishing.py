@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plugtide.errors import DataError
 from plugtide.operators import plug_lines
 from plugtide.operators.messages import (
-    SHARED_TOPIC,
     Publisher,
+    Routing,
     as_messages,
     plug_messages,
     route_sensor_readings,
@@ -20,7 +20,7 @@ from plugtide.sources.text_files import read_plug_lines
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Add the lines that cannot be replayed to the quarantine table, and return that table."""
-    bad = plug_lines.bad_lines(plug_lines.parse_plug_lines(lines))
+    bad = plug_lines.bad_lines(lines)
     bad.write.parquet(path, "append")
     return lines.sparkSession.read.schema(bad.schema).parquet(path)
 
@@ -40,7 +40,7 @@ def replay_files(
     parsed = plug_lines.parse_plug_lines(lines)
     if quarantine:
         quarantine_lines(lines, quarantine)
-    elif bad := plug_lines.bad_lines(parsed).orderBy("file_name", "line_no").first():
+    elif bad := plug_lines.bad_lines(lines).orderBy("file_name", "line_no").first():
         raise DataError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
     broker.publish(plug_messages(plug_lines.good_readings(parsed), publisher))
 
@@ -61,9 +61,9 @@ def replay_until_stop(
 
 
 def publish_sensor_readings(
-    readings: DataFrame, configs: DataFrame, broker: Broker, shared_topic: str = SHARED_TOPIC
+    readings: DataFrame, configs: DataFrame | None, broker: Broker, routing: Routing = Routing()
 ) -> DataFrame:
-    """Publish sensor readings by their devices' settings, and return where each one went."""
-    routed = route_sensor_readings(readings, configs, shared_topic)
+    """Publish sensor readings by their devices' settings or else the job's, and return where each one went."""
+    routed = route_sensor_readings(readings, configs, routing)
     broker.publish(as_messages(routed))
     return routed

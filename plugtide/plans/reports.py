@@ -1,4 +1,4 @@
-"""Reports on a folder of experiment timing files."""
+"""Reports on a folder of experiment timing files. A rerun replaces the outputs of its prefix."""
 
 import logging
 
@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from plugtide.errors import DataError
 from plugtide.operators import experiments
 from plugtide.scratch import materialize
-from plugtide.sources.results import write_report
+from plugtide.sources.results import overwrite, write_report
 from plugtide.sources.text_files import read_result_files
 
 log = logging.getLogger(__name__)
 
-MOST_LOGGED_FILES = 1000
+_WHY_SKIPPED = {
+    "empty": "it has no data rows",
+    "unreadable": "a row has more fields than the header",
+    "bad_label": "a setting in its first row is no number",
+}
 
 
-def load_experiments(
-    spark: SparkSession, folder: str, output_prefix: str, require_files: bool = True
-) -> DataFrame:
+def load_experiments(spark: SparkSession, folder: str, require_files: bool = True) -> DataFrame:
     """Parse and label the folder's result files once, and check that they can be reported on.
 
-    Every unreadable file is named in ``<prefix>_unreadable_files``, and the first ones in the log.
+    Every file that the reports skip gets a warning with the reason.
     """
     parsed = experiments.parse_result_files(read_result_files(spark, folder))
     files = materialize(experiments.label_experiments(parsed))
@@ -29,27 +31,19 @@ def load_experiments(
     found = files.agg(
         F.count("*").alias("matched"),
         F.count_if(loaded).alias("loaded"),
-        F.count_if(F.col("status") == "unreadable").alias("unreadable"),
         *(F.bool_or(loaded & F.array_contains("header", t)).alias(t) for t in experiments.TIMINGS),
     ).first()
 
     if require_files and not found.matched:
         raise DataError(f"No file in {folder} matches {experiments.RESULT_FILE_GLOB}")
-    if found.unreadable:
-        _warn_of(files.where("status = 'unreadable'"), found.unreadable, output_prefix)
+    if found.loaded < found.matched:
+        for name, status in files.where(~loaded).select("file_name", "status").toLocalIterator():
+            log.warning("Skipping %s: %s", name, _WHY_SKIPPED[status])
     if found.loaded and (absent := [t for t in experiments.TIMINGS if not found[t]]):
         raise DataError(f"No result file has the column {' or '.join(absent)}")
     return files
 
 
-def _warn_of(unreadable: DataFrame, count: int, output_prefix: str) -> None:
-    names, listing = unreadable.select("file_name"), f"{output_prefix}_unreadable_files"
-    names.write.csv(listing, header=True)
-    for (name,) in names.orderBy("file_name").take(MOST_LOGGED_FILES):
-        log.warning("Skipping %s: a row has more fields than the header", name)
-    log.warning("Skipped %d unreadable files, all listed in %s", count, listing)
-
-
 def _write_percentiles(files: DataFrame, output_prefix: str) -> DataFrame:
     report = materialize(experiments.percentile_report(files))
     write_report(report, f"{output_prefix}_iter_total_percentiles", order_by="experiment")
@@ -58,22 +52,22 @@ def _write_percentiles(files: DataFrame, output_prefix: str) -> DataFrame:
 
 def _write_curves(files: DataFrame, output_prefix: str) -> DataFrame:
     points, path = experiments.ecdf_report(files), f"{output_prefix}_ecdf"
-    points.write.parquet(path, partitionBy="metric")
+    overwrite(files.sparkSession, points.write.format("parquet").partitionBy("metric"), path)
     return files.sparkSession.read.schema(points.schema).parquet(path).select(points.columns)
 
 
 def percentile_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
     """Write each experiment's iteration-time percentiles to ``<prefix>_iter_total_percentiles``."""
-    return _write_percentiles(load_experiments(spark, folder, output_prefix), output_prefix)
+    return _write_percentiles(load_experiments(spark, folder), output_prefix)
 
 
 def ecdf_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
     """Write the curve points of both timings to ``<prefix>_ecdf``, a folder per metric."""
-    return _write_curves(load_experiments(spark, folder, output_prefix, require_files=False), output_prefix)
+    return _write_curves(load_experiments(spark, folder, require_files=False), output_prefix)
 
 
 def full_report(spark: SparkSession, folder: str, output_prefix: str) -> DataFrame:
     """Write both reports from one reading of the files, and return the percentiles."""
-    files = load_experiments(spark, folder, output_prefix)
+    files = load_experiments(spark, folder)
     _write_curves(files, output_prefix)
     return _write_percentiles(files, output_prefix)

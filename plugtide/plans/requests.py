@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from plugtide.operators.intake import bulk_documents, single_documents
+from plugtide.operators.intake import bulk_documents, single_documents, unstored_content
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.sources.store import Store
-from plugtide.sources.tables import Batch
+from plugtide.sources.tables import Batch, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,29 @@ class Insertion(NamedTuple):
     inserted: int
 
 
+def ingest_requests(
+    requests: DataFrame,
+    store: Store,
+    quarantine: str,
+    shards: Sequence[str] = DEFAULT_SHARDS,
+    load_id: str | None = None,
+) -> None:
+    """Store the documents of both routes, and quarantine all other content. A named load goes in once."""
+    first, second = (Batch(load_id, step) if load_id else None for step in range(2))
+    quarantine_content(requests, quarantine, first)
+    ingest_single(requests, store, shards, first)
+    ingest_bulk(requests, store, shards, second)
+
+
+def quarantine_content(requests: DataFrame, path: str, batch: Batch | None = None) -> DataFrame:
+    """Add the bodies and items that become no document to the quarantine table, and return them."""
+    unstored = unstored_content(requests)
+    kept = VersionedTable(requests.sparkSession, path, unstored.schema).append(unstored, batch)
+    if count := kept.count():
+        log.warning("Kept %d bodies and items that cannot be stored in %s", count, path)
+    return kept
+
+
 def ingest_single(
     requests: DataFrame,
     store: Store,

@@ -11,7 +11,7 @@ from plugtide.schemas import RECORD_COORDINATES
 from plugtide.scratch import new_workspace
 from plugtide.sources.broker import Consumer, Delivery, FolderBroker
 from plugtide.sources.dataset import read_table, table_path
-from plugtide.sources.store import DocumentStore
+from plugtide.sources.store import open_store
 from plugtide.streaming.ingest import Destination, ingest_stream, rejects_table, resume_group
 
 _STORED = ("sensor_type", "ts", "value", "doc", "doc_id", "shard")
@@ -35,8 +35,9 @@ def infer_sensor_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the broker records that cannot become documents, and show them with the reason."""
     rejected = normalize.find_rejects(read_table(spark, data_dir, "broker_messages"))
-    kept = rejects_table(spark, new_workspace(spark, "rejects")).upsert(rejected)
-    return normalize.with_texts(kept).select(*RECORD_COORDINATES, "reason", "value_text")
+    table = rejects_table(spark, new_workspace(spark, "rejects"))
+    table.upsert(rejected)
+    return normalize.with_texts(table.read()).select(*RECORD_COORDINATES, "reason", "value_text")
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +97,14 @@ def relay_live_topics_to_database(spark: SparkSession, data_dir: str) -> DataFra
 
 def ingest_single_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each single-document request with defaults, and return its id and shard."""
-    store = DocumentStore(spark, new_workspace(spark, "store"))
+    store = open_store(spark, new_workspace(spark, "store"))
     insertion = requests.ingest_single(read_table(spark, data_dir, "ingest_requests"), store)
     return insertion.documents.select("request_id", *_STORED)
 
 
 def ingest_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the objects of each bulk request with defaults, and return their ids and shards."""
-    store = DocumentStore(spark, new_workspace(spark, "store"))
+    store = open_store(spark, new_workspace(spark, "store"))
     insertion = requests.ingest_bulk(read_table(spark, data_dir, "ingest_requests"), store)
     return insertion.documents.select("request_id", "item_no", *_STORED)
 
@@ -111,3 +112,9 @@ def ingest_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every bulk request, and the number of documents it inserts."""
     return intake.bulk_receipts(read_table(spark, data_dir, "ingest_requests"))
+
+
+def quarantine_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every request body and bulk item that becomes no document, with its request and the reason."""
+    received = read_table(spark, data_dir, "ingest_requests")
+    return requests.quarantine_content(received, new_workspace(spark, "quarantine"))

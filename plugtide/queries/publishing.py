@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtide.operators.messages import decode_plug_messages
+from plugtide.operators.messages import Routing, decode_plug_messages
 from plugtide.plans import publishing
-from plugtide.plans.end_to_end import house_overview, plug_files_to_energy
+from plugtide.plans.end_to_end import house_overview, plug_files_to_energy, sensor_readings_to_levels
+from plugtide.queries import sql_parts as sql
 from plugtide.scratch import new_workspace
 from plugtide.sources.broker import FolderBroker
 from plugtide.sources.dataset import read_table, table_path
@@ -64,3 +65,17 @@ def publish_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "publisher_configs"),
         FolderBroker(new_workspace(spark, "messages")),
     )
+
+
+def sensor_readings_to_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the sensor readings through a topic per sensor, keyed by device, and a store to hourly levels."""
+    readings, folder = table_path(data_dir, "sensor_readings"), new_workspace(spark, "sensor-levels")
+    routing = Routing(topic_mode="per-sensor", key_strategy="device")
+    return sensor_readings_to_levels(spark, readings, folder, routing)
+
+
+SENSOR_READINGS_TO_HOURLY_LEVELS_SQL = f"""
+SELECT sensor_type AS topic, device_id AS msg_key, date_trunc('hour', {sql.SENSOR_INSTANT}) AS hour_start,
+       count(*) AS documents, count(*) FILTER (isfinite(value)) AS readings,
+       avg(value) FILTER (isfinite(value)) AS avg_value
+FROM sensor_readings WHERE sensor_type IS NOT NULL GROUP BY ALL"""

@@ -63,7 +63,9 @@ _ENTRIES_SQL = f"""(
     SELECT device_id, rate_multiplier, entry_no::INT AS entry_no,
            {sql.json_string("entry", "name")} AS sensor_type,
            coalesce({sql.json_number("entry", "hz")}, 1) AS hz,
-           coalesce(trunc({sql.json_number("entry", "burst")}), 1)::INT AS burst,
+           try_cast(coalesce(trunc({sql.json_number("entry", "burst")}), 1) AS INT) AS burst,
+           coalesce({sql.loose_number("entry", "hz")}, 1) AS loose_hz,
+           coalesce(trunc({sql.loose_number("entry", "burst")}), 1) AS loose_burst,
            {sql.json_number("entry", "lo")} AS lo, {sql.json_number("entry", "hi")} AS hi,
            {sql.json_string("entry", "units")} AS units
     FROM (SELECT *, unnest(entries) AS entry, unnest(range(len(entries))) AS entry_no
@@ -103,8 +105,8 @@ WITH gaps AS (
     QUALIFY gap_us <= 600e6)
 SELECT *, observed_per_s / expected_per_s AS ratio
 FROM (SELECT device_id, sensor_type,
-             greatest(0.001, hz * greatest(0.001, coalesce(rate_multiplier, 1)))
-                 * greatest(1, burst) AS expected_per_s,
+             greatest(0.001, loose_hz * greatest(0.001, coalesce(rate_multiplier, 1)))
+                 * greatest(1, loose_burst) AS expected_per_s,
              count(gap_us) AS intervals, count(gap_us) / (sum(gap_us) / 1e6) AS observed_per_s
       FROM {_LAST_ENTRIES_SQL} LEFT JOIN gaps USING (device_id, sensor_type) GROUP BY ALL)"""
 

@@ -23,9 +23,10 @@ HOURLY_LOAD = f"""(
           FROM {TIMED} WHERE property = 1 GROUP BY ALL)
     GROUP BY ALL)"""
 
-TIMED_SENSORS = r"""(
-    SELECT * FROM (SELECT *, try_cast(ts AS TIMESTAMPTZ) AS measured_at FROM sensor_readings)
-    WHERE measured_at IS NOT NULL AND regexp_matches(ts, 'T[0-9:.]+(Z|[+-][0-9:]+)$'))"""
+SENSOR_INSTANT = "if(regexp_matches(ts, 'T[0-9:.]+(Z|[+-][0-9:]+)$'), try_cast(ts AS TIMESTAMPTZ), NULL)"
+TIMED_SENSORS = f"""(
+    SELECT * FROM (SELECT *, {SENSOR_INSTANT} AS measured_at FROM sensor_readings)
+    WHERE measured_at IS NOT NULL)"""
 SENSOR_VALUES = f"(SELECT * FROM {TIMED_SENSORS} WHERE sensor_type IS NOT NULL AND isfinite(value))"
 
 
@@ -40,6 +41,13 @@ def json_number(document: str, path: str) -> str:
     return f"if({is_number}, try_cast({document} ->> '$.{path}' AS DOUBLE), NULL)"
 
 
+def loose_number(document: str, path: str) -> str:
+    """SQL for the value at the path if it is a JSON number, a string of just a number, or a boolean."""
+    text = f"({document} ->> '$.{path}')"
+    return f"""CASE WHEN json_type({document}, '$.{path}') = 'BOOLEAN' THEN ({text} = 'true')::DOUBLE
+                    WHEN regexp_full_match({text}, '[-+.eE0-9]+') THEN try_cast({text} AS DOUBLE) END"""
+
+
 def percentiles_of(column: str) -> str:
     """SQL for the four reported percentiles of the column."""
     return ", ".join(f"quantile_cont({column}, {p / 100}) AS p{p}" for p in (50, 90, 95, 99))

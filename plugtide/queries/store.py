@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugtide.functions.json_values import as_string, member
 from plugtide.operators import inspection, promotion, replication, shards
 from plugtide.plans import maintenance
+from plugtide.plans.readings import write_reading_tables
 from plugtide.queries import sql_parts as sql
 from plugtide.scratch import new_workspace
 from plugtide.sources.dataset import read_table, table_path
@@ -87,6 +89,27 @@ def deduplicate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.deduplicate(spark, source, target)
 
 
+def store_to_reading_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store's plug and sensor readings as the tables that the analyses read; show each document."""
+    return write_reading_tables(spark, table_path(data_dir, "stored_documents"), new_workspace(spark, "readings"))
+
+
+def export_store_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the store as flat documents for a database, and show what lookups find in the dump.
+
+    ``plugtide export`` runs the same job with a database as its target.
+    """
+    source, folder = table_path(data_dir, "stored_documents"), new_workspace(spark, "export")
+    delivered = maintenance.export_store(spark, source, f"{folder}/dump", f"{folder}/set_aside")
+    return promotion.with_body(delivered.withColumnRenamed("shard", "collection")).select(
+        as_string(member("body", "_id")).alias("doc_id"),
+        "collection",
+        as_string(member("body", "sensorType")).alias("sensor_type"),
+        as_string(member("body", "source")).alias("source"),
+        "doc",
+    )
+
+
 def _sharded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return shards.with_prefix(read_table(spark, data_dir, table))
 

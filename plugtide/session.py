@@ -20,8 +20,13 @@ SKEW_JOIN_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Of duplicate keys in JSON the last wins. Without this, Spark takes such a text for malformed.
+JSON_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # Microsecond timestamps, unlike Spark's default INT96, carry statistics that scans can skip by.
-SQL_DEFAULTS = SKEW_JOIN_DEFAULTS | {
+SQL_DEFAULTS = {
+    **SKEW_JOIN_DEFAULTS,
+    **JSON_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

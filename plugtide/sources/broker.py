@@ -25,6 +25,8 @@ START_POSITIONS = ("earliest", "latest")
 COMPRESSIONS = ("none", "gzip", "lz4", "snappy", "zstd")
 MESSAGE_COLUMNS = ("topic", "key", "value")
 
+# What Kafka's connector takes in place of an offset for each start position.
+_KAFKA_POSITIONS = {"earliest": -2, "latest": -1}
 _START_OFFSETS = "topic string, partition_no bigint, start_offset bigint"
 
 
@@ -76,23 +78,33 @@ class KafkaBroker:
             "kafka.max.in.flight.requests.per.connection": "1",
         }
 
-    def consumer_options(self, consumer: Consumer) -> dict[str, str]:
-        """Connector options for consuming.
+    def partitions(self, spark: SparkSession) -> list[tuple[str, int]]:
+        """Every topic partition of the cluster, from the client that comes with the connector."""
+        settings = spark._jvm.java.util.Properties()
+        settings.put("bootstrap.servers", self.servers)
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            topics = admin.describeTopics(admin.listTopics().names().get()).allTopicNames().get()
+            return [(topic, number) for topic in topics for number in range(topics[topic].partitions().size())]
+        finally:
+            admin.close()
+
+    def _starting_offsets(self, consumer: Consumer) -> str:
+        """The connector wants an offset for exactly the partitions that the subscription has now."""
+        spark, starts = consumer.offsets.sparkSession, {}
+        existing = spark.createDataFrame(self.partitions(spark), "topic string, partition_no bigint")
+        known = filter_topics(existing, consumer.subscription).join(consumer.offsets, list(TOPIC_PARTITION), "left")
+        for row in known.fillna({"start_offset": _KAFKA_POSITIONS[consumer.start]}).collect():
+            starts.setdefault(row.topic, {})[row.partition_no] = row.start_offset
+        return json.dumps(starts) if starts else consumer.start
 
-        The connector wants start offsets for every partition it reads, so a consumer with
-        ``offsets`` is assigned exactly the subscribed partitions that these name.
-        """
-        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": consumer.start}
+    def consumer_options(self, consumer: Consumer) -> dict[str, str]:
+        """Connector options for consuming. Partitions and topics that appear later are read too."""
+        start = consumer.start if consumer.offsets is None else self._starting_offsets(consumer)
+        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": start}
         if consumer.batch_size:
             options["maxOffsetsPerTrigger"] = str(consumer.batch_size)
         subscription = consumer.subscription
-        if consumer.offsets is not None:
-            starts: dict[str, dict[int, int]] = {}
-            for row in filter_topics(consumer.offsets, subscription).collect():
-                starts.setdefault(row.topic, {})[row.partition_no] = row.start_offset
-            assigned = {topic: sorted(partitions) for topic, partitions in starts.items()}
-            if starts:
-                return options | {"assign": json.dumps(assigned), "startingOffsets": json.dumps(starts)}
         if subscription.topics and not subscription.pattern:
             return options | {"subscribe": ",".join(subscription.topics)}
         # Kafka matches a pattern against the whole name, a subscription only against its start.

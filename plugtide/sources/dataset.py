@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plugtide.schemas import DATASET_TABLES
+from plugtide.session import JSON_DEFAULTS, set_defaults
 from plugtide.sources.filesystem import Folder
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -14,7 +15,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the dataset's tables, with its declared schema."""
+    """One of the dataset's tables, with its declared schema and the session prepared for its JSON."""
+    set_defaults(spark, JSON_DEFAULTS)
     return spark.read.schema(DATASET_TABLES[table]).parquet(table_path(data_dir, table))
 
 

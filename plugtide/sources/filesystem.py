@@ -1,12 +1,28 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach.
 
-There is deliberately no delete: retention is for the owner of the data to decide.
+No data is ever deleted. What a job replaces is kept in a hidden ``_superseded`` folder, and its
+retention is for the owner to decide.
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
+_DRAFTS = "_drafts"
+
+
+def new_draft() -> str:
+    """An unused name for output that readers of the folder do not see yet."""
+    return f"{_DRAFTS}/{uuid.uuid4().hex}"
+
+
+def partition_value(name: str) -> str:
+    """The value in the name of a partition's folder, ``column=value/...``; empty for null."""
+    return unquote(name.split("/")[0].partition("=")[2]).replace("__HIVE_DEFAULT_PARTITION__", "")
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -31,14 +47,33 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._root)
 
-    def last_match(self, glob: str) -> str | None:
-        """The base name of the entry that sorts last among those matching the pattern."""
-        matches = self._files.globStatus(self._path(glob))
-        return matches[-1].getPath().getName() if matches else None
+    def visible(self, name: str = ".") -> list[str]:
+        """The entries of a subfolder, by default of the folder itself, that Spark does not take for hidden."""
+        entries = self._files.listStatus(self._path(name)) if self.has(name) else []
+        return [own for entry in entries if not (own := entry.getPath().getName()).startswith(("_", "."))]
 
-    def claim(self, name: str) -> bool:
-        """Create an empty file, and say whether it is new."""
-        return self._files.createNewFile(self._path(name))
+    def touch(self, name: str) -> None:
+        """Create an empty file unless it exists."""
+        self._files.createNewFile(self._path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a name that is not in use."""
+        target = self._path(new_name)
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(name), target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def supersede(self, name: str, draft: str) -> None:
+        """Put the draft, if there is one, in place of an entry, which is kept in ``_superseded``."""
+        if self.has(name):
+            self.move(name, f"{SUPERSEDED}/{uuid.uuid4().hex}/{name}")
+        if self.has(draft):
+            self.move(draft, name)
+
+    def discard_draft(self, draft: str) -> None:
+        """Remove the empty folders that remain of this run's ``new_draft`` once its content has moved."""
+        self._files.delete(self._path(draft), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -50,12 +85,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content or not at all."""
-        draft = self._path(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = new_draft()
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path(name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        self.move(draft, name)

@@ -1,29 +1,21 @@
 """MongoDB as a source and sink. Needs the MongoDB Spark connector, 10.2 or later, at run time."""
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plugtide.functions.numbers import whole_or_null
+from plugtide.errors import DataError
 from plugtide.operators.shards import union_shards
-from plugtide.scratch import cached
-from plugtide.sources.tables import Batch, empty_frame
-
-# `property` is read as a double, or the connector would truncate 0.5 into a work reading.
-_PLUG_FIELDS = (
-    "house_id bigint, household_id bigint, plug_id bigint, property double, "
-    "value double, plug_value double"
-)
-
-# Documents that the server gave an ObjectId were written by others, and are not nested in `doc`.
-_IS_FOREIGN = {"$eq": [{"$type": "$_id"}, "objectId"]}
-_CONTENT = {"$cond": [_IS_FOREIGN, "$$ROOT", {"$ifNull": ["$doc", "$$ROOT"]}]}
-_WHOLE_DOCUMENTS = [{"$project": {"doc_id": {"$toString": "$_id"}, "doc": _CONTENT}}]
+from plugtide.scratch import materialize
+from plugtide.sources.tables import Batch, Check, empty_frame
 
+_INCOMING = "_incoming."
+_FLATTEN = {"$replaceWith": {"$mergeObjects": ["$doc", {"_id": "$doc_id"}]}}
 _UPSERT = {
     "operationType": "replace",
     "ordered": "false",
@@ -44,10 +36,13 @@ class MongoDatabase:
     uri: str = field(repr=False)
     default_name: str = "sensors"
 
+    @property
+    def name(self) -> str:
+        return urlsplit(self.uri).path.strip("/") or self.default_name
+
     def options(self, collection: str) -> dict[str, str]:
         """The connector options that address one collection."""
-        database = urlsplit(self.uri).path.strip("/") or self.default_name
-        return {"connection.uri": self.uri, "database": database, "collection": collection}
+        return {"connection.uri": self.uri, "database": self.name, "collection": collection}
 
     def read(self, spark: SparkSession, collection: str, schema: str, **options: str) -> DataFrame:
         """A collection with a declared schema, which spares the connector's sampling pass."""
@@ -57,38 +52,72 @@ class MongoDatabase:
         """Store the rows as the documents of a collection."""
         rows.write.save(format="mongodb", mode=mode, **self.options(collection), **options)
 
+    def command(self, spark: SparkSession, command: dict) -> dict:
+        """Run a database command through the Java client that comes with the connector."""
+        client = spark._jvm.com.mongodb.client.MongoClients.create(self.uri)
+        try:
+            document = spark._jvm.org.bson.Document.parse(json.dumps(command))
+            return json.loads(client.getDatabase(self.name).runCommand(document).toJson())
+        finally:
+            client.close()
+
+    def collections(self, spark: SparkSession) -> list[str]:
+        """The names of all collections of documents."""
+        listing = {"listCollections": 1, "nameOnly": True, "filter": {"type": "collection"}}
+        cursor = self.command(spark, listing)["cursor"]
+        if cursor["id"]:
+            raise DataError(f"Database {self.name} has too many collections to list; name the shards")
+        names = (entry["name"] for entry in cursor["firstBatch"])
+        return sorted(name for name in names if not name.startswith(("system.", _INCOMING)))
+
 
 @dataclass(frozen=True)
 class MongoStore:
-    """A document store with one collection per shard. Reads cover the named ``shards``."""
+    """A document store with one collection per shard, whose documents are flat and have their id as ``_id``.
+
+    The connector can write only a fixed set of top-level fields. So documents first go to an incoming
+    collection, each nested in one field, and the server lifts them from there into their shards.
+    """
 
     spark: SparkSession
     database: MongoDatabase
-    shards: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All documents as ``doc_id``, ``shard`` and JSON text, whoever wrote them."""
-        pipeline = {"aggregation.pipeline": json.dumps(_WHOLE_DOCUMENTS)}
-        return self._scan("doc_id string, doc string", **pipeline).select("doc_id", "shard", "doc")
-
-    def read_plug_fields(self) -> DataFrame:
-        """Only the plug fields of all documents, which the database itself picks out."""
-        typed = {
-            "property": whole_or_null(F.col("property"), "int"),
-            "value": F.coalesce("plug_value", "value"),
-        }
-        return self._scan(_PLUG_FIELDS).withColumns(typed).drop("plug_value")
+    def read(self, shards: Sequence[str] | None = None, fields: Sequence[str] = ()) -> DataFrame:
+        """``doc_id``, ``shard`` and the JSON text of all documents, or of some shards or ``fields`` only."""
+        content = {name: f"${name}" for name in fields} or "$$ROOT"
+        pipeline = [{"$project": {"doc_id": {"$toString": "$_id"}, "doc": content}}, {"$unset": "doc._id"}]
+        schema, options = "doc_id string, doc string", {"aggregation.pipeline": json.dumps(pipeline)}
+        names = self.database.collections(self.spark) if shards is None else shards
+        scans = [(name, self.database.read(self.spark, name, schema, **options)) for name in names]
+        return union_shards(scans or [("", empty_frame(self.spark, schema))]).select("doc_id", "shard", "doc")
 
     def append(self, documents: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Upsert documents by id, with the promoted fields on top and the whole under ``doc``.
+        """Upsert documents by id. Ids and shards are the same on a retry, so ``batch`` is not needed."""
+        self.replace_partitions(documents, ())
+        return documents
 
-        Ids and shards are the same on a retry, so ``batch`` is not needed to avoid repeats.
-        """
-        with cached(documents.withColumnRenamed("doc_id", "_id")) as keyed:
-            for (shard,) in keyed.select("shard").distinct().collect():
-                self.database.write(keyed.where(keyed.shard == shard).drop("shard"), shard, **_UPSERT)
+    def replace(self, documents: DataFrame) -> DataFrame:
+        """Make the documents the content of the whole database, one collection at a time."""
+        documents = materialize(documents)
+        self.replace_partitions(documents, self.database.collections(self.spark))
         return documents
 
-    def _scan(self, schema: str, **options: str) -> DataFrame:
-        scans = [(name, self.database.read(self.spark, name, schema, **options)) for name in self.shards]
-        return union_shards(scans or [("", empty_frame(self.spark, schema))])
+    def replace_partitions(self, documents: DataFrame, shards: Iterable[str], check: Check | None = None) -> None:
+        """Empty the named shards and add the documents, unless ``check`` raises on them as they arrived.
+
+        Each named collection changes in one step, and keeps its indexes.
+        """
+        run, incoming = partial(self.database.command, self.spark), _INCOMING + uuid.uuid4().hex
+        replaced = set(shards).intersection(self.database.collections(self.spark))
+        key = "sha2(to_json(array(shard, doc_id)), 256) AS _id"
+        run({"createIndexes": incoming, "indexes": [{"key": {"shard": 1}, "name": "shard"}]})
+        try:
+            self.database.write(documents.selectExpr(key, "doc_id", "shard", "doc"), incoming, **_UPSERT)
+            if check:
+                check(self.database.read(self.spark, incoming, "doc_id string, shard string"))
+            for shard in sorted(replaced.union(run({"distinct": incoming, "key": "shard"})["values"])):
+                merge = {"$merge": {"into": shard, "whenMatched": "replace"}}
+                pipeline = [{"$match": {"shard": shard}}, _FLATTEN, {"$out": shard} if shard in replaced else merge]
+                run({"aggregate": incoming, "pipeline": pipeline, "cursor": {}, "writeConcern": {"w": "majority"}})
+        finally:
+            run({"drop": incoming})

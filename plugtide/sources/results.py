@@ -1,18 +1,15 @@
-"""Writing result tables and reports."""
+"""Writing result tables and reports as plain folders that any tool can read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from plugtide.sources.filesystem import Folder, new_draft
 from plugtide.sources.mongo import MongoDatabase, is_mongo
-from plugtide.sources.tables import VersionedTable
 
 WRITE_MODES = ("append", "overwrite")
 
 
 def write_result(rows: DataFrame, location: str, table: str, mode: str = "append") -> DataFrame:
-    """Store a result table in a folder or a MongoDB database, and return it as it now stands.
-
-    In a folder, an overwrite that fails leaves the earlier result readable.
-    """
+    """Store a result table as Parquet in a folder or in a MongoDB database; return it as it now stands."""
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     spark = rows.sparkSession
@@ -20,14 +17,27 @@ def write_result(rows: DataFrame, location: str, table: str, mode: str = "append
         database = MongoDatabase(location, default_name="analytics")
         database.write(rows, table, mode)
         return database.read(spark, table, rows.schema.toDDL())
-    stored = VersionedTable(spark, f"{location.rstrip('/')}/{table}", rows.schema)
+    path = f"{location.rstrip('/')}/{table}"
     if mode == "append":
-        stored.append(rows)
+        rows.write.parquet(path, mode)
     else:
-        stored.replace(rows)
-    return stored.read()
+        overwrite(spark, rows.write.format("parquet"), path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_report(summary: DataFrame, path: str, order_by: str) -> None:
     """Write an already aggregated table for people to read: one sorted CSV file with a header."""
-    summary.repartition(1).sortWithinPartitions(order_by).write.csv(path, header=True)
+    writer = summary.repartition(1).sortWithinPartitions(order_by).write
+    overwrite(summary.sparkSession, writer.format("csv").option("header", True), path)
+
+
+def overwrite(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write beside the path and then swap folders.
+
+    Unlike with Spark's own mode, a write that fails leaves the earlier output in place, and one that
+    succeeds keeps it in ``_superseded`` beside the path.
+    """
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    draft = new_draft()
+    writer.save(parent + separator + draft)
+    Folder(spark, parent + separator or ".").supersede(name, draft)

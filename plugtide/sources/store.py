@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plugtide.functions.text import split_names
-from plugtide.operators.promotion import PROMOTED_COLUMNS, plug_readings_of, promote
-from plugtide.operators.shards import DEFAULT_SHARDS, select_shards
+from plugtide.operators.promotion import PLUG_READING_FIELDS, PROMOTED_COLUMNS, plug_readings_of, promote
+from plugtide.operators.shards import select_shards
 from plugtide.schemas import DOCUMENTS, PLUG_READINGS
+from plugtide.session import JSON_DEFAULTS, set_defaults
 from plugtide.sources.mongo import MongoDatabase, MongoStore, is_mongo
 from plugtide.sources.tables import VersionedTable
 
@@ -28,45 +29,43 @@ class DocumentStore(VersionedTable):
         complete = set(schema.names) <= set(rows.columns)
         return super()._conform(rows if complete else promote(rows), schema)
 
-    def _scan(self, schema: StructType, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, schema: StructType, base: str, names: Sequence[str]) -> DataFrame:
         # Spark reads the folder of an empty partition value back as null.
-        return super()._scan(schema, versions).fillna({"shard": ""})
+        return super()._scan(schema, base, names).fillna({"shard": ""})
 
 
 Store = DocumentStore | MongoStore
 
 
-def open_store(spark: SparkSession, location: str, shards: Sequence[str] = DEFAULT_SHARDS) -> Store:
-    """The store in a folder or at ``mongodb://host/database``. A database must be told its shards."""
+def open_store(spark: SparkSession, location: str, promoted: bool = True) -> Store:
+    """The store in a folder or at ``mongodb://host/database``, with the session prepared for its JSON."""
+    set_defaults(spark, JSON_DEFAULTS)
     if is_mongo(location):
-        return MongoStore(spark, MongoDatabase(location), shards)
-    return DocumentStore(spark, location)
+        return MongoStore(spark, MongoDatabase(location))
+    return DocumentStore(spark, location, promoted)
 
 
-def store_like(documents: DataFrame, path: str) -> DocumentStore:
-    """The store at the path. If it is new, it is promoted only if these documents are."""
-    return DocumentStore(documents.sparkSession, path, promoted="plug_value" in documents.columns)
+def store_like(documents: DataFrame, location: str) -> Store:
+    """The store at the location. If it is a new folder, it is promoted only if these documents are."""
+    return open_store(documents.sparkSession, location, promoted="plug_value" in documents.columns)
 
 
-def read_documents(
-    spark: SparkSession, location: str, shards: Sequence[str] = DEFAULT_SHARDS
-) -> DataFrame:
-    """The documents of a store as ``open_store`` finds it, or of a plain Parquet dump of one."""
-    store = open_store(spark, location, shards)
-    if is_mongo(location) or store.owns_folder():
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The documents in all shards of a store as ``open_store`` finds it, or of a plain Parquet dump of one."""
+    store = open_store(spark, location)
+    if is_mongo(location) or store.exists():
         return store.read()
     return spark.read.schema(DOCUMENTS).parquet(location)
 
 
 def read_shards(spark: SparkSession, location: str, shards: str | Iterable[str]) -> DataFrame:
-    """The plug fields in the named shards of a database, a store or a table of plug readings.
+    """The plug readings in the named shards of a database, a store or a table of such readings.
 
     A shard that is named twice is read twice.
     """
-    names = split_names(shards)
-    store = open_store(spark, location, names)
+    names, store = split_names(shards), open_store(spark, location)
     if is_mongo(location):
-        return store.read_plug_fields()
-    if store.owns_folder():
+        return plug_readings_of(store.read(names, PLUG_READING_FIELDS))
+    if store.exists():
         return plug_readings_of(select_shards(store.read(), names))
     return select_shards(spark.read.schema(PLUG_READINGS).parquet(location), names)

@@ -1,24 +1,30 @@
-"""Parquet tables whose changes take effect all at once, and only once.
+"""Parquet tables whose changes take effect completely, and only once.
 
 Plain ``mode("overwrite")`` deletes before it writes, and a plain append repeats when its job does.
-Here each write goes to a new ``table_version=N`` folder and counts from the moment a small commit
-file says so. A job that dies part-way leaves the table as it was, a job may read the table it is
-replacing, and a batch that is offered twice is recognized. A table takes one writer at a time.
+Here rows are first written to a hidden folder. A small commit file then lists the renames that hide
+what is replaced and reveal what is new. A job that dies before the commit leaves the table as it
+was; after it, the next write completes the renames. The visible folders are thus a plain partitioned
+table that never shows stale or uncommitted rows. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugtide.sources.filesystem import Folder
+from plugtide.operators.skew import broadcast_if_small
+from plugtide.scratch import cached
+from plugtide.sources.filesystem import SUPERSEDED, Folder, new_draft, partition_value
 
 VERSION = "table_version"
-DELETED = "is_deleted"
+PART = "part"
+KEY_BUCKETS = 16
+
+Check = Callable[[DataFrame], object]
 
 
 class Batch(NamedTuple):
@@ -30,29 +36,12 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Commit:
-    """What a table consists of. Its size does not grow with the number of appends."""
-
-    sequence: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    keys: Sequence[str] = ()
-    first_version: int = 1
-    last_version: int = 0
-    abandoned_versions: list[int] = field(default_factory=list)
-    first_version_of_partition: dict[str, int] = field(default_factory=dict)
     last_batch_of_writer: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def last_in(cls, folder: Folder) -> "_Commit":
-        name = folder.last_match("_commit-*.json")
-        return cls(**json.loads(folder.read_text(name))) if name else cls()
-
-    def publish_in(self, folder: Folder) -> None:
-        folder.publish_text(f"_commit-{self.sequence:012d}.json", json.dumps(asdict(self)))
-
-    def versions(self) -> list[int]:
-        span = range(self.first_version, self.last_version + 1)
-        return [version for version in span if version not in self.abandoned_versions]
+    draft: str = ""
+    added: Sequence[str] = ()
+    replaced: Sequence[str] = ()
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batch_of_writer.get(batch.writer, -1) >= batch.number
@@ -72,172 +61,149 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class VersionedTable:
     """A table that can be appended to and replaced, whole or by partition.
 
-    ``schema`` is that of a new table; an existing one keeps its own. A write may carry further
-    columns as an audit trail: they are stored and handed back, but are not part of the table.
+    ``schema`` and ``partition_by`` are those of a new table; an existing one keeps its own. A write may
+    carry further columns as an audit trail: they are stored and handed back, but not read again.
     """
 
-    keys: Sequence[str] = ()
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
+        self, spark: SparkSession, path: str, schema: StructType | str = "", partition_by: str | None = None
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._new_schema = schema
-        self._partition_by = partition_by
-        self._folder = Folder(spark, self.path)
+        self.spark, self.path = spark, path.rstrip("/")
+        self._new_schema, self._partition_by = schema, partition_by
+        self._folder, self._version = Folder(spark, self.path), 0
 
     def exists(self) -> bool:
         """Whether anything was ever committed here."""
-        return self._last_commit().sequence > 0
-
-    def owns_folder(self) -> bool:
-        """Whether the files at the path are a table's, if only of a first write that never ended."""
-        return self.exists() or self._folder.has(f"{VERSION}=1")
+        return self._last_commit().schema is not None
 
     def writers(self) -> list[str]:
         """The writers whose batches are in the table."""
         return sorted(self._last_commit().last_batch_of_writer)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that the table no longer uses at all, for a retention job to remove.
-
-        Replaced partitions share their folder with live ones until the table is compacted.
-        """
+    def read(self, partitions: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        """The table, or the partitions whose value as text passes a test; the others are not listed."""
         commit = self._last_commit()
-        unused = sorted(set(range(1, commit.last_version)) - set(commit.versions()))
-        return [self._version_path(v) for v in unused if self._folder.has(f"{VERSION}={v}")]
+        not_hidden, not_revealed = self._pending(commit)
+
+        def scan(base: str, names: Iterable[str]) -> DataFrame:
+            return self._scan(self._schema(commit), base, [n for n in names if partitions(partition_value(n))])
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        return self._read(self._last_commit()).drop(VERSION)
+        rows = scan(self.path, set(self._folder.visible()) - set(not_hidden))
+        return rows.union(scan(f"{self.path}/{commit.draft}", not_revealed)) if not_revealed else rows
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add the rows and return them as written; none if the batch was there already."""
         return self._write(rows, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        return self._write(rows, batch, replaces_all=True)
+        """Make the rows, which may derive from the table, its whole content. Return them as written."""
+        return self._write(rows, batch, lambda _: True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
-        """Empty the named partitions and add the rows, in one step."""
-        return self._write(rows, None, replaces_partitions=partitions)
-
-    def compact(self) -> None:
-        """Rewrite the table as one version, so that reads stop listing the folders of many appends."""
-        self.replace(self.read())
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], check: Check | None = None) -> None:
+        """Empty the named partitions and add the rows, unless ``check`` raises on them as written."""
+        self._write(rows, None, set(partitions).__contains__, check)
 
     def _write(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        replaces_all: bool = False,
-        replaces_partitions: Iterable[str] = (),
+        self, rows: DataFrame, batch: Batch | None, replaces: Callable | None = None, check: Check | None = None
     ) -> DataFrame:
-        commit = self._last_commit()
-        if commit.holds(batch):
+        last = self._last_commit()
+        if last.holds(batch):
+            self._complete(last)
             return empty_frame(self.spark, rows.schema)
-        if not commit.sequence and not self.owns_folder() and self._folder.last_match("[^_.]*"):
-            raise ValueError(f"{self.path} holds other data, which a table written there would hide")
-        schema = self._schema(commit)
-        rows = self._conform(rows, schema)
-
-        version = commit.last_version + 1
-        while not self._folder.claim(f"{VERSION}={version}/_CLAIMED"):
-            commit.abandoned_versions.append(version)
-            version += 1
-        rows.write.parquet(self._version_path(version), "append", self._partition_by)
-
-        commit.sequence += 1
-        commit.schema, commit.partition_by, commit.keys = schema.jsonValue(), self._partition_by, self.keys
-        commit.last_version = version
-        commit.first_version_of_partition.update(dict.fromkeys(replaces_partitions, version))
-        if replaces_all:
-            commit.first_version = version
-            commit.abandoned_versions, commit.first_version_of_partition = [], {}
-        if batch:
-            commit.last_batch_of_writer[batch.writer] = batch.number
-        commit.publish_in(self._folder)
-        return self._scan(rows.schema, [version]).drop(VERSION)
-
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """The rows with the table's columns in the table's types."""
-        return rows.withColumns({f.name: rows[f.name].cast(f.dataType) for f in schema})
-
-    def _read(self, commit: _Commit) -> DataFrame:
-        rows = self._scan(self._schema(commit), commit.versions())
-        for partition, first in commit.first_version_of_partition.items():
-            rows = rows.where(~rows[self._partition_by].eqNullSafe(partition) | (rows[VERSION] >= first))
-        return rows
-
-    def _scan(self, schema: StructType, versions: Sequence[int]) -> DataFrame:
-        schema = StructType(list(schema)).add(VERSION, "long")
-        if not versions:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._version_path, versions)).select(*schema.names)
+        if not last.schema and self._folder.visible():
+            raise ValueError(f"{self.path} holds other data, which would mix with a table written there")
+        schema, partition_by = self._schema(last), last.partition_by or self._partition_by
+        rows, draft, version = self._conform(rows, schema), new_draft(), self._version + 1
+        layout = [partition_by, VERSION] if partition_by else [VERSION]
+        rows.withColumn(VERSION, F.lit(version)).write.parquet(f"{self.path}/{draft}", partitionBy=layout)
+        added = [f"{name}/{VERSION}={version}" if partition_by else name for name in self._folder.visible(draft)]
+        if check:
+            check(self._scan(rows.schema, f"{self.path}/{draft}", added))
+
+        self._complete(last)
+        replaced = [name for name in self._folder.visible() if replaces(partition_value(name))] if replaces else []
+        if added or replaced or not last.schema:
+            batches = last.last_batch_of_writer | dict([batch] if batch else [])
+            commit = _Commit(schema.jsonValue(), partition_by, batches, draft, added, replaced)
+            self._folder.publish_text(f"_commits/{version}", json.dumps(asdict(commit)))
+            self._complete(self._last_commit())
+        self._folder.discard_draft(draft)
+        return self._scan(rows.schema, self.path, added)
+
+    def _pending(self, commit: _Commit) -> tuple[list[str], list[str]]:
+        """The folders that the last commit has yet to hide, and those that it has yet to reveal."""
+        if self._folder.has(f"_commits/{self._version}.done"):
+            return [], []
+        not_hidden = [n for n in commit.replaced if not self._folder.has(f"{SUPERSEDED}/{self._version}/{n}")]
+        return not_hidden, [name for name in commit.added if self._folder.has(f"{commit.draft}/{name}")]
+
+    def _complete(self, commit: _Commit) -> None:
+        not_hidden, not_revealed = self._pending(commit)
+        for name in not_hidden:
+            self._folder.move(name, f"{SUPERSEDED}/{self._version}/{name}")
+        for name in not_revealed:
+            self._folder.move(f"{commit.draft}/{name}", name)
+        if commit.replaced:
+            self._folder.touch(f"_commits/{self._version}.done")
 
     def _last_commit(self) -> _Commit:
-        return _Commit.last_in(self._folder)
+        """Found by doubling steps from the last one seen, without listing the commits."""
+        step = 1
+        while step:
+            found = self._folder.has(f"_commits/{self._version + step}")
+            self._version, step = (self._version + step, step * 2) if found else (self._version, step // 2)
+        return _Commit(**json.loads(self._folder.read_text(f"_commits/{self._version}") if self._version else "{}"))
 
     def _schema(self, commit: _Commit) -> StructType:
         return StructType.fromJson(commit.schema) if commit.schema else as_struct(self._new_schema)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """The rows with the table's columns in the table's types."""
+        return rows.withColumns({f.name: rows[f.name].cast(f.dataType) for f in schema})
+
+    def _scan(self, schema: StructType, base: str, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in names)).select(*schema.names)
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, whose upserts cost only as much as the rows they change.
+    """A table with one row per key, whose upserts rewrite only the partitions that they touch.
 
-    Changes are appended and the newest one per key wins on reading. After ``compact_after`` of
-    them the table is rewritten, so a key never has more rows than that.
+    ``part`` gives a row's partition, such as its day. By default it is a ``key_bucket`` of all keys.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        compact_after: int = 32,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], part: Column | None = None
     ):
-        super().__init__(spark, path, StructType(list(as_struct(schema))).add(DELETED, "boolean"))
-        self.keys = list(keys)
-        self._compact_after = compact_after
+        super().__init__(spark, path, StructType(list(as_struct(schema))).add(PART, "string"), PART)
+        self._keys, self._part = list(keys), (key_bucket(*keys) if part is None else part).cast("string")
 
-    def read(self) -> DataFrame:
-        """The newest row of every key that has not been deleted."""
-        commit = self._last_commit()
-        rows = self._read(commit)
-        if len(commit.versions()) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(f"NOT {DELETED}").drop(VERSION, DELETED, "_age")
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Insert or update rows with distinct keys. A true ``is_deleted`` column removes one."""
-        if len(self._last_commit().versions()) >= self._compact_after:
-            self.compact()
-        return self.append(rows, batch).drop(DELETED)
+    def read(self, partitions: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        return super().read(partitions).drop(PART)
 
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        return super()._conform(flagged, schema)
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None) -> set[str]:
+        """Insert or update rows with distinct keys, in place of any ``removed``. Return the partitions touched."""
+        with cached(rows):
+            named = rows if removed is None else rows.unionByName(removed)
+            touched = {part for (part,) in named.select(self._part).distinct().collect()}
+            if touched and self.exists():
+                keys = broadcast_if_small(named.select(self._keys))
+                rows = self.read(touched.__contains__).join(keys, self._keys, "anti").unionByName(rows)
+            if touched:
+                self._write(rows.withColumn(PART, self._part), batch, touched.__contains__)
+        return touched
+
+
+def key_bucket(*keys: str) -> Column:
+    """A partition for tables whose keys have no time in them."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
 
 
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
-    """An existing table of either kind, as its last commit describes it."""
-    commit = _Commit.last_in(Folder(spark, path))
-    if not commit.schema:
+    """An existing table, as its last commit describes it."""
+    table = VersionedTable(spark, path)
+    if not table.exists():
         raise FileNotFoundError(f"No table has been committed at {path}")
-    schema = StructType.fromJson(commit.schema)
-    if commit.keys:
-        columns = StructType([column for column in schema if column.name != DELETED])
-        return KeyedTable(spark, path, columns, commit.keys)
-    return VersionedTable(spark, path, schema, commit.partition_by)
+    return table

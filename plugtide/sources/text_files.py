@@ -1,6 +1,7 @@
 """Recorded plug files, timing files and sensor profiles, read as tables of text."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,10 +70,16 @@ def stream_plug_lines(
 
 
 def read_whole_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The matching non-empty files of a folder, as ``file_name`` and ``file_text``."""
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=glob).select(
+    """The matching files of a folder, as ``file_name`` and ``file_text``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).select(
         _file_attribute("file_name").alias("file_name"), F.col("value").alias("file_text")
     )
+    # Spark lists the files of zero bytes, but gives no row for them.
+    listing = "/".join(unquote(path.rpartition("/")[2]) for path in files.inputFiles())
+    listed = spark.range(1).select(F.explode(F.array_remove(F.split(F.lit(listing), "/"), "")).alias("file_name"))
+    scanned = spark.read.load(folder, "binaryFile", pathGlobFilter=glob).select(_file_attribute("file_name"))
+    empty = listed.join(scanned.toDF("file_name"), "file_name", "anti")
+    return files.union(empty.withColumn("file_text", F.lit("")))
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:

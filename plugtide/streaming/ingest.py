@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plugtide.functions.times import MINUTE, floor_time
+from plugtide.functions.times import MINUTE, floor_time, utc_date
 from plugtide.operators.intake import record_documents
 from plugtide.operators.normalize import find_rejects, partition_receipts
 from plugtide.operators.offsets import GROUP_PARTITION, committed_positions
@@ -23,7 +23,7 @@ from plugtide.streaming.runner import LiveTable, for_each_batch, maintain
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """The records that could not become documents, once each however often they are offered."""
-    return KeyedTable(spark, path, REJECTED_RECORDS, RECORD_COORDINATES)
+    return KeyedTable(spark, path, REJECTED_RECORDS, RECORD_COORDINATES, utc_date("arrived_at"))
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Destination:
     @classmethod
     def at(cls, spark: SparkSession, store: str, rejects: str, shards: Sequence[str] = DEFAULT_SHARDS):
         """The destination with a store and a rejects table at these locations."""
-        return cls(open_store(spark, store, shards), rejects_table(spark, rejects), shards)
+        return cls(open_store(spark, store), rejects_table(spark, rejects), shards)
 
     def write(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Store each record as a document or as a reject. The records are read twice."""
@@ -139,4 +139,4 @@ def topic_throughput(records: DataFrame, folder: str, every: str | None = None)
         value_bytes(),
         F.count_if(F.isnull("msg_value")).alias("null_values"),
     )
-    return maintain(minutes, ["topic", "minute_start"], folder, every)
+    return maintain(minutes, ["topic", "minute_start"], folder, every, by_day_of="minute_start")

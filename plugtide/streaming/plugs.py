@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from plugtide.functions.times import MICROS, floor_time, micros_between, shift_time, utc_date
 from plugtide.operators.energy import house_work, plug_totals
 from plugtide.operators.readings import require_present, timed_readings, valid_readings
-from plugtide.operators.skew import repeat_rows
+from plugtide.operators.skew import join_strategy, repeat_rows
 from plugtide.schemas import LOAD, PLUG, WORK
 from plugtide.scratch import cached
-from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
+from plugtide.sources.tables import Batch, KeyedTable, VersionedTable, key_bucket
 from plugtide.streaming.runner import LiveTable, for_each_batch, for_each_change, maintain
 
 READING_IDENTITY = ("reading_id", "measured_at", "property", "value", *PLUG)
@@ -39,16 +39,16 @@ def total_work_per_house(readings: DataFrame, folder: str, every: str | None = N
     """Keep every house's energy use current.
 
     Spark cannot chain two updating aggregations. So the stream keeps each plug's counter range in a
-    table, from which the houses of the changed plugs are added up anew.
+    table that is partitioned by house, and the houses of the changed partitions are added up anew.
     """
     spark = readings.sparkSession
     totals = plug_totals(valid_readings(readings, WORK))
-    plugs = KeyedTable(spark, f"{folder}/plugs", totals.schema, PLUG)
+    plugs = KeyedTable(spark, f"{folder}/plugs", totals.schema, PLUG, key_bucket("house_id"))
     houses = KeyedTable(spark, f"{folder}/result", house_work(totals).schema, ["house_id"])
 
     def update(changed: DataFrame) -> None:
-        changed_houses = plugs.upsert(changed).select("house_id").distinct()
-        houses.upsert(house_work(plugs.read().join(changed_houses, "house_id", "semi")))
+        touched = plugs.upsert(changed)
+        houses.upsert(house_work(plugs.read(touched.__contains__)))
 
     return LiveTable(for_each_change(totals, update, f"{folder}/checkpoint", every), houses)
 
@@ -70,17 +70,23 @@ def sliding_house_load(
             F.max("value").alias("max_load"),
         )
     )
-    return maintain(windows, ["house_id", "window_start"], folder, every)
+    return maintain(windows, ["house_id", "window_start"], folder, every, by_day_of="window_start")
 
 
-def _history_around(history: VersionedTable, rows: DataFrame, margin_s: int = 0) -> DataFrame:
-    """The day partitions of a history that lie within ``margin_s`` of any of the rows."""
+def _related_history(history: VersionedTable, probes: DataFrame, key: Column) -> DataFrame:
+    """A superset of the rows of a history that share their day and their ``key``, a hash, with a probe.
+
+    Only the probes' days are read. Unless the probes are too many to broadcast their keys, the other
+    rows of those days go no further than the scan.
+    """
     if not history.exists():
         return history.read()
-    around = F.array(*(utc_date(shift_time("measured_at", s)) for s in (-margin_s, 0, margin_s)))
-    days = {day for (day,) in rows.select(F.explode(around)).distinct().collect()}
-    undated = F.isnull("day") & F.lit(None in days)
-    return history.read().where(F.col("day").isin(days - {None}) | undated)
+    days = probes.select(utc_date("measured_at").cast("string")).distinct().collect()
+    of_days = history.read({day or "" for (day,) in days}.__contains__)
+    keys = probes.select(key.alias("wanted")).distinct()
+    if join_strategy(keys) != "broadcast":
+        return of_days
+    return of_days.join(F.broadcast(keys), key == F.col("wanted"), "semi")
 
 
 def deduplicate_readings(readings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -88,7 +94,7 @@ def deduplicate_readings(readings: DataFrame, folder: str, every: str | None = N
 
     Without a watermark, ``dropDuplicates`` would keep a second copy of all readings as state and
     shuffle every repeat. Here the sink is the memory: a batch drops its own repeats map-side, then
-    checks the rest against only the days it touches.
+    checks the rest against only the stored readings with the same hash.
     """
     dated = require_present(readings, *PLUG).select(
         *READING_IDENTITY, utc_date("measured_at").alias("day")
@@ -97,8 +103,9 @@ def deduplicate_readings(readings: DataFrame, folder: str, every: str | None = N
     is_repeat = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in READING_IDENTITY))
 
     def append_new(rows: DataFrame, batch: Batch) -> None:
-        seen = _history_around(sink, rows).alias("seen")
-        sink.append(rows.distinct().alias("new").join(seen, is_repeat, "anti"), batch)
+        with cached(rows.distinct()) as new:
+            seen = _related_history(sink, new, F.xxhash64(*READING_IDENTITY))
+            sink.append(new.alias("new").join(seen.alias("seen"), is_repeat, "anti"), batch)
 
     return LiveTable(for_each_batch(dated, append_new, f"{folder}/checkpoint", every), sink)
 
@@ -138,10 +145,14 @@ def pair_load_and_work(
     usable = timed_readings(readings, LOAD, WORK).select(*PLUG, "property", "measured_at", "value")
     history = VersionedTable(spark, f"{folder}/history", _count_copies(usable).schema, "day")
     sink = VersionedTable(spark, f"{folder}/result", _PAIRS)
+    period = F.xxhash64(*PLUG, floor_time("measured_at", within_s))
+    around = F.explode(F.array(*(shift_time("measured_at", seconds) for seconds in (-within_s, 0, within_s))))
 
     def append_pairs(rows: DataFrame, batch: Batch) -> None:
-        with cached(_count_copies(rows)) as new:
-            old = _history_around(history, new, within_s)
+        with (
+            cached(_count_copies(rows)) as new,
+            cached(_related_history(history, new.withColumn("measured_at", around), period)) as old,
+        ):
             both = new.unionByName(old)
             pairs = _counted_pairs(new, both, within_s).unionByName(_counted_pairs(old, new, within_s))
             most_copies = both.agg(F.max("count")).first()[0] or 1

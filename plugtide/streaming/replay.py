@@ -39,9 +39,9 @@ def replay_stream(
     every: str | None = None,
 ) -> Replay:
     """Publish the valid lines of each new file, and keep the others in the quarantine table."""
-    parsed = parse_plug_lines(stream_plug_lines(spark, folder, files_per_batch))
-    messages = broker.publisher(plug_messages(good_readings(parsed), publisher))
-    quarantined = bad_lines(parsed).writeStream.format("parquet").option("path", quarantine)
+    lines = stream_plug_lines(spark, folder, files_per_batch)
+    messages = broker.publisher(plug_messages(good_readings(parse_plug_lines(lines)), publisher))
+    quarantined = bad_lines(lines).writeStream.format("parquet").option("path", quarantine)
     return Replay(
         start(messages, f"{checkpoint}/messages", every),
         start(quarantined, f"{checkpoint}/quarantine", every),

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plugtide.functions.times import utc_date
 from plugtide.session import set_defaults
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
@@ -74,13 +75,15 @@ def for_each_change(
 
 
 def maintain(
-    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None = None
+    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None, by_day_of: str | None = None
 ) -> LiveTable:
     """Upsert a streaming aggregation into ``folder/result``, with ``folder/checkpoint`` beside it.
 
-    A changed group carries its totals so far, so writing a batch twice does no harm.
+    A changed group carries its totals so far, so writing a batch twice does no harm. A table that grows
+    with time is partitioned ``by_day_of`` one of its keys, and a batch rewrites only the days it changes.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/result", aggregate.schema, keys)
+    part = utc_date(by_day_of) if by_day_of else None
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/result", aggregate.schema, keys, part)
     return LiveTable(for_each_change(aggregate, table.upsert, f"{folder}/checkpoint", every), table)
 
 

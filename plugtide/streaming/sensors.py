@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugtide.functions.times import HOUR, MINUTE, floor_time, shift_time
+from plugtide.functions.times import HOUR, MINUTE, floor_time, shift_time, utc_date
 from plugtide.operators.readings import sensor_values, with_instants
 from plugtide.operators.sessions import SESSION_GAP_S, merge_spans, reading_spans
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.schemas import SENSOR
 from plugtide.scratch import cached
-from plugtide.sources.tables import DELETED, Batch, KeyedTable
+from plugtide.sources.tables import Batch, KeyedTable
 from plugtide.streaming.runner import LiveTable, for_each_batch, maintain
 
 ALERT_AFTER_BREACHES = 3
@@ -33,7 +33,7 @@ def sensor_windows(
             F.max("value").alias("max_value"),
         )
     )
-    return maintain(windows, keys, folder, every)
+    return maintain(windows, keys, folder, every, by_day_of="window_start")
 
 
 def latest_values(readings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -67,7 +67,7 @@ def range_alerts(
         )
         .where(F.col("breaches") >= min_breaches)
     )
-    return maintain(alerts, [*SENSOR, "hour_start"], folder, every)
+    return maintain(alerts, [*SENSOR, "hour_start"], folder, every, by_day_of="hour_start")
 
 
 def publisher_sessions(
@@ -76,18 +76,24 @@ def publisher_sessions(
     """Keep each device's publishing runs, extending and joining them when late rows come.
 
     Spark's ``session_window`` either drops late rows or rewrites all sessions with every batch.
-    Here a batch is merged with just the stored sessions that it can reach.
+    Here a batch is merged with just the stored sessions that it can reach. They are partitioned by
+    the day of their end, so the days before the batch's earliest row are not even read.
     """
     device, keys = ["device_id"], ["device_id", "started_at"]
-    table = KeyedTable(readings.sparkSession, f"{folder}/result", _SESSIONS, keys)
+    last_day = F.unix_date(utc_date("ended_at"))
+    table = KeyedTable(readings.sparkSession, f"{folder}/result", _SESSIONS, keys, last_day)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         with cached(reading_spans(rows, device, gap_s)) as spans:
-            reach = spans.groupBy(device).agg(shift_time(F.min("started_at"), -gap_s).alias("reach"))
-            reached = table.read().join(reach, device).where("ended_at >= reach").drop("reach")
-            merged = merge_spans(spans.unionByName(reached), device, gap_s)
-            changes = merged.join(reached.select(keys), keys, "full")
-            table.upsert(changes.withColumn(DELETED, F.isnull("readings")), batch)
+            reach = spans.groupBy(device).agg(
+                shift_time(F.min("started_at"), -gap_s).alias("since"),
+                shift_time(F.max("ended_at"), gap_s).alias("until"),
+            )
+            if (first_day := reach.agg(F.unix_date(utc_date(F.min("since")))).first()[0]) is None:
+                return
+            recent = table.read(lambda day: int(day) >= first_day).join(broadcast_if_small(reach), device)
+            with cached(recent.where("ended_at >= since AND started_at <= until").select(spans.columns)) as reached:
+                table.upsert(merge_spans(spans.union(reached), device, gap_s), batch, removed=reached)
 
     instants = with_instants(readings).select("device_id", "measured_at")
     return LiveTable(for_each_batch(instants, merge, f"{folder}/checkpoint", every), table)

@@ -70,6 +70,21 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def executed_steps(rows: DataFrame) -> list[tuple[str, int]]:
+    """Run the plan; return the name of each step that ran, with the rows that it wrote to a shuffle."""
+
+    def walk(step):
+        name, written = step.nodeName(), step.metrics().get("shuffleRecordsWritten")
+        yield name, written.get().value() if written.isDefined() else 0
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from walk(step.executedPlan() if name == "AdaptiveSparkPlan" else step.plan())
+        for number in range(step.children().size()):
+            yield from walk(step.children().apply(number))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def _order(row: tuple):
     """Exact values first, so that rounding error in a double cannot swap two different keys."""
 

@@ -45,9 +45,12 @@ def test_from_recordings_to_energy_tables_step_by_step(spark, run, tmp_path, cap
     run("copy-shards TMP/store TMP/copy")
     assert "readings_shard5" in run("shard-counts TMP/copy")
     assert "20.0" in run("energy TMP/copy TMP/results --write-mode overwrite --reduce-tasks 8")
-    run("table TMP/results/total_work_per_house --compact --export TMP/plain")
-    assert "table_version=1" in caplog.text
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), [(7, 4.0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/results/total_work_per_house"), [(7, 4.0)])
+
+    run("table TMP/copy --compact")
+    run("copy-shards TMP/store TMP/copy --pattern 'typo*'")
+    assert "|plug|4" in run("reading-tables TMP/copy TMP/dataset")
+    assert "20.0" in run("query hourly_house_load TMP/dataset")
 
 
 @pytest.mark.usefixtures("recordings")
@@ -59,6 +62,8 @@ def test_from_recordings_to_energy_tables_step_by_step(spark, run, tmp_path, cap
         ("refresh-energy DATA/plug_readings.parquet TMP/table --before 2025-03-04", "2025-03-03"),
         ("report DATA/result_files.parquet TMP/report", "M10_R2_E5"),
         ("upsert-replica DATA/stored_documents.parquet TMP/replica", "inserted"),
+        ("export DATA/stored_documents.parquet TMP/dump --set-aside TMP/aside", "readings_shard1"),
+        ("sensors-to-levels DATA/sensor_readings.parquet TMP/job --topic everything", "everything"),
         ("deduplicate DATA/stored_documents.parquet TMP/clean", "copies"),
         ("backfill DATA/broker_messages.parquet --store TMP/s --rejects TMP/r", "already_stored"),
         ("live topic-throughput DATA/broker_messages.parquet TMP/job", "plug-sensors"),
@@ -83,15 +88,19 @@ def test_publishers_fill_their_broker(spark, run, awkward_dir, tmp_path):
     run("publish-sensors DATA/sensor_readings.parquet DATA/publisher_configs.parquet --broker TMP/s")
     typed = [row for row in table_rows(awkward_dir, "sensor_readings") if row[1]]
     assert spark.read.parquet(f"{tmp_path}/s").count() == len(typed)
+    run("publish-sensors DATA/sensor_readings.parquet --broker TMP/t --topic-mode per-sensor --key-strategy device")
+    sent = spark.read.parquet(f"{tmp_path}/t").selectExpr("string(key)", "topic")
+    assert_same_rows(sent, [row[:2] for row in typed])
 
 
 def test_requests_and_records_share_a_store(spark, run, tmp_path):
     def documents():
         return read_documents(spark, f"{tmp_path}/store").count()
 
-    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store --load-id monday")
+    load = "ingest-requests DATA/ingest_requests.parquet --store TMP/store --quarantine TMP/q --load-id monday"
+    run(load)
     from_requests = documents()
-    run("ingest-requests DATA/ingest_requests.parquet --store TMP/store --load-id monday")
+    run(load)
     assert documents() == from_requests > 0
     run(
         "relay DATA/broker_messages.parquet --broker TMP/topics --checkpoint TMP/c "

@@ -9,8 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import datasource
 
+from plugtide.errors import DataError
 from plugtide.operators.inspection import latest
+from plugtide.operators.shards import count_shards
 from plugtide.operators.topics import Subscription
+from plugtide.plans import maintenance
 from plugtide.plans.end_to_end import relay
 from plugtide.plans.energy import analyze_energy
 from plugtide.schemas import BROKER_MESSAGES
@@ -52,9 +55,7 @@ def stand_in(format_name, root):
         def read(self, partition):
             for row in stored(self.options):
                 if "aggregation.pipeline" in self.options:
-                    row["doc_id"] = row["_id"]
-                measure = row.get("property")
-                row["property"] = None if measure is None else float(measure)
+                    row = {"doc_id": row.pop("_id"), "doc": json.dumps(row)}
                 yield tuple(map(row.get, self.names))
 
     class LogReader(Endpoint, datasource.DataSourceStreamReader):
@@ -97,7 +98,43 @@ def stand_in(format_name, root):
 
 def written(folder):
     parts = [json.loads(file.read_text()) for file in folder.glob("*.json")]
-    return parts[0]["options"], [row for part in parts for row in part["rows"]]
+    return parts and parts[0]["options"], [row for part in parts for row in part["rows"]]
+
+
+class StandInServer:
+    """The few database commands that the library sends, on the files of the stand-in data source."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def documents(self, database, collection):
+        return written(self.root / database / collection)[1]
+
+    def store(self, database, collection, documents):
+        (self.root / database / collection).mkdir(parents=True, exist_ok=True)
+        (self.root / database / collection / "all.json").write_text(json.dumps({"options": {}, "rows": documents}))
+
+    def run(self, database, command):
+        (verb, collection), *_ = command.items()
+        if verb == "listCollections":
+            names = [{"name": folder.name} for folder in self.root.glob(f"{database}/*")]
+            return {"cursor": {"id": 0, "firstBatch": names}}
+        rows = self.documents(database, collection)
+        if verb == "aggregate":
+            match, _, output = command["pipeline"]
+            target = output.get("$out") or output["$merge"]["into"]
+            old = [] if "$out" in output else self.documents(database, target)
+            new = [json.loads(r["doc"]) | {"_id": r["doc_id"]} for r in rows if r.items() >= match["$match"].items()]
+            self.store(database, target, list({document["_id"]: document for document in old + new}.values()))
+        return {"values": list({row["shard"] for row in rows})}
+
+
+@pytest.fixture
+def server(spark, tmp_path, monkeypatch):
+    server = StandInServer(tmp_path)
+    spark.dataSource.register(stand_in("mongodb", str(tmp_path)))
+    monkeypatch.setattr(MongoDatabase, "command", lambda database, _, command: server.run(database.name, command))
+    return server
 
 
 def test_a_location_chooses_the_kind_of_broker():
@@ -119,13 +156,15 @@ def test_a_pattern_wins_over_a_topic_list(subscription, expected):
     assert options == {"kafka.bootstrap.servers": "a:1"} | common | expected
 
 
-def test_start_offsets_become_an_assignment(frame):
-    rows = [("a", 1, 2**40), ("a", 0, 5), ("other", 0, 1)]
+def test_a_resumed_consumer_keeps_its_subscription_and_its_uncommitted_partitions(frame, monkeypatch):
+    partitions = [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("other", 0)]
+    monkeypatch.setattr(KafkaBroker, "partitions", lambda *_: partitions)
+    rows = [("a", 1, 2**40), ("a", 0, 5), ("other", 0, 1), ("deleted", 0, 1)]
     offsets = frame(rows, "topic string, partition_no bigint, start_offset bigint")
-    consumer = Consumer(Subscription.of(topics="a"), offsets=offsets)
+    consumer = Consumer(Subscription.of(topics="a,b,deleted"), offsets=offsets)
     options = KafkaBroker("a:1").consumer_options(consumer)
-    assert json.loads(options["assign"]) == {"a": [0, 1]}
-    assert json.loads(options["startingOffsets"]) == {"a": {"0": 5, "1": 2**40}}
+    assert options["subscribe"] == "a,b,deleted" and "assign" not in options
+    assert json.loads(options["startingOffsets"]) == {"a": {"0": 5, "1": 2**40, "2": -1}, "b": {"0": -1}}
 
 
 def test_an_unknown_start_is_refused():
@@ -141,10 +180,9 @@ def test_the_database_comes_from_the_uri_which_stays_out_of_logs():
     assert MongoDatabase("mongodb://a:1").options("c")["database"] == "sensors"
 
 
-def test_records_travel_through_a_broker_into_a_database(spark, frame, tmp_path, monkeypatch):
+def test_records_travel_through_a_broker_into_a_database(spark, frame, server, tmp_path, monkeypatch):
     monkeypatch.setattr(KafkaBroker, "source_format", "stand_in_broker")
-    for name in ("stand_in_broker", "mongodb"):
-        spark.dataSource.register(stand_in(name, str(tmp_path)))
+    spark.dataSource.register(stand_in("stand_in_broker", str(tmp_path)))
     reading = {"house_id": 1, "household_id": 2, "plug_id": 3, "property": 1}
     payloads = [json.dumps(reading | {"value": value}).encode() for value in (10.0, "30")]
     records = frame([("t", 0, 0, b"k", p, at(0)) for p in [*payloads, b"text"]], BROKER_MESSAGES)
@@ -157,14 +195,32 @@ def test_records_travel_through_a_broker_into_a_database(spark, frame, tmp_path,
     assert len(messages) == 3
     wanted = {"kafka.acks": "1", "kafka.retries": "2", "kafka.compression.type": "zstd"}
     assert options.items() >= wanted.items()
-    options, documents = written(tmp_path / "plant" / "only")
-    assert options["operationtype"] == "replace"
+    documents = server.documents("plant", "only")
+    assert [document["sensorType"] for document in documents] == ["k"] * 3
     assert len({document["_id"] for document in documents}) == 3
 
-    newest = latest(read_documents(spark, "mongodb://db/plant", ["only"]), 1)
+    newest = latest(read_documents(spark, "mongodb://db/plant"), 1)
     assert newest.first().doc_id == max(document["_id"] for document in documents)
 
     summary = analyze_energy(spark, "mongodb://db/plant", "only,unused", "mongodb://db")
     assert_same_rows(summary, [(1, 0, 20.0, None)])
     _, plugs = written(tmp_path / "analytics" / "avg_load_per_plug")
     assert plugs == [{"house_id": 1, "household_id": 2, "plug_id": 3, "avg_load": 20.0}]
+
+
+def test_maintenance_covers_every_collection_of_a_database(spark, server):
+    names = ["readings", "readings_shard1", "readings_shard6"]
+    for name in [*names, "system.views"]:
+        server.store("old", name, [{"_id": name, "source": "lab"}])
+    for name in ("readings_shard2", "readings_shard6", "notes"):
+        server.store("new", name, [{"_id": "stale"}])
+
+    copy = maintenance.copy_shards(spark, "mongodb://db/old", "mongodb://db/new")
+    assert_same_rows(count_shards(copy), [("notes", 1), ("readings_shard1", 1), ("readings_shard6", 1)])
+    assert server.documents("new", "readings_shard6") == [{"_id": "readings_shard6", "source": "lab"}]
+
+    moved = maintenance.reshard(spark, "mongodb://db/old", "mongodb://db/even", ["only"])
+    assert_same_rows(moved.select("old_shard"), [(name,) for name in names])
+    assert len(server.documents("even", "only")) == 3
+    with pytest.raises(DataError, match="into another"):
+        maintenance.reshard(spark, "mongodb://db/old", "mongodb://db/old", ["only"])

@@ -11,9 +11,10 @@ from plugtide.errors import DataError
 from plugtide.plans import reports, training
 from plugtide.queries import experiments as queries
 from plugtide.schemas import RESULT_FILES
+from plugtide.sources.text_files import read_result_files
 from tests import awkward_data
 from tests.brute_force import grouped, result_files
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, table_rows, write_rows
 
 
 def files_in(data_dir):
@@ -131,6 +132,24 @@ def test_a_folder_of_files_becomes_one_sorted_csv(spark, tmp_path, caplog):
     assert "Skipping results_f.csv" in caplog.text
 
 
+def test_a_report_can_be_rerun_and_warns_of_every_skipped_file(spark, tmp_path, caplog):
+    header = "m,iter_total_s,mapreduce_s\n"
+    for seconds, unreadable in ((1, 0), (2, 1001)):
+        files = [("results_ok.csv", f"{header}3,{seconds},1"), ("results_label.csv", f"{header}x,1,1")]
+        files += [(f"results_{n}.csv", f"{header}1,1,1,1") for n in range(unreadable)]
+        reports.full_report(spark, write_rows(tmp_path / "in.parquet", files, RESULT_FILES), f"{tmp_path}/out")
+    written = spark.read.csv(f"{tmp_path}/out_iter_total_percentiles", header=True)
+    assert_same_rows(written.select("experiment", "p50"), [("M3", "2.0")])
+    assert spark.read.parquet(f"{tmp_path}/out_ecdf").count() == 2
+    assert caplog.text.count("more fields than the header") == 1001
+    assert "Skipping results_label.csv" in caplog.text
+
+
+def test_a_file_of_zero_bytes_is_there(spark, tmp_path):
+    files = {"results_a b+%.csv": "", "results_é +.csv": "m\n1"}
+    assert_same_rows(read_result_files(spark, write_files(tmp_path / "in", files)), list(files.items()))
+
+
 def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"results_1.csv": "﻿m,iter_total_s,mapreduce_s\n3,1,1"})
     assert reports.percentile_report(spark, folder, str(tmp_path / "out")).first().experiment == "M3"

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plugtide.functions import json_values, numbers, text, times
 from tests import brute_force
-from tests.support import assert_same_json, at, rows_of
+from tests.support import at, rows_of
 
 in_batches = settings(
     max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -70,13 +71,33 @@ def test_only_whole_strict_json_parses(frame, texts):
 
 
 @in_batches
-@given(many(json_texts | spliced("[", "]", ",", '"', '\\"', "1", ".0", "0", "e1", "-")))
-def test_floats_stay_floats_and_strings_stay_untouched(frame, texts):
-    texts = [*texts, '[1.0,"2.0 \\" 3.0",-0.00,4.05,5.0e1,6]', json.dumps(["a.0\n", 1.5] * 50_000 + [1.0])]
-    rows = frame([(t,) for t in texts], "text string")
-    parsed = json_values.with_json(rows, json_values.keeping_floats("text"), "value")
-    for source, printed in rows_of(parsed.select("text", F.to_json("value"))):
-        assert_same_json(brute_force.strict_json(printed), brute_force.strict_json(source))
+@given(many(json_texts | spliced(*'[]{},:"1-\\', "\\u0000", "\\u0001", "\\ud83d", "u0000", ".0", "0", "e1")))
+def test_shielded_scalars_come_back_exactly(frame, texts):
+    def exact(text):
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode)
+
+    texts = [*texts, '[1.0,"2.0 \\" 3.0",-0.00,5.0e1,1e999]', json.dumps(["a.0\n", 1.5] * 50_000), "9" * 1200]
+    texts += ["{1:2}", "[01]", r'{"\u00001": "\u00002", "\\u0001": ["\"\u0000\u00010041\\\ud83d"]}']
+    parsed = json_values.with_json(frame([(t,) for t in texts], "text string"), json_values.shielded("text"), "value")
+    for source, printed in rows_of(parsed.select("text", json_values.unshielded_json("value"))):
+        is_valid = brute_force.strict_json(source) is not brute_force.NOT_JSON
+        assert exact(printed) == exact(source) if is_valid else printed is None, source
+
+
+def test_parsing_does_not_change_the_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    with pytest.raises(RuntimeError, match="allowDuplicateKeys"):
+        json_values.with_json(plain.range(1), F.lit("1"), "value")
+
+
+def test_whole_parts_are_exact(apply):
+    nines = "9" * 30
+    texts = [f"1.{nines}", f"-0.{nines}", f"1{nines}e-30", f"0.001{nines}e3", f"{2**63 - 1}.{nines}", str(2**63)]
+    texts += ["1e-400", f"1.{'0' * 30}1", "1.000", "-20", "2e1", "0", "-0.0e5", ".5", "+7.", str(-(2**63))]
+    wholes = [brute_force.within_bits(int(Decimal(text)), 64) for text in texts]
+    assert apply(numbers.truncate_decimal, texts) == wholes
+    assert apply(numbers.whole_decimal, texts) == [w if w == Decimal(t) else None for w, t in zip(wholes, texts)]
 
 
 def test_strip_removes_unicode_space_at_the_ends_only(apply):

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plugtide.operators.intake import document_id, record_documents
+from plugtide.operators.intake import bulk_documents, document_id, record_documents, single_documents
 from plugtide.operators.normalize import find_rejects
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.operators.topics import Subscription
@@ -24,7 +24,7 @@ from plugtide.sources.store import DocumentStore
 from plugtide.sources.tables import Batch, KeyedTable
 from plugtide.streaming.ingest import Destination, ingest_stream, resume_group
 from plugtide.streaming.runner import run_until
-from tests.brute_force import Record, envelope, grouped, lineage_in, only, strict_json, with_defaults
+from tests.brute_force import NOT_JSON, Record, envelope, grouped, lineage_in, only, strict_json, with_defaults
 from tests.support import assert_same_json, assert_same_rows, at, rows_of, table_rows, write_rows
 
 # Made up for the tests: a payload whose `_meta` leaves no place for the lineage.
@@ -139,6 +139,44 @@ def test_bulk_receipts_count_objects_and_refuse_other_bodies(spark, data_dir):
     assert_same_rows(queries.bulk_receipts(spark, data_dir), expected)
 
 
+def test_whatever_is_not_stored_is_quarantined(spark, data_dir):
+    expected = []
+    for n, route, body, _ in table_rows(data_dir, "ingest_requests"):
+        value, kind = strict_json(body), {"/update_data": dict, "/bulk_update": list}.get(route)
+        if type(value) is not kind and (kind or body):
+            reason = "empty" if not body else "malformed" if value is NOT_JSON else "wrong_type"
+            expected.append((n, None, route, reason if kind else "wrong_route", body, None))
+        elif kind is list:
+            others = [(item_no, item) for item_no, item in enumerate(value) if type(item) is not dict]
+            expected += [(n, item_no, route, "item_not_object", None, json.dumps(item)) for item_no, item in others]
+    found = rows_of(queries.quarantine_request_bodies(spark, data_dir))
+    assert_same_rows([(*row, item and json.dumps(json.loads(item))) for *row, item in found], expected)
+
+
+def test_no_body_vanishes_at_the_limits_of_the_parser(spark, frame, tmp_path):
+    refused = ['{"a": ' * 1001 + "1" + "}" * 1001, json.dumps({"k" * 60_000: 1})]
+    bodies = [("/update_data", body) for body in refused] + [("/bulk_update", f"[{{}}, {refused[0]}]")]
+    rows = [(n, *request, at(0)) for n, request in enumerate([*bodies, ("/update_data", f'{{"n": {"7" * 1200}}}')])]
+    store = DocumentStore(spark, f"{tmp_path}/store")
+    requests.ingest_requests(frame(rows, INGEST_REQUESTS), store, f"{tmp_path}/quarantine")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("route", "body"), bodies)
+    assert store.read().where(f"contains(doc, ':{'7' * 1200}')").count() == 1
+
+
+def test_values_are_stored_as_they_were_sent(frame):
+    members = ['"value":1e999', f'"n":{"1234567890" * 4}1', r'"half":"\ud83d"', '"price":1.50', r'"\u0000":"\u00001"']
+    sent = ",".join(members)
+    bodies = ["{" + sent + extra + "}" for extra in ("", ',"_meta":{"x":1}', ',"twice":1,"twice":2')]
+    records = frame([("t", 0, n, b"\x001", b.encode(), at(0)) for n, b in enumerate(bodies)], BROKER_MESSAGES)
+    posted = [(0, "/update_data", bodies[2], at(0)), (1, "/bulk_update", f"[{bodies[0]}]", at(0))]
+    posts = frame(posted, INGEST_REQUESTS)
+    stored = [record_documents(records), single_documents(posts), bulk_documents(posts)]
+    texts = [text for documents in stored for (text,) in rows_of(documents.select("doc"))]
+    assert len(texts) == 5 and texts[0].startswith("{" + sent)
+    assert all(member in text and text.count("twice") < 2 for text in texts for member in members)
+    assert [json.loads(text)["_meta"]["kafka"]["key"] for text in texts[:3]] == ["\x001"] * 3
+
+
 def test_a_batch_of_requests_reports_its_documents_and_goes_in_once(spark, frame, tmp_path):
     store = DocumentStore(spark, str(tmp_path))
     rows = frame([(1, "/bulk_update", '[{"value": 1}, 2, null, {}]', at(0))], INGEST_REQUESTS)

@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from plugtide.functions import evaluation
 from plugtide.operators import energy
+from plugtide.operators.plug_lines import bad_lines
 from plugtide.queries import all_queries
 from plugtide.sources.dataset import read_table, table_path
 from plugtide.sources.store import DocumentStore, read_shards
+from tests.support import executed_steps
 
 
 def plan_of(rows) -> str:
@@ -48,14 +49,12 @@ def test_a_promoted_store_is_read_by_shard_and_without_its_json(spark, awkward_d
 @pytest.mark.parametrize(
     "name",
     [
-        "normalize_messages",
         "infer_sensor_types",
         "bulk_receipts",
         "type_plug_documents",
         "preview_documents",
         "energy_from_documents",
         "latest_document_per_source",
-        "lost_offset_ranges",
     ],
 )
 def test_json_is_parsed_once_and_in_the_jvm(query_plan, name):
@@ -90,10 +89,29 @@ def test_top_plugs_are_cut_before_their_shuffle(query_plan):
     assert nodes(query_plan("top_plugs_per_house"), "WindowGroupLimit") == 2
 
 
-def test_only_input_with_too_few_splits_is_spread(spark, sample_dir, monkeypatch):
-    documents = read_table(spark, sample_dir, "stored_documents")
-    assert evaluation.spread(documents) is documents
-    monkeypatch.setattr(evaluation, "_PARSED_BYTES_PER_TASK", 1000)
-    assert nodes(plan_of(evaluation.spread(documents)), "Exchange") == 1
-    monkeypatch.setattr(evaluation, "_SMALLEST_SPLIT_BYTES", 100)
-    assert evaluation.spread(documents) is documents
+def test_a_record_is_parsed_again_only_to_merge_a_lineage_or_drop_duplicate_keys(query_plan):
+    plan = query_plan("normalize_messages")
+    assert plan.count("parseJson") - plan.count("parseJson(regexp_replace") == 1
+    assert "Python" not in plan and nodes(plan, "Exchange") == 0
+
+
+def test_plain_lines_are_sorted_out_before_the_search_for_bad_ones_parses_any(spark, awkward_dir):
+    plan = plan_of(bad_lines(read_table(spark, awkward_dir, "plug_lines")))
+    assert plan.index("NOT RLIKE(line_text") < plan.index("split(line_text")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_energy_with_resets",
+        "time_weighted_load",
+        "plug_reporting_gaps",
+        "resample_plug_load",
+        "lost_offset_ranges",
+    ],
+)
+def test_neighbours_cost_one_scan_and_two_full_shuffles(spark, sample_dir, name):
+    steps = executed_steps(all_queries()[name](spark, sample_dir))
+    shuffled = [rows for step, rows in steps if step == "Exchange"]
+    assert sum(rows > max(shuffled) / 4 for rows in shuffled) == 2
+    assert sum(step.startswith("Scan") for step, _ in steps) == 1

@@ -8,18 +8,24 @@ import statistics
 import pytest
 
 from plugtide.errors import DataError
-from plugtide.operators.messages import Publisher, decode_plug_messages
+from plugtide.operators import sensor_specs
+from plugtide.operators.load_curves import hourly_house_load
+from plugtide.operators.messages import Publisher, Routing, decode_plug_messages, route_sensor_readings
 from plugtide.operators.plug_lines import PLUG_FILE_FIELDS, replay_extents
+from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.plans import end_to_end, publishing
+from plugtide.plans.readings import write_reading_tables
+from plugtide.queries import live, loads
 from plugtide.queries import publishing as queries
-from plugtide.schemas import PLUG_LINES
+from plugtide.schemas import PLUG_LINES, PUBLISHER_CONFIGS, SENSOR_READINGS
 from plugtide.sources.broker import FolderBroker
-from plugtide.sources.dataset import read_table
+from plugtide.sources.dataset import read_table, table_path
+from plugtide.sources.store import read_shards
 from plugtide.sources.text_files import read_plug_lines
 from plugtide.streaming.replay import replay_stream
 from tests import awkward_data
 from tests.brute_force import grouped, is_finite, plug_line
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import START, assert_same_rows, plug_reading, rows_of, run_sql, table_rows, write_dataset
 
 GOOD, BAD = "1,1000,10.0,1,2,3,4", "1,1000,ten,1,2,3,4"
 
@@ -168,6 +174,43 @@ def test_a_rerun_of_the_whole_way_stores_no_line_twice(spark, tmp_path, monkeypa
     assert_same_rows(end_to_end.house_overview(spark, folder), expected_houses(readings))
 
 
+def test_ingested_lines_give_the_hourly_load_of_the_lines(spark, sample_dir, tmp_path):
+    end_to_end.plug_files_to_energy(spark, table_path(sample_dir, "plug_lines"), f"{tmp_path}/job")
+    write_reading_tables(spark, f"{tmp_path}/job/store", f"{tmp_path}/ingested")
+
+    dated = [reading for reading in recorded(sample_dir) if reading[1].isdigit()]
+    rows = [plug_reading(int(r[1]) - START.timestamp(), r[2], r[3], r[:3:-1]) for r in dated]
+    expected = run_sql(write_dataset(tmp_path / "direct", {"plug_readings": rows}), loads.HOURLY_HOUSE_LOAD_SQL)
+    assert expected.num_rows > 0
+    assert_same_rows(loads.hourly_house_load(spark, f"{tmp_path}/ingested"), expected)
+    assert_same_rows(hourly_house_load(read_shards(spark, f"{tmp_path}/job/store", DEFAULT_SHARDS)), expected)
+
+
+def test_ingested_sensor_readings_give_the_windows_of_the_readings(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        end_to_end.sensor_readings_to_levels(spark, table_path(awkward_dir, "sensor_readings"), f"{tmp_path}/job")
+    write_reading_tables(spark, f"{tmp_path}/job/store", f"{tmp_path}/ingested")
+    expected = run_sql(awkward_dir, live.STREAM_SENSOR_WINDOWS_SQL)
+    assert_same_rows(live.stream_sensor_windows(spark, f"{tmp_path}/ingested"), expected)
+
+
+def test_a_devices_own_settings_win_over_the_jobs(frame):
+    readings = frame([(device, "temp", 1.0, None, None, "site") for device in "abc"], SENSOR_READINGS)
+    settings = [("a", None, "shared", None, None, None), ("b", None, None, "sensor", None, None)]
+    configs = frame(settings, PUBLISHER_CONFIGS)
+    routed = route_sensor_readings(readings, configs, Routing("all", "per-sensor", "device"))
+    assert_same_rows(routed.select("topic", "msg_key"), [("all", "a"), ("temp", "temp"), ("temp", "c")])
+
+
+def test_rates_are_read_loosely_and_a_huge_burst_is_not_taken_for_one(frame):
+    entries = [{"name": "a", "hz": "2.5", "burst": 3e9}, {"name": "b", "hz": False, "burst": "2.9"}]
+    entries.append({"name": "c", "hz": " 2"})
+    configs = frame([("d", None, None, None, None, json.dumps({"sensors": entries}))], PUBLISHER_CONFIGS)
+    expected = [("d", "a", 2.5, 3e9), ("d", "b", 0.0, 2.0), ("d", "c", 1.0, 1.0)]
+    assert_same_rows(sensor_specs.requested_rates(configs), expected)
+    assert_same_rows(sensor_specs.profile_entries(configs).select("burst"), [(None,), (1,), (1,)])
+
+
 def test_sensor_readings_follow_their_devices_settings(spark, data_dir, tmp_path):
     settings = {row[0]: row[2:4] for row in table_rows(data_dir, "publisher_configs")}
     expected = []

@@ -1,5 +1,6 @@
 """Inspecting and maintaining document stores."""
 
+import gzip
 import json
 from collections import Counter
 
@@ -8,13 +9,15 @@ import pytest
 from plugtide.errors import DataError
 from plugtide.operators import inspection, promotion, shards
 from plugtide.plans import maintenance
+from plugtide.plans.readings import write_reading_tables
 from plugtide.queries import store as queries
 from plugtide.schemas import DOCUMENTS, PLUG
 from plugtide.sources.dataset import read_table, table_path
+from plugtide.sources.dump import JsonDump
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.store import DocumentStore, read_documents
-from tests.brute_force import loose_number, only, strict_json, within_bits
-from tests.support import assert_same_rows, rows_of, run_sql, table_rows
+from tests.brute_force import instant_in, integer_in, loose_number, only, strict_json, within_bits
+from tests.support import assert_same_rows, at, rows_of, run_sql, table_rows, write_rows
 
 
 def bodies_in(data_dir):
@@ -34,18 +37,84 @@ def replica(spark, awkward_dir, tmp_path, request):
     return store
 
 
+def plug_fields(body):
+    *ids, measure, value = (loose_number(body.get(k)) for k in (*PLUG, "property", "value"))
+    ids = [None if number is None else within_bits(int(number), 64) for number in ids]
+    is_whole = measure is not None and measure == int(measure)
+    return *ids, within_bits(int(measure), 32) if is_whole else None, None if value is None else float(value)
+
+
 def test_plug_fields_are_typed_from_numbers_strings_and_booleans(spark, data_dir):
-    expected = []
-    for doc_id, shard, body in bodies_in(data_dir):
-        if body.keys() & {*PLUG, "property"}:
-            *ids, measure, value = (loose_number(body.get(k)) for k in (*PLUG, "property", "value"))
-            ids = [None if number is None else within_bits(int(number), 64) for number in ids]
-            is_whole = measure is not None and measure == int(measure)
-            measure = within_bits(int(measure), 32) if is_whole else None
-            expected.append((doc_id, shard, *ids, measure, None if value is None else float(value)))
+    expected = [(*key, *plug_fields(body)) for *key, body in bodies_in(data_dir) if body.keys() & {*PLUG, "property"}]
     assert_same_rows(queries.type_plug_documents(spark, data_dir), expected)
 
 
+def typed_reading(body):
+    def integer(field):
+        text = str(only({int, str}, body.get(field)))
+        return None if " " in text else integer_in(text)
+
+    texts = [only({str}, body.get(field)) for field in ("sensorType", "units", "device_id", "source")]
+    ts, seconds = instant_in(only({str}, body.get("ts"))), integer("timestamp")
+    if None in plug_fields(body)[:4]:
+        return "other" if None in (texts[0], *texts[2:]) else "sensor", None, ts, None, *plug_fields(body), *texts
+    is_dated = seconds is not None and -62135596800 <= seconds <= 253402300799
+    measured_at = at(seconds - at(0).timestamp()) if is_dated else None
+    return "plug", integer("id"), measured_at, ts, *plug_fields(body), *texts
+
+
+def test_documents_become_timed_readings(spark, data_dir):
+    expected = [(*key, *typed_reading(body)) for *key, body in bodies_in(data_dir)]
+    assert_same_rows(queries.store_to_reading_tables(spark, data_dir), expected)
+
+
+def test_reading_tables_take_only_integers_and_real_times_and_keep_the_rest(spark, tmp_path):
+    plug = dict.fromkeys([*PLUG, "property"], 1)
+    forms = [7, "+7", "-7", " 7", 7.0, "7e0", True, 2**63, "253402300799", "253402300800", None]
+    bodies = [plug | {"id": form, "timestamp": form, "ts": "0000-06-01T00:00:00Z"} for form in forms]
+    rows = [(str(n), "s", json.dumps(body)) for n, body in enumerate(bodies)]
+    dump = write_rows(tmp_path / "dump.parquet", [*rows, ("x", "s", "not JSON")], DOCUMENTS)
+    for _ in range(2):
+        typed = write_reading_tables(spark, dump, f"{tmp_path}/out")
+    assert_same_rows(typed.drop("doc_id", "shard"), list(map(typed_reading, [*bodies, {}])))
+    assert read_table(spark, f"{tmp_path}/out", "plug_readings").count() == len(bodies)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/other_documents.parquet"), [("x", "s", "not JSON")])
+
+
+def test_exported_documents_are_flat(spark, data_dir):
+    expected = []
+    for doc_id, shard, doc in table_rows(data_dir, "stored_documents"):
+        if (body := only({dict}, strict_json(doc))) is not None:
+            names = [only({str}, body.get(field)) for field in ("sensorType", "source")]
+            expected.append((doc_id, shard, *names, json.dumps(body | {"_id": doc_id}, sort_keys=True)))
+    found = rows_of(queries.export_store_to_database(spark, data_dir))
+    assert_same_rows([(*row, json.dumps(json.loads(doc), sort_keys=True)) for *row, doc in found], expected)
+
+
+def test_an_export_replaces_its_collections_and_sets_the_rest_aside(spark, tmp_path, monkeypatch):
+    def export(*rows):
+        source = write_rows(tmp_path / "source.parquet", rows, DOCUMENTS)
+        maintenance.export_store(spark, source, f"{tmp_path}/dump", f"{tmp_path}/aside")
+
+    def dumped():
+        for file in tmp_path.glob("dump/collection=*/*.gz"):
+            collection = file.parent.name.removeprefix("collection=")
+            yield from ((collection, line) for line in gzip.decompress(file.read_bytes()).splitlines())
+
+    export(("1", "a", "{}"), ("2", "b", "{}"), ("3", "c", " { } "))
+    second = [("4", "a", '{"_id": 1, "n": 1.0}'), ("5", "a", '{\n"a.b": null}'), ("6", "b", "[]")]
+    export(*second)
+    expected = [("a", b'{"n":1.0,"_id":"4"}'), ("a", b'{ "a.b": null,"_id":"5"}'), ("c", b'{ "_id":"3"}')]
+    assert_same_rows(dumped(), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/aside"), second[2:])
+
+    write = JsonDump.replace_partitions
+    monkeypatch.setattr(JsonDump, "replace_partitions", lambda to, rows, *rest: write(to, rows.limit(1), *rest))
+    with pytest.raises(DataError, match="a is short"):
+        export(*second)
+    assert_same_rows(dumped(), expected)
+
+
 def test_previews_hold_the_telling_fields_in_order(spark, data_dir):
     shown = {
         doc_id: {name: body[name] for name in inspection.PREVIEW_FIELDS if name in body}
@@ -68,7 +137,13 @@ def test_the_last_of_duplicate_keys_gives_a_field_its_type(frame):
 def test_latest_goes_by_arrival_and_keeps_n_in_bounds(frame, n, returned):
     rows = [(f"{i:03}", "s", json.dumps({"ts": f"{999 - i}", "value": i})) for i in range(1, 121)]
     newest = inspection.latest(frame(rows, DOCUMENTS), n).select("rank", "value")
-    assert_same_rows(newest, [(rank, 121.0 - rank) for rank in range(1, returned + 1)])
+    assert rows_of(newest) == [(rank, 121.0 - rank) for rank in range(1, returned + 1)]
+
+
+def test_a_document_that_arrives_between_the_two_reads_is_not_among_the_latest(frame, monkeypatch):
+    documents = frame([(doc_id, "s", "{}") for doc_id in "123"], DOCUMENTS)
+    monkeypatch.setattr(type(documents), "take", lambda *_: [("2",), ("1",)])
+    assert rows_of(inspection.latest(documents, 2).select("rank", "doc_id")) == [(1, "2"), (2, "1")]
 
 
 def test_shard_names():
@@ -98,15 +173,23 @@ def test_copying_again_gives_the_same_target(spark, awkward_dir, dump, replica):
     assert_same_rows(replica.read().select("shard", "doc_id", "doc"), expected)
 
 
-def test_a_copy_that_reads_back_short_fails(spark, dump, tmp_path, monkeypatch):
-    write = DocumentStore.replace_partitions
+def test_a_copy_that_reads_back_short_fails_before_the_target_changes(spark, dump, replica, monkeypatch):
+    write, before = DocumentStore.replace_partitions, rows_of(replica.read())
 
-    def lossy(store, rows, partitions):
-        return write(store, rows.where("shard != 'readings_shard2'"), partitions)
+    def lossy(store, rows, *rest):
+        return write(store, rows.where("shard != 'readings_shard2'"), *rest)
 
     monkeypatch.setattr(DocumentStore, "replace_partitions", lossy)
     with pytest.raises(DataError, match="readings_shard2 is missing"):
-        maintenance.copy_shards(spark, dump, str(tmp_path))
+        maintenance.copy_shards(spark, dump, replica.path)
+    assert_same_rows(replica.read(), before)
+
+
+def test_another_pattern_drops_only_what_is_named(spark, dump, replica):
+    before = rows_of(replica.read())
+    assert_same_rows(maintenance.copy_shards(spark, dump, replica.path, "typo*"), before)
+    emptied = maintenance.copy_shards(spark, dump, replica.path, "typo*", drop=["readings_shard1"])
+    assert_same_rows(emptied, [row for row in before if row[1] != "readings_shard1"])
 
 
 @pytest.mark.parametrize("job", [maintenance.copy_shards, maintenance.upsert_replica])
@@ -126,10 +209,22 @@ def test_a_first_copy_that_never_ended_is_not_taken_for_a_dump(spark, dump, tmp_
 
 
 def test_merging_again_changes_nothing(spark, dump, replica):
-    first = maintenance.upsert_replica(spark, dump, replica.path)
+    first = rows_of(maintenance.upsert_replica(spark, dump, replica.path).drop("action"))
+    files = set(replica.read().inputFiles())
     second = maintenance.upsert_replica(spark, dump, replica.path)
     assert {action for (action,) in second.select("action").collect()} == {"kept", "unchanged"}
-    assert_same_rows(replica.read(), first.select(replica.read().columns))
+    assert_same_rows(replica.read(), first)
+    assert set(replica.read().inputFiles()) == files
+
+
+def test_a_merge_rewrites_only_shards_with_outdated_documents(spark, frame, tmp_path):
+    source = [("1", "a", "{}"), ("2", "a", "{}"), ("3", "b", '{"new": 1}')]
+    store = DocumentStore(spark, f"{tmp_path}/replica", promoted=False)
+    store.append(frame([("1", "a", "{}"), ("3", "b", "{}"), ("4", "b", "{}")], DOCUMENTS))
+    of_a = set(store.read(lambda shard: shard == "a").inputFiles())
+    maintenance.upsert_replica(spark, write_rows(tmp_path / "dump.parquet", source, DOCUMENTS), store.path, "*")
+    assert_same_rows(store.read(), [*source, ("4", "b", "{}")])
+    assert of_a < set(store.read().inputFiles())
 
 
 def test_a_promoted_store_answers_as_its_json_does(spark, awkward_dir, dump, tmp_path):

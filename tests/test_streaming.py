@@ -10,8 +10,9 @@ from plugtide.queries import live
 from plugtide.schemas import DATASET_TABLES, PLUG_READINGS, SENSOR_READINGS
 from plugtide.sources.dataset import read_table, stream_files
 from plugtide.sources.filesystem import Folder
+from plugtide.sources.tables import VersionedTable
 from plugtide.streaming import ingest, plugs, sensors
-from tests.support import assert_same_rows, at, plug_reading, run_sql, table_rows, write_rows
+from tests.support import assert_same_rows, at, executed_steps, plug_reading, run_sql, table_rows, write_rows
 
 JOBS = {
     plugs.avg_load_per_plug: ("plug_readings", live.STREAM_AVG_LOAD_PER_PLUG_SQL),
@@ -83,6 +84,37 @@ def test_a_stop_between_pairs_and_history_doubles_no_pair(spark, tmp_path, monke
     assert_same_rows(run_with("b", *late).select("load_w", "work_wh"), [(5.0, 100.0), (5.0, 101.0)])
 
 
+def after_a_long_history(spark, folder, job, before_last_batch):
+    """Feed a job a week of readings of many plugs, and then a single late one."""
+    plug_days = [(house, day * 86_400) for house in range(40) for day in range(7)]
+    week = [plug_reading(start + 7200 + 30 * n, 1.0, n % 2, (h, 0, 0)) for h, start in plug_days for n in range(40)]
+    for number, rows in enumerate([week, [plug_reading(86_400 + 7205, 2.0, measure) for measure in (0, 1)]]):
+        write_rows(folder / "in" / f"{number}.parquet", rows, PLUG_READINGS)
+        if number:
+            before_last_batch()
+        job(stream_files(spark, str(folder / "in"), PLUG_READINGS), str(folder / "job")).result()
+
+
+@pytest.mark.parametrize("job", [plugs.deduplicate_readings, plugs.pair_load_and_work])
+def test_a_small_batch_shuffles_only_related_history(spark, tmp_path, monkeypatch, job):
+    session, shuffled, append = spark.newSession(), [], VersionedTable.append
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def measured(table, rows, batch):
+        shuffled.extend(count for _, count in executed_steps(rows))
+        return append(table, rows, batch)
+
+    after_a_long_history(session, tmp_path, job, lambda: monkeypatch.setattr(VersionedTable, "append", measured))
+    assert 0 < max(shuffled) < 20
+
+
+@pytest.mark.parametrize("job", [plugs.sliding_house_load, plugs.total_work_per_house])
+def test_a_small_batch_rewrites_one_partition(spark, tmp_path, job):
+    after_a_long_history(spark, tmp_path, job, lambda: None)
+    versions = [folder.name for folder in tmp_path.glob("job/result/part=*/*")]
+    assert versions.count("table_version=2") == 1 < versions.count("table_version=1")
+
+
 def test_a_reading_with_very_many_copies_gives_all_its_pairs(spark, tmp_path):
     rows = [plug_reading(0, 5.0)] * 30_000 + [plug_reading(60, 100.0, 0)] * 3
     stream = stream_files(spark, write_rows(tmp_path / "in.parquet", rows, PLUG_READINGS), PLUG_READINGS)

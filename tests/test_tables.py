@@ -31,20 +31,24 @@ def test_a_batch_counts_once_per_writer(table, frame):
     assert table.writers() == ["a", "b"]
 
 
-def test_a_table_can_be_replaced_by_a_function_of_itself(table, frame):
+def assert_holds(table, rows):
+    """The library and a plain Parquet reader must both find just these rows."""
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.spark.read.parquet(table.path).select(table.read().columns), rows)
+
+
+def test_a_table_can_be_replaced_by_a_function_of_itself(table, frame, tmp_path):
     table.append(frame([("a", 1), (None, 2)], SCHEMA))
-    before = table.read()
-    table.replace(before.withColumn("n", F.col("n") * 10))
-    assert_same_rows(table.read(), [("a", 10), (None, 20)])
-    assert_same_rows(before, [("a", 1), (None, 2)])
-    assert table.obsolete_folders() == [f"{table.path}/table_version=1"]
+    table.replace(table.read().withColumn("n", F.col("n") * 10))
+    assert_holds(table, [("a", 10), (None, 20)])
+    assert len(list(tmp_path.glob("table/_superseded/**/*.parquet"))) == 2
 
 
 def test_replacing_partitions_leaves_the_others(table, frame):
-    table.append(frame([("a", 1), ("b", 2), ("c", 3), (None, 4)], SCHEMA))
-    table.replace_partitions(frame([("a", 5)], SCHEMA), ["a", "b"])
+    table.append(frame([("a", 1), ("b", 2), ("c", 3), (None, 4), ("é /*=%", 7)], SCHEMA))
+    table.replace_partitions(frame([("a", 5)], SCHEMA), ["a", "b", "é /*=%"])
     table.append(frame([("b", 6)], SCHEMA))
-    assert_same_rows(table.read(), [("a", 5), ("b", 6), ("c", 3), (None, 4)])
+    assert_holds(table, [("a", 5), ("b", 6), ("c", 3), (None, 4)])
     assert_same_rows(open_table(table.spark, table.path).read(), table.read())
 
 
@@ -61,11 +65,42 @@ def test_files_written_without_a_commit_never_show(table, frame, monkeypatch):
     with monkeypatch.context() as crash, pytest.raises(TypeError):
         crash.setattr(Folder, "publish_text", None)
         table.replace(frame([("a", 2)], SCHEMA), Batch("w"))
-    assert_same_rows(table.read(), [("a", 1)])
+    assert_holds(table, [("a", 1)])
 
     table.append(frame([("a", 3)], SCHEMA), Batch("w"))
-    assert_same_rows(table.read(), [("a", 1), ("a", 3)])
-    assert table.obsolete_folders() == [f"{table.path}/table_version=2"]
+    assert_holds(table, [("a", 1), ("a", 3)])
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3, 4])
+def test_a_commit_counts_however_few_of_its_renames_were_done(table, frame, monkeypatch, renames):
+    table.append(frame([("a", 1), ("b", 2)], SCHEMA))
+    allowed = [Folder.move] * renames
+    with monkeypatch.context() as crash, pytest.raises(IndexError):
+        crash.setattr(Folder, "move", lambda *arguments: allowed.pop()(*arguments))
+        table.replace(frame([("a", 3), ("c", 4)], SCHEMA))
+    reopened = open_table(table.spark, table.path)
+    reopened.append(reopened.read())
+    assert_holds(table, [("a", 3), ("c", 4)] * 2)
+
+
+def test_an_append_costs_the_same_at_any_age(table, frame, monkeypatch):
+    entries, visible, has = [], Folder.visible, Folder.has
+    monkeypatch.setattr(Folder, "visible", lambda *at: entries.extend(visible(*at)) or visible(*at))
+    monkeypatch.setattr(Folder, "has", lambda *at: entries.append(at) or has(*at))
+    rows, costs = frame([("a", 1)], SCHEMA), []
+    for number in range(100):
+        entries.clear()
+        table.append(rows, Batch("w", number))
+        costs.append(len(entries))
+    assert len(set(costs[1:])) == 1
+    assert open_table(table.spark, table.path).append(rows, Batch("w", 99)).isEmpty()
+
+
+def test_an_empty_write_leaves_no_trace(table, frame, tmp_path):
+    table.append(frame([("a", 1)], SCHEMA))
+    before = set(tmp_path.rglob("*"))
+    table.append(frame([], SCHEMA))
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
@@ -82,28 +117,33 @@ def test_audit_columns_come_back_but_stay_out_of_the_table(table, frame):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path, frame):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["part"], compact_after=3), {}
-    for n, (key, is_deleted) in enumerate(zip("abacbbad", [0, 0, 0, 0, 1, 0, 1, 1])):
-        table.upsert(frame([(key, n, bool(is_deleted))], f"{SCHEMA}, is_deleted boolean"))
-        expected[key] = None if is_deleted else n
-        assert_same_rows(table.read(), [row for row in expected.items() if row[1] is not None])
-    assert table.obsolete_folders()
-    assert_same_rows(open_table(spark, table.path).read(), table.read())
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, frame):
+    schema = "name string, n bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["name"], part=F.left("name", F.lit(1)))
+    table.upsert(frame([("a1", 1), ("a2", 2), ("b1", 3), ("c1", 4)], schema))
+    untouched = table.read(lambda part: part == "b").inputFiles()
+    touched = table.upsert(frame([("a2", 5), ("a3", 6)], schema), removed=frame([("c1", 4)], schema))
+    assert touched == {"a", "c"}
+    assert_holds(table, [("a1", 1), ("a2", 5), ("a3", 6), ("b1", 3)])
+    assert set(untouched) < set(table.read().inputFiles())
 
 
-def session_on(master, setting):
-    context = SimpleNamespace(master=master, folder=None)
-    context.getCheckpointDir = lambda: context.folder
-    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+def session_with(setting):
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 
-def test_only_a_local_session_may_lack_a_shared_folder():
-    assert scratch.shared_folder(session_on("yarn", "hdfs:///shared/")) == "hdfs:///shared"
-    assert "plugtide-" in scratch.shared_folder(session_on("local[2]", None))
+def test_there_is_no_fallback_to_a_local_folder():
+    assert scratch.shared_folder(session_with("hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session_on("yarn", None))
+        scratch.shared_folder(session_with(None))
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch.Scratch(spark) as tables:
+        first_file = tables.materialize(spark.range(5)).inputFiles()[0]
+        assert Folder(spark, first_file).has()
+    assert not Folder(spark, first_file).has()
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
