@@ -22,24 +22,28 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_records(records: np.ndarray) -> np.ndarray:
-    """A uint64 hash of each record, for spreading and ordering them but not for telling them apart."""
-    hashes = np.zeros(records.shape[1], np.uint64)
-    for field in records:
-        hashes *= GOLDEN_RATIO
+    """A uint64 hash of each record, whose upper bits serve to spread and order them."""
+    hashes = records[0].view(np.uint64) * GOLDEN_RATIO
+    for field in records[1:]:
+        hashes ^= hashes >> np.uint64(32)
         hashes += field.view(np.uint64)
-    return mix(hashes)
+        hashes *= GOLDEN_RATIO
+    return hashes
 
 
 def distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct records in order of their hashes, and each record's place among them."""
     # NumPy sorts values several times faster than it sorts indices, so the index rides in the low bits.
     count = records.shape[1]
-    index_bits = np.uint64(count.bit_length())
-    tagged = hash_records(records) >> index_bits << index_bits | np.arange(count, dtype=np.uint64)
-    tagged.sort()
-    hashes = tagged >> index_bits
-    order = (tagged - (hashes << index_bits)).view(np.int64)
-    ordered = records.take(order, axis=1)
+    index_mask = np.uint64((1 << count.bit_length()) - 1)
+    hashes = hash_records(records) & ~index_mask
+    hashes |= np.arange(count, dtype=np.uint64)
+    hashes.sort()
+    order = (hashes & index_mask).view(np.int64)
+    hashes &= ~index_mask
+    ordered = np.empty(records.shape, np.int64)
+    for field, target in zip(records, ordered):
+        field.take(order, out=target, mode="clip")
     is_new = starts_run(ordered)
     if len(clashes := hashes[is_new & ~starts_run(hashes[None])]):
         firsts, ends = (np.searchsorted(hashes, np.unique(clashes), side) for side in ("left", "right"))
@@ -52,6 +56,23 @@ def distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.compress(is_new, axis=1), places
 
 
+def locate(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted record among records that came from ``distinct``, or -1."""
+    places, unsettled = np.full(wanted.shape[1], -1), np.arange(wanted.shape[1])
+    hashes, targets = hash_records(known), hash_records(wanted)
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    tried = np.searchsorted(hashes, targets)
+    while len(unsettled) and len(order):
+        candidates = order.take(tried, mode="clip")
+        same = (known.take(candidates, axis=1) == wanted).all(axis=0)
+        places[unsettled] = np.where(same, candidates, -1)
+        clashed = np.flatnonzero(~same & (tried < len(order)))
+        clashed = clashed[hashes[tried[clashed]] == targets[clashed]]
+        unsettled, wanted, targets, tried = unsettled[clashed], wanted[:, clashed], targets[clashed], tried[clashed] + 1
+    return places
+
+
 def starts_run(records: np.ndarray) -> np.ndarray:
     """Whether each record differs from the one before it."""
     differs = np.ones(records.shape[1], np.bool_)
@@ -60,14 +81,14 @@ def starts_run(records: np.ndarray) -> np.ndarray:
 
 
 def fold(operation: np.ufunc, values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Reduce the values of each group by ``np.add``, ``np.minimum`` or ``np.maximum``.
+    """Reduce the int64 values of each group by ``np.add``, ``np.minimum`` or ``np.maximum``.
 
     The groups are numbered from 0 without gaps, as ``distinct`` numbers them.
     """
     folded = np.zeros(groups.max(initial=-1) + 1, np.int64)
     if operation.identity is None:
         folded[groups] = values
-    operation.at(folded, groups, values)
+    operation.at(folded, groups, values.view(np.int64))
     return folded
 
 

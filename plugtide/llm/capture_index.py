@@ -59,8 +59,9 @@ def build_capture_index(captures: DataFrame, path: str, captures_per_range: int
 
         # Only the first and the last history of a range can continue in another: two rows per range.
         earlier = Window.partitionBy("url_key").orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-        carried = merged.where("on_edge").select("range_no", "url_key", F.sum("capture_no").over(earlier).alias("before"))
-        joined = merged.join(broadcast_if_small(scratch.materialize(carried.dropna())), ["range_no", "url_key"], "left")
+        before = F.sum("capture_no").over(earlier).alias("before")
+        carried = scratch.materialize(merged.where("on_edge").select("range_no", "url_key", before).dropna())
+        joined = merged.join(broadcast_if_small(carried), ["range_no", "url_key"], "left")
         numbered = joined.withColumn("capture_no", F.col("capture_no") + F.coalesce("before", F.lit(0)))
         return materialize(numbered.drop("on_edge", "before"), path=path)
 

@@ -54,10 +54,13 @@ def find_contamination(
     indexes = [context.broadcast(_ItemIndex(block, window_words)) for block in blocks]
     indexes = indexes or [context.broadcast(_ItemIndex([], window_words))]
     hits = reduce(DataFrame.union, (_search(documents, index) for index in indexes))
-    merged = hits.groupBy("doc_id", "text_hash", "n_words").agg(
-        _united(F.flatten(F.collect_set("spans"))).alias("spans"),
+    spans = F.flatten(F.collect_set("spans"))
+    gathered = hits.groupBy("doc_id", "text_hash", "n_words").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.sort_array(spans.getField("start")).alias("starts"),
+        F.sort_array(spans.getField("end")).alias("ends"),
     )
+    merged = gathered.withColumn("spans", _united(F.col("starts"), F.col("ends"))).drop("starts", "ends")
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     enough = 100 * F.col("n_hit") >= contaminated_percent * F.col("n_words")
     return merged.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & enough)
@@ -80,16 +83,11 @@ def _search(documents: DataFrame, index: Broadcast) -> DataFrame:
     return found.select("doc_id", "text_hash", "hits.*")
 
 
-def _united(spans: Column) -> Column:
-    """The spans in order, with those that touch or overlap made one."""
-
-    def add(united: Column, span: Column) -> Column:
-        last = F.try_element_at(united, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(united, 1, F.size(united) - 1), longer)
-        return F.when(last.end >= span.start, extended).otherwise(F.array_append(united, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), add)
+def _united(starts: Column, ends: Column) -> Column:
+    """The union of spans, from their sorted starts and sorted ends: it has a gap where all before have ended."""
+    opening = F.filter(starts, lambda start, place: (place == 0) | (start > F.get(ends, place - 1)))
+    closing = F.filter(ends, lambda end, place: F.coalesce(end < F.get(starts, place + 1), F.lit(True)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
 
 
 class _Windows:

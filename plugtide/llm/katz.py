@@ -21,12 +21,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugtide.llm import parcels, vocabulary
-from plugtide.llm.arrays import distinct, fold, offsets, ranges
-from plugtide.llm.blocks import BLOCK_COLUMNS
+from plugtide.llm.arrays import distinct, fold, locate, offsets, ranges
 from plugtide.scratch import Scratch, materialize
 from plugtide.sources.filesystem import Folder
 
@@ -39,7 +39,6 @@ SCORING_PASSES = 3
 # n-grams that it begins: their counts, their discounts, and the discounted counts of their suffixes.
 _CONTEXT_SUMS = 3
 _SUFFIX_REPLIES, _COUNTS, _SUMS = range(3)
-_ID_BLOCKS = f"{BLOCK_COLUMNS}, n_tokens bigint, sizes array<bigint>, payload binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -62,6 +61,14 @@ class KatzModel:
     def order(self) -> int:
         return len(self.discounts)
 
+    @property
+    def orders(self) -> range:
+        return range(1, self.order + 1)
+
+    def value_fields(self, n: int) -> int:
+        """How many numbers follow the word ids in an entry of order ``n``."""
+        return 1 if n == self.order else 1 + _CONTEXT_SUMS
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return parcels.open_stored(spark, f"{self.path}/{name}", self.buckets)
 
@@ -103,8 +110,8 @@ def train_model(
         tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         shards = parcels.shard_count(spark, tokens)
         words = parcels.store(vocabulary.learn_vocabulary(blocks, shards), f"{path}/vocabulary")
-        ngrams = vocabulary.with_word_ids(blocks, words, shards, partial(_count_block, order, shards))
-        table = parcels.store(parcels.per_receiver(ngrams, partial(_add_counts, order)), f"{path}/order{order}")
+        ngrams = vocabulary.with_word_ids(blocks, words, shards, partial(_count_block, order, shards), parcels.PARCELS)
+        table = parcels.store(parcels.per_receiver(ngrams, partial(_add_counts, order)), f"{path}/ngrams/{order}")
 
     spectrum = _spectrum(table, order, max_discounted)
     discounts = [good_turing_discounts(spectrum, max_discounted)]
@@ -118,7 +125,7 @@ def train_model(
             discounts.insert(0, good_turing_discounts(spectrum, max_discounted))
             sums = parcels.deliver(replies, table, partial(_sum_by_context, n, shards, *discounts[:2]))
             entries = parcels.per_receiver(counts.union(sums), partial(_merge_entries, n))
-            table = parcels.store(entries, f"{path}/order{n}")
+            table = parcels.store(entries, f"{path}/ngrams/{n}")
 
     reserved = sum(units * spectrum.get(count, 0) for count, units in enumerate(discounts[0]))
     model = KatzModel(path, shards, parcels.bucket_count(spark), discounts, tokens, sum(spectrum.values()), reserved)
@@ -139,19 +146,12 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = SCORIN
     """
     spark = documents.sparkSession
     capacity = model.shards * parcels.group_records(spark)
-    tables = {n: model.table(spark, f"order{n}") for n in range(1, model.order + 1)}
+    ngrams = model.table(spark, "ngrams")
 
     def scored(blocks: DataFrame, tokens: int) -> DataFrame:
-        replies = (
-            parcels.deliver(
-                parcels.per_receiver(blocks, partial(_ask, n, model.shards)),
-                table,
-                partial(_look_up, n, model.order),
-                replicas=math.ceil(tokens / capacity),
-            )
-            for n, table in tables.items()
-        )
-        return parcels.deliver(reduce(DataFrame.union, replies), blocks, partial(_score_block, model), _SCORES)
+        asked = parcels.per_receiver(blocks, partial(_ask, model))
+        replies = parcels.deliver(asked, ngrams, partial(_look_up, model), replicas=math.ceil(tokens / capacity))
+        return parcels.deliver(replies, blocks, partial(_score_block, model), _SCORES)
 
     with Scratch(spark) as scratch:
         with Scratch(spark) as lexicons:
@@ -161,32 +161,34 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = SCORIN
             # A lexicon has far fewer words than its block has tokens, so one turn's replicas serve all.
             replicas = math.ceil(max(tokens_by_turn.values()) / capacity)
             words = model.table(spark, "vocabulary")
-            with_ids = vocabulary.with_word_ids(blocks, words, model.shards, _id_block, _ID_BLOCKS, replicas)
+            with_ids = vocabulary.with_word_ids(blocks, words, model.shards, replicas=replicas)
             blocks = parcels.store(with_ids, scratch.new_path())
         turns = [scored(blocks.where(turn == number), tokens) for number, tokens in tokens_by_turn.items()]
         return reduce(DataFrame.union, map(materialize, turns))
 
 
 class _Tokens:
-    """The ids of a block, each document padded with starts and followed by an end.
+    """A block as one row of *slots*: for each document, starts as padding, its words and an end.
 
-    A *slot* is a token, or the start right before a document. The context of a token's n-gram is
-    the shorter n-gram of the slot before it.
+    The context of a token's n-gram is the shorter n-gram that ends in the slot before it.
     """
 
-    def __init__(self, row: pa.Table, ids: np.ndarray, order: int):
+    def __init__(self, row: pa.Table, order: int):
         sizes = row["sizes"][0].values.to_numpy()
-        first_words = offsets(order + sizes + 1)[:-1] + order
-        self._stream = np.full(first_words[-1] + sizes[-1] + 1, vocabulary.START)
-        self._stream[ranges(first_words, sizes)] = ids
-        self._stream[first_words + sizes] = vocabulary.END
-        self._slots = ranges(first_words - 1, sizes + 2)
+        first_words = offsets(order + sizes)[:-1] + order - 1
         self.per_document = sizes + 1
-        self.token_slots = np.flatnonzero(self._stream[self._slots] != vocabulary.START)
+        self.token_slots = ranges(first_words, self.per_document)
+        self._lexicon = np.append(vocabulary.lexicon_of(row), [vocabulary.END, vocabulary.START])
+        self._codes = np.full(self.token_slots[-1] + 1, -1)
+        self._codes[self.token_slots] = np.insert(vocabulary.codes_of(row), np.cumsum(sizes), -2)
+        self._padded_ids = np.pad(self._lexicon[self._codes], (order, 0), constant_values=vocabulary.START)
 
-    def ngrams(self, n: int, slots: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams that end in the slots, and each slot's place among them."""
-        return distinct(self._stream[self._slots[slots] + np.arange(1 - n, 1)[:, None]])
+        if n == 1:
+            unigrams, places = distinct(self._lexicon[None])
+            return unigrams, places[self._codes]
+        return distinct(sliding_window_view(self._padded_ids, len(self._codes))[-n:])
 
 
 def _summed(keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +200,8 @@ def _summed(keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray,
 def _seen(shard: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a shard and their counts, without the runs of starts that are only contexts."""
     entries = parcels.contents(shard, n + 1)[: n + 1]
-    entries = entries.compress(entries[n] > 0, axis=1)
+    if not entries[n].all():
+        entries = entries.compress(entries[n] > 0, axis=1)
     return entries[:n], entries[n]
 
 
@@ -206,15 +209,15 @@ def _discount(discounts: Sequence[int], counts: np.ndarray) -> np.ndarray:
     return np.take(discounts, counts, mode="clip")
 
 
-def _count_block(n: int, shards: int, row: pa.Table, ids: np.ndarray) -> pa.Table:
-    tokens = _Tokens(row, ids, n)
-    ngrams, places = tokens.ngrams(n, tokens.token_slots)
-    return parcels.send(np.vstack([ngrams, np.bincount(places)]), parcels.shard_of(ngrams, shards))
+def _count_block(n: int, shards: int, row: pa.Table) -> pa.Table:
+    ngrams, places = _Tokens(row, n).ngrams(n)
+    records = np.vstack([ngrams, np.bincount(places)]).compress(ngrams[-1] != vocabulary.START, axis=1)
+    return parcels.send(records, parcels.shard_of(records[:n], shards))
 
 
 def _add_counts(n: int, arrived: pa.Table) -> pa.Table:
     records = parcels.contents(arrived, n + 1)
-    return parcels.keep(_summed(records[:n], records[n:])[0], parcels.address(arrived))
+    return parcels.keep(_summed(records[:n], records[n:])[0], parcels.address(arrived), topic=n)
 
 
 def _spectrum(table: DataFrame, n: int, max_discounted: int) -> dict[int, int]:
@@ -256,29 +259,25 @@ def _merge_entries(n: int, arrived: pa.Table) -> pa.Table:
     counts = parcels.contents(parcels.about(arrived, _COUNTS), n + 1)
     sums = parcels.contents(parcels.about(arrived, _SUMS), n + _CONTEXT_SUMS)
     values = [np.pad(counts[n], (0, sums.shape[1])), *np.pad(sums[n:], ((0, 0), (counts.shape[1], 0)))]
-    return parcels.keep(_summed(np.hstack([counts[:n], sums[:n]]), values)[0], parcels.address(arrived))
-
-
-def _id_block(row: pa.Table, ids: np.ndarray) -> pa.Table:
-    return row.drop_columns(["lexicon", "payload"]).append_column("payload", [[parcels.pack(ids[None])]])
-
-
-def _value_fields(n: int, order: int) -> int:
-    return 1 if n == order else 1 + _CONTEXT_SUMS
+    return parcels.keep(_summed(np.hstack([counts[:n], sums[:n]]), values)[0], parcels.address(arrived), topic=n)
 
 
-def _ask(n: int, shards: int, row: pa.Table) -> pa.Table:
-    ngrams, _ = _Tokens(row, vocabulary.block_numbers(row), n).ngrams(n)
-    return parcels.send(ngrams, parcels.shard_of(ngrams, shards), parcels.address(row), topic=n)
+def _ask(model: KatzModel, row: pa.Table) -> pa.Table:
+    tokens, asked = _Tokens(row, model.order), []
+    for n in model.orders:
+        ngrams, _ = tokens.ngrams(n)
+        asked.append(parcels.send(ngrams, parcels.shard_of(ngrams, model.shards), parcels.address(row), topic=n))
+    return pa.concat_tables(asked)
 
 
-def _look_up(n: int, order: int, shard: pa.Table, arrived: pa.Table) -> pa.Table:
+def _look_up(model: KatzModel, shard: pa.Table, arrived: pa.Table) -> pa.Table:
     """Answer each n-gram with its stored values, or with zeros."""
-    entries, asked = parcels.contents(shard, n + _value_fields(n, order)), parcels.contents(arrived, n)
-    ngrams, places = distinct(np.hstack([entries[:n], asked]))
-    values = np.zeros((_value_fields(n, order), ngrams.shape[1]), np.int64)
-    values[:, places[: entries.shape[1]]] = entries[n:]
-    return parcels.reply(arrived, values.take(places[entries.shape[1] :], axis=1))
+    replies = []
+    for n in model.orders:
+        entries, asked = parcels.contents(parcels.about(shard, n), n + model.value_fields(n)), parcels.about(arrived, n)
+        places = locate(entries[:n], parcels.contents(asked, n))
+        replies.append(parcels.reply(asked, np.pad(entries[n:], ((0, 0), (0, 1))).take(places, axis=1)))
+    return pa.concat_tables(replies)
 
 
 class _Evaluation:
@@ -286,13 +285,13 @@ class _Evaluation:
 
     def __init__(self, model: KatzModel, tokens: _Tokens, replies: pa.Table):
         self._model, self._values, self._places = model, {}, {}
-        for n in range(1, model.order + 1):
+        for n in model.orders:
             ngrams, self._places[n] = tokens.ngrams(n)
-            receivers, fields = parcels.shard_of(ngrams, model.shards), _value_fields(n, model.order)
+            receivers, fields = parcels.shard_of(ngrams, model.shards), model.value_fields(n)
             self._values[n] = parcels.answers_to(receivers, parcels.about(replies, n), fields)
 
     def counts(self, n: int, slots: np.ndarray) -> np.ndarray:
-        return self._values[n][0, self._places[n][slots]]
+        return self._values[n][0].take(self._places[n][slots])
 
     def _context(self, n: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the context of each slot's n-gram, in units: its whole, its reserved and its covered mass."""
@@ -321,7 +320,7 @@ class _Evaluation:
 
 
 def _score_block(model: KatzModel, row: pa.Table, replies: pa.Table) -> pa.Table:
-    tokens = _Tokens(row, vocabulary.block_numbers(row), model.order)
+    tokens = _Tokens(row, model.order)
     evaluation = _Evaluation(model, tokens, replies)
     counts = evaluation.counts(1, tokens.token_slots)
     per_token = {

@@ -28,6 +28,7 @@ PARCELS = "receiver bigint, sender bigint, topic bigint, size bigint, payload bi
 # this number divided by the corpus's words, so raise it with the corpus as far as memory allows.
 GROUP_RECORDS_SETTING = "spark.plugtide.llm.groupRecords"
 GROUP_RECORDS = 1_000_000
+_LEAST_FILL = 1 / 16
 
 # Rows of stored tables are large and already compressed.
 _LARGE_ROW_OPTIONS = {
@@ -51,8 +52,12 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
-    """Enough shards to bound each one's records and to give every task some."""
-    return max(math.ceil(records / group_records(spark)), 2 * bucket_count(spark))
+    """Enough shards to bound each one's records, and to give every task some unless that makes them tiny.
+
+    Shards that write to each other send a parcel per pair, so their number must follow the data.
+    """
+    full_shards = records / group_records(spark)
+    return math.ceil(max(full_shards, min(2 * bucket_count(spark), full_shards / _LEAST_FILL), 1))
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -62,13 +67,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a record matrix, or an array of words without white space.
+    """Compress a record matrix.
 
-    A matrix is laid out by byte position within each field, leaving out the positions that are zero
+    It is laid out by byte position within each field, leaving out the positions that are zero
     throughout, so a small number takes only the bytes that it needs.
     """
-    if records.dtype == object:
-        return b"\0" + zstandard.compress(b" ".join(records), 1)
     records = np.ascontiguousarray(records, "<i8")
     in_use = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
     header = bytes([len(records)]) + np.packbits(in_use).tobytes()
@@ -78,11 +81,9 @@ def pack(records: np.ndarray) -> bytes:
 
 
 def unpack(payload: bytes, size: int) -> np.ndarray:
-    """The ``size`` records or words that ``pack`` was given."""
+    """The ``size`` records that ``pack`` was given."""
     fields = payload[0]
     body = zstandard.decompress(payload[1 + fields :])
-    if not fields:
-        return np.array(body.split(), object)
     in_use = np.unpackbits(np.frombuffer(payload, np.uint8, fields, 1)).reshape(-1, 8) > 0
     records = np.zeros((fields, size), "<i8")
     _byte_planes(records)[in_use] = np.frombuffer(body, np.uint8).reshape(in_use.sum(), size)
@@ -95,7 +96,7 @@ def _byte_planes(records: np.ndarray) -> np.ndarray:
 
 def _parcels(receivers, sender: int, topic: int, sizes, records: np.ndarray) -> pa.Table:
     bounds = offsets(sizes)
-    payloads = [pack(records[..., start:end]) for start, end in zip(bounds, bounds[1:])]
+    payloads = [pack(records[:, start:end]) for start, end in zip(bounds, bounds[1:])]
     return pa.table(
         {
             "receiver": pa.array(receivers, pa.int64()),
@@ -123,12 +124,12 @@ def send(records: np.ndarray, receivers: np.ndarray, sender: int = 0, topic: int
     ordered = receivers[order].astype(np.int64)
     firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
     sizes = np.diff(firsts, append=len(order))
-    return _parcels(ordered[firsts], sender, topic, sizes, records.take(order, axis=-1))
+    return _parcels(ordered[firsts], sender, topic, sizes, records.take(order, axis=1))
 
 
 def keep(records: np.ndarray, owner: int, topic: int = 0) -> pa.Table:
     """One parcel with all the records, addressed to its own sender: a row of a stored table."""
-    return _parcels([owner], owner, topic, [records.shape[-1]], records)
+    return _parcels([owner], owner, topic, [records.shape[1]], records)
 
 
 def about(parcels: pa.Table, topic: int) -> pa.Table:
@@ -137,11 +138,10 @@ def about(parcels: pa.Table, topic: int) -> pa.Table:
 
 
 def contents(parcels: pa.Table, fields: int) -> np.ndarray:
-    """All records of the parcels, by sender: a matrix of so many fields, or words if that is 0."""
+    """All records of the parcels, by sender, as a matrix of so many fields."""
     ordered = parcels.sort_by("sender")
     parts = list(map(unpack, ordered["payload"].to_pylist(), ordered["size"].to_pylist()))
-    nothing = np.empty((fields, 0), np.int64) if fields else np.empty(0, object)
-    return parts[0] if len(parts) == 1 else np.concatenate([nothing, *parts], axis=-1)
+    return parts[0] if len(parts) == 1 else np.hstack([np.empty((fields, 0), np.int64), *parts])
 
 
 def reply(parcels: pa.Table, answers: np.ndarray) -> pa.Table:
@@ -207,10 +207,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def open_stored(spark: SparkSession, path: str, buckets: int) -> DataFrame:
-    """A table of parcels that ``store`` wrote with so many buckets."""
+    """As one table, the parcels that ``store`` wrote at or below the path with so many buckets."""
     name, location = f"plugtide_{uuid.uuid4().hex}", path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {name} ({PARCELS}) USING parquet "
+        f"CREATE TABLE {name} ({PARCELS}) USING parquet OPTIONS (recursiveFileLookup true) "
         f"CLUSTERED BY (receiver) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
     return _without_name(spark, name)

@@ -21,14 +21,12 @@ from plugtide.llm.words import utf8
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Cyrillic and Greek letters, dots and dashes that Unicode does not fold to the ASCII they look like.
-_LOOK_ALIKES = dict(
-    zip(
-        "асԁеһіјорԛѕԝхуАВСЕНІЈКМОРЅТХУ" "αικνορυΑΒΕΗΙΚΜΝΟΡΤΧΥΖ" "。｡·‐‑‒–−",
-        "acdehijopqswxyABCEHIJKMOPSTXY" "aikvopuABEHIKMNOPTXYZ" "...-----",
-        strict=True,
-    )
-)
+# Cyrillic letters, Greek letters, and dots and dashes that Unicode does not fold to the ASCII they look like.
+_LOOK_ALIKES = {
+    **dict(zip("асԁеһіјорԛѕԝхуАВСЕНІЈКМОРЅТХУ", "acdehijopqswxyABCEHIJKMOPSTXY", strict=True)),
+    **dict(zip("αικνορυΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "aikvopuABEHIKMNOPTXYZ", strict=True)),
+    **dict(zip("。｡·‐‑‒–−", "...-----", strict=True)),
+}
 # The names of 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -109,15 +107,13 @@ def find_spans(text: str) -> list[Span]:
     if normalized == text:
         return plain
 
-    spans, plain_places = list(plain), [_place(span) for span in plain]
+    spans = list(plain)
     for kind, start, end, _ in _identifiers(normalized):
-        if not _is_plausible(kind, normalized[start:end]):
-            continue
+        identifier = normalized[start:end]
         for alignment in reversed(alignments):
             start, end = alignment.source_of(start)[0], alignment.source_of(end - 1)[1]
         span = Span(kind, start, end, disguised=True)
-        before = bisect_right(plain_places, _place(span))
-        if not (before and plain[before - 1].kind == kind and plain[before - 1].end >= end):
+        if _is_plausible(kind, identifier) and not _is_known(span, identifier, plain):
             spans.append(span)
     return sorted(spans, key=_place)
 
@@ -136,6 +132,16 @@ def _place(span: Span) -> tuple[int, int]:
     return KINDS.index(span.kind), span.start
 
 
+def _is_known(span: Span, identifier: str, plain: list[Span]) -> bool:
+    """Whether a plain span of the kind covers this one, or all but a stray word such as "one" beside a number."""
+    before = bisect_right(plain, _place(span._replace(start=span.end - 1)), key=_place)
+    other = plain[before - 1] if before else None
+    if not other or other.kind != span.kind or other.end <= span.start:
+        return False
+    is_covered = other.start <= span.start and span.end <= other.end
+    return is_covered or len(re.sub(r"^[0-9] | [0-9]$", "", identifier)) == other.end - other.start < len(identifier)
+
+
 def _identifiers(text: str) -> Iterator[Span]:
     """Per kind, the leftmost matches that do not overlap, without those that fail the kind's check."""
     yield from _emails(text)

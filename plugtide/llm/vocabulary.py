@@ -2,10 +2,11 @@
 
 Each block lists its distinct words once, in its *lexicon*, and only those travel. A shard numbers its
 words by falling frequency, so most tokens get small ids, which take few bytes.
+
+A word is known by a 64-bit hash. Among a billion distinct words, the odds that any two share an id
+for that reason are 3%; they would most likely be two that occur once.
 """
 
-import itertools
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -13,85 +14,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plugtide.llm import parcels
-from plugtide.llm.blocks import in_blocks
+from plugtide.llm.arrays import distinct, fold, locate
+from plugtide.llm.blocks import BLOCK_COLUMNS, in_blocks
 from plugtide.llm.words import Words
 
 UNKNOWN, START, END, _FIRST_WORD = range(4)
 
-_WORDS, _COUNTS = range(2)
+_COLUMNS = "n_tokens bigint, sizes array<bigint>, codes binary, n_distinct bigint, lexicon binary"
+LEXICON_BLOCKS = f"{BLOCK_COLUMNS}, {_COLUMNS}"
 
 
 def lexicon_blocks(documents: DataFrame) -> DataFrame:
-    """Blocks whose ``payload`` has each word, A to Z in lower case, as its place in the ``lexicon``.
+    """Blocks whose ``codes`` give each word, A to Z in lower case, as its place in the ``lexicon``.
 
-    ``sizes`` are the documents' numbers of words; ``n_tokens`` also counts an end for each.
+    The lexicon has each word's hash and count. ``sizes`` are the documents' numbers of words, and
+    ``n_tokens`` also counts an end for each.
     """
 
     def encode(texts: list[bytes]) -> dict:
         words = Words(texts, lower=True)
-        encoded = words.take(np.arange(len(words))).dictionary_encode()
+        hashes, codes = distinct(words.hashes().view(np.int64)[None])
         return {
             "n_tokens": [len(words) + len(texts)],
             "sizes": [words.counts()],
-            "lexicon": [parcels.pack(encoded.dictionary.to_numpy(zero_copy_only=False))],
-            "payload": [parcels.pack(encoded.indices.to_numpy()[None])],
+            "codes": [parcels.pack(codes[None])],
+            "n_distinct": [hashes.shape[1]],
+            "lexicon": [parcels.pack(np.vstack([hashes, np.bincount(codes)]))],
         }
 
-    return in_blocks(documents, encode, "n_tokens bigint, sizes array<bigint>, lexicon binary, payload binary")
+    return in_blocks(documents, encode, _COLUMNS)
+
+
+def codes_of(row: pa.Table) -> np.ndarray:
+    """Each word of a block as its place in the lexicon."""
+    return parcels.unpack(row["codes"][0].as_py(), row["sizes"][0].values.sum().as_py())[0]
 
 
-def block_numbers(row: pa.Table) -> np.ndarray:
-    """The one number per word that a block's ``payload`` holds."""
-    return parcels.unpack(row["payload"][0].as_py(), row["sizes"][0].values.sum().as_py())[0]
+def lexicon_of(row: pa.Table) -> np.ndarray:
+    """A record per distinct word of a block: its hash and count, or after ``with_word_ids`` its id."""
+    return parcels.unpack(row["lexicon"][0].as_py(), row["n_distinct"][0].as_py())
 
 
 def learn_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
-    """One row per shard with all its words, the most frequent first."""
+    """One row per shard with the hashes and ids of its words."""
 
     def count(row: pa.Table) -> pa.Table:
-        words, receivers = _lexicon(row, shards)
-        records = {_WORDS: words, _COUNTS: np.bincount(block_numbers(row))[None]}
-        return pa.concat_tables(parcels.send(records[t], receivers, parcels.address(row), t) for t in records)
+        lexicon = lexicon_of(row)
+        return parcels.send(lexicon, parcels.shard_of(lexicon[:1], shards))
 
-    def rank(arrived: pa.Table) -> pa.Table:
-        (counts,), totals = parcels.contents(parcels.about(arrived, _COUNTS), 1), Counter()
-        for word, occurrences in zip(parcels.contents(parcels.about(arrived, _WORDS), 0), counts.tolist()):
-            totals[word] += occurrences
-        ranked = np.array([word for word, _ in totals.most_common()], object)
-        return parcels.keep(ranked, parcels.address(arrived))
+    def number(arrived: pa.Table) -> pa.Table:
+        shard, (hashes, counts) = parcels.address(arrived), parcels.contents(arrived, 2)
+        words, places = distinct(hashes[None])
+        ranks = np.argsort(np.argsort(-fold(np.add, counts, places), kind="stable"))
+        return parcels.keep(np.vstack([words, _FIRST_WORD + ranks * shards + shard]), shard)
 
-    return parcels.per_receiver(parcels.per_receiver(blocks, count), rank)
+    return parcels.per_receiver(parcels.per_receiver(blocks, count), number)
 
 
 def with_word_ids(
     blocks: DataFrame,
     vocabulary: DataFrame,
     shards: int,
-    work: Callable[[pa.Table, np.ndarray], pa.Table],
-    schema: str = parcels.PARCELS,
+    work: Callable[[pa.Table], pa.Table] = lambda row: row,
+    schema: str = LEXICON_BLOCKS,
     replicas: int = 1,
 ) -> DataFrame:
-    """Apply ``work`` to each block and the ids of its words, ``UNKNOWN`` where the vocabulary has none."""
+    """Put ids into each block's lexicon, ``UNKNOWN`` where the vocabulary has none, and apply ``work`` to it."""
 
     def ask(row: pa.Table) -> pa.Table:
-        return parcels.send(*_lexicon(row, shards), parcels.address(row))
+        words = lexicon_of(row)[:1]
+        return parcels.send(words, parcels.shard_of(words, shards), parcels.address(row))
 
     def look_up(own: pa.Table, arrived: pa.Table) -> pa.Table:
-        if not arrived.num_rows:
-            return arrived
-        ids = dict(zip(parcels.contents(own, 0), itertools.count(_FIRST_WORD + parcels.address(arrived), shards)))
-        answers = np.fromiter(map(ids.get, parcels.contents(arrived, 0), itertools.repeat(UNKNOWN)), np.int64)
-        return parcels.reply(arrived, answers[None])
+        words, ids = parcels.contents(own, 2)
+        places = locate(words[None], parcels.contents(arrived, 1))
+        return parcels.reply(arrived, np.append(ids, UNKNOWN)[None, places])
 
     def translate(row: pa.Table, replies: pa.Table) -> pa.Table:
-        (ids,) = parcels.answers_to(_lexicon(row, shards)[1], replies, 1)
-        return work(row, ids[block_numbers(row)])
+        ids = parcels.answers_to(parcels.shard_of(lexicon_of(row)[:1], shards), replies, 1)
+        return work(row.drop_columns("lexicon").append_column("lexicon", [[parcels.pack(ids)]]))
 
     replies = parcels.deliver(parcels.per_receiver(blocks, ask), vocabulary, look_up, replicas=replicas)
     return parcels.deliver(replies, blocks, translate, schema)
-
-
-def _lexicon(row: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct words, and the shard of each."""
-    words = parcels.unpack(row["lexicon"][0].as_py(), 0)
-    return words, parcels.shard_of(Words([b" ".join(words)]).hashes()[None], shards)

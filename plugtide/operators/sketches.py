@@ -9,23 +9,39 @@ from plugtide.functions.times import utc_date
 from plugtide.operators.ranks import PERCENTS
 from plugtide.operators.readings import finite_readings, require_present, sensor_values
 from plugtide.schemas import LOAD, PLUG
+from plugtide.scratch import materialize
 
 # A percentile's rank is off by at most 1 / RANK_ACCURACY of its group.
 RANK_ACCURACY = 2000
 # 2^14 registers: 8 KB per sketch, and a standard error under 1%.
 DISTINCT_PRECISION = 14
+# A KLL sketch of this size has ranks within about 0.1%, and unlike percentile_approx can be merged in steps.
+KLL_SIZE = 2048
+
+_MERGE_FAN_IN = 256
 
 
 def load_percentiles(readings: DataFrame) -> DataFrame:
-    """Approximate load percentiles per house and, with a null ``house_id``, for the fleet."""
-    estimates = F.percentile_approx("value", [p / 100 for p in PERCENTS], RANK_ACCURACY)
-    named = [F.col("estimates")[i].alias(f"p{percent}") for i, percent in enumerate(PERCENTS)]
-    return (
+    """Approximate load percentiles per house and, with a null ``house_id``, for the fleet.
+
+    A large house has a sketch from every task, and the fleet one from every house. Both are merged in two steps.
+    """
+
+    def merged(sketches: DataFrame, key: Column | str) -> DataFrame:
+        sketch = F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+        return sketches.groupBy(key).agg(F.sum("readings").alias("readings"), sketch)
+
+    lanes = (
         finite_readings(readings, LOAD)
-        .rollup("house_id")
-        .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
-        .select("house_id", "readings", *named)
+        .withColumn("lane", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
+        .groupBy("house_id", "lane")
+        .agg(F.count("*").alias("readings"), F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"))
     )
+    houses = materialize(merged(lanes, "house_id"))
+    districts = merged(houses, F.pmod(F.hash("house_id"), F.lit(_MERGE_FAN_IN)))
+    fleet = merged(districts, F.lit(None).cast("bigint"))
+    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}") for p in PERCENTS]
+    return houses.union(fleet).select("house_id", "readings", *estimates)
 
 
 def sensor_ecdf(readings: DataFrame) -> DataFrame:

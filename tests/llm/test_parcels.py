@@ -25,12 +25,13 @@ def test_answers_return_to_the_records_that_asked(records):
     assert np.array_equal(answers, ~records)
 
 
-def test_distinct_is_exact_when_hashes_clash(monkeypatch):
+def test_distinct_and_locate_are_exact_when_hashes_clash(monkeypatch):
     monkeypatch.setattr(arrays, "hash_records", lambda records: (records[0] % 3 << 60).view(np.uint64))
     records = np.random.default_rng(1).integers(0, 7, (2, 500))
     found, places = arrays.distinct(records)
     assert found.shape == np.unique(records, axis=1).shape
     assert np.array_equal(found[:, places], records)
+    assert arrays.locate(found, np.hstack([records, records + 7])).tolist() == [*places, *[-1] * 500]
 
 
 @given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"12345678", b" ", b"\n", b"\xff"])).map(b"".join)))

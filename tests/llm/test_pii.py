@@ -86,6 +86,11 @@ def test_prose_is_no_disguise(text):
     assert pii.find_spans(text) == []
 
 
+def test_a_number_word_beside_a_plain_number_is_not_drawn_into_it():
+    assert pii.find_spans("call +1 (202) 555-0143 one more time") == [("phone", 5, 22, False)]
+    assert pii.find_spans("call +1 (202) 555-01 four three") == [("phone", 5, 20, False), ("phone", 5, 31, True)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "@a.", "+1 ", "one ", " at ", "x@y.zz one ", "[ ", "０"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
