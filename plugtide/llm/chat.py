@@ -9,13 +9,15 @@ control strings within texts, can be undone, so the turns can be read back exact
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugtide.llm.arrays import SPANS
 
 TURNS_PER_PART = 1024
 
+_LAST_STRETCH = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -75,21 +77,26 @@ def format_conversations(
     """From ``(conv_id, turn, role, text)``: ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     ``loss_spans`` are the code points, end exclusive, of the trained role's texts and nothing else.
-    A conversation is one row unless its turn numbers pass a multiple of ``turns_per_part``. It is
-    then cut there into parts, each well-formed, so that no task collects an endless conversation.
+    No row collects more than ``turns_per_part`` turns. A longer conversation is cut into well-formed
+    parts, which ``part`` puts in order: its ``stretch`` of turn numbers decides the task, and its
+    ``overflow`` counts on where turns that share their numbers overfill a stretch.
 
-    A null text or role is empty. Turns without a number come last, in the part null. Turns with the
-    same number go by role and then text, and repeated rows all stay. Rows without a ``conv_id`` form
-    one conversation. Other columns are ignored; no rows give no rows.
+    A null text or role is empty. Turns without a number come last. Turns with the same number go by
+    role and then text, and repeated rows all stay. Rows without a ``conv_id`` form one conversation.
+    Other columns are ignored; no rows give no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.groupBy("conv_id", F.expr(f"turn div {turns_per_part:d}").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns")
+    stretch = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_STRETCH)).alias("stretch")
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")) - 1
+    parts = (
+        turns.select("conv_id", stretch, "turn", role, text)
+        .withColumn("overflow", F.floor(place / turns_per_part))
+        .groupBy("conv_id", "stretch", "overflow")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
-    laid_out = parts.select("conv_id", "part", _pieces(_messages(F.col("turns")), template).alias("pieces"))
-    return laid_out.select(
+    return parts.withColumn("pieces", _pieces(_messages(F.col("turns")), template)).select(
         "conv_id",
-        "part",
+        F.struct("stretch", "overflow").alias("part"),
         F.array_join(F.transform("pieces", lambda piece: piece.text), "").alias("formatted"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )

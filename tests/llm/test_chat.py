@@ -40,8 +40,8 @@ def test_layout_merging_ties_and_nulls(frame):
     )
     spans = [{"start": start, "end": start + 1} for start in (len(prompt), len(prompt + "😀<|turn|>"))]
     expected = [
-        (None, 0, prompt + "😀<|turn|>😀<|im_end|>", spans),
-        (None, None, "<|im_start|>user<|im_sep|>late<|im_end|>", []),
+        (None, {"stretch": 0, "overflow": 0}, prompt + "😀<|turn|>😀<|im_end|>", spans),
+        (None, {"stretch": 2**63 - 1, "overflow": 0}, "<|im_start|>user<|im_sep|>late<|im_end|>", []),
     ]
     assert_same_rows(formatted, expected)
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
@@ -55,7 +55,7 @@ def test_no_text_can_forge_a_turn(frame):
     parts = chat.format_conversations(turns_of(frame, [(1, n, *turn) for n, turn in enumerate(turns)]), template, 64)
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     read_back = parts.select("part", formatted, template.turns(formatted), template.trained_texts(formatted, spans))
-    _, outputs, found, trained = zip(*sorted(rows_of(read_back)))
+    _, outputs, found, trained = zip(*rows_of(read_back.orderBy("part")))
 
     assert max(map(len, found)) == 64
     assert [(turn["role"], turn["text"]) for turn in itertools.chain(*found)] == turns
@@ -63,6 +63,15 @@ def test_no_text_can_forge_a_turn(frame):
     assert not any(control in output for output in outputs for control in template.reserved)
 
 
+def test_turns_that_share_a_number_or_have_none_are_never_collected_whole(frame):
+    texts = sorted(f"text {n % 70}" for n in range(200))
+    rows = [(1, number, "user", text) for number in (None, 9, 3) for text in reversed(texts)]
+    parts = chat.format_conversations(turns_of(frame, rows), turns_per_part=16).orderBy("part")
+    found = [turns for (turns,) in rows_of(parts.select(chat.ChatTemplate().turns(F.col("formatted")).text))]
+    assert max(map(len, found)) == 16
+    assert list(itertools.chain(*found)) == texts * 3
+
+
 @pytest.mark.parametrize("marks", [{"end": "<|turn|>x"}, {"end": "##"}, {"end": "<\\e>"}, {"end": "\n"}])
 def test_marks_that_could_not_be_read_back_are_refused(marks):
     with pytest.raises(ValueError, match="Control strings"):
