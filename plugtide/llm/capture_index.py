@@ -24,8 +24,8 @@ from plugtide.scratch import Scratch, materialize
 Key = TypeVar("Key")
 
 CAPTURES_PER_RANGE = 200_000
-# A capture's place in the archives makes its key unique.
-SORT_KEY = ("url_key", "timestamp", "archive", "offset")
+# The page decides ties the same way in every run, and the place in the archives makes a key unique.
+SORT_KEY = ("url_key", "timestamp", "page_order", "archive", "offset")
 
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
 
@@ -47,10 +47,14 @@ def build_capture_index(captures: DataFrame, path: str, captures_per_range: int
     """Store the rows of ``warc.read_records`` in order of ``url_key`` and ``timestamp``, and return them.
 
     ``range_no`` and ``position`` give that order, and ``capture_no`` counts from 1 through the history
-    of each URL. Captures of one URL in one second are in the order of their places in the archives.
-    No captures give no rows.
+    of each URL. Captures of one URL in one second go by ``page_id``, those without one last, and
+    repeated ones by their places in the archives. No captures give no rows.
     """
-    keys = {"url_key": url_key(F.col("url")), "timestamp": F.regexp_replace("date", "[^0-9]", "")}
+    keys = {
+        "url_key": url_key(F.col("url")),
+        "timestamp": F.regexp_replace("date", "[^0-9]", ""),
+        "page_order": F.coalesce("page_id", F.lit(2**63 - 1)),
+    }
     with Scratch(captures.sparkSession) as scratch:
         runs = scratch.materialize(captures.withColumns(keys).sortWithinPartitions(*SORT_KEY))
         n_ranges = max(math.ceil(runs.count() / captures_per_range), shuffle_partitions(runs))
@@ -63,7 +67,7 @@ def build_capture_index(captures: DataFrame, path: str, captures_per_range: int
         carried = scratch.materialize(merged.where("on_edge").select("range_no", "url_key", before).dropna())
         joined = merged.join(broadcast_if_small(carried), ["range_no", "url_key"], "left")
         numbered = joined.withColumn("capture_no", F.col("capture_no") + F.coalesce("before", F.lit(0)))
-        return materialize(numbered.drop("on_edge", "before"), path=path)
+        return materialize(numbered.drop("page_order", "on_edge", "before"), path=path)
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

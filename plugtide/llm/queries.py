@@ -80,7 +80,8 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, F.lit(None).cast("timestamp"))
     index = build_capture_index(warc.read_records(spark, folder), f"{folder}/index")
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "timestamp", "capture_no")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
             "loss": F.col("loss").cast("binary"),
         }
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 
