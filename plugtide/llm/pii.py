@@ -46,6 +46,15 @@ _NUMERIC_RUN = re.compile(r"[0-9+][0-9 ().+-]{6,}")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# An identifier within a longer run of numbers: a card as one word or as exactly four groups of four,
+# and the most digits that can be a phone number before a space.
+_WITHIN_RUN = {
+    "card": re.compile(
+        r"(?<![0-9])(?<![0-9]-)"
+        r"(?:(?:[0-9]-?){12,18}[0-9]|(?<![0-9]{4} )[3-6][0-9]{3}(?: [0-9]{4}){3}(?! [0-9]{4}\b))(?![0-9-])"
+    ),
+    "phone": re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?= )"),
+}
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
 _FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
@@ -96,16 +105,18 @@ def _findings(text: str) -> tuple[list[Span], str | None]:
 def find_spans(text: str) -> list[Span]:
     """The e-mail addresses, IPv4 addresses, card numbers and phone numbers, by kind and then start.
 
-    Those written plainly are always reported as they are. One that shows only after normalization is
-    added as ``disguised``, unless a plain one of its kind already covers it.
+    Those written plainly are always reported as they are. One that shows only after normalization, or
+    that runs into a neighbouring number, is added as ``disguised`` unless a plain one of its kind
+    already covers it.
     """
-    plain = list(_identifiers(text))
+    found = list(_identifiers(text))
+    plain = [span for span in found if not span.disguised]
     normalized, alignments = text, []
     for transducer in _TRANSDUCERS:
         normalized, alignment = transducer.apply(normalized)
         alignments.append(alignment)
     if normalized == text:
-        return plain
+        return [span for span in found if not span.disguised or _is_plausible(span.kind, text[span.start : span.end])]
 
     spans = list(plain)
     for kind, start, end, _ in _identifiers(normalized):
@@ -143,13 +154,20 @@ def _is_known(span: Span, identifier: str, plain: list[Span]) -> bool:
 
 
 def _identifiers(text: str) -> Iterator[Span]:
-    """Per kind, the leftmost matches that do not overlap, without those that fail the kind's check."""
+    """Per kind, the leftmost matches that do not overlap and pass the kind's check.
+
+    A match that fails may still hold an identifier, as a card number before its expiry date does.
+    """
     yield from _emails(text)
     runs = [run.span() for run in _NUMERIC_RUN.finditer(text)]
     numbers = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in numbers:
-        matches = (match for run in runs for match in pattern.finditer(text, *run))
-        yield from (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
+        for match in (match for run in runs for match in pattern.finditer(text, *run)):
+            if is_valid(match[0]):
+                yield Span(kind, *match.span())
+            elif kind in _WITHIN_RUN:
+                parts = _WITHIN_RUN[kind].finditer(text, *match.span())
+                yield from (Span(kind, *part.span(), disguised=True) for part in parts if is_valid(part[0]))
 
 
 def _emails(text: str) -> Iterator[Span]:

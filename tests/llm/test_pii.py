@@ -1,5 +1,6 @@
 """Identifiers against the plain patterns, and disguises. Every address and number is made up for the test."""
 
+import itertools
 import re
 import time
 
@@ -32,13 +33,27 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
+def run_on_cards(text):
+    """Within card matches that fail, the words and the four groups of four digits that pass."""
+    for run in re.finditer(PATTERNS["card"], text or ""):
+        words = [(run.start() + word.start(), run.start() + word.end()) for word in re.finditer("[^ ]+", run[0])]
+        for size, same in itertools.groupby(words, lambda word: word[1] - word[0]):
+            same = list(same)
+            for start, end in [(same[0][0], same[-1][1])] if size == len(same) == 4 else same:
+                if is_valid("card", text[start:end]) and not is_valid("card", run[0]):
+                    yield "card", start, end
+
+
+def listed(spans):
+    return ",".join(f"{kind}:{start}:{end}" for kind in PATTERNS for own, start, end in sorted(spans) if own == kind)
+
+
 def test_plain_identifiers_are_found_and_prose_is_left_alone(spark, corpus_dir):
     expected = []
     for doc_id, text, *_ in table_rows(corpus_dir, "documents"):
         spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        expected.append((doc_id, *counts, sha256(listed), listed))
+        expected.append((doc_id, *counts, sha256(listed(spans)), listed([*spans, *run_on_cards(text)])))
     assert_same_rows(queries.personal_data_spans(spark, corpus_dir), expected)
 
 
@@ -91,7 +106,23 @@ def test_a_number_word_beside_a_plain_number_is_not_drawn_into_it():
     assert pii.find_spans("call +1 (202) 555-01 four three") == [("phone", 5, 20, False), ("phone", 5, 31, True)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "@a.", "+1 ", "one ", " at ", "x@y.zz one ", "[ ", "０"])
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("+1 (202) 555-0143 192.0.2.17", "[PHONE] [IP]"),
+        ("4111 1111 1111 1111 12/27", "[CARD] 12/27"),
+        ("4111111111111111 5500-0000-0000-0004", "[CARD] [CARD]"),
+        ("one thing: 192.0.2.17 4111111111111111", "one thing: [IP] [CARD]"),
+        ("3000 4111 1111 1111 1111 2000", "3000 4111 1111 1111 1111 2000"),
+    ],
+)
+def test_a_neighbouring_number_hides_no_identifier(text, redacted):
+    spans = pii.find_spans(text)
+    assert pii.redact(text, spans) == redacted
+    assert [span[:3] for span in spans if not span.disguised] == plain_spans(text)
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1-", "1.", "a@", "@a.", "+1 ", "one ", " at ", "x@y.zz one ", "[ ", "０"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     pii.find_spans(unit * 100_000)
