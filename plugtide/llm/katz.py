@@ -65,10 +65,6 @@ class KatzModel:
     def orders(self) -> range:
         return range(1, self.order + 1)
 
-    def value_fields(self, n: int) -> int:
-        """How many numbers follow the word ids in an entry of order ``n``."""
-        return 1 if n == self.order else 1 + _CONTEXT_SUMS
-
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return parcels.open_stored(spark, f"{self.path}/{name}", self.buckets)
 
@@ -118,12 +114,12 @@ def train_model(
     for n in range(order - 1, 0, -1):
         with Scratch(spark) as scratch:
             # Counting the suffixes of the longer n-grams gives this order, and tells them those counts.
-            suffixes = parcels.per_receiver(table, partial(_send_suffixes, n, shards))
+            suffixes = parcels.per_receiver(table, partial(_send_suffixes, n, order, shards))
             counted = parcels.spool(parcels.per_receiver(suffixes, partial(_count_suffixes, n)), scratch.new_path())
             counts, replies = (counted.where(F.col("topic") == topic) for topic in (_COUNTS, _SUFFIX_REPLIES))
             spectrum = _spectrum(counts, n, max_discounted)
             discounts.insert(0, good_turing_discounts(spectrum, max_discounted))
-            sums = parcels.deliver(replies, table, partial(_sum_by_context, n, shards, *discounts[:2]))
+            sums = parcels.deliver(replies, table, partial(_sum_by_context, n, order, shards, discounts[:2]))
             entries = parcels.per_receiver(counts.union(sums), partial(_merge_entries, n))
             table = parcels.store(entries, f"{path}/ngrams/{n}")
 
@@ -197,9 +193,14 @@ def _summed(keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray,
     return np.vstack([found, *(fold(np.add, field, places) for field in values)]), places
 
 
-def _seen(shard: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _value_fields(n: int, order: int) -> int:
+    """How many numbers follow the ``n`` word ids of an entry, in a model of the given order."""
+    return 1 if n == order else 1 + _CONTEXT_SUMS
+
+
+def _seen(shard: pa.Table, n: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a shard and their counts, without the runs of starts that are only contexts."""
-    entries = parcels.contents(shard, n + 1)[: n + 1]
+    entries = parcels.contents(shard, n + _value_fields(n, order))[: n + 1]
     if not entries[n].all():
         entries = entries.compress(entries[n] > 0, axis=1)
     return entries[:n], entries[n]
@@ -225,14 +226,14 @@ def _spectrum(table: DataFrame, n: int, max_discounted: int) -> dict[int, int]:
 
     def tally(batches):
         for shard in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-            ngrams = np.bincount(np.minimum(_seen(shard, n)[1], max_discounted + 2))
+            ngrams = np.bincount(np.minimum(parcels.contents(shard, n + 1)[n], max_discounted + 2))
             yield pa.record_batch({"seen": np.arange(len(ngrams)), "ngrams": ngrams})
 
     return dict(table.mapInArrow(tally, "seen bigint, ngrams bigint").groupBy("seen").sum("ngrams").collect())
 
 
-def _send_suffixes(n: int, shards: int, shard: pa.Table) -> pa.Table:
-    longer, counts = _seen(shard, n + 1)
+def _send_suffixes(n: int, order: int, shards: int, shard: pa.Table) -> pa.Table:
+    longer, counts = _seen(shard, n + 1, order)
     records, _ = _summed(longer[1:], [counts])
     return parcels.send(records, parcels.shard_of(records[:n], shards), parcels.address(shard), _SUFFIX_REPLIES)
 
@@ -245,12 +246,13 @@ def _count_suffixes(n: int, arrived: pa.Table) -> pa.Table:
 
 
 def _sum_by_context(
-    n: int, shards: int, discounts: Sequence[int], of_longer: Sequence[int], shard: pa.Table, replies: pa.Table
+    n: int, order: int, shards: int, discounts: Sequence[Sequence[int]], shard: pa.Table, replies: pa.Table
 ) -> pa.Table:
-    longer, counts = _seen(shard, n + 1)
+    of_suffixes, of_longer = discounts
+    longer, counts = _seen(shard, n + 1, order)
     suffixes, places = distinct(longer[1:])
     (suffix_counts,) = parcels.answers_to(parcels.shard_of(suffixes, shards), replies, 1)
-    covered = (suffix_counts * UNIT - _discount(discounts, suffix_counts))[places]
+    covered = (suffix_counts * UNIT - _discount(of_suffixes, suffix_counts))[places]
     records, _ = _summed(longer[:n], [counts, _discount(of_longer, counts), covered])
     return parcels.send(records, parcels.shard_of(records[:n], shards), topic=_SUMS)
 
@@ -274,7 +276,8 @@ def _look_up(model: KatzModel, shard: pa.Table, arrived: pa.Table) -> pa.Table:
     """Answer each n-gram with its stored values, or with zeros."""
     replies = []
     for n in model.orders:
-        entries, asked = parcels.contents(parcels.about(shard, n), n + model.value_fields(n)), parcels.about(arrived, n)
+        entries = parcels.contents(parcels.about(shard, n), n + _value_fields(n, model.order))
+        asked = parcels.about(arrived, n)
         places = locate(entries[:n], parcels.contents(asked, n))
         replies.append(parcels.reply(asked, np.pad(entries[n:], ((0, 0), (0, 1))).take(places, axis=1)))
     return pa.concat_tables(replies)
@@ -287,7 +290,7 @@ class _Evaluation:
         self._model, self._values, self._places = model, {}, {}
         for n in model.orders:
             ngrams, self._places[n] = tokens.ngrams(n)
-            receivers, fields = parcels.shard_of(ngrams, model.shards), model.value_fields(n)
+            receivers, fields = parcels.shard_of(ngrams, model.shards), _value_fields(n, model.order)
             self._values[n] = parcels.answers_to(receivers, parcels.about(replies, n), fields)
 
     def counts(self, n: int, slots: np.ndarray) -> np.ndarray:

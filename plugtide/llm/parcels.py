@@ -9,7 +9,7 @@ frequent a key is, it costs its shard one record per sender.
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtide.llm.arrays import hash_records, offsets
+from plugtide.llm.arrays import hash_records, offsets, ranges
 from plugtide.scratch import RELEASE_SHUFFLES
 from plugtide.session import overridden
 
@@ -29,6 +29,8 @@ PARCELS = "receiver bigint, sender bigint, topic bigint, size bigint, payload bi
 GROUP_RECORDS_SETTING = "spark.plugtide.llm.groupRecords"
 GROUP_RECORDS = 1_000_000
 _LEAST_FILL = 1 / 16
+# Smaller parcels are plain slices of one buffer, so at worst a shuffle costs a Spark row per record.
+_LEAST_PACKED = 64
 
 # Rows of stored tables are large and already compressed.
 _LARGE_ROW_OPTIONS = {
@@ -67,43 +69,64 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a record matrix.
+    """Compress a record matrix."""
+    return _pack_runs(records, [(0, records.shape[1])])[0]
 
-    It is laid out by byte position within each field, leaving out the positions that are zero
-    throughout, so a small number takes only the bytes that it needs.
-    """
+
+def unpack(payload: bytes, size: int) -> np.ndarray:
+    """The ``size`` records that ``pack`` was given."""
+    records = np.zeros((payload[0], size), "<i8")
+    _unpack_into(_byte_planes(records), payload)
+    return records
+
+
+def _byte_planes(records: np.ndarray) -> np.ndarray:
+    """A view of the records' bytes by field, byte position and record."""
+    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+
+
+def _pack_runs(records: np.ndarray, runs: Iterable[tuple[int, int]]) -> list[bytes]:
+    """Each byte position of each field is entropy-coded on its own, so a small number takes few bits."""
     records = np.ascontiguousarray(records, "<i8")
     in_use = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    header = bytes([len(records)]) + np.packbits(in_use).tobytes()
+    header, planes = bytes([len(records)]) + np.packbits(in_use).tobytes(), _byte_planes(records)[in_use]
     entropy_coding = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
     compressor = zstandard.ZstdCompressor(compression_params=entropy_coding)
-    return header + compressor.compress(_byte_planes(records)[in_use].tobytes())
 
+    def packed(run: np.ndarray) -> bytes:
+        frame = compressor.compressobj(run.size)
+        blocks = [frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in run]
+        return b"".join([header, *blocks, frame.flush()])
 
-def unpack(payload: bytes, size: int) -> np.ndarray:
-    """The ``size`` records that ``pack`` was given."""
-    fields = payload[0]
-    body = zstandard.decompress(payload[1 + fields :])
+    return [packed(planes[:, start:end]) for start, end in runs]
+
+
+def _unpack_into(planes: np.ndarray, payload: bytes) -> None:
+    fields, _, size = planes.shape
     in_use = np.unpackbits(np.frombuffer(payload, np.uint8, fields, 1)).reshape(-1, 8) > 0
-    records = np.zeros((fields, size), "<i8")
-    _byte_planes(records)[in_use] = np.frombuffer(body, np.uint8).reshape(in_use.sum(), size)
-    return records
+    body = zstandard.decompress(memoryview(payload)[1 + fields :])
+    planes[in_use] = np.frombuffer(body, np.uint8).reshape(in_use.sum(), size)
 
 
-def _byte_planes(records: np.ndarray) -> np.ndarray:
-    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+def _layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Iterable[tuple[int, int]]]:
+    """Which of consecutive parcels are packed, the records of all others, and the run of each packed one."""
+    is_packed, bounds = sizes >= _LEAST_PACKED, offsets(sizes)
+    loose = ranges(bounds[:-1][~is_packed], sizes[~is_packed])
+    return is_packed, loose, zip(bounds[:-1][is_packed], bounds[1:][is_packed])
 
 
-def _parcels(receivers, sender: int, topic: int, sizes, records: np.ndarray) -> pa.Table:
-    bounds = offsets(sizes)
-    payloads = [pack(records[:, start:end]) for start, end in zip(bounds, bounds[1:])]
+def _parcels(receivers, sender: int, topic: int, sizes: np.ndarray, records: np.ndarray) -> pa.Table:
+    is_packed, loose, runs = _layout(sizes)
+    bounds = offsets(np.where(is_packed, 0, 8 * len(records) * sizes))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(records.T[loose].astype("<i8").tobytes())]
+    plain = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
     return pa.table(
         {
             "receiver": pa.array(receivers, pa.int64()),
-            "sender": np.full(len(payloads), sender),
-            "topic": np.full(len(payloads), topic),
-            "size": pa.array(sizes, pa.int64()),
-            "payload": pa.array(payloads, pa.binary()),
+            "sender": np.full(len(sizes), sender),
+            "topic": np.full(len(sizes), topic),
+            "size": sizes,
+            "payload": pc.replace_with_mask(plain, is_packed, pa.array(_pack_runs(records, runs), pa.binary())),
         }
     )
 
@@ -129,7 +152,7 @@ def send(records: np.ndarray, receivers: np.ndarray, sender: int = 0, topic: int
 
 def keep(records: np.ndarray, owner: int, topic: int = 0) -> pa.Table:
     """One parcel with all the records, addressed to its own sender: a row of a stored table."""
-    return _parcels([owner], owner, topic, [records.shape[1]], records)
+    return _parcels([owner], owner, topic, np.array(records.shape[1:]), records)
 
 
 def about(parcels: pa.Table, topic: int) -> pa.Table:
@@ -138,10 +161,16 @@ def about(parcels: pa.Table, topic: int) -> pa.Table:
 
 
 def contents(parcels: pa.Table, fields: int) -> np.ndarray:
-    """All records of the parcels, by sender, as a matrix of so many fields."""
+    """All records of the parcels, by sender. They must have so many fields."""
     ordered = parcels.sort_by("sender")
-    parts = list(map(unpack, ordered["payload"].to_pylist(), ordered["size"].to_pylist()))
-    return parts[0] if len(parts) == 1 else np.hstack([np.empty((fields, 0), np.int64), *parts])
+    sizes, payloads = ordered["size"].to_numpy(), ordered["payload"].to_numpy()
+    is_packed, loose, runs = _layout(sizes)
+    records = np.zeros((fields, sizes.sum()), "<i8")
+    records.T[loose] = np.frombuffer(b"".join(payloads[~is_packed]), "<i8").reshape(-1, fields)
+    planes = _byte_planes(records)
+    for (start, end), payload in zip(runs, payloads[is_packed]):
+        _unpack_into(planes[:, :, start:end], payload)
+    return records
 
 
 def reply(parcels: pa.Table, answers: np.ndarray) -> pa.Table:

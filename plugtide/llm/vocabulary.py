@@ -27,24 +27,33 @@ LEXICON_BLOCKS = f"{BLOCK_COLUMNS}, {_COLUMNS}"
 def lexicon_blocks(documents: DataFrame) -> DataFrame:
     """Blocks whose ``codes`` give each word, A to Z in lower case, as its place in the ``lexicon``.
 
-    The lexicon has each word's hash and count. ``sizes`` are the documents' numbers of words, and
-    ``n_tokens`` also counts an end for each.
+    The lexicon has each word's hash and count, the frequent words first so that most codes are small.
+    ``sizes`` are the documents' numbers of words, and ``n_tokens`` also counts an end for each.
     """
 
     def encode(texts: list[bytes]) -> dict:
         words = Words(texts, lower=True)
-        hashes, codes = distinct(words.hashes().view(np.int64)[None])
+        hashes, places = distinct(words.hashes().view(np.int64)[None])
+        counts = np.bincount(places)
+        order, ranks = _by_frequency(counts)
         return {
             "n_tokens": [len(words) + len(texts)],
             "sizes": [words.counts()],
-            "codes": [parcels.pack(codes[None])],
+            "codes": [parcels.pack(ranks[None, places])],
             "n_distinct": [hashes.shape[1]],
-            "lexicon": [parcels.pack(np.vstack([hashes, np.bincount(codes)]))],
+            "lexicon": [parcels.pack(np.vstack([hashes, counts]).take(order, axis=1))],
         }
 
     return in_blocks(documents, encode, _COLUMNS)
 
 
+def _by_frequency(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words by falling count, and each word's place in that order."""
+    order, ranks = np.argsort(-counts, kind="stable"), np.empty_like(counts)
+    ranks[order] = np.arange(len(counts))
+    return order, ranks
+
+
 def codes_of(row: pa.Table) -> np.ndarray:
     """Each word of a block as its place in the lexicon."""
     return parcels.unpack(row["codes"][0].as_py(), row["sizes"][0].values.sum().as_py())[0]
@@ -65,7 +74,7 @@ def learn_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     def number(arrived: pa.Table) -> pa.Table:
         shard, (hashes, counts) = parcels.address(arrived), parcels.contents(arrived, 2)
         words, places = distinct(hashes[None])
-        ranks = np.argsort(np.argsort(-fold(np.add, counts, places), kind="stable"))
+        _, ranks = _by_frequency(fold(np.add, counts, places))
         return parcels.keep(np.vstack([words, _FIRST_WORD + ranks * shards + shard]), shard)
 
     return parcels.per_receiver(parcels.per_receiver(blocks, count), number)

@@ -1,5 +1,7 @@
 """The array helpers and the packed shuffle that the corpus operators share."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from plugtide.llm.blocks import store_text_blocks
 from plugtide.llm.words import Words
 from tests.llm.corpora import prose
 
-MATRICES = numpy_arrays(np.int64, st.tuples(st.integers(1, 4), st.integers(0, 60)))
+MATRICES = numpy_arrays(np.int64, st.tuples(st.integers(1, 4), st.integers(0, 400)))
 
 
 @given(MATRICES)
@@ -25,6 +27,15 @@ def test_answers_return_to_the_records_that_asked(records):
     assert np.array_equal(answers, ~records)
 
 
+def test_small_and_large_parcels_arrive_together():
+    records = np.random.default_rng(1).integers(0, 1000, (3, 5000))
+    bounds = [0, 0, 1, 64, 128, 4000, 4002, 5000]
+    sent = [parcels.keep(records[:, start:end], owner) for owner, (start, end) in enumerate(pairwise(bounds))]
+    arrived = pa.concat_tables(reversed(sent))
+    assert np.array_equal(parcels.contents(arrived, 3), records)
+    assert arrived["payload"].nbytes < records.nbytes / 4
+
+
 def test_distinct_and_locate_are_exact_when_hashes_clash(monkeypatch):
     monkeypatch.setattr(arrays, "hash_records", lambda records: (records[0] % 3 << 60).view(np.uint64))
     records = np.random.default_rng(1).integers(0, 7, (2, 500))
