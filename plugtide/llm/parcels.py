@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugtide.llm.arrays import hash_records, offsets, ranges
+from plugtide.llm.arrays import hash_records, offsets, ranges, starts_run
 from plugtide.scratch import RELEASE_SHUFFLES
 from plugtide.session import overridden
 
@@ -86,19 +86,13 @@ def _byte_planes(records: np.ndarray) -> np.ndarray:
 
 
 def _pack_runs(records: np.ndarray, runs: Iterable[tuple[int, int]]) -> list[bytes]:
-    """Each byte position of each field is entropy-coded on its own, so a small number takes few bits."""
+    """Laid out by byte position, without those that are zero throughout, so a small number takes few bytes."""
     records = np.ascontiguousarray(records, "<i8")
     in_use = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
     header, planes = bytes([len(records)]) + np.packbits(in_use).tobytes(), _byte_planes(records)[in_use]
     entropy_coding = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
     compressor = zstandard.ZstdCompressor(compression_params=entropy_coding)
-
-    def packed(run: np.ndarray) -> bytes:
-        frame = compressor.compressobj(run.size)
-        blocks = [frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in run]
-        return b"".join([header, *blocks, frame.flush()])
-
-    return [packed(planes[:, start:end]) for start, end in runs]
+    return [header + compressor.compress(planes[:, start:end].tobytes()) for start, end in runs]
 
 
 def _unpack_into(planes: np.ndarray, payload: bytes) -> None:
@@ -131,6 +125,10 @@ def _parcels(receivers, sender: int, topic: int, sizes: np.ndarray, records: np.
     )
 
 
+def _in_order(receivers: np.ndarray) -> bool:
+    return (receivers[:-1] <= receivers[1:]).all()
+
+
 def _by_receiver(receivers: np.ndarray) -> np.ndarray:
     """A stable order by receiver. NumPy sorts narrow integers by radix."""
     return np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
@@ -143,11 +141,11 @@ def address(group: pa.Table) -> int:
 
 def send(records: np.ndarray, receivers: np.ndarray, sender: int = 0, topic: int = 0) -> pa.Table:
     """The parcels that take each record to its receiver."""
-    order = _by_receiver(receivers)
-    ordered = receivers[order].astype(np.int64)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    sizes = np.diff(firsts, append=len(order))
-    return _parcels(ordered[firsts], sender, topic, sizes, records.take(order, axis=1))
+    if not _in_order(receivers):
+        order = _by_receiver(receivers)
+        records, receivers = records.take(order, axis=1), receivers[order]
+    firsts = np.flatnonzero(starts_run(receivers[None]))
+    return _parcels(receivers[firsts].astype(np.int64), sender, topic, np.diff(firsts, append=len(receivers)), records)
 
 
 def keep(records: np.ndarray, owner: int, topic: int = 0) -> pa.Table:
@@ -187,9 +185,12 @@ def answers_to(receivers: np.ndarray, replies: pa.Table, fields: int) -> np.ndar
 
     Replies carry no keys; the sender derives its records again from its stored row.
     """
+    answers = contents(replies, fields)
+    if _in_order(receivers):
+        return answers
     places = np.empty(len(receivers), np.int64)
     places[_by_receiver(receivers)] = np.arange(len(receivers))
-    return contents(replies, fields).take(places, axis=1)
+    return answers.take(places, axis=1)
 
 
 def per_receiver(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
