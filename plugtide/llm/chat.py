@@ -86,10 +86,9 @@ def format_conversations(
     Other columns are ignored; no rows give no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    stretch = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_STRETCH)).alias("stretch")
     place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")) - 1
     parts = (
-        turns.select("conv_id", stretch, "turn", role, text)
+        turns.select("conv_id", _stretch(turns_per_part).alias("stretch"), "turn", role, text)
         .withColumn("overflow", F.floor(place / turns_per_part))
         .groupBy("conv_id", "stretch", "overflow")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -102,6 +101,17 @@ def format_conversations(
     )
 
 
+def cut_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that ``format_conversations`` cuts into parts. No text is read."""
+    stretch = _stretch(turns_per_part)
+    is_cut = (F.min(stretch) < F.max(stretch)) | (F.count("*") > turns_per_part)
+    return turns.groupBy("conv_id").agg(is_cut.alias("is_cut")).where("is_cut").select("conv_id")
+
+
+def _stretch(turns_per_part: int) -> Column:
+    return F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_STRETCH))
+
+
 def _messages(turns: Column) -> Column:
     """Merge each run of turns with the same role into one ``(role, texts)``."""
 

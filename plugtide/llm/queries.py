@@ -16,10 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from plugtide.llm import bpe, chat, decontamination, katz, pii, quality, simhash, warc
 from plugtide.llm.capture_index import build_capture_index
 from plugtide.llm.dataset import read_corpus_table
+from plugtide.llm.joins import filter_by_keys
 from plugtide.llm.substring_dedup import remove_repeated_windows
 from plugtide.llm.suffix_dedup import remove_repeated_passages
 from plugtide.llm.words import bounded_groups
-from plugtide.scratch import new_workspace
+from plugtide.scratch import materialize, new_workspace
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -117,7 +118,19 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_read_back(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text as read back from the output."""
+    """Format conversations, and digest the turns and the trained text as read back from the output.
+
+    A conversation in one part is digested where it was formatted. Only the parts of a longer one meet again.
+    """
+    cut = materialize(chat.cut_conversations(turns))
+    whole, parts = (_read_back(filter_by_keys(turns, [F.col("conv_id")], cut, how)) for how in ("anti", "semi"))
+    digested = whole.withColumns({f"{name}_sha256": F.sha2(name, 256) for name in ("turns", "loss")})
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    streamed = in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+    return digested.select(_CHAT_DIGESTS.names).union(streamed)
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
     template, formatted = chat.ChatTemplate(), F.col("formatted")
     read_back = chat.format_conversations(turns, template).select(
         F.col("conv_id").cast("bigint"),
@@ -127,7 +140,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
         F.length(formatted).alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = read_back.withColumns(
+    return read_back.withColumns(
         {
             "n_turns": F.size("turns"),
             "turns": F.array_join(lines, "").cast("binary"),
@@ -135,8 +148,6 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
             "loss": F.col("loss").cast("binary"),
         }
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

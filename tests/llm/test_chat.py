@@ -18,15 +18,25 @@ def turns_of(frame, rows):
     return frame([(*row, "x", "y", "z") for row in rows], TURNS)
 
 
-def test_digests_equal_those_of_the_input(spark, corpus_dir):
-    expected = []
-    for conv_id, rows in itertools.groupby(sorted(table_rows(corpus_dir, "conversations")), lambda row: row[0]):
+def digests(all_rows):
+    for conv_id, rows in itertools.groupby(all_rows, lambda row: row[0]):
         turns = [(role, text or "") for _, _, role, text in rows]
         trained = "".join(text for role, text in turns if role == "assistant")
         digest = sha256("".join(f"{role}\n{text}\n" for role, text in turns))
-        expected.append((conv_id, len(turns), digest, len(trained), sha256(trained)))
+        yield conv_id, len(turns), digest, len(trained), sha256(trained)
+
+
+def test_digests_equal_those_of_the_input(spark, corpus_dir):
     found = queries.chat_read_back(read_corpus_table(spark, corpus_dir, "conversations"))
-    assert_same_rows(found.drop("formatted_chars"), expected)
+    assert_same_rows(found.drop("formatted_chars"), list(digests(sorted(table_rows(corpus_dir, "conversations")))))
+
+
+def test_a_conversation_has_one_row_of_digests_in_however_many_parts(frame):
+    rows = [(None, 5, "assistant", "again")] * (chat.TURNS_PER_PART + 1)
+    rows += [(1, 5, "assistant", "again")] * chat.TURNS_PER_PART + [(2, 0, "user", "a"), (2, None, "assistant", "b")]
+    found = queries.chat_read_back(turns_of(frame, rows))
+    assert {kind for _, kind in found.dtypes} == {"bigint", "string"}
+    assert_same_rows(found.drop("formatted_chars"), list(digests(rows)))
 
 
 def test_layout_merging_ties_and_nulls(frame):
