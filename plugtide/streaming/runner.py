@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plugtide.functions.times import utc_date
+from plugtide.operators.skew import shuffle_partitions
 from plugtide.session import set_defaults
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
@@ -70,8 +71,13 @@ def for_each_change(
 ) -> StreamingQuery:
     """Hand the changed groups of a streaming aggregation to a function that must be idempotent."""
     set_defaults(aggregate.sparkSession, STATE_DEFAULTS)
-    writer = aggregate.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda changed, _: handle(changed)), checkpoint, every)
+
+    def unordered(changed: DataFrame, _: int) -> None:
+        # The batch of a sort-based aggregate claims an order that makes Spark 4.1 fail to read it from
+        # the cache. Coalescing drops that claim without a shuffle.
+        handle(changed.coalesce(shuffle_partitions(changed)))
+
+    return start(aggregate.writeStream.outputMode("update").foreachBatch(unordered), checkpoint, every)
 
 
 def maintain(
