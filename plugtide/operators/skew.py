@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugtide.session import SKEW_JOIN_DEFAULTS, set_defaults
@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.plugtide.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.0005
 COPIES_PER_TASK = 65_536
+ROWS_PER_LANE = 256
 
 
 def join_strategy(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> str:
@@ -57,6 +58,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """An inner join in which no task makes all the pairs of a crowded key.
+
+    The left rows of such a key, which should be distinct, are dealt into lanes of about ``per_lane``,
+    and its right rows are copied to each. The left side is read several times, so cache a costly one.
+    """
+    keys, lanes = list(keys), F.coalesce("_lanes", F.lit(1))
+    counted = left.groupBy(keys).agg(F.ceil(F.count("*") / per_lane).alias("_lanes"))
+    crowded = broadcast_if_small(counted.where("_lanes > 1"))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(crowded, keys, "left").select(*side.columns, lane.alias("_lane"))
+
+    dealt = in_lanes(left, F.pmod(F.xxhash64(*left.columns), lanes))
+    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.repartition(shuffle_partitions(left), *keys, "_lane").join(copied, [*keys, "_lane"]).drop("_lane")
+
+
 def repeat_rows(
     rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK, at_most: int | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plugtide.functions.times import MICROS, floor_time, micros_between, shift_time, utc_date
 from plugtide.operators.energy import house_work, plug_totals
 from plugtide.operators.readings import require_present, timed_readings, valid_readings
-from plugtide.operators.skew import join_strategy, repeat_rows
+from plugtide.operators.skew import join_strategy, many_to_many_join, repeat_rows
 from plugtide.schemas import LOAD, PLUG, WORK
 from plugtide.scratch import cached
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable, key_bucket
@@ -127,7 +127,7 @@ def _counted_pairs(load_side: DataFrame, work_side: DataFrame, within_s: int) ->
     loads = side(load_side, LOAD, own, "period", "load_at", "load_w", "loads")
     works = side(work_side, WORK, own_and_last, "period", "work_at", "work_wh", "works")
     return (
-        loads.join(works, [*PLUG, "period"])
+        many_to_many_join(loads, works, [*PLUG, "period"])
         .where(micros_between("load_at", "work_at").between(0, within_s * MICROS))
         .selectExpr(*PLUG, "load_at", "load_w", "work_at", "work_wh", "loads * works AS copies")
     )

@@ -154,3 +154,12 @@ def test_a_split_lookup_equals_a_plain_join(no_broadcasts, how):
     facts = no_broadcasts.range(30_000, numPartitions=4).selectExpr(key, "id")
     lookup = no_broadcasts.range(0, 30_000, 2).selectExpr("int(id) AS key", "-id AS found")
     assert_same_rows(skew.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+
+
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(frame):
+    left = frame([(1, n) for n in range(2000)] + [(2, 0), (3, 0), (None, 0)], "key bigint, a bigint")
+    right = frame([(1, n) for n in range(5)] + [(2, 0), (2, 0), (4, 0), (None, 0)], "key bigint, b bigint")
+    pairs = skew.many_to_many_join(left, right, ["key"], per_lane=20)
+    assert_same_rows(pairs, left.join(right, "key"))
+    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(count for _, count in per_task) < 10_000 / 4
