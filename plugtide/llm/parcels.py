@@ -89,10 +89,10 @@ def _pack_runs(records: np.ndarray, runs: Iterable[tuple[int, int]]) -> list[byt
     """Laid out by byte position, without those that are zero throughout, so a small number takes few bytes."""
     records = np.ascontiguousarray(records, "<i8")
     in_use = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    header, planes = bytes([len(records)]) + np.packbits(in_use).tobytes(), _byte_planes(records)[in_use]
+    header, planes = bytes([len(records)]) + np.packbits(in_use).tobytes(), _byte_planes(records)
     entropy_coding = zstandard.ZstdCompressionParameters(compression_level=1, hash_log=6, min_match=7)
     compressor = zstandard.ZstdCompressor(compression_params=entropy_coding)
-    return [header + compressor.compress(planes[:, start:end].tobytes()) for start, end in runs]
+    return [header + compressor.compress(planes[:, :, start:end][in_use].tobytes()) for start, end in runs]
 
 
 def _unpack_into(planes: np.ndarray, payload: bytes) -> None:
