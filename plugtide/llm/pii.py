@@ -1,16 +1,18 @@
 """Finding and redacting personal data, also where it is disguised.
 
-A text is searched as it is, and once more after a chain of transducers has undone look-alike
+A text is searched as it is, and once more after a chain of transducers has undone escapes, look-alike
 characters, spelled-out digits and words that stand for ``@`` and ``.``. Each transducer records its
 edits, so a span in the normalized text leads back to exactly the characters that it came from.
 """
 
+import html
 import re
 import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,10 @@ _DIGIT_NAMES = (
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_NAME = "(?:" + "|".join(_DIGITS) + r")\b"
+# As numbers are read aloud. These are everyday words, so they count only after the name of a digit.
+_SPOKEN_DIGITS = _DIGITS | {"oh": "0", "zwo": "2"}
+_REPEATS = {"double": 2, "triple": 3}
+_SPOKEN_DIGIT = re.compile(rf"(?:({'|'.join(_REPEATS)})[ -])?({'|'.join(_SPOKEN_DIGITS)})\b")
 _AT = "(?:at|arroba|arobase)"
 _DOT = "(?:dot|punkt|point|punto)"
 _LABEL = "[a-z0-9-]{1,63}"
@@ -263,13 +269,19 @@ def _in_brackets(word: str) -> str:
 
 
 def _spelled_number(names: str) -> str:
-    return "".join(_DIGITS[name] for name in re.split("[ ,-]+", names))
+    return "".join(_SPOKEN_DIGITS[name] * _REPEATS.get(repeat, 1) for repeat, name in _SPOKEN_DIGIT.findall(names))
+
+
+def _unescaped(escape: str) -> str:
+    return unquote(escape) if escape.startswith("%") else html.unescape(escape)
 
 
 _TRANSDUCERS = (
+    # HTML character references, and the percent codes of @ and . and +.
+    _Transducer(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:40|2e|2b)", _unescaped),
     # Accented Latin letters imitate nothing, and are too frequent to be looked up one by one.
     _Transducer(r"[^\x00-\x7F\xC0-\xFF]", _plain_character),
-    _Transducer(rf"\b{_DIGIT_NAME}(?:(?:, |[ -]){_DIGIT_NAME})*", _spelled_number),
+    _Transducer(rf"\b{_DIGIT_NAME}(?:(?:, |[ -]){_SPOKEN_DIGIT.pattern})*", _spelled_number),
     _Transducer(r"plus(?<!\wplus) ?(?=[0-9])", lambda _: "+"),
     _Transducer(_in_brackets(f"(?:{_AT}|@)"), lambda _: "@"),
     # A bare "at" is everyday prose. It counts before a domain whose dot is disguised as well, or

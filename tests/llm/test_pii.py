@@ -60,7 +60,7 @@ def test_plain_identifiers_are_found_and_prose_is_left_alone(spark, corpus_dir):
 PIECES = [*"a_@.. -+()019é", "@b.c", "255", "256", "1.2.3", "4111", "1111", " at ", " dot ", "two ", "​", "７"]
 
 
-@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
+@given(st.lists(st.sampled_from([*PIECES, "%40", "&#46;", "&#1;", "double ", "oh "]), max_size=40).map("".join))
 @settings(max_examples=2000, deadline=None)
 def test_plain_spans_stay_as_the_patterns_find_them(text):
     spans = pii.find_spans(text)
@@ -79,10 +79,16 @@ def test_plain_spans_stay_as_the_patterns_find_them(text):
         ("email", "jо@ехample.com"),
         ("email", "jo​＠exam­ple．com"),
         ("email", "oﬃce arroba example punto es"),
+        ("email", "&#106;o&#64;example&#X2E;com"),
+        ("email", "jo&commat;exam&shy;ple&period;co&#109;"),
+        ("email", "jo&#xFF20;example [dot] com"),
+        ("email", "jo%40example%2Eorg"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "one nine two dot zero dot two dot 7"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "four one one one 1111 1111 eins-eins-eins-eins"),
+        ("phone", "%2B1&nbsp;202&nbsp;555&nbsp;0143"),
+        ("phone", "plus one two oh two, triple five, oh one double-four"),
         ("phone", "plus One two zero two, five five five, zero one four three"),
         ("phone", "+𝟏 (٢٠٢) 555–0143"),
     ],
@@ -101,6 +107,10 @@ def test_prose_is_no_disguise(text):
     assert pii.find_spans(text) == []
 
 
+def test_spoken_forms_and_escapes_alone_are_no_disguise():
+    assert pii.find_spans("oh, oh, double oh " * 9 + "at 50%40 &#64; &#xD800;&#9999999;&#0;&#1; R&D") == []
+
+
 def test_a_number_word_beside_a_plain_number_is_not_drawn_into_it():
     assert pii.find_spans("call +1 (202) 555-0143 one more time") == [("phone", 5, 22, False)]
     assert pii.find_spans("call +1 (202) 555-01 four three") == [("phone", 5, 20, False), ("phone", 5, 31, True)]
