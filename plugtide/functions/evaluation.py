@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     mention of it. It does not push one through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value evaluated once. Within a lambda, Spark shares no subexpressions."""
+    return F.transform(F.array(value), body)[0]

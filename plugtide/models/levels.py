@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.functions.evaluation import let
 from plugtide.functions.numbers import finite_or_null
 from plugtide.operators.readings import finite_readings, sensor_values
 from plugtide.operators.refine import Method, refine, struct_of
@@ -15,6 +16,9 @@ _TIE = 1e-12
 # at three scales, and the one that suits their range is used.
 _SCALES = {"huge": 2.0**-600, "plain": 1.0, "tiny": 2.0**600}
 _PLAIN_RANGE = (1e-120, 1e120)
+# The first band reaches this share of a plug's range from the threshold, and each next one 1% further.
+# So no plug has more than 1,400 bands on a side.
+_NEAREST_BAND, _BAND_GROWTH = 1e-6, 1.01
 
 
 def power_states(readings: DataFrame, max_splits: int = 20) -> DataFrame:
@@ -22,47 +26,81 @@ def power_states(readings: DataFrame, max_splits: int = 20) -> DataFrame:
 
     Readings above a threshold are *on*. The threshold starts at the mean and moves to midway
     between the two sides' means, until no reading changes sides.
+
+    A pass sums the readings in bands that get narrower toward the threshold. These sums give every
+    further split exactly, until a threshold falls among the readings of a band; only that takes a new pass.
     """
     value, copies, state = F.col("value"), F.col("copies"), F.col("state")
+    huge, unknown = _SCALES["huge"], F.lit(None).cast("double")
+    mean = F.coalesce(finite_or_null(F.avg(value)), F.avg(value * huge) / huge)
+    start = struct_of(
+        readings=F.count("*"),
+        on_readings=F.lit(0).cast("bigint"),
+        standby_load=unknown,
+        on_load=unknown,
+        threshold=_past_ties(mean, F.min(value), F.max(value)),
+        lo=F.min(value),
+        hi=F.max(value),
+        splits_left=max_splits,
+        settled=False,
+    )
+    distance = F.try_divide(F.abs(value / 2 - state["threshold"] / 2), state["hi"] / 2 - state["lo"] / 2)
+    steps = F.floor(F.log(_BAND_GROWTH, F.greatest(F.least(distance, F.lit(1.0)) / _NEAREST_BAND, F.lit(1.0))))
+    band = F.when(_is_on(value, state), steps).otherwise(-1 - steps)
+    totals = struct_of(
+        lo=F.min(value),
+        hi=F.max(value),
+        copies=F.sum(copies),
+        plain=F.sum(value * copies),
+        huge=F.sum(value * huge * copies),
+    )
+
+    def advance(state: Column, bands: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(max_splits)), state, lambda state, _: _split(state, bands))
+
+    states = refine(finite_readings(readings, LOAD), PLUG, Method(start, totals, advance, max_splits, band))
+    return states.select(*PLUG, "state.readings", "state.on_readings", "state.standby_load", "state.on_load")
+
+
+def _past_ties(threshold: Column, lo: Column, hi: Column) -> Column:
+    return threshold + F.least(_TIE * F.greatest(-lo, hi), _TIE**0.5 * (hi - lo))
+
+
+def _is_on(value: Column, state: Column) -> Column:
+    return (value > state["lo"]) & ((value > state["threshold"]) | (value == state["hi"]))
+
+
+def _split(state: Column, bands: Column) -> Column:
+    """The state after one more split, or unchanged if it is settled or its threshold lies within a band."""
     lo, hi = state["lo"], state["hi"]
 
-    def mean(weight: Column) -> Column:
-        plain, scaled = (F.sum(value * scale * weight) / F.sum(weight) / scale for scale in (1, _SCALES["huge"]))
-        return F.coalesce(finite_or_null(plain), scaled)
+    def total(values: Column, kind: str = "double") -> Column:
+        return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
-    tolerance = F.least(_TIE * F.greatest(-lo, hi), _TIE**0.5 * (hi - lo))
-    is_on = (value > lo) & ((value > state["threshold"] + tolerance) | (value == hi))
-    totals = struct_of(
-        on_readings=F.sum(F.when(is_on, copies).otherwise(0)),
-        standby_load=mean(F.when(~is_on, copies)),
-        on_load=mean(F.when(is_on, copies)),
-    )
+    def mean(side: Column) -> Column:
+        plain, huge = (F.try_divide(total(side[name]), total(side["copies"])) for name in ("plain", "huge"))
+        return F.coalesce(finite_or_null(plain), huge / _SCALES["huge"])
 
-    def advance(state: Column, totals: Column) -> Column:
+    def from_levels(levels: Column) -> Column:
         return struct_of(
             readings=state["readings"],
-            on_readings=totals["on_readings"],
-            standby_load=F.when(lo == hi, lo).otherwise(totals["standby_load"]),
-            on_load=totals["on_load"],
-            threshold=totals["standby_load"] / 2 + totals["on_load"] / 2,
+            on_readings=levels["on_readings"],
+            standby_load=F.when(lo == hi, lo).otherwise(levels["off"]),
+            on_load=levels["on"],
+            threshold=_past_ties(levels["off"] / 2 + levels["on"] / 2, lo, hi),
             lo=lo,
             hi=hi,
-            settled=totals["on_readings"] == state["on_readings"],
+            splits_left=state["splits_left"] - 1,
+            settled=(levels["on_readings"] == state["on_readings"]) | (state["splits_left"] == 1),
         )
 
-    unknown = F.lit(None).cast("double")
-    start = struct_of(
-        readings=F.count("*"),
-        on_readings=F.lit(0).cast("bigint"),
-        standby_load=unknown,
-        on_load=unknown,
-        threshold=mean(F.lit(1)),
-        lo=F.min(value),
-        hi=F.max(value),
-        settled=False,
-    )
-    states = refine(finite_readings(readings, LOAD), PLUG, Method(start, totals, advance, max_splits))
-    return states.select(*PLUG, "state.*").drop("threshold", "lo", "hi", "settled")
+    def from_off_bands(off: Column) -> Column:
+        on = F.slice(bands, F.size(off) + 1, F.size(bands))
+        levels = struct_of(on_readings=total(on["copies"], "bigint"), off=mean(off), on=mean(on))
+        return F.when(_is_on(F.array_max(off["hi"]), state), state).otherwise(let(levels, from_levels))
+
+    off = F.filter(bands, lambda band: ~_is_on(band["lo"], state))
+    return F.when(state["settled"], state).otherwise(let(off, from_off_bands))
 
 
 def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_clips: int = 10) -> DataFrame:

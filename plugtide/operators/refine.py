@@ -22,12 +22,24 @@ class Method:
     ``start`` aggregates the rows' ``value`` into the first state. In each pass, ``totals`` aggregates
     ``value`` and ``copies`` into a struct, given ``state``, and ``advance(state, totals)`` makes the
     next state.
+
+    With ``band``, the totals are taken for each of its values, and ``advance`` gets a sorted array of them.
+    The number of bands must be bounded, whatever the number of values.
     """
 
     start: Column
     totals: Column
     advance: Callable[[Column, Column], Column]
     max_passes: int
+    band: Column | None = None
+
+    def totals_by_group(self, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One pass: the ``state`` and the ``totals`` of each group."""
+        totals = self.totals.alias("totals")
+        if self.band is None:
+            return values.groupBy(*keys, "state").agg(totals)
+        bands = values.groupBy(*keys, "state", self.band.alias("band")).agg(totals)
+        return bands.groupBy(*keys, "state").agg(F.sort_array(F.collect_list("totals")).alias("totals"))
 
 
 def refine(rows: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
@@ -40,8 +52,8 @@ def refine(rows: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
         # The moving groups only get fewer, so measuring them once is enough.
         strategy = join_strategy(moving)
         for _ in range(method.max_passes):
-            groups = histogram.join(moving.hint(strategy), keys).groupBy(*keys, "state")
-            states = scratch.materialize(groups.agg(method.totals.alias("totals")).select(*keys, advanced))
+            totals = method.totals_by_group(histogram.join(moving.hint(strategy), keys), keys)
+            states = scratch.materialize(totals.select(*keys, advanced))
             finished.append(states.where("state.settled"))
             moving = states.where("NOT state.settled")
             if moving.isEmpty():

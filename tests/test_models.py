@@ -66,6 +66,26 @@ def test_a_reading_on_the_threshold_is_off_at_any_size_and_in_any_order(frame, p
     assert_same_rows(found, [(n, 0, 0, 8 * n, 4 * n, 0.325, 0.675) for n in sizes])
 
 
+def test_power_states_are_exact_when_thresholds_fall_within_bands(frame):
+    chance = random.Random(5)
+    groups = [[chance.lognormvariate(0, spread) for _ in range(20_000)] for spread in (0.1, 1.0)]
+    rows = [plug_reading(0, v, plug=(n, 0, 0)) for n, values in enumerate(groups) for v in values]
+    found = levels.power_states(frame(rows, PLUG_READINGS), max_splits=6)
+    assert_same_rows(found, [(n, 0, 0, *two_levels(values, 6)) for n, values in enumerate(groups)])
+
+
+def test_one_pass_serves_many_splits(frame, monkeypatch):
+    values = [float(n**4) for n in range(250)]
+    assert two_levels(values, 4) != two_levels(values)
+    passes, one_pass = [], levels.Method.totals_by_group
+    monkeypatch.setattr(levels.Method, "totals_by_group", lambda *args: passes.append(args) or one_pass(*args))
+    rows = [plug_reading(0, value, plug=(1, 0, 0)) for value in values]
+    rows += [plug_reading(0, value, plug=(2, 0, 0)) for value in (-1.7e308, 1.7e308, 1.7e308)]
+    found = levels.power_states(frame(rows, PLUG_READINGS))
+    assert_same_rows(found, [(1, 0, 0, *two_levels(values)), (2, 0, 0, 3, 2, -1.7e308, 1.7e308)])
+    assert len(passes) == 1
+
+
 def test_baselines_of_hard_groups_and_extreme_values(frame, hard_groups):
     groups = [*hard_groups, [20 + n / 100 for n in range(99)] + [1e200], [0.0, 1e-200], [-1.7e308, 1.7e308]]
     rows = [("d", str(n), v, None, None, "s") for n, values in enumerate(groups) for v in values]
