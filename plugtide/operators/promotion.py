@@ -77,15 +77,21 @@ def with_plug_fields(documents: DataFrame) -> DataFrame:
     """
     if "plug_value" in documents.columns:
         return documents
-    fields = {**{name: name for name in PLUG}, "property": "property", "plug_value": "value"}
-    typed = {name: truncate_decimal(F.col(name)) for name in PLUG}
-    typed["property"] = whole_decimal(F.col("property")).try_cast("int")
+    from_text = dict.fromkeys(PLUG, truncate_decimal) | {"property": whole_decimal}
+    integers = {f"_{name}": as_integer(member("body", name)) for name in from_text}
+    # Nearly all ids are JSON integers. Only the others take the costly way through text.
+    others = {name: F.when(F.isnull(f"_{name}"), member("body", name)) for name in from_text}
+    others["plug_value"] = member("body", "value")
+    typed = {name: F.coalesce(f"_{name}", parse(F.col(name))) for name, parse in from_text.items()}
+    typed["property"] = typed["property"].try_cast("int")
     typed["plug_value"] = finite_or_null(F.col("plug_value").try_cast("double"))
     return (
         with_body(documents)
-        .withColumns({name: F.to_json(member("body", field)) for name, field in fields.items()})
-        .withColumns({name: numeric_text(F.col(name)) for name in fields})
+        .withColumns(integers)
+        .withColumns({name: F.to_json(value) for name, value in others.items()})
+        .withColumns({name: numeric_text(F.col(name)) for name in others})
         .withColumns(typed)
+        .drop(*integers)
     )
 
 
