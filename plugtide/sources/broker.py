@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plugtide.operators.offsets import end_offsets
 from plugtide.operators.skew import broadcast_if_small
 from plugtide.operators.topics import Subscription, filter_topics
-from plugtide.schemas import BROKER_MESSAGES, TOPIC_PARTITION
+from plugtide.schemas import BROKER_MESSAGES, RECORD_COORDINATES, TOPIC_PARTITION
 from plugtide.scratch import cached
 from plugtide.sources.dataset import stream_files
 from plugtide.sources.filesystem import Folder
@@ -171,8 +171,14 @@ class FolderBroker:
     def subscribe(self, spark: SparkSession, consumer: Consumer, checkpoint: str) -> DataFrame:
         """The subscribed records as a stream.
 
-        As with Kafka, the start offsets are settled once and kept with the checkpoint.
+        A batch is often one file, and Spark cannot split a row group. The raw records are therefore dealt
+        to all cores, which costs far less than parsing them does.
         """
+        unread = self._unread(spark, consumer, checkpoint)
+        return unread.repartition(spark.sparkContext.defaultParallelism, *RECORD_COORDINATES)
+
+    def _unread(self, spark: SparkSession, consumer: Consumer, checkpoint: str) -> DataFrame:
+        """As with Kafka, the start offsets are settled once and kept with the checkpoint."""
         files = stream_files(spark, self.path, self._file_schema, consumer.batch_size)
         records = filter_topics(self._as_records(files), consumer.subscription)
 

@@ -53,7 +53,7 @@ def ingest_stream(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store every subscribed record, whatever its shape and however late, without a shuffle.
+    """Store every subscribed record, whatever its shape and however late.
 
     Nothing is buffered between batches. One that a stop cuts short is redone at the next start, and
     whatever part of it was already stored is recognized.
