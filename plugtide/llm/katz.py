@@ -10,13 +10,14 @@ the unigrams reserve goes to one class for all unknown words. A context whose n-
 frequent to be discounted counts as seen once more, so that no word is impossible after it.
 
 Every n-gram is kept. Each order is a Parquet table, partitioned into shards by a hash of the whole
-n-gram, so that no frequent word or context makes a shard large.
+n-gram, so that no frequent word or context makes a shard large. The longest n-grams are stored with
+their denominators, so one lookup settles a token whose n-gram was seen. Only the others back off.
 """
 
 import dataclasses
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -38,7 +39,9 @@ SCORING_PASSES = 3
 # After its word ids, an entry has its count and, below the highest order, three sums over the longer
 # n-grams that it begins: their counts, their discounts, and the discounted counts of their suffixes.
 _CONTEXT_SUMS = 3
-_SUFFIX_REPLIES, _COUNTS, _SUMS = range(3)
+# The topic of entries is their order ``n``. A block asks for whole ones under ``n``, and for counts under ``-n``.
+_DENOMINATORS = 0
+_LONGEST = "receiver bigint, longest binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -46,7 +49,8 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 class KatzModel:
     """A stored model: where its tables are, and the few numbers that every task needs.
 
-    ``discounts[n - 1][c]`` is what an n-gram seen ``c`` times gives up, in units.
+    ``discounts[n - 1][c]`` is what an n-gram seen ``c`` times gives up, in units. If the model
+    ``has_denominators``, its highest order is in the table ``longest`` and not among the ``ngrams``.
     """
 
     path: str
@@ -56,6 +60,7 @@ class KatzModel:
     train_tokens: int
     distinct_tokens: int
     reserved_for_unknown: int
+    has_denominators: bool = False
 
     @property
     def order(self) -> int:
@@ -65,6 +70,10 @@ class KatzModel:
     def orders(self) -> range:
         return range(1, self.order + 1)
 
+    @property
+    def backoff_orders(self) -> range:
+        return self.orders[:-1] if self.has_denominators else self.orders
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return parcels.open_stored(spark, f"{self.path}/{name}", self.buckets)
 
@@ -100,14 +109,16 @@ def train_model(
     text counts as empty, and repeated rows count each time; ids and other columns do not matter.
     Without any row, every token is unknown and certain.
     """
-    spark = documents.sparkSession
+    spark, has_denominators = documents.sparkSession, order > 1
     with Scratch(spark) as scratch:
         blocks = parcels.store(vocabulary.lexicon_blocks(documents), scratch.new_path())
         tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         shards = parcels.shard_count(spark, tokens)
-        words = parcels.store(vocabulary.learn_vocabulary(blocks, shards), f"{path}/vocabulary")
-        ngrams = vocabulary.with_word_ids(blocks, words, shards, partial(_count_block, order, shards), parcels.PARCELS)
-        table = parcels.store(parcels.per_receiver(ngrams, partial(_add_counts, order)), f"{path}/ngrams/{order}")
+        words, ids = vocabulary.learn_vocabulary(blocks, shards, scratch.new_path())
+        parcels.store(words, f"{path}/vocabulary")
+        ngrams = vocabulary.with_word_ids(blocks, ids, shards, partial(_count_block, order, shards), parcels.PARCELS)
+        name = "longest/entries" if has_denominators else f"ngrams/{order}"
+        table = parcels.store(parcels.per_receiver(ngrams, partial(_add_counts, order)), f"{path}/{name}")
 
     spectrum = _spectrum(table, order, max_discounted)
     discounts = [good_turing_discounts(spectrum, max_discounted)]
@@ -115,16 +126,21 @@ def train_model(
         with Scratch(spark) as scratch:
             # Counting the suffixes of the longer n-grams gives this order, and tells them those counts.
             suffixes = parcels.per_receiver(table, partial(_send_suffixes, n, order, shards))
-            counted = parcels.spool(parcels.per_receiver(suffixes, partial(_count_suffixes, n)), scratch.new_path())
-            counts, replies = (counted.where(F.col("topic") == topic) for topic in (_COUNTS, _SUFFIX_REPLIES))
+            counted = parcels.per_receiver(suffixes, partial(_count_suffixes, n))
+            counts, replies = parcels.store_with_replies(counted, scratch.new_path(), n)
             spectrum = _spectrum(counts, n, max_discounted)
             discounts.insert(0, good_turing_discounts(spectrum, max_discounted))
             sums = parcels.deliver(replies, table, partial(_sum_by_context, n, order, shards, discounts[:2]))
-            entries = parcels.per_receiver(counts.union(sums), partial(_merge_entries, n))
+            entries = parcels.deliver(sums, counts, partial(_merge_entries, n, order))
+            if n == order - 1:
+                entries, replies = parcels.store_with_replies(entries, scratch.new_path(), n)
+                denominators = parcels.deliver(replies, table, partial(_keep_denominators, order, shards))
+                parcels.store(denominators, f"{path}/longest/denominators")
             table = parcels.store(entries, f"{path}/ngrams/{n}")
 
     reserved = sum(units * spectrum.get(count, 0) for count, units in enumerate(discounts[0]))
-    model = KatzModel(path, shards, parcels.bucket_count(spark), discounts, tokens, sum(spectrum.values()), reserved)
+    buckets, distinct_tokens = parcels.bucket_count(spark), sum(spectrum.values())
+    model = KatzModel(path, shards, buckets, discounts, tokens, distinct_tokens, reserved, has_denominators)
     Folder(spark, path).publish_text("model.json", json.dumps(dataclasses.asdict(model)))
     return model
 
@@ -145,9 +161,15 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = SCORIN
     ngrams = model.table(spark, "ngrams")
 
     def scored(blocks: DataFrame, tokens: int) -> DataFrame:
-        asked = parcels.per_receiver(blocks, partial(_ask, model))
-        replies = parcels.deliver(asked, ngrams, partial(_look_up, model), replicas=math.ceil(tokens / capacity))
-        return parcels.deliver(replies, blocks, partial(_score_block, model), _SCORES)
+        look_up = partial(parcels.deliver, replicas=math.ceil(tokens / capacity))
+        with Scratch(spark) as answers:
+            if model.has_denominators:
+                asked = parcels.per_receiver(blocks, partial(_ask_longest, model))
+                replies = look_up(asked, model.table(spark, "longest"), partial(_look_up_longest, model.order))
+                found = parcels.deliver(replies, blocks, partial(_keep_longest, model), _LONGEST)
+                blocks = blocks.join(parcels.store(found, answers.new_path()).hint("merge"), "receiver")
+            replies = look_up(parcels.per_receiver(blocks, partial(_ask, model)), ngrams, partial(_look_up, model))
+            return materialize(parcels.deliver(replies, blocks, partial(_score_block, model), _SCORES))
 
     with Scratch(spark) as scratch:
         with Scratch(spark) as lexicons:
@@ -156,11 +178,12 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = SCORIN
             tokens_by_turn = dict(blocks.groupBy(turn).agg(F.sum("n_tokens")).collect()) or {0: 0}
             # A lexicon has far fewer words than its block has tokens, so one turn's replicas serve all.
             replicas = math.ceil(max(tokens_by_turn.values()) / capacity)
-            words = model.table(spark, "vocabulary")
-            with_ids = vocabulary.with_word_ids(blocks, words, model.shards, replicas=replicas)
+            ids = vocabulary.look_up_words(blocks, model.table(spark, "vocabulary"), model.shards, replicas)
+            # Spooling the short replies frees the disk of the long questions before the blocks are written again.
+            with_ids = vocabulary.with_word_ids(blocks, parcels.spool(ids, lexicons.new_path()), model.shards)
             blocks = parcels.store(with_ids, scratch.new_path())
         turns = [scored(blocks.where(turn == number), tokens) for number, tokens in tokens_by_turn.items()]
-        return reduce(DataFrame.union, map(materialize, turns))
+        return reduce(DataFrame.union, turns)
 
 
 class _Tokens:
@@ -179,12 +202,15 @@ class _Tokens:
         self._codes[self.token_slots] = np.insert(vocabulary.codes_of(row), np.cumsum(sizes), -2)
         self._padded_ids = np.pad(self._lexicon[self._codes], (order, 0), constant_values=vocabulary.START)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams that end in the slots, and each slot's place among them."""
+    def ngrams(self, n: int, slots: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams that end in the slots, and by slot their places. Of unigrams there are always all."""
         if n == 1:
             unigrams, places = distinct(self._lexicon[None])
             return unigrams, places[self._codes]
-        return distinct(sliding_window_view(self._padded_ids, len(self._codes))[-n:])
+        ngrams, found = distinct(sliding_window_view(self._padded_ids, len(self._codes))[-n:, slots])
+        places = np.zeros_like(self._codes)
+        places[slots] = found
+        return ngrams, places
 
 
 def _summed(keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -235,14 +261,14 @@ def _spectrum(table: DataFrame, n: int, max_discounted: int) -> dict[int, int]:
 def _send_suffixes(n: int, order: int, shards: int, shard: pa.Table) -> pa.Table:
     longer, counts = _seen(shard, n + 1, order)
     records, _ = _summed(longer[1:], [counts])
-    return parcels.send(records, parcels.shard_of(records[:n], shards), parcels.address(shard), _SUFFIX_REPLIES)
+    return parcels.send(records, parcels.shard_of(records[:n], shards), parcels.address(shard))
 
 
 def _count_suffixes(n: int, arrived: pa.Table) -> pa.Table:
     records = parcels.contents(arrived, n + 1)
     counted, places = _summed(records[:n], records[n:])
     replies = parcels.reply(arrived, counted[n:].take(places, axis=1))
-    return pa.concat_tables([parcels.keep(counted, parcels.address(arrived), _COUNTS), replies])
+    return pa.concat_tables([parcels.keep(counted, parcels.address(arrived), topic=n), replies])
 
 
 def _sum_by_context(
@@ -254,46 +280,114 @@ def _sum_by_context(
     (suffix_counts,) = parcels.answers_to(parcels.shard_of(suffixes, shards), replies, 1)
     covered = (suffix_counts * UNIT - _discount(of_suffixes, suffix_counts))[places]
     records, _ = _summed(longer[:n], [counts, _discount(of_longer, counts), covered])
-    return parcels.send(records, parcels.shard_of(records[:n], shards), topic=_SUMS)
+    return parcels.send(records, parcels.shard_of(records[:n], shards), parcels.address(shard))
 
 
-def _merge_entries(n: int, arrived: pa.Table) -> pa.Table:
-    counts = parcels.contents(parcels.about(arrived, _COUNTS), n + 1)
-    sums = parcels.contents(parcels.about(arrived, _SUMS), n + _CONTEXT_SUMS)
+def _merge_entries(n: int, order: int, own: pa.Table, arrived: pa.Table) -> pa.Table:
+    """A shard's entries. As contexts of the longest n-grams, they also reply with the denominators of those."""
+    counts, sums = parcels.contents(own, n + 1), parcels.contents(arrived, n + _CONTEXT_SUMS)
     values = [np.pad(counts[n], (0, sums.shape[1])), *np.pad(sums[n:], ((0, 0), (counts.shape[1], 0)))]
-    return parcels.keep(_summed(np.hstack([counts[:n], sums[:n]]), values)[0], parcels.address(arrived), topic=n)
+    entries, places = _summed(np.hstack([counts[:n], sums[:n]]), values)
+    kept = parcels.keep(entries, parcels.address(own if own.num_rows else arrived), topic=n)
+    if n < order - 1:
+        return kept
+    total, reserved, _ = entries[-_CONTEXT_SUMS:]
+    denominators = total + (reserved == 0)
+    return pa.concat_tables([kept, parcels.reply(arrived, denominators[None, places[counts.shape[1] :]])])
+
+
+def _keep_denominators(order: int, shards: int, shard: pa.Table, replies: pa.Table) -> pa.Table:
+    """The denominator of each of a shard's longest n-grams, in the order of its entries."""
+    longest, _ = _seen(shard, order, order)
+    contexts, places = distinct(longest[:-1])
+    denominators = parcels.answers_to(parcels.shard_of(contexts, shards), replies, 1)
+    return parcels.keep(denominators.take(places, axis=1), parcels.address(shard), _DENOMINATORS)
+
+
+def _answer(asked: pa.Table, ngrams: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Answer each n-gram with its stored values, or with zeros."""
+    places = locate(ngrams, parcels.contents(asked, len(ngrams)))
+    return parcels.reply(asked, np.pad(values, ((0, 0), (0, 1))).take(places, axis=1))
+
+
+def _ask_longest(model: KatzModel, row: pa.Table) -> pa.Table:
+    ngrams, _ = _Tokens(row, model.order).ngrams(model.order)
+    return parcels.send(ngrams, parcels.shard_of(ngrams, model.shards), parcels.address(row))
+
+
+def _look_up_longest(order: int, shard: pa.Table, arrived: pa.Table) -> pa.Table:
+    entries = parcels.contents(parcels.about(shard, order), order + 1)
+    values = np.vstack([entries[order], parcels.contents(parcels.about(shard, _DENOMINATORS), 1)])
+    return _answer(arrived, entries[:order], values)
+
+
+def _keep_longest(model: KatzModel, row: pa.Table, replies: pa.Table) -> pa.Table:
+    """For each token of a block, the count and the denominator of its longest n-gram."""
+    tokens = _Tokens(row, model.order)
+    ngrams, places = tokens.ngrams(model.order)
+    answers = parcels.answers_to(parcels.shard_of(ngrams, model.shards), replies, 2)
+    by_token = answers.take(places[tokens.token_slots], axis=1)
+    return pa.table({"receiver": row["receiver"], "longest": [parcels.pack(by_token)]})
+
+
+def _longest_of(model: KatzModel, row: pa.Table, tokens: _Tokens) -> np.ndarray:
+    """What ``_keep_longest`` found. Zeros leave a token to the backoff orders."""
+    size = len(tokens.token_slots)
+    return parcels.unpack(row["longest"][0].as_py(), size) if model.has_denominators else np.zeros((2, size), np.int64)
+
+
+class _Questions:
+    """What the tokens in some slots need of one order: the entries of their contexts, and otherwise just counts."""
+
+    def __init__(self, model: KatzModel, tokens: _Tokens, slots: np.ndarray, n: int):
+        is_needed = np.zeros(tokens.token_slots[-1] + 1, np.bool_)
+        is_needed[slots] = is_needed[slots - 1] = True
+        self._ngrams, self.places = tokens.ngrams(n, np.flatnonzero(is_needed))
+        self._receivers, self._fields = parcels.shard_of(self._ngrams, model.shards), _value_fields(n, model.order)
+        is_context = np.zeros(len(self._receivers), np.bool_)
+        is_context[self.places[slots - 1]] = True
+        self._topics = [(n, is_context, self._fields), (-n, ~is_context, 1)]
+
+    def send(self, sender: int) -> Iterator[pa.Table]:
+        for topic, chosen, _ in self._topics:
+            yield parcels.send(self._ngrams.compress(chosen, axis=1), self._receivers[chosen], sender, topic)
+
+    def answers(self, replies: pa.Table) -> np.ndarray:
+        values = np.zeros((self._fields, len(self._receivers)), np.int64)
+        for topic, chosen, fields in self._topics:
+            values[:fields, chosen] = parcels.answers_to(self._receivers[chosen], parcels.about(replies, topic), fields)
+        return values
 
 
 def _ask(model: KatzModel, row: pa.Table) -> pa.Table:
     tokens, asked = _Tokens(row, model.order), []
-    for n in model.orders:
-        ngrams, _ = tokens.ngrams(n)
-        asked.append(parcels.send(ngrams, parcels.shard_of(ngrams, model.shards), parcels.address(row), topic=n))
+    slots = tokens.token_slots[_longest_of(model, row, tokens)[0] == 0]
+    for n in model.backoff_orders:
+        asked.extend(_Questions(model, tokens, slots, n).send(parcels.address(row)))
     return pa.concat_tables(asked)
 
 
 def _look_up(model: KatzModel, shard: pa.Table, arrived: pa.Table) -> pa.Table:
-    """Answer each n-gram with its stored values, or with zeros."""
     replies = []
-    for n in model.orders:
+    for n in model.backoff_orders:
         entries = parcels.contents(parcels.about(shard, n), n + _value_fields(n, model.order))
-        asked = parcels.about(arrived, n)
-        places = locate(entries[:n], parcels.contents(asked, n))
-        replies.append(parcels.reply(asked, np.pad(entries[n:], ((0, 0), (0, 1))).take(places, axis=1)))
+        replies.append(_answer(parcels.about(arrived, n), entries[:n], entries[n:]))
+        replies.append(_answer(parcels.about(arrived, -n), entries[:n], entries[n : n + 1]))
     return pa.concat_tables(replies)
 
 
 class _Evaluation:
-    """The entries of the model that one block needs, by order and slot."""
+    """The entries of the model that the tokens in some slots of a block need, by order and slot."""
 
-    def __init__(self, model: KatzModel, tokens: _Tokens, replies: pa.Table):
+    def __init__(self, model: KatzModel, tokens: _Tokens, slots: np.ndarray, replies: pa.Table):
         self._model, self._values, self._places = model, {}, {}
-        for n in model.orders:
-            ngrams, self._places[n] = tokens.ngrams(n)
-            receivers, fields = parcels.shard_of(ngrams, model.shards), _value_fields(n, model.order)
-            self._values[n] = parcels.answers_to(receivers, parcels.about(replies, n), fields)
+        for n in model.backoff_orders:
+            questions = _Questions(model, tokens, slots, n)
+            self._values[n], self._places[n] = questions.answers(replies), questions.places
 
     def counts(self, n: int, slots: np.ndarray) -> np.ndarray:
+        if n not in self._model.backoff_orders:
+            return np.zeros(len(slots), np.int64)
         return self._values[n][0].take(self._places[n][slots])
 
     def _context(self, n: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -322,14 +416,25 @@ class _Evaluation:
         return result
 
 
+def _seen_scores(model: KatzModel, row: pa.Table, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each token whose longest n-gram was found, and which tokens are left."""
+    counts, denominators = _longest_of(model, row, tokens)
+    scores, seen = np.zeros(len(counts)), counts > 0
+    discounted = counts[seen] * UNIT - _discount(model.discounts[-1], counts[seen])
+    scores[seen] = np.log10(discounted / (denominators[seen] * UNIT))
+    return scores, ~seen
+
+
 def _score_block(model: KatzModel, row: pa.Table, replies: pa.Table) -> pa.Table:
     tokens = _Tokens(row, model.order)
-    evaluation = _Evaluation(model, tokens, replies)
+    scores, left = _seen_scores(model, row, tokens)
+    evaluation = _Evaluation(model, tokens, tokens.token_slots[left], replies)
+    scores[left] = evaluation.log_probability(model.order, tokens.token_slots[left])
     counts = evaluation.counts(1, tokens.token_slots)
     per_token = {
         "n_known": np.minimum(counts, 1),
         "base_score": np.log10((counts + 1) / (model.train_tokens + model.distinct_tokens + 1)),
-        "score": evaluation.log_probability(model.order, tokens.token_slots),
+        "score": scores,
     }
     firsts = offsets(tokens.per_document)[:-1]
     sums = {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}

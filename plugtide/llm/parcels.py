@@ -236,6 +236,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return _without_name(spark, name)
 
 
+def store_with_replies(parcels: DataFrame, path: str, kept_topic: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Compute once what shards ``keep`` under the topic and what they ``reply``, and return the two apart.
+
+    All is stored in its sender's bucket, so only the replies are shuffled afterwards.
+    """
+    swapped, is_kept = {"receiver": F.col("sender"), "sender": F.col("receiver")}, F.col("topic") == kept_topic
+    stored = store(parcels.withColumns(swapped), path)
+    return stored.where(is_kept), stored.where(~is_kept).withColumns(swapped)
+
+
 def open_stored(spark: SparkSession, path: str, buckets: int) -> DataFrame:
     """As one table, the parcels that ``store`` wrote at or below the path with so many buckets."""
     name, location = f"plugtide_{uuid.uuid4().hex}", path.replace("\\", "\\\\").replace("'", "\\'")

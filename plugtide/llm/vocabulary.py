@@ -19,6 +19,7 @@ from plugtide.llm.blocks import BLOCK_COLUMNS, in_blocks
 from plugtide.llm.words import Words
 
 UNKNOWN, START, END, _FIRST_WORD = range(4)
+_WORDS, _IDS = range(2)
 
 _COLUMNS = "n_tokens bigint, sizes array<bigint>, codes binary, n_distinct bigint, lexicon binary"
 LEXICON_BLOCKS = f"{BLOCK_COLUMNS}, {_COLUMNS}"
@@ -64,31 +65,29 @@ def lexicon_of(row: pa.Table) -> np.ndarray:
     return parcels.unpack(row["lexicon"][0].as_py(), row["n_distinct"][0].as_py())
 
 
-def learn_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
-    """One row per shard with the hashes and ids of its words."""
+def learn_vocabulary(blocks: DataFrame, shards: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """One row per shard with the hashes and ids of its words, and the replies that tell these blocks their ids.
+
+    Both are read from a new table at the path.
+    """
 
     def count(row: pa.Table) -> pa.Table:
         lexicon = lexicon_of(row)
-        return parcels.send(lexicon, parcels.shard_of(lexicon[:1], shards))
+        return parcels.send(lexicon, parcels.shard_of(lexicon[:1], shards), parcels.address(row), _IDS)
 
     def number(arrived: pa.Table) -> pa.Table:
         shard, (hashes, counts) = parcels.address(arrived), parcels.contents(arrived, 2)
         words, places = distinct(hashes[None])
         _, ranks = _by_frequency(fold(np.add, counts, places))
-        return parcels.keep(np.vstack([words, _FIRST_WORD + ranks * shards + shard]), shard)
+        ids = _FIRST_WORD + ranks * shards + shard
+        kept = parcels.keep(np.vstack([words, ids]), shard, _WORDS)
+        return pa.concat_tables([kept, parcels.reply(arrived, ids[None, places])])
 
-    return parcels.per_receiver(parcels.per_receiver(blocks, count), number)
+    return parcels.store_with_replies(parcels.per_receiver(parcels.per_receiver(blocks, count), number), path, _WORDS)
 
 
-def with_word_ids(
-    blocks: DataFrame,
-    vocabulary: DataFrame,
-    shards: int,
-    work: Callable[[pa.Table], pa.Table] = lambda row: row,
-    schema: str = LEXICON_BLOCKS,
-    replicas: int = 1,
-) -> DataFrame:
-    """Put ids into each block's lexicon, ``UNKNOWN`` where the vocabulary has none, and apply ``work`` to it."""
+def look_up_words(blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: int = 1) -> DataFrame:
+    """The replies that tell any blocks the ids of their words, ``UNKNOWN`` where the vocabulary has none."""
 
     def ask(row: pa.Table) -> pa.Table:
         words = lexicon_of(row)[:1]
@@ -99,9 +98,20 @@ def with_word_ids(
         places = locate(words[None], parcels.contents(arrived, 1))
         return parcels.reply(arrived, np.append(ids, UNKNOWN)[None, places])
 
-    def translate(row: pa.Table, replies: pa.Table) -> pa.Table:
-        ids = parcels.answers_to(parcels.shard_of(lexicon_of(row)[:1], shards), replies, 1)
+    return parcels.deliver(parcels.per_receiver(blocks, ask), vocabulary, look_up, replicas=replicas)
+
+
+def with_word_ids(
+    blocks: DataFrame,
+    replies: DataFrame,
+    shards: int,
+    work: Callable[[pa.Table], pa.Table] = lambda row: row,
+    schema: str = LEXICON_BLOCKS,
+) -> DataFrame:
+    """Put the ids that the vocabulary replied into each block's lexicon, and apply ``work`` to it."""
+
+    def translate(row: pa.Table, arrived: pa.Table) -> pa.Table:
+        ids = parcels.answers_to(parcels.shard_of(lexicon_of(row)[:1], shards), arrived, 1)
         return work(row.drop_columns("lexicon").append_column("lexicon", [[parcels.pack(ids)]]))
 
-    replies = parcels.deliver(parcels.per_receiver(blocks, ask), vocabulary, look_up, replicas=replicas)
     return parcels.deliver(replies, blocks, translate, schema)

@@ -1,15 +1,17 @@
 """The distributed Katz model against one in dictionaries, and on held-out documents."""
 
 import itertools
+import json
 import math
 import random
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
-from plugtide.llm import katz, queries
+from plugtide.llm import katz, parcels, queries
 from tests.llm.corpora import lower, windows_of, words_of
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -87,6 +89,55 @@ def test_a_stored_model_scores_a_larger_corpus_in_many_blocks(spark, texts, tiny
     assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+@pytest.fixture
+def delivered(monkeypatch):
+    """The number of records in each delivery of parcels."""
+    sizes, deliver = [], parcels.deliver
+
+    def counting(sent, *args, **kwargs):
+        sizes.append(sum(size for (size,) in sent.select("size").collect()))
+        return deliver(sent, *args, **kwargs)
+
+    monkeypatch.setattr(parcels, "deliver", counting)
+    return sizes
+
+
+def test_seen_text_is_scored_without_a_bigram_lookup(texts, tmp_path, delivered):
+    corpus = zipf_texts(4, 80)
+    documents, plain = texts(list(enumerate(corpus))), PlainKatz(corpus, 3)
+    words = len({word for text in corpus for word in words_of(text)})
+    padded = [token for text in corpus for token in (START, START, *words_of(text), END)]
+    trigrams = len(set(windows_of([START, START, *padded], 3)))
+    model = katz.train_model(documents, str(tmp_path / "model"))
+    assert delivered.count(words) == 1, "training gets the word ids without asking for them"
+
+    delivered.clear()
+    assert_same_rows(katz.score_documents(documents, model), [(n, *plain.scores(t)) for n, t in enumerate(corpus)])
+    # Questions and replies: for word ids, for unigrams with start and end, and for trigrams.
+    assert sum(delivered) == 2 * (words + (words + 2) + trigrams)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_odd_rows_score_exactly_alike_with_and_without_stored_denominators(spark, texts, tmp_path, order):
+    odd = [(None, None), (1, ""), (1, " "), *[(2, "always the same")] * 9]
+    training = [*odd, *enumerate(zipf_texts(5, 60))]
+    rows = [*training, *enumerate(zipf_texts(6, 30)), (3, "never seen"), (3, "always the w1")]
+    model = katz.train_model(texts(training), str(tmp_path / "with"), order)
+
+    places = {"vocabulary": "vocabulary", "ngrams": "ngrams", "longest/entries": f"ngrams/{order}"}
+    for source, target in places.items():
+        shutil.copytree(tmp_path / "with" / source, tmp_path / "without" / target)
+    described = json.loads((tmp_path / "with" / "model.json").read_text())
+    assert described.pop("has_denominators")
+    (tmp_path / "without" / "model.json").write_text(json.dumps(described))
+
+    models = [model, katz.load_model(spark, str(tmp_path / "without"))]
+    found, without = (rows_of(katz.score_documents(texts(rows), each)) for each in models)
+    assert Counter(found) == Counter(without)
+    plain = PlainKatz([text for _, text in training], order)
+    assert_same_rows(found, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_every_distribution_of_the_plain_model_sums_to_one():
     plain = PlainKatz([*zipf_texts(3, 100), *["always the same"] * 9], 3)
     assert all(len(discounts) > 2 for discounts in plain.discounts)
