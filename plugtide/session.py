Keep the code that stores ingested records small enough to be compiled

Symptom: sensor_readings_to_hourly_levels took 5390 CPU seconds a GB, nearly all in the stage that turns messages into stored documents.
Evidence: Spark fused the store's typed columns into one method of 15560 bytes; the JVM compiles none over 8000, and that interpreted method held 49% of the tasks' profile samples.
Fix: While records are written to the store, Spark's method limit is the JVM's, so an oversized stage runs operator by operator in compiled code; documents are unchanged and the caller's setting is restored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 639 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 63 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4128 -> 2550 s, shuffle 4.21 -> 4.21 GB, spill 8.21 -> 8.21 GB, read 3.05 -> 3.05 GB, longest task 309 -> 180 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 848 -> 660 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -23,6 +23,10 @@ SKEW_JOIN_DEFAULTS = {
 # Of duplicate keys in JSON the last wins. Without this, Spark takes such a text for malformed.
 JSON_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# HotSpot never compiles a method of over 8,000 bytes. Where Spark would fuse a stage's operators into a larger
+# one, this has it run them one by one, in methods that do get compiled.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Microsecond timestamps, unlike Spark's default INT96, carry statistics that scans can skip by.
 SQL_DEFAULTS = {
     **SKEW_JOIN_DEFAULTS,

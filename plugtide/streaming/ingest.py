@@ -15,6 +15,7 @@ from plugtide.operators.offsets import GROUP_PARTITION, committed_positions
 from plugtide.operators.shards import DEFAULT_SHARDS
 from plugtide.operators.topics import value_bytes
 from plugtide.schemas import OFFSET_COMMITS, RECORD_COORDINATES, REJECTED_RECORDS, TOPIC_PARTITION
+from plugtide.session import COMPILABLE_METHODS, overridden
 from plugtide.sources.broker import Broker, Consumer
 from plugtide.sources.store import Store, open_store
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable
@@ -41,7 +42,9 @@ class Destination:
 
     def write(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Store each record as a document or as a reject. The records are read twice."""
-        self.store.append(record_documents(records, self.shards), batch)
+        # Fused into one method, the typed columns of a promoted store would run in the JVM's interpreter.
+        with overridden(records.sparkSession, COMPILABLE_METHODS):
+            self.store.append(record_documents(records, self.shards), batch)
         self.rejects.upsert(find_rejects(records), batch)
 
 

@@ -351,3 +351,13 @@ def test_a_crash_while_settling_the_start_offsets_is_harmless(
 
     resume_group(commits, "g", broker, destination, *places).result()
     assert stored_offsets(destination) == [2, 3]
+
+
+def test_odd_and_repeated_records_are_stored_as_the_operator_gives_them(spark, awkward_dir, tmp_path):
+    once = read_table(spark, awkward_dir, "broker_messages")
+    records = once.union(once)
+    destination = Destination.at(spark, str(tmp_path / "store"), str(tmp_path / "rejects"))
+    destination.write(records.limit(0))
+    destination.write(records)
+    stored = destination.store.read()
+    assert_same_rows(stored, record_documents(records).select(stored.columns))

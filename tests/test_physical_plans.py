@@ -11,12 +11,13 @@ from plugtide.operators.plug_lines import bad_lines
 from plugtide.queries import all_queries
 from plugtide.sources.dataset import read_table, table_path
 from plugtide.sources.store import DocumentStore, read_shards
+from plugtide.streaming.ingest import Destination
 from tests.support import executed_steps
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode="formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -95,6 +96,20 @@ def test_a_record_is_parsed_again_only_to_merge_a_lineage_or_drop_duplicate_keys
     assert "Python" not in plan and nodes(plan, "Exchange") == 0
 
 
+def test_ingest_runs_no_fused_method_too_large_for_the_jvm_to_compile(spark, awkward_dir, tmp_path, monkeypatch):
+    setting, fused = "spark.sql.codegen.hugeMethodLimit", []
+
+    def measure(store, rows, batch):
+        sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))
+        fused.extend(size for size in sizes if size <= int(rows.sparkSession.conf.get(setting)))
+
+    monkeypatch.setattr(DocumentStore, "append", measure)
+    destination = Destination.at(spark, str(tmp_path / "store"), str(tmp_path / "rejects"))
+    destination.write(read_table(spark, awkward_dir, "broker_messages"))
+    assert 0 < max(fused) <= 8000
+    assert spark.conf.get(setting, None) is None
+
+
 def test_plain_lines_are_sorted_out_before_the_search_for_bad_ones_parses_any(spark, awkward_dir):
     plan = plan_of(bad_lines(read_table(spark, awkward_dir, "plug_lines")))
     assert plan.index("NOT RLIKE(line_text") < plan.index("split(line_text")
