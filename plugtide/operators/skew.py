@@ -1,10 +1,11 @@
 """Joins and expansions that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugtide.scratch import materialize
 from plugtide.session import SKEW_JOIN_DEFAULTS, set_defaults
 
 # The session setting, if there is one, takes the place of the limit that a caller names.
@@ -59,16 +60,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], per_lane: int = ROWS_PER_LANE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    per_lane: int = ROWS_PER_LANE,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """An inner join in which no task makes all the pairs of a crowded key.
 
     The left rows of such a key, which should be distinct, are dealt into lanes of about ``per_lane``,
-    and its right rows are copied to each. The left side is read several times, so cache a costly one.
+    and its right rows are copied to each. The crowded keys are counted once, into the table that
+    ``keep`` makes of them. The left side is read for that and for the join, so cache a costly one.
     """
     keys, lanes = list(keys), F.coalesce("_lanes", F.lit(1))
     counted = left.groupBy(keys).agg(F.ceil(F.count("*") / per_lane).alias("_lanes"))
-    crowded = broadcast_if_small(counted.where("_lanes > 1"))
+    crowded = broadcast_if_small(keep(counted.where("_lanes > 1")))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return side.join(crowded, keys, "left").select(*side.columns, lane.alias("_lane"))

@@ -8,7 +8,7 @@ from plugtide.operators.energy import house_work, plug_totals
 from plugtide.operators.readings import require_present, timed_readings, valid_readings
 from plugtide.operators.skew import join_strategy, many_to_many_join, repeat_rows
 from plugtide.schemas import LOAD, PLUG, WORK
-from plugtide.scratch import cached
+from plugtide.scratch import Scratch, cached
 from plugtide.sources.tables import Batch, KeyedTable, VersionedTable, key_bucket
 from plugtide.streaming.runner import LiveTable, for_each_batch, for_each_change, maintain
 
@@ -115,7 +115,7 @@ def _count_copies(readings: DataFrame) -> DataFrame:
     return counted.withColumn("day", utc_date("measured_at"))
 
 
-def _counted_pairs(load_side: DataFrame, work_side: DataFrame, within_s: int) -> DataFrame:
+def _counted_pairs(load_side: DataFrame, work_side: DataFrame, within_s: int, scratch: Scratch) -> DataFrame:
     """Distinct pairs with their ``copies``. Work meets the loads of its period and the last."""
 
     def side(rows: DataFrame, measure: int, period: Column, *names: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _counted_pairs(load_side: DataFrame, work_side: DataFrame, within_s: int) ->
     loads = side(load_side, LOAD, own, "period", "load_at", "load_w", "loads")
     works = side(work_side, WORK, own_and_last, "period", "work_at", "work_wh", "works")
     return (
-        many_to_many_join(loads, works, [*PLUG, "period"])
+        many_to_many_join(loads, works, [*PLUG, "period"], keep=scratch.materialize)
         .where(micros_between("load_at", "work_at").between(0, within_s * MICROS))
         .selectExpr(*PLUG, "load_at", "load_w", "work_at", "work_wh", "loads * works AS copies")
     )
@@ -152,9 +152,13 @@ def pair_load_and_work(
         with (
             cached(_count_copies(rows)) as new,
             cached(_related_history(history, new.withColumn("measured_at", around), period)) as old,
+            Scratch(spark) as scratch,
         ):
-            both = new.unionByName(old)
-            pairs = _counted_pairs(new, both, within_s).unionByName(_counted_pairs(old, new, within_s))
+            has_history = history.exists()
+            both = new.unionByName(old) if has_history else new
+            pairs = _counted_pairs(new, both, within_s, scratch)
+            if has_history:
+                pairs = pairs.unionByName(_counted_pairs(old, new, within_s, scratch))
             most_copies = both.agg(F.max("count")).first()[0] or 1
             repeated = repeat_rows(pairs, "copies", at_most=most_copies**2)
             # Pairs go first: a retry must not find its own batch in the history.

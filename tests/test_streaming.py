@@ -12,7 +12,16 @@ from plugtide.sources.dataset import read_table, stream_files
 from plugtide.sources.filesystem import Folder
 from plugtide.sources.tables import VersionedTable
 from plugtide.streaming import ingest, plugs, sensors
-from tests.support import assert_same_rows, at, executed_steps, plug_reading, run_sql, table_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    executed_steps,
+    plug_reading,
+    run_sql,
+    table_rows,
+    write_dataset,
+    write_rows,
+)
 
 JOBS = {
     plugs.avg_load_per_plug: ("plug_readings", live.STREAM_AVG_LOAD_PER_PLUG_SQL),
@@ -121,6 +130,29 @@ def test_a_reading_with_very_many_copies_gives_all_its_pairs(spark, tmp_path):
     assert plugs.pair_load_and_work(stream, str(tmp_path / "job")).result().count() == 90_000
 
 
+def test_pairing_reads_each_side_once_even_with_a_crowded_minute_and_odd_rows(spark, tmp_path, monkeypatch):
+    crowded = [plug_reading(n / 20, float(n)) for n in range(1000)] + [plug_reading(s, 9.0, 0) for s in (10, 70)]
+    odd = [plug_reading(5, value, measure) for value in (1.0, None, float("nan")) for measure in (0, 1, None)]
+    unnamed = [plug_reading(5, 1.0, measure, (1, None, 0)) for measure in (0, 1)]
+    rows, scans, append = [*crowded, *odd, *odd, *odd, *unnamed], [], VersionedTable.append
+
+    def measured(table, appended, batch):
+        if "load_w" in appended.columns:
+            scans.append(sum(step == "InMemoryTableScan" for step, _ in executed_steps(appended)))
+        return append(table, appended, batch)
+
+    monkeypatch.setattr(VersionedTable, "append", measured)
+    for part in range(2):
+        write_rows(tmp_path / "in" / f"{part}.parquet", rows[part::2], PLUG_READINGS)
+    stream = stream_files(spark, str(tmp_path / "in"), PLUG_READINGS, files_per_batch=1)
+    pairs = plugs.pair_load_and_work(stream, str(tmp_path / "job")).result()
+
+    data_dir = write_dataset(tmp_path / "whole", {"plug_readings": rows})
+    assert_same_rows(pairs, run_sql(data_dir, live.STREAM_PAIR_LOAD_AND_WORK_SQL))
+    # New loads and new work. Once there is a history, also its work, and its loads with the new work.
+    assert scans == [2, 5]
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     def run_with(*seconds):
         rows = [("d", None, None, None, at(s).isoformat(), "site") for s in seconds]
